@@ -1,5 +1,7 @@
 """Turn text cells into typed values, and compare floating-point numbers."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
@@ -49,6 +51,6 @@ def is_close(left: Column, right: Column, rel_tol: float, abs_tol: float) -> Col
     """``math.isclose`` for columns, with two nulls close to each other and to nothing else."""
     a, b = left.cast("double"), right.cast("double")
     allowed = F.greatest(F.greatest(F.abs(a), F.abs(b)) * rel_tol, F.lit(abs_tol))
-    return F.when(is_finite(a) & is_finite(b), F.abs(a - b) <= allowed).otherwise(
-        a.eqNullSafe(b) & ~F.isnan(a)
-    )
+    # NaN sorts above infinity, so a finite bound on the distance rules out both.
+    near = F.abs(a - b) <= F.least(allowed, F.lit(sys.float_info.max))
+    return F.when(left.eqNullSafe(right), ~F.isnan(left)).otherwise(near.eqNullSafe(True))

@@ -8,7 +8,7 @@ from quayside.importers import QUALITY, TAXONOMY
 from quayside.jobs.setup import screened
 from quayside.models.gene_counts import GENES, with_gene_estimates
 from quayside.models.suspects import NormalRows
-from quayside.plans.importing import ARRIVAL_ORDER, best_offers, winning_rows
+from quayside.plans.importing import ARRIVAL_ORDER, best_offers
 from quayside.reports import genomes, sketches, stored_rows
 from quayside.reports.files import of_importer
 from quayside.schemas import JOB, TABLE
@@ -36,10 +36,9 @@ def same_genome_other_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_genome_per_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join quality results with taxonomy calls, and pick each tenant's best genome per species."""
-    data, tenant = Dataset(spark, data_dir), "namespace_prefix"
+    data = Dataset(spark, data_dir)
     intakes = side_by_side(spark, *(partial(screened, data, each) for each in (QUALITY, TAXONOMY)))
-    quality, calls = (winning_rows(intake, within=tenant) for intake in intakes)
-    return genomes.best_of_species(quality, calls, tenant)
+    return genomes.best_of_species(*intakes)
 
 
 def version_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,20 +50,13 @@ class Comparison:
 
     def differences(self) -> DataFrame:
         """One row per unpaired row (column ``*``) and per differing cell of a pair."""
-        cells = F.array(*(_shown(field.name, field) for field in self._fields), _shown("*", None))
+        cells = F.array(*(_shown(field.name, field) for field in self._fields))
         differing = F.filter(cells, lambda _, index: ~F.get("_agrees", index))
-        findings = F.when(F.col("kind") == "cell", differing).otherwise(F.slice(cells, -1, 1))
-        return (
-            self._pairs.where("kind IS NOT NULL")
-            .select(*self._keys, "occurrence", "kind", F.inline(findings))
-            .select(
-                *self._keys,
-                "occurrence",
-                "column_name",
-                "kind",
-                *(f"{side}_{form}" for form in ("number", "text") for side in _SIDES),
-            )
-        )
+        kind = F.col("kind")
+        findings = F.when(kind == "cell", differing).when(kind.isNotNull(), F.array(_shown("*", None)))
+        values = [f"{side}_{form}" for form in ("number", "text") for side in _SIDES]
+        found = self._pairs.select("*", F.inline(findings))
+        return found.select(*self._keys, "occurrence", "column_name", "kind", *values)
 
     def summary(self, by: Sequence[str]) -> DataFrame:
         """Row counts and a ``verdict`` for each value of the key columns ``by``."""

@@ -57,17 +57,20 @@ def import_good_rows(
     lenient = intake.excusing("bad_names")
     # Whether a name repeats depends on the files that come with it, hence one offer per set.
     offers = best_offers(lenient, policy, ["file", "file_set", TABLE])
-    text = flag_found(
-        lenient.text_rows(offers), intake.repeated_keys(), [importer.key, "file_set"], "repeated"
-    )
+    filled = F.expr(" + ".join(f"int({quoted(n)} IS NOT NULL)" for n in importer.cell_schema.names))
+    text = lenient.text_rows(offers).withColumn("filled_as_text", filled)
+    rows = conform(text, importer.cell_schema, [*offers.columns, "line_no", "line", "filled_as_text"])
     reason = (
         F.when(F.isnull(importer.key), "null_name")
         .when(F.col("repeated"), "repeated_name")
-        .when(_first_lost_cell(importer).isNotNull(), "lost_cell")
+        .when(filled < F.col("filled_as_text"), "lost_cell")
+    )
+    rows = materialize(
+        flag_found(rows, intake.repeated_keys(), [importer.key, "file_set"], "repeated")
+        .withColumn("reason", reason)
+        .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")),
+        "rows",
     )
-    text = text.withColumn("reason", reason).withColumn("line", F.expr("nvl2(reason, line, NULL)"))
-    keep = [*offers.columns, "line_no", "line", "reason"]
-    rows = materialize(conform(text, importer.cell_schema, keep), "rows")
 
     quarantined = _once_per_job(rows.where("reason IS NOT NULL"), lenient)
     add_records(warehouse, QUARANTINED_LINES, quarantined, ["line_no", "file", JOB])

@@ -80,10 +80,15 @@ def with_completion(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("completed_at", instant(F.col("completion_time")))
 
 
-def winning_rows(intake: Intake, policy: Policy = ARRIVAL_ORDER, within: str = TABLE) -> DataFrame:
-    """The one typed row per key and value of ``within`` that the sound deliveries leave."""
+def winning_rows(
+    intake: Intake, policy: Policy = ARRIVAL_ORDER, within: str = TABLE, cells: Sequence[str] = ()
+) -> DataFrame:
+    """The one typed row per key and value of ``within`` that the sound deliveries leave.
+
+    ``cells`` limits the columns that are read from the files, and must include the key.
+    """
     # Of the deliveries that list a file only one can win, so each file's rows are read once.
-    rows = intake.rows(best_offers(intake, policy, ["file", within]))
+    rows = intake.rows(best_offers(intake, policy, ["file", within]), *cells)
     return best_rows(rows, intake.importer, policy, within)
 
 
@@ -96,7 +101,8 @@ def best_offers(intake: Intake, policy: Policy, per: Sequence[str]) -> DataFrame
 
 def best_rows(rows: DataFrame, importer: Importer, policy: Policy, within: str = TABLE) -> DataFrame:
     """The best-ranked of the offered ``rows`` for each key, with the columns of the table."""
-    columns = [within, *policy.table_schema(importer).names]
+    offered = set(rows.columns)
+    columns = [within, *(name for name in policy.table_schema(importer).names if name in offered)]
     ranked = rows.selectExpr(*map(quoted, dict.fromkeys([*columns, *policy.precedence])))
     return _best(ranked, [importer.key, within], importer, policy).selectExpr(*map(quoted, columns))
 

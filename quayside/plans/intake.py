@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.cells import lacking_columns
 from quayside.functions.numbers import typed
@@ -69,22 +70,23 @@ class Intake:
         repeated = counts.where(F.isnotnull(self.importer.key) & (F.col("count") > 1))
         return materialize(repeated.drop("count"), "repeated-keys")
 
-    def text_rows(self, selection: DataFrame) -> DataFrame:
-        """The data rows of the files in ``selection`` as text, with the selection's columns."""
-        rows = self.files.rows(self.importer.columns.names, selection)
+    def text_rows(self, selection: DataFrame, *columns: str) -> DataFrame:
+        """The data rows of the files in ``selection`` as text, with the selection's columns.
+
+        ``columns`` are the table's names of the cells that are needed; by default all.
+        """
+        wanted = [n for n in self.importer.columns.names if not columns or n.lower() in columns]
+        rows = self.files.rows(wanted, selection)
         if ABSENT not in selection.columns:
             return rows
-        return rows.withColumns(
-            {
-                name.lower(): F.when(~F.array_contains(ABSENT, name), F.col(name.lower()))
-                for name in self.importer.columns.names
-            }
-        )
+        written = {name.lower(): ~F.array_contains(ABSENT, name) for name in wanted}
+        return rows.withColumns({name: F.when(written[name], F.col(quoted(name))) for name in written})
 
-    def rows(self, selection: DataFrame) -> DataFrame:
-        """The typed data rows of the files in ``selection``, with the selection's columns."""
+    def rows(self, selection: DataFrame, *columns: str) -> DataFrame:
+        """The same rows typed, with null for each cell that does not fit its type."""
+        fields = [f for f in self.importer.cell_schema if not columns or f.name in columns]
         keep = [*selection.columns, "line_no"]
-        return conform(self.text_rows(selection), self.importer.cell_schema, keep)
+        return conform(self.text_rows(selection, *columns), StructType(fields), keep)
 
 
 def per_file(deliveries: DataFrame, *columns: str) -> DataFrame:

@@ -33,7 +33,7 @@ def result_shortfalls(intake: Intake) -> DataFrame:
 def results_with_inputs(intake: Intake, inputs: DataFrame) -> DataFrame:
     """Match each job's results with its input files by name, and show what is left on each side."""
     selection = per_file(_last_deliveries(intake, "files"), JOB)
-    results = intake.text_rows(selection).select(
+    results = intake.text_rows(selection, intake.importer.key).select(
         JOB, F.col(intake.importer.key).alias("name"), F.lit(True).alias("has_result")
     )
     given = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import is_finite
 from quayside.operators.joins import attach, distinct_keys
 from quayside.operators.ordered import last_per_key
-from quayside.plans.importing import ARRIVAL_ORDER, best_offers
+from quayside.plans.importing import ARRIVAL_ORDER, best_offers, winning_rows
 from quayside.plans.intake import Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
@@ -43,9 +43,15 @@ def tier_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def best_of_species(quality: DataFrame, calls: DataFrame, tenant: str) -> DataFrame:
-    """Each tenant's genome of each species with the highest score; ties go to the least name."""
-    species = calls.where("species IS NOT NULL").select("name", tenant, "species")
+def best_of_species(reports: Intake, call_files: Intake) -> DataFrame:
+    """Each tenant's genome of each species with the highest score; ties go to the least name.
+
+    A genome's quality is that of its last report, and its species that of its first call.
+    """
+    tenant = "namespace_prefix"
+    quality = winning_rows(reports, within=tenant, cells=["name", "completeness", "contamination"])
+    calls = winning_rows(call_files, within=tenant, cells=["name", "species"])
+    species = calls.where("species IS NOT NULL").drop(JOB)
     score = f"double(completeness) - {CONTAMINATION_WEIGHT} * double(contamination)"
     genome = F.struct("name", JOB, "completeness", "contamination", "score")
     return (
@@ -82,7 +88,8 @@ def version_comparison(intake: Intake) -> DataFrame:
     """
     genome = ["name", "genome_size", TABLE]
     versioned = intake.where("image_digest IS NOT NULL")
-    rows = intake.rows(best_offers(versioned, ARRIVAL_ORDER, ["file", TABLE, "image_digest"]))
+    offers = best_offers(versioned, ARRIVAL_ORDER, ["file", TABLE, "image_digest"])
+    rows = intake.rows(offers, "name", "genome_size", "completeness", "contamination")
     usable = rows.where(F.isnotnull("genome_size") & _is_assessed()).select(
         *genome, "image_digest", *ARRIVAL, "completeness", "contamination"
     )

@@ -98,8 +98,8 @@ def row_versions(intake: Intake) -> DataFrame:
 def _in_cohorts(intake: Intake, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of the sound rows, once per table and file, with their key's ``cohort``."""
     key = [intake.importer.key, TABLE]
-    rows = intake.rows(per_file(intake.sound(), TABLE).distinct())
-    rows = materialize(rows.select(TABLE, "file", *columns), "rows")
+    rows = intake.rows(per_file(intake.sound(), TABLE).distinct(), *columns)
+    rows = materialize(rows.drop("line_no"), "rows")
     # Two files are told by the least and the greatest. A key in more is a cohort by itself.
     alone = F.when(F.count("*") > 2, F.col(intake.importer.key))
     signature = F.to_json(F.struct(TABLE, F.min("file"), F.max("file"), alone))

@@ -25,7 +25,7 @@ def stale_rows(intake: Intake) -> DataFrame:
         F.max(struct_of([*ARRIVAL, "completed_at", JOB])).alias("holder"),
         F.max(struct_of(["completed_at", JOB])).alias("newest"),
     )
-    rows = materialize(intake.rows(per_path).select(*key, "file", "holder", "newest"), "rows")
+    rows = materialize(intake.rows(per_path, intake.importer.key).drop("line_no"), "rows")
     stale = (
         rows.groupBy(*key)
         .agg(F.max("holder").alias("holder"), F.max("newest").alias("newest"))
@@ -54,8 +54,8 @@ def reused_names(intake: Intake) -> DataFrame:
     """Names that several jobs gave to genomes whose sizes differ by more than one percent."""
     key = ["name", TABLE]
     jobs = per_file(intake.sound(), TABLE, JOB).distinct()
-    sizes = intake.rows(distinct_keys(jobs, _FILE)).select(*key, "file", "genome_size")
-    sizes = materialize(sizes, "sizes").where("genome_size >= 1")
+    sizes = intake.rows(distinct_keys(jobs, _FILE), "name", "genome_size")
+    sizes = materialize(sizes.drop("line_no"), "sizes").where("genome_size >= 1")
     uneven = (
         sizes.groupBy(*key)
         .agg(F.min("genome_size").alias("min_size"), F.max("genome_size").alias("max_size"))
@@ -78,7 +78,8 @@ def job_groups(intake: Intake) -> DataFrame:
     key = [intake.importer.key, TABLE]
     listings = per_file(intake.sound(), TABLE, JOB)
     file_leads = listings.groupBy(*_FILE).agg(F.min(JOB).alias("file_lead"))
-    rows = materialize(intake.rows(file_leads).select(*key, "file_lead"), "rows")
+    rows = intake.rows(file_leads, intake.importer.key)
+    rows = materialize(rows.select(*key, "file_lead"), "rows")
     key_leads = (
         rows.groupBy(*key)
         .agg(F.min("file_lead").alias("key_lead"), F.count("*").alias("files"))

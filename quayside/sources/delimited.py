@@ -64,22 +64,22 @@ class DelimitedFiles:
         if selection is not None:
             layouts = selection.join(layouts, "file")
         layouts = layouts.withColumn("slice", F.explode("slices"))
-        return (
+        carried = [*map(quoted, ["file"] if selection is None else selection.columns), "line_no", "line"]
+        names = [quoted(name.lower()) for name in columns]
+        # Text compresses so well that the planner could take the lines for small enough to
+        # broadcast. The hint rules that out.
+        bound = (
             _content(self._lines)
-            .join(layouts, ["file", "slice"])
+            .join(layouts.hint("merge"), ["file", "slice"])
             .where("line_no > header_line_no")
             .withColumn("cells", split_cells(F.col("line"), self._separator))
-            # No filter is pushed through a generator. Below it, a filter would split the line
-            # again for every cell that it reads.
-            .withColumn("cells", F.explode(F.array("cells")))
             .selectExpr(
-                *(["file"] if selection is None else map(quoted, selection.columns)),
-                "line_no",
-                "line",
-                *(
-                    f"nullif(get(cells, positions[{index}]), '') AS {quoted(name.lower())}"
-                    for index, name in enumerate(columns)
-                ),
+                *carried,
+                *(f"nullif(get(cells, positions[{i}]), '') AS {name}" for i, name in enumerate(names)),
                 "size(cells) AS cell_count",
             )
         )
+        # Nothing is pushed through a generator. Without this one, a later filter would split the
+        # line again for every cell that it reads.
+        cells = ", ".join(names)
+        return bound.selectExpr(*carried, f"stack(1, {cells}) AS ({cells})", "cell_count")

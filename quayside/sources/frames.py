@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema.toDDL()}>>))").limit(0)
 
 
 def local_frame(
