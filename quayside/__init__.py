@@ -7,20 +7,35 @@ from quayside.errors import (
     SchemaMismatchError,
 )
 from quayside.importers import QUALITY, TAXONOMY, Importer
+from quayside.operators.conform import check_columns, conform, stamp_job
+from quayside.operators.diff import Comparison
 from quayside.operators.matching import Condition, Keys, Near
-from quayside.plans.importing import Policy, import_deliveries
+from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import screen_events
 from quayside.plans.merging import merge_into, merge_into_each
-from quayside.plans.scheduled import import_pending
+from quayside.plans.policies import (
+    ANY_IMPORT_ORDER,
+    ARRIVAL_ORDER,
+    KEEP_HISTORY,
+    LATEST_JOB,
+    Policy,
+)
+from quayside.plans.scheduled import import_pending, run_importers
 from quayside.plans.single_job import run_import
 from quayside.session import build_session
-from quayside.sources.stores import FolderStore, TableStore
+from quayside.sources.specs import read_specs
+from quayside.sources.stores import FolderStore, TableStore, read_delimited_files
 from quayside.sources.warehouse import Warehouse
 
 __all__ = [
+    "ANY_IMPORT_ORDER",
+    "ARRIVAL_ORDER",
+    "KEEP_HISTORY",
+    "LATEST_JOB",
     "QUALITY",
     "TAXONOMY",
     "AmbiguousMergeError",
+    "Comparison",
     "ConcurrentWriteError",
     "Condition",
     "DeliveryError",
@@ -33,10 +48,16 @@ __all__ = [
     "TableStore",
     "Warehouse",
     "build_session",
+    "check_columns",
+    "conform",
     "import_deliveries",
     "import_pending",
     "merge_into",
     "merge_into_each",
+    "read_delimited_files",
+    "read_specs",
     "run_import",
+    "run_importers",
     "screen_events",
+    "stamp_job",
 ]

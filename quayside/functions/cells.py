@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import regex_literal
+from quayside.functions.text import regex_literal, text_array
 
 
 def has_content(line: Column) -> Column:
@@ -14,16 +14,17 @@ def has_content(line: Column) -> Column:
     return (line >= "!") | line.rlike(r"[^\x00-\x20]")
 
 
-def split_cells(line: Column, separator: str) -> Column:
+def split_cells(line: Column, separator: str, most_pieces: Column | int = -1) -> Column:
     """The untrimmed cells of a line, with an empty cell as empty text.
 
     A cell wrapped in double quotes may hold separators and doubled quotes. Backslashes, and
-    quotes inside an unquoted cell, are plain text.
+    quotes inside an unquoted cell, are plain text. A positive ``most_pieces`` allows the piece
+    with that number to be the unsplit rest of the line.
     """
     if len(separator) != 1 or separator == '"':
         raise ValueError(f"The separator must be one character other than a quote: {separator!r}")
     # Java splits without the regex engine if the pattern is one plain or escaped character.
-    plain = F.split(line, separator if separator.isalnum() else "\\" + separator)
+    plain = F.split(line, separator if separator.isalnum() else "\\" + separator, most_pieces)
     end = regex_literal(separator)
     cell_pattern = rf'("[^"]*+(?:""[^"]*+)*+"|[^{end}]*+){end}'
     wrapped = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(cell_pattern), 1)
@@ -31,23 +32,27 @@ def split_cells(line: Column, separator: str) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"(")|"\z', "$1")).otherwise(
-        cell
-    )
+    bare = F.regexp_replace(cell, r'\A"|"(")|"\z', "$1")
+    return F.when(cell.startswith('"'), bare).otherwise(cell)
 
 
 def column_positions(header: Column, columns: Sequence[str]) -> Column:
     """Each column's index in ``header``, or null unless it is there exactly once."""
-    return F.transform(
-        F.lit(list(columns)),
-        lambda name: F.when(_has_once(header, name), F.array_position(header, name) - 1),
-    ).cast("array<int>")
+    names = text_array(columns)
+    searched = F.transform(
+        names, lambda name: F.when(_has_once(header, name), F.array_position(header, name) - 1)
+    )
+    in_order = F.expr(f"sequence(0, {len(columns) - 1})")
+    return F.when(header == names, in_order).otherwise(searched.cast("array<int>"))
 
 
 def lacking_columns(header: Column, columns: Sequence[str]) -> Column:
     """The ``columns`` that ``header`` does not name exactly once. A null header lacks all."""
-    return F.filter(F.lit(list(columns)), lambda name: header.isNull() | ~_has_once(header, name))
+    names = text_array(columns)
+    searched = F.filter(names, lambda name: header.isNull() | ~_has_once(header, name))
+    return F.when(header == names, F.array()).otherwise(searched)
 
 
 def _has_once(header: Column, name: Column) -> Column:
-    return F.array_size(header) - F.array_size(F.array_remove(header, name)) == 1
+    from_start, from_end = F.array_position(header, name), F.array_position(F.reverse(header), name)
+    return from_start + from_end == F.array_size(header) + 1

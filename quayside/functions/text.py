@@ -1,6 +1,7 @@
 """Unicode-aware tests of text, and the rules for names of tables, columns and genomes."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a string literal for use in SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant list of texts, built with one call into the JVM rather than several per item."""
+    return F.expr(f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)")
+
+
 def is_blank(text: Column) -> Column:
     """True for text that is null, empty or all white space."""
     return text.isNull() | ~text.rlike(f"[^{_SPACE}]")

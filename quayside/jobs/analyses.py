@@ -8,7 +8,7 @@ from quayside.importers import QUALITY, TAXONOMY
 from quayside.jobs.setup import screened
 from quayside.models.gene_counts import GENES, with_gene_estimates
 from quayside.models.suspects import NormalRows
-from quayside.plans.importing import ARRIVAL_ORDER, best_offers
+from quayside.plans.policies import Policy
 from quayside.reports import genomes, sketches, stored_rows
 from quayside.reports.files import of_importer
 from quayside.schemas import JOB, TABLE
@@ -37,13 +37,21 @@ def same_genome_other_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_genome_per_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join quality results with taxonomy calls, and pick each tenant's best genome per species."""
     data = Dataset(spark, data_dir)
-    intakes = side_by_side(spark, *(partial(screened, data, each) for each in (QUALITY, TAXONOMY)))
-    return genomes.best_of_species(*intakes)
+    by_tenant = Policy(apart=["namespace_prefix"])
+    results, calls = side_by_side(
+        spark,
+        partial(screened, data, QUALITY, by_tenant, ["completeness", "contamination"]),
+        partial(screened, data, TAXONOMY, by_tenant, ["species"]),
+    )
+    return genomes.best_of_species(results.sound_rows(), calls.sound_rows())
 
 
 def version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tool versions on the genomes that both assessed."""
-    return genomes.version_comparison(screened(Dataset(spark, data_dir)))
+    by_version = Policy(apart=["image_digest"])
+    columns = ["genome_size", "completeness", "contamination"]
+    intake = screened(Dataset(spark, data_dir), QUALITY, by_version, columns)
+    return genomes.version_comparison(intake.sound_rows())
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +62,13 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many names each tenant assesses per month and overall, to plan for growth."""
     data = Dataset(spark, data_dir)
-    return sketches.distinct_names(data.events, _reports(data), QUALITY)
+    return sketches.distinct_names(data.events, of_importer(data.lines, QUALITY), QUALITY)
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names in more than a thousandth of all report rows, which make unsafe keys."""
-    names = _reports(Dataset(spark, data_dir)).rows([QUALITY.key_column])
+    lines = of_importer(Dataset(spark, data_dir).lines, QUALITY)
+    names = DelimitedFiles(lines, QUALITY.separator).rows([QUALITY.key_column])
     return sketches.frequent_values(names, QUALITY.key)
 
 
@@ -77,13 +86,10 @@ def score_suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     intake, normal = side_by_side(
-        spark, partial(screened, data), partial(NormalRows.fit, data.stored_rows)
+        spark,
+        partial(screened, data, columns=["file", "line_no", *_MEASURES]),
+        partial(NormalRows.fit, data.stored_rows),
     )
-    rows = intake.rows(best_offers(intake, ARRIVAL_ORDER, ["file", TABLE]))
-    return normal.score(rows).select(
+    return normal.score(intake.sound_rows()).select(
         TABLE, "file", "line_no", "name", JOB, "score", "suspect", "evidence"
     )
-
-
-def _reports(data: Dataset) -> DelimitedFiles:
-    return DelimitedFiles(of_importer(data.lines, QUALITY), QUALITY.separator)

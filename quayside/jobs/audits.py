@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.jobs.setup import screened
+from quayside.jobs.setup import screened, screened_keys
 from quayside.plans.records import RESULT_HISTORY, read_records, replace_records
 from quayside.reports import coverage, events, history, overlaps, stored_rows
 from quayside.sources.dataset import Dataset
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Warehouse
 
 
 def import_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each delivery inserts and overwrites, and its table's size afterwards."""
     data = Dataset(spark, data_dir)
-    return history.merge_counts(screened(data), data.stored_rows)
+    return history.merge_counts(screened_keys(data), data.stored_rows)
 
 
+@scratch_scope()
 def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every name's row, so that a table can be read as of any moment."""
     warehouse = Warehouse.private(spark)
@@ -31,28 +33,28 @@ def trace_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names where a late or resent event of an older job overwrote a newer result."""
-    return overlaps.stale_rows(screened(Dataset(spark, data_dir)))
+    return overlaps.stale_rows(screened_keys(Dataset(spark, data_dir)))
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that jobs gave to different genomes, of which an upsert keeps only one."""
-    return overlaps.reused_names(screened(Dataset(spark, data_dir)))
+    return overlaps.reused_names(screened(Dataset(spark, data_dir), columns=["genome_size"]))
 
 
 def import_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the jobs into groups that can be imported or replayed independently."""
-    return overlaps.job_groups(screened(Dataset(spark, data_dir)))
+    return overlaps.job_groups(screened_keys(Dataset(spark, data_dir)))
 
 
 def skipped_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the jobs that have fewer or more results than the inputs that they claim."""
-    return coverage.result_shortfalls(screened(Dataset(spark, data_dir)))
+    return coverage.result_shortfalls(screened_keys(Dataset(spark, data_dir)))
 
 
 def link_results_to_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect each result to its input genome file, and name the inputs that gave no result."""
     data = Dataset(spark, data_dir)
-    return coverage.results_with_inputs(screened(data), data.inputs)
+    return coverage.results_with_inputs(screened_keys(data), data.inputs)
 
 
 def redelivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

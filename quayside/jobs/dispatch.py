@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.importers import IMPORTERS, QUALITY, Importer
-from quayside.jobs.setup import all_rows, loaded_warehouse, screened
+from quayside.jobs.setup import all_rows, loaded_warehouse, screened, screened_keys
 from quayside.operators.tallies import tally
 from quayside.plans import routing
+from quayside.plans.importing import import_deliveries
 from quayside.plans.records import IMPORT_LOG, log_outcomes, read_records
 from quayside.plans.scheduled import run_importers
 from quayside.reports.events import failed_jobs
 from quayside.schemas import JOB, TABLE
 from quayside.sources.dataset import Dataset
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Warehouse
 from quayside.threads import side_by_side
 
@@ -38,6 +40,31 @@ def select_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.select_files(Dataset(spark, data_dir).events, QUALITY.suffix)
 
 
+@scratch_scope()
+def tenant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every job's results to its tenant's own database, and list the tables that this makes.
+
+    For each table: the sound ``deliveries`` that went to it, and the ``row_count`` and the
+    ``jobs`` that it holds afterwards.
+    """
+    warehouse = Warehouse.private(spark)
+    import_deliveries(screened(Dataset(spark, data_dir)), warehouse)
+    imported = read_records(warehouse, IMPORT_LOG).where("status = 'sound'")
+    rows = all_rows(warehouse)
+    counts = tally(
+        [TABLE],
+        deliveries=(imported, "count(*)"),
+        row_count=(rows, "count(*)"),
+        jobs=(rows, f"count(DISTINCT {JOB})"),
+    )
+    return counts.selectExpr(
+        f"split_part({TABLE}, '.', 1) AS database_name",
+        f"split_part({TABLE}, '.', 2) AS table_name",
+        f"* EXCEPT ({TABLE})",
+    )
+
+
+@scratch_scope()
 def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write to an import log whether each delivery can be imported or why not; import nothing."""
     data = Dataset(spark, data_dir)
@@ -81,5 +108,5 @@ def _summary(importer: Importer, before: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def _screened_by_all(data: Dataset) -> DataFrame:
-    intakes = side_by_side(data.spark, *(partial(screened, data, each) for each in IMPORTERS))
+    intakes = side_by_side(data.spark, *(partial(screened_keys, data, each) for each in IMPORTERS))
     return reduce(DataFrame.unionByName, (intake.deliveries for intake in intakes))

@@ -13,7 +13,8 @@ from quayside.sources.scratch import new_folder
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all quality reports as one table of text, binding each by its own header."""
     lines = files.of_importer(Dataset(spark, data_dir).lines, QUALITY)
-    return DelimitedFiles(lines, QUALITY.separator).rows(QUALITY.columns.names).drop("line")
+    reports = DelimitedFiles(lines, QUALITY.separator)
+    return reports.rows(QUALITY.columns.names, count_cells=True).drop("line")
 
 
 def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,16 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_checks(data.listing, data.lines, QUALITY)
 
 
+def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the raw rows of every announced report the id of the job that produced them.
+
+    The id comes from the event, never from the file. Incomplete reports are included, so this is
+    the place to look at the rows of a delivery that was refused.
+    """
+    data = Dataset(spark, data_dir)
+    return files.text_by_job(data.events, data.lines, QUALITY)
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp the rows of all complete reports with their job and type them, dropping none."""
     data = Dataset(spark, data_dir)

@@ -7,17 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quayside.importers import QUALITY, TABLE_SETTING, TAXONOMY
-from quayside.jobs.setup import QUALITY_TABLE, all_rows, screened, screened_and_loaded
+from quayside.jobs.setup import (
+    QUALITY_TABLE,
+    all_rows,
+    loaded_warehouse,
+    screened,
+    screened_and_loaded,
+    screened_keys,
+)
 from quayside.plans import guarded, unchecked
-from quayside.plans.importing import KEEP_HISTORY, LATEST_JOB, Policy, import_deliveries
+from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import screen_events
+from quayside.plans.policies import KEEP_HISTORY, LATEST_JOB, Policy
 from quayside.plans.routing import table_setting
 from quayside.plans.single_job import run_import
 from quayside.schemas import ARRIVAL, TABLE
 from quayside.sources.dataset import Dataset
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def import_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all quality reports into the tenants' tables on name; the last delivery wins.
 
@@ -29,6 +39,7 @@ def import_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def import_into_new_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all quality tables from the event log alone, as after losing the warehouse."""
     warehouse = Warehouse.private(spark)
@@ -36,6 +47,7 @@ def import_into_new_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sound delivery with the most inputs through the one-event entry point.
 
@@ -43,7 +55,8 @@ def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.private(spark)
-    event = screened(data).sound().orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL).first()
+    sound = screened_keys(data).sound()
+    event = sound.orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL).first()
     if event:
         warehouse.overwrite(data.stored_rows.where(F.col(TABLE) == event[TABLE]))
         setting = data.specs.where(F.col("image") == event.image).select(table_setting()).first()[0]
@@ -57,29 +70,35 @@ def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.snapshot(QUALITY_TABLE).rows(outcome=StringType())
 
 
+@scratch_scope()
 def import_keep_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert on job and name, which keeps every job's results while resent events add nothing."""
-    intake, warehouse = screened_and_loaded(Dataset(spark, data_dir))
-    import_deliveries(intake, warehouse, KEEP_HISTORY)
+    intake, warehouse = screened_and_loaded(Dataset(spark, data_dir), KEEP_HISTORY)
+    import_deliveries(intake, warehouse)
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def import_latest_job_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tables in which the job that finished last owns each name, whenever events arrive."""
     warehouse = Warehouse.private(spark)
-    import_deliveries(screened(Dataset(spark, data_dir)), warehouse, LATEST_JOB)
+    import_deliveries(screened(Dataset(spark, data_dir), policy=LATEST_JOB), warehouse)
     return all_rows(warehouse, LATEST_JOB.table_schema(QUALITY)).drop(*ARRIVAL)
 
 
+@scratch_scope()
 def import_by_image_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tables that also take the reports of older tool versions, which lack some columns."""
     data = Dataset(spark, data_dir)
     warehouse, policy = Warehouse.private(spark), Policy(stored=["version_label"])
-    intake = screen_events(data.events, data.specs, data.store, QUALITY, data.versions)
-    import_deliveries(intake, warehouse, policy)
+    intake = screen_events(
+        data.events, data.specs, data.store, QUALITY, policy, versions=data.versions
+    )
+    import_deliveries(intake, warehouse)
     return all_rows(warehouse, policy.table_schema(QUALITY))
 
 
+@scratch_scope()
 def import_taxonomy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the taxonomy tables from comma-separated calls; a name's first call stands."""
     warehouse = Warehouse.private(spark)
@@ -87,20 +106,25 @@ def import_taxonomy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse, TAXONOMY.table_schema)
 
 
+@scratch_scope()
 def import_strict_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the quality reports, refusing any delivery in which typing would lose a cell."""
-    intake, warehouse = screened_and_loaded(Dataset(spark, data_dir))
-    guarded.import_strictly(intake, warehouse)
+    data = Dataset(spark, data_dir)
+    warehouse = loaded_warehouse(data)
+    guarded.import_strictly(data.events, data.specs, data.store, QUALITY, warehouse)
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the good rows of all quality reports, and quarantine those with bad names or cells."""
-    intake, warehouse = screened_and_loaded(Dataset(spark, data_dir))
-    guarded.import_good_rows(intake, warehouse)
+    data = Dataset(spark, data_dir)
+    warehouse = loaded_warehouse(data)
+    guarded.import_good_rows(data.events, data.specs, data.store, QUALITY, warehouse)
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def import_unchecked_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the quality reports as a plain ``MERGE`` would, null and repeated names included."""
     intake, warehouse = screened_and_loaded(Dataset(spark, data_dir))

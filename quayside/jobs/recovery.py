@@ -14,17 +14,19 @@ from quayside.jobs.setup import QUALITY_TABLE, all_rows, loaded_warehouse, scree
 from quayside.operators.joins import not_found_in
 from quayside.operators.tallies import tally
 from quayside.plans import repairs
-from quayside.plans.importing import ANY_BATCH_ORDER, import_deliveries
-from quayside.plans.intake import screen_events
+from quayside.plans.importing import import_deliveries
+from quayside.plans.intake import Intake, screen_events
+from quayside.plans.policies import ANY_IMPORT_ORDER
 from quayside.plans.scheduled import import_pending, import_steps
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.dataset import Dataset
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Warehouse
 from quayside.threads import side_by_side
 
 FIRST_RUN_AT = datetime(2025, 2, 15, tzinfo=UTC)
 
-_TRACKED_TABLE = ANY_BATCH_ORDER.table_schema(QUALITY)
+_TRACKED_TABLE = ANY_IMPORT_ORDER.table_schema(QUALITY)
 
 
 def replay_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,7 @@ def replay_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def import_resume_after_stop(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
@@ -59,7 +62,7 @@ def import_resume_after_stop(
     early = F.col("delivered_at") < first_run_at
     intake, warehouse = side_by_side(
         spark,
-        partial(screen_events, data.events.where(early), data.specs, data.store, QUALITY),
+        partial(_screened_for_any_order, data, data.events.where(early)),
         partial(loaded_warehouse, data, _TRACKED_TABLE),
     )
     steps = import_steps(intake, warehouse, parts=3)
@@ -72,6 +75,7 @@ def import_resume_after_stop(
     return all_rows(reopened, _TRACKED_TABLE).withColumn("arrived", arrived).drop(*ARRIVAL)
 
 
+@scratch_scope()
 def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) -> DataFrame:
     """Share the jobs among importers that all write the same tables at once.
 
@@ -84,13 +88,13 @@ def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) ->
 
     def work(worker: int) -> None:
         share = data.events.where(assigned_worker == worker)
-        intake = screen_events(share, data.specs, data.store, QUALITY)
-        import_deliveries(intake, warehouse, ANY_BATCH_ORDER)
+        import_deliveries(_screened_for_any_order(data, share), warehouse)
 
     side_by_side(spark, *(partial(work, worker) for worker in range(workers)))
     return all_rows(warehouse, _TRACKED_TABLE).drop("delivered_at")
 
 
+@scratch_scope()
 def rollback_withdrawn_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the results of withdrawn tool versions, falling back on trusted results."""
     data = Dataset(spark, data_dir)
@@ -99,9 +103,14 @@ def rollback_withdrawn_versions(spark: SparkSession, data_dir: str) -> DataFrame
     return all_rows(warehouse)
 
 
+@scratch_scope()
 def repair_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the tables with one row per name; ``copies`` tells how many there were."""
     data = Dataset(spark, data_dir)
     warehouse = loaded_warehouse(data)
     repairs.restore_unique_keys(warehouse, QUALITY, data.events)
     return warehouse.snapshot(QUALITY_TABLE).rows(copies=LongType())
+
+
+def _screened_for_any_order(data: Dataset, events: DataFrame) -> Intake:
+    return screen_events(events, data.specs, data.store, QUALITY, ANY_IMPORT_ORDER)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quayside.importers import QUALITY, Importer
 from quayside.plans.intake import Intake, screen_events
+from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.schemas import labelled
 from quayside.sources.dataset import Dataset
 from quayside.sources.warehouse import Warehouse
@@ -22,14 +26,27 @@ def loaded_warehouse(data: Dataset, schema: StructType = QUALITY_TABLE) -> Wareh
     return warehouse
 
 
-def screened(data: Dataset, importer: Importer = QUALITY) -> Intake:
-    """The importer's deliveries in the whole event log."""
-    return screen_events(data.events, data.specs, data.store, importer)
+def screened(
+    data: Dataset,
+    importer: Importer = QUALITY,
+    policy: Policy = ARRIVAL_ORDER,
+    columns: Sequence[str] | None = None,
+) -> Intake:
+    """The importer's deliveries in the whole event log, with these ``columns`` of their rows."""
+    return screen_events(data.events, data.specs, data.store, importer, policy, columns)
+
+
+def screened_keys(data: Dataset, importer: Importer = QUALITY) -> Intake:
+    """The same with only the keys of the rows, which is all that most audits need."""
+    return screened(data, importer, columns=[])
 
 
-def screened_and_loaded(data: Dataset) -> tuple[Intake, Warehouse]:
-    """Both of the above for the quality importer, prepared at the same time."""
-    return tuple(side_by_side(data.spark, lambda: screened(data), lambda: loaded_warehouse(data)))
+def screened_and_loaded(data: Dataset, policy: Policy = ARRIVAL_ORDER) -> tuple[Intake, Warehouse]:
+    """The quality deliveries and the loaded warehouse, prepared at the same time."""
+    intake, warehouse = side_by_side(
+        data.spark, partial(screened, data, QUALITY, policy), partial(loaded_warehouse, data)
+    )
+    return intake, warehouse
 
 
 def all_rows(warehouse: Warehouse, schema: StructType = QUALITY_TABLE) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.importers import QUALITY
 from quayside.jobs.setup import all_rows, loaded_warehouse
-from quayside.plans.importing import ANY_BATCH_ORDER
+from quayside.plans.policies import ANY_IMPORT_ORDER
 from quayside.plans.records import DAILY_THROUGHPUT, FIRST_DELIVERIES
 from quayside.schemas import JOB, TABLE
 from quayside.sources.dataset import Dataset
@@ -25,9 +25,9 @@ from quayside.streaming.running import Inbox, Schedule
 
 
 def stream_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import quality reports as events arrive; returns all rows with the delivery that wrote them."""
+    """Import quality reports as events arrive; each row has the delivery that wrote it."""
     data = Dataset(spark, data_dir)
-    schema = ANY_BATCH_ORDER.table_schema(QUALITY)
+    schema = ANY_IMPORT_ORDER.table_schema(QUALITY)
     warehouse, playback = loaded_warehouse(data, schema), _Playback(data)
     playback.run(
         lambda schedule: imports.start_imports(

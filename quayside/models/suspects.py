@@ -23,7 +23,8 @@ SUSPECT_SCORE = 0.7
 FEATURES = {
     **{field.name: f"asinh({field.name})" for field in QUALITY.measures},
     "genes_to_coding_bases": (
-        "ln(total_coding_sequences) + ln(average_gene_length) - ln(genome_size) - ln(coding_density)"
+        "ln(total_coding_sequences) + ln(average_gene_length)"
+        " - ln(genome_size) - ln(coding_density)"
     ),
     "longest_contig_to_n50": "ln(max_contig_length) - ln(contig_n50)",
     "size_to_longest_contig": "ln(genome_size) - ln(max_contig_length)",

@@ -46,5 +46,8 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least_seen = edges.groupBy("node").agg(F.min("other").alias("least"))
-    relinked = attach(edges, least_seen, ["node"])
-    return relinked.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()
+    return (
+        attach(edges, least_seen, ["node"])
+        .selectExpr("IF(other = least, node, other) AS node", "least AS other")
+        .distinct()
+    )

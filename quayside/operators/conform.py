@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quayside.errors import SchemaMismatchError
-from quayside.functions.numbers import typed
+from quayside.functions.numbers import is_lost, typed
 from quayside.functions.text import quoted
 from quayside.schemas import JOB
 
@@ -35,6 +35,17 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     return rows.select(*map(quoted, keep), *cells)
 
 
+def first_lost_cell(schema: StructType) -> Column:
+    """The ``column_name`` and ``text`` of the first cell that :func:`conform` loses, or null."""
+    findings = []
+    for field in schema:
+        if not isinstance(field.dataType, StringType):
+            cell = F.col(quoted(field.name))
+            finding = F.struct(F.lit(field.name).alias("column_name"), cell.alias("text"))
+            findings.append(F.when(is_lost(cell, field.dataType), finding))
+    return F.coalesce(*findings, F.expr("CAST(NULL AS struct<column_name:string,text:string>)"))
+
+
 def check_same_columns(left: DataFrame, right: DataFrame) -> None:
     """Raise unless both have the same column names and types, in whatever order."""
     differing = set(left.dtypes) ^ set(right.dtypes)

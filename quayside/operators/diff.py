@@ -52,8 +52,8 @@ class Comparison:
         """One row per unpaired row (column ``*``) and per differing cell of a pair."""
         cells = F.array(*(_shown(field.name, field) for field in self._fields))
         differing = F.filter(cells, lambda _, index: ~F.get("_agrees", index))
-        kind = F.col("kind")
-        findings = F.when(kind == "cell", differing).when(kind.isNotNull(), F.array(_shown("*", None)))
+        kind, whole_row = F.col("kind"), F.array(_shown("*", None))
+        findings = F.when(kind == "cell", differing).when(kind.isNotNull(), whole_row)
         values = [f"{side}_{form}" for form in ("number", "text") for side in _SIDES]
         found = self._pairs.select("*", F.inline(findings))
         return found.select(*self._keys, "occurrence", "column_name", "kind", *values)

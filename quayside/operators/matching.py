@@ -39,8 +39,8 @@ class Matches:
 class Keys:
     """Rows match if ``columns`` are equal. Null matches nothing unless ``null_safe``.
 
-    ``unique_source`` is the caller's promise that no key occurs twice in the source, which
-    saves grouping the source and checking it.
+    ``unique_source`` is the caller's promise that no key in the source is null or repeated,
+    which saves grouping the source and checking it.
     """
 
     columns: Sequence[str]
@@ -54,15 +54,15 @@ class Keys:
     def match(self, target: DataFrame, source: DataFrame) -> Matches:
         """Match within each table, if the rows are labelled."""
         columns = [*self.columns, *_label(target)]
-        if not self.null_safe:
-            complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.columns)
-            target, source = target.where(complete), source.where(complete)
         if self.unique_source:
             whole_row = struct_of(source.columns).alias("_source")
             several = F.lit(False).alias("_several")
             partners = source.select(*map(quoted, columns), several, whole_row)
-        else:
-            partners = _source_groups(source, columns)
+            return Matches(columns, partners, target, target.select(*map(quoted, columns)).limit(0))
+        if not self.null_safe:
+            complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.columns)
+            target, source = target.where(complete), source.where(complete)
+        partners = _source_groups(source, columns)
         repeated = partners.where("_several").select(*map(quoted, columns))
         return Matches(columns, partners, target, found_in(repeated, target, columns))
 
@@ -168,9 +168,11 @@ def _interleaved(
     )
     counts = {"_targets_so_far": "_is_target", "_sources_so_far": "_is_source"}
     values = materialize(OrderedScan(group, [along], totals=counts).over(values), "merge-values")
-    return values.where("_is_target = 1").drop("_several", "_source"), values.where("_is_source = 1")
+    held, offered = values.where("_is_target = 1"), values.where("_is_source = 1")
+    return held.drop("_several", "_source"), offered
 
 
 def _around(values: DataFrame, rank: str, reach: int) -> DataFrame:
     """Repeat each value for the ranks of its ``reach`` nearest neighbours below and above."""
-    return values.withColumn(rank, F.expr(f"explode(sequence({rank} - {reach - 1}, {rank} + {reach}))"))
+    ranks = F.sequence(F.col(rank) - (reach - 1), F.col(rank) + reach)
+    return values.withColumn(rank, F.explode(ranks))

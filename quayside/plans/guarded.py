@@ -2,99 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from quayside.functions.numbers import is_lost
 from quayside.functions.text import quoted
 from quayside.importers import Importer
-from quayside.operators.conform import conform
 from quayside.operators.joins import attach, distinct_keys, flag_found
 from quayside.operators.ordered import first_per_key
-from quayside.plans.importing import (
-    ARRIVAL_ORDER,
-    Policy,
-    best_offers,
-    best_rows,
-    import_deliveries,
-    merge_winners,
-)
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.importing import import_deliveries, merge_rows
+from quayside.plans.intake import SHIPMENT, Intake, screen_events
 from quayside.plans.merging import MergeResult
+from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.records import LOST_CELLS, QUARANTINED_LINES, add_records, log_outcomes
-from quayside.schemas import JOB, TABLE
+from quayside.schemas import JOB
 from quayside.sources.scratch import materialize
+from quayside.sources.stores import FileStore
 from quayside.sources.warehouse import Warehouse
 
+_PLACE = ("file", "line_no")
+
 
 def import_strictly(
-    intake: Intake, warehouse: Warehouse, policy: Policy = ARRIVAL_ORDER
+    events: DataFrame,
+    specs: DataFrame,
+    store: FileStore,
+    importer: Importer,
+    warehouse: Warehouse,
+    policy: Policy = ARRIVAL_ORDER,
 ) -> MergeResult:
     """Import, but refuse whole deliveries that have a cell which does not fit its type.
 
     Such a delivery is logged as ``lost_cell``, and its first such cell is recorded with file,
     line, column and text in the table of lost cells.
     """
-    text = intake.text_rows(per_file(intake.sound()).distinct())
-    lost = text.select("file", "line_no", F.inline(_first_lost_cell(intake.importer)))
-    listed = per_file(intake.sound(), "delivery_id", JOB)
-    findings = attach(listed, first_per_key(lost, ["file"], ["line_no"]), ["file"], "inner")
-    refusals = materialize(first_per_key(findings, ["delivery_id"], ["file"]), "refusals")
+    columns = [*importer.cell_schema.names, *_PLACE, "lost_cell"]
+    intake = screen_events(events, specs, store, importer, policy, columns)
+    lost = intake.rows.where("lost_cell IS NOT NULL").select(SHIPMENT, *_PLACE, "lost_cell.*")
+    first_lost = first_per_key(lost, [SHIPMENT], _PLACE)
+    refused = attach(intake.sound(), first_lost, [SHIPMENT], "inner")
+    refusals = refused.select("delivery_id", JOB, *_PLACE, "column_name", "text")
+    refusals = materialize(refusals, "refusals")
     add_records(warehouse, LOST_CELLS, refusals, ["delivery_id"])
-    return import_deliveries(intake.failing(refusals, "lost_cell"), warehouse, policy)
+    return import_deliveries(intake.failing(refusals, "lost_cell"), warehouse)
 
 
 def import_good_rows(
-    intake: Intake, warehouse: Warehouse, policy: Policy = ARRIVAL_ORDER
+    events: DataFrame,
+    specs: DataFrame,
+    store: FileStore,
+    importer: Importer,
+    warehouse: Warehouse,
+    policy: Policy = ARRIVAL_ORDER,
 ) -> MergeResult:
     """Import the good rows even of partly bad files, and put the other lines in quarantine.
 
     A line is set aside as ``null_name``, ``repeated_name`` (every copy) or ``lost_cell``, and
     leaves earlier results for its name in place. The quarantine has it once per job.
     """
-    importer = intake.importer
+    columns = [*importer.cell_schema.names, *_PLACE, "line", "lost_cell"]
+    intake = screen_events(events, specs, store, importer, policy, columns)
     lenient = intake.excusing("bad_names")
-    # Whether a name repeats depends on the files that come with it, hence one offer per set.
-    offers = best_offers(lenient, policy, ["file", "file_set", TABLE])
-    filled = F.expr(" + ".join(f"int({quoted(n)} IS NOT NULL)" for n in importer.cell_schema.names))
-    text = lenient.text_rows(offers).withColumn("filled_as_text", filled)
-    rows = conform(text, importer.cell_schema, [*offers.columns, "line_no", "line", "filled_as_text"])
-    reason = (
-        F.when(F.isnull(importer.key), "null_name")
-        .when(F.col("repeated"), "repeated_name")
-        .when(filled < F.col("filled_as_text"), "lost_cell")
-    )
-    rows = materialize(
-        flag_found(rows, intake.repeated_keys(), [importer.key, "file_set"], "repeated")
-        .withColumn("reason", reason)
-        .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")),
-        "rows",
-    )
+    key = [importer.key, SHIPMENT]
+    reason = f"""CASE
+        WHEN {quoted(importer.key)} IS NULL THEN 'null_name'
+        WHEN repeated THEN 'repeated_name'
+        WHEN lost_cell IS NOT NULL THEN 'lost_cell'
+    END"""
+    rows = flag_found(lenient.sound_rows(), intake.repeated_keys(), key, "repeated")
+    rows = rows.withColumn("reason", F.expr(reason))
 
     quarantined = _once_per_job(rows.where("reason IS NOT NULL"), lenient)
-    add_records(warehouse, QUARANTINED_LINES, quarantined, ["line_no", "file", JOB])
-    winners = best_rows(rows.where("reason IS NULL"), importer, policy)
-    result = merge_winners(lenient, winners, warehouse, policy)
+    add_records(warehouse, QUARANTINED_LINES, quarantined, [*_PLACE, JOB])
+    result = merge_rows(lenient, rows.where("reason IS NULL"), warehouse)
     log_outcomes(warehouse, lenient.deliveries)
     return result
 
 
-def _first_lost_cell(importer: Importer) -> Column:
-    """A row's first lost cell as a list of one ``column_name`` and ``text``, or null."""
-    findings = (
-        F.when(
-            is_lost(F.col(quoted(field.name)), field.dataType),
-            F.array(F.struct(F.lit(field.name), F.col(quoted(field.name)).alias("text"))),
-        )
-        for field in importer.cell_schema
-        if not isinstance(field.dataType, StringType)
-    )
-    return F.coalesce(*findings, F.lit(None)).cast("array<struct<column_name:string,text:string>>")
-
-
 def _once_per_job(bad_rows: DataFrame, intake: Intake) -> DataFrame:
-    jobs = distinct_keys(intake.sound(), ["file_set", JOB])
-    lines = attach(bad_rows.drop(JOB), jobs, ["file_set"], "inner")
-    lines = lines.select(JOB, "file", "line_no", "line", "reason")
-    return first_per_key(lines, [JOB, "file", "line_no"], ["reason"])
+    jobs = distinct_keys(intake.sound(), [SHIPMENT, JOB])
+    lines = attach(bad_rows.select(SHIPMENT, *_PLACE, "line", "reason"), jobs, [SHIPMENT], "inner")
+    return first_per_key(lines.drop(SHIPMENT), [JOB, *_PLACE], ["reason"])

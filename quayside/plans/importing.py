@@ -7,135 +7,49 @@ result from picking the delivery that ends up owning each key, and merging only
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from quayside.functions.text import quoted
-from quayside.functions.times import instant
-from quayside.importers import Importer
 from quayside.operators.matching import Keys
-from quayside.operators.ordered import first_per_key, last_per_key
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.intake import Intake
 from quayside.plans.merging import MergeResult, merge_into_each
 from quayside.plans.records import IMPORT_LOG, log_outcomes
-from quayside.schemas import ARRIVAL, JOB, TABLE, schema_of
-from quayside.sources.scratch import materialize
+from quayside.schemas import TABLE
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_STORABLE = schema_of(
-    delivered_at=TimestampType(),
-    delivery_id=LongType(),
-    completed_at=TimestampType(),
-    version_label=StringType(),
-)
 
-
-@dataclass(frozen=True)
-class Policy:
-    """Which row stays when several deliveries have the same key.
-
-    Attributes:
-        precedence: The delivery columns that rank rows. The highest row stays if the importer
-            updates, the lowest if it only inserts.
-        stored: Delivery columns to keep in the table, after its own. If the table thereby holds
-            all of ``precedence``, stored rows take part in the ranking, and the order in which
-            batches are imported no longer matters to an importer that updates.
-        per_job: Whether the job is part of the key, so that every job's results are kept.
-    """
-
-    precedence: Sequence[str] = ARRIVAL
-    stored: Sequence[str] = ()
-    per_job: bool = False
-
-    def keys(self, importer: Importer) -> list[str]:
-        """The columns that identify a row."""
-        return [importer.key, JOB] if self.per_job else [importer.key]
-
-    def table_schema(self, importer: Importer) -> StructType:
-        """The columns of the tables that this policy writes."""
-        return StructType([*importer.table_schema, *(_STORABLE[name] for name in self.stored)])
-
-
-ARRIVAL_ORDER = Policy()
-"""As if each delivery were merged on arrival. Batches must be imported in arrival order."""
-
-ANY_BATCH_ORDER = Policy(stored=ARRIVAL)
-"""The same rows, even if batches are imported out of order, twice or at the same time."""
-
-KEEP_HISTORY = Policy(per_job=True)
-"""One row per job and key."""
-
-LATEST_JOB = Policy(precedence=("completed_at", JOB, *ARRIVAL), stored=("completed_at", *ARRIVAL))
-"""The job that finished last owns a key, however late an older job's event arrives."""
-
-
-def with_completion(deliveries: DataFrame) -> DataFrame:
-    """Add ``completed_at``, the instant of ``completion_time`` or null."""
-    return deliveries.withColumn("completed_at", instant(F.col("completion_time")))
-
-
-def winning_rows(
-    intake: Intake, policy: Policy = ARRIVAL_ORDER, within: str = TABLE, cells: Sequence[str] = ()
-) -> DataFrame:
-    """The one typed row per key and value of ``within`` that the sound deliveries leave.
-
-    ``cells`` limits the columns that are read from the files, and must include the key.
-    """
-    # Of the deliveries that list a file only one can win, so each file's rows are read once.
-    rows = intake.rows(best_offers(intake, policy, ["file", within]), *cells)
-    return best_rows(rows, intake.importer, policy, within)
-
-
-def best_offers(intake: Intake, policy: Policy, per: Sequence[str]) -> DataFrame:
-    """A selection of files, with the best-ranked sound delivery for each value of ``per``."""
-    carried = [name for name in (*per, JOB, *policy.precedence, *policy.stored) if name != "file"]
-    offers = per_file(with_completion(intake.sound()), *carried)
-    return _best(offers, per, intake.importer, policy)
-
-
-def best_rows(rows: DataFrame, importer: Importer, policy: Policy, within: str = TABLE) -> DataFrame:
-    """The best-ranked of the offered ``rows`` for each key, with the columns of the table."""
-    offered = set(rows.columns)
-    columns = [within, *(name for name in policy.table_schema(importer).names if name in offered)]
-    ranked = rows.selectExpr(*map(quoted, dict.fromkeys([*columns, *policy.precedence])))
-    return _best(ranked, [importer.key, within], importer, policy).selectExpr(*map(quoted, columns))
-
-
-def _best(rows: DataFrame, per: Sequence[str], importer: Importer, policy: Policy) -> DataFrame:
-    pick = last_per_key if importer.update else first_per_key
-    return pick(rows, [*per, JOB] if policy.per_job else per, policy.precedence)
-
-
-def import_deliveries(
-    intake: Intake, warehouse: Warehouse, policy: Policy = ARRIVAL_ORDER
-) -> MergeResult:
+def import_deliveries(intake: Intake, warehouse: Warehouse) -> MergeResult:
     """Merge the sound deliveries into their tables, then log every delivery's outcome.
 
     Absent databases and tables are created. A delivery with a fault changes no row and stops
     nothing. Importing the same deliveries again changes nothing.
     """
-    result = merge_winners(intake, winning_rows(intake, policy), warehouse, policy)
+    result = merge_rows(intake, intake.sound_rows(), warehouse)
     log_outcomes(warehouse, intake.deliveries)
     log.info("Imported into %d tables; see %s for faults", len(result.merged), IMPORT_LOG)
     return result
 
 
-def merge_winners(
-    intake: Intake, winners: DataFrame, warehouse: Warehouse, policy: Policy = ARRIVAL_ORDER
-) -> MergeResult:
-    """Merge rows that are unique by table and key into the targets of the sound deliveries."""
-    ranks_stored_rows = set(policy.precedence) <= set(winners.columns)
+def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeResult:
+    """Merge the winners among some ``rows`` of an intake into its sound deliveries' targets."""
+    importer, policy = intake.importer, intake.policy
+    ranks_stored_rows = set(policy.precedence) <= set(policy.table_schema(importer).names)
     return merge_into_each(
         warehouse,
-        materialize(winners, "winners"),
-        Keys(policy.keys(intake.importer), unique_source=True),
-        update=intake.importer.update,
+        winning_rows(intake, rows),
+        Keys(policy.keys(importer), unique_source=True),
+        update=importer.update,
         precedence=policy.precedence if ranks_stored_rows else (),
         tables=intake.targets(),
     )
+
+
+def winning_rows(intake: Intake, rows: DataFrame) -> DataFrame:
+    """The best-ranked of some ``rows`` of an intake for each table and key, ready to be stored."""
+    importer, policy = intake.importer, intake.policy
+    columns = [quoted(name) for name in (TABLE, *policy.table_schema(importer).names)]
+    ranked = rows.selectExpr(*dict.fromkeys([*columns, *map(quoted, policy.precedence)]))
+    return policy.best(ranked, [*policy.keys(importer), TABLE], importer).selectExpr(*columns)

@@ -1,7 +1,8 @@
-"""Open the files of many deliveries at once, and tell which deliveries can be imported.
+"""Read the files of many deliveries at once, and tell which deliveries can be imported.
 
-The work follows the files rather than the deliveries. Deliveries that list the same files share
-a ``file_set`` and are checked together, so resending an event does not multiply any row.
+Deliveries that send the same files to the same table form one *shipment*. They have the same
+rows and the same faults, so a shipment is read and checked once, however often it is resent. It
+goes by the id of its best-ranked delivery, the only one whose rows could end up in the table.
 """
 
 from __future__ import annotations
@@ -14,44 +15,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.cells import lacking_columns
-from quayside.functions.numbers import typed
 from quayside.functions.text import quoted
+from quayside.functions.times import instant
 from quayside.importers import Importer
-from quayside.operators.conform import conform
+from quayside.operators.conform import conform, first_lost_cell
 from quayside.operators.joins import attach, flag_found
+from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
 from quayside.schemas import TABLE
 from quayside.sources.delimited import DelimitedFiles
 from quayside.sources.scratch import materialize
 from quayside.sources.stores import FileStore
 
-ABSENT = "absent_columns"
+SHIPMENT = "shipment"
+
+_ABSENT = "absent_columns"
 
 
 @dataclass(frozen=True)
 class Intake:
-    """One importer's screened deliveries, and the way to their rows.
-
-    ``deliveries`` has the columns of the events and also ``py_module``, ``target_table``,
-    ``files``, ``file_set``, the columns ``lacking`` from their header, their ``row_count`` and
-    their ``fault``, which is null for a sound delivery.
+    """One importer's screened deliveries and their typed rows.
+
+    Attributes:
+        importer: What was read.
+        policy: What ranked the deliveries.
+        deliveries: The events with their ``py_module``, ``target_table``, ``files``,
+            ``completed_at``, ``shipment``, ``row_count``, the columns ``lacking`` from their
+            header, and their ``fault``, which is null for a sound delivery.
+        rows: The data rows of each ``shipment``, sound or not, with the policy's stamp. Files
+            that lack a column give none.
     """
 
     importer: Importer
+    policy: Policy
     deliveries: DataFrame
-    files: DelimitedFiles
+    rows: DataFrame
 
     def sound(self) -> DataFrame:
         """The deliveries without a fault."""
         return self.deliveries.where("fault IS NULL")
 
+    def sound_rows(self) -> DataFrame:
+        """The rows of the shipments without a fault."""
+        faulty = self.deliveries.where(f"fault IS NOT NULL AND delivery_id = {SHIPMENT}")
+        return self.rows.join(faulty.select(SHIPMENT), SHIPMENT, "left_anti")
+
     def targets(self) -> list[str]:
-        """The names of the tables that sound deliveries go to."""
+        """The names of the tables that sound deliveries go to, a few per tenant."""
         return sorted(row[0] for row in self.sound().select(TABLE).distinct().collect())
 
-    def where(self, condition: Column | str) -> Intake:
-        """The intake of only some deliveries."""
-        return replace(self, deliveries=self.deliveries.where(condition))
+    def repeated_keys(self) -> DataFrame:
+        """Each non-null key that comes twice in a ``bad_names`` shipment, with its table."""
+        key = quoted(self.importer.key)
+        suspects = self.deliveries.where(f"fault = 'bad_names' AND delivery_id = {SHIPMENT}")
+        rows = self.rows.join(suspects.select(SHIPMENT), SHIPMENT, "left_semi")
+        counts = rows.where(f"{key} IS NOT NULL").groupBy(key, SHIPMENT, TABLE).count()
+        return materialize(counts.where("count > 1").drop("count"), "repeated-keys")
+
+    def for_tables(self, condition: Column) -> Intake:
+        """The part of the intake whose ``target_table`` meets ``condition``."""
+        deliveries, rows = self.deliveries.where(condition), self.rows.where(condition)
+        return replace(self, deliveries=deliveries, rows=rows)
 
     def excusing(self, fault: str) -> Intake:
         """The intake in which deliveries with this fault count as sound."""
@@ -60,50 +84,22 @@ class Intake:
 
     def failing(self, refused: DataFrame, fault: str) -> Intake:
         """The intake in which the deliveries with a ``delivery_id`` in ``refused`` have a fault."""
-        flagged = flag_found(self.deliveries, refused, ["delivery_id"], "refused")
-        failed = flagged.withColumn("fault", F.when(F.col("refused"), fault).otherwise(F.col("fault")))
+        failed = flag_found(self.deliveries, refused, ["delivery_id"], "refused").withColumn(
+            "fault", F.when(F.col("refused"), fault).otherwise(F.col("fault"))
+        )
         return replace(self, deliveries=materialize(failed.drop("refused"), "deliveries"))
 
-    def repeated_keys(self) -> DataFrame:
-        """Each ``file_set`` and non-null key that comes twice in a ``bad_names`` delivery."""
-        suspects = per_file(self.deliveries.where("fault = 'bad_names'"), "file_set").distinct()
-        counts = _key_counts(suspects, self.files, self.importer)
-        repeated = counts.where(F.isnotnull(self.importer.key) & (F.col("count") > 1))
-        return materialize(repeated.drop("count"), "repeated-keys")
-
-    def text_rows(self, selection: DataFrame, *columns: str) -> DataFrame:
-        """The data rows of the files in ``selection`` as text, with the selection's columns.
-
-        ``columns`` are the table's names of the cells that are needed; by default all.
-        """
-        wanted = [n for n in self.importer.columns.names if not columns or n.lower() in columns]
-        rows = self.files.rows(wanted, selection)
-        if ABSENT not in selection.columns:
-            return rows
-        written = {name.lower(): ~F.array_contains(ABSENT, name) for name in wanted}
-        return rows.withColumns({name: F.when(written[name], F.col(quoted(name))) for name in written})
-
-    def rows(self, selection: DataFrame, *columns: str) -> DataFrame:
-        """The same rows typed, with null for each cell that does not fit its type."""
-        fields = [f for f in self.importer.cell_schema if not columns or f.name in columns]
-        keep = [*selection.columns, "line_no"]
-        return conform(self.text_rows(selection, *columns), StructType(fields), keep)
-
-
-def per_file(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """A selection for :meth:`Intake.rows`: ``columns`` of each delivery, once for each file."""
-    version = [ABSENT] if ABSENT in deliveries.columns else []
-    return deliveries.selectExpr(*dict.fromkeys(columns), *version, "explode(files) AS file")
-
 
 def screen_events(
     events: DataFrame,
     specs: DataFrame,
     store: FileStore,
     importer: Importer,
+    policy: Policy = ARRIVAL_ORDER,
+    columns: Sequence[str] | None = None,
     versions: DataFrame | None = None,
 ) -> Intake:
-    """Screen those ``events`` that ``specs`` route to ``importer``.
+    """:func:`screen` those ``events`` that ``specs`` route to ``importer``.
 
     With ``versions``, the image digest gives each delivery a ``version_label`` and the columns
     that its version does not write. Those are not required of it and are null in its rows.
@@ -111,70 +107,100 @@ def screen_events(
     deliveries = dispatch(events, specs, [importer]).where(F.col("py_module") == importer.module)
     if versions is not None:
         optional = [name for name in importer.columns.names if name != importer.key_column]
-        known = versions.select("image_digest", "version_label", ABSENT)
+        known = versions.select("image_digest", "version_label", _ABSENT)
         deliveries = deliveries.join(known, "image_digest", "left").withColumn(
-            ABSENT, F.array_intersect(F.lit(optional), F.coalesce(ABSENT, F.array()))
+            _ABSENT, F.array_intersect(F.lit(optional), F.coalesce(_ABSENT, F.array()))
         )
-    return screen(deliveries, store, importer)
+    timed = deliveries.withColumn("completed_at", instant(F.col("completion_time")))
+    return screen(timed, store, importer, policy, columns)
 
 
-def screen(deliveries: DataFrame, store: FileStore, importer: Importer) -> Intake:
-    """Open the ``files`` of dispatched deliveries that have no ``fault`` yet, and check them.
+def screen(
+    deliveries: DataFrame,
+    store: FileStore,
+    importer: Importer,
+    policy: Policy = ARRIVAL_ORDER,
+    columns: Sequence[str] | None = None,
+) -> Intake:
+    """Read the ``files`` of dispatched deliveries that have no ``fault`` yet, and check them.
 
     The first of these that applies becomes the fault: ``missing_file``; ``mixed_headers``, if
     two headers differ; ``missing_columns``; ``bad_names``, if a key is null or comes twice.
+
+    ``columns`` is what the rows are to have besides their key and stamp; by default all cells.
+    It may also name ``file``, ``line_no``, the raw ``line`` and the row's first ``lost_cell``.
     """
-    deliveries = deliveries.withColumn(
-        "file_set", F.expr("IF(fault IS NULL, unhex(sha2(to_json(files), 256)), NULL)")
-    )
-    members = deliveries.where("fault IS NULL").selectExpr("file_set", "explode(files) AS file")
-    members = materialize(members.distinct(), "file-sets")
-    listing, lines = store.open(members, importer.suffix)
-    files = DelimitedFiles(lines, importer.separator)
+    version = [_ABSENT] if _ABSENT in deliveries.columns else []
+    content = ", ".join(["files", TABLE, *policy.apart, *version])
+    fingerprint = f"IF(fault IS NULL, unhex(sha2(to_json(struct({content})), 256)), NULL)"
+    deliveries = materialize(deliveries.withColumn("fingerprint", F.expr(fingerprint)), "events")
 
-    findings = _layouts(members, listing, files, importer.columns.names).join(
-        _sets_with_bad_keys(members, files, importer), "file_set", "left"
+    readable = deliveries.where("fault IS NULL").selectExpr(
+        "fingerprint", f"delivery_id AS {SHIPMENT}", *policy.stamp, *version, "files"
     )
-    screened = attach(deliveries, findings, ["file_set"])
-    if ABSENT in deliveries.columns:
-        screened = screened.withColumn("lacking", F.array_except("lacking", ABSENT))
-    fault = """CASE
-        WHEN fault IS NOT NULL THEN fault
-        WHEN missing_file THEN 'missing_file'
-        WHEN mixed_headers THEN 'mixed_headers'
-        WHEN size(lacking) > 0 THEN 'missing_columns'
-        WHEN bad_names THEN 'bad_names'
-    END"""
-    screened = screened.withColumn("fault", F.expr(fault))
-    screened = screened.drop("missing_file", "mixed_headers", "bad_names")
-    return Intake(importer, materialize(screened, "deliveries"), files)
-
-
-def _layouts(
-    members: DataFrame, listing: DataFrame, files: DelimitedFiles, columns: Sequence[str]
-) -> DataFrame:
-    stored = listing.selectExpr("file", "true AS stored").join(files.headers, "file", "left")
+    listing, lines = store.open(readable.selectExpr("explode(files) AS file"), importer.suffix)
+    shipped = (
+        policy.best(readable, ["fingerprint"], importer)
+        .selectExpr("* EXCEPT (files)", "explode(files) AS file")
+        .join(listing.selectExpr("file", "true AS in_store"), "file", "left")
+    )
+    files = DelimitedFiles(lines, importer.separator, shipped)
+
+    wanted = [importer.key, *(importer.cell_schema.names if columns is None else columns)]
+    rows = materialize(_typed_rows(files, importer, [SHIPMENT, *policy.stamp, *wanted]), "rows")
+    judged = _judged(deliveries, _findings(files.headers, rows, importer))
+    return Intake(importer, policy, materialize(judged, "deliveries"), rows)
+
+
+def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str]) -> DataFrame:
+    names = [name for name in importer.columns.names if name.lower() in columns]
+    schema = StructType([field for field in importer.cell_schema if field.name in columns])
+    lacking = lacking_columns(F.col("header"), importer.columns.names)
+    text = files.rows(names, where=F.size(_required(lacking, files.headers)) == 0)
+    if _ABSENT in text.columns:
+        text = text.withColumns({name.lower(): _unless_absent(name) for name in names})
+    if "lost_cell" in columns:
+        text = text.withColumn("lost_cell", first_lost_cell(schema))
+    return conform(text, schema, keep=[name for name in columns if name not in schema.names])
+
+
+def _required(names: Column, rows: DataFrame) -> Column:
+    """Those ``names`` that the version of each of ``rows`` writes, if versions are told apart."""
+    return F.array_except(names, _ABSENT) if _ABSENT in rows.columns else names
+
+
+def _unless_absent(name: str) -> Column:
+    return F.when(~F.array_contains(_ABSENT, name), F.col(quoted(name.lower())))
+
+
+def _findings(files: DataFrame, rows: DataFrame, importer: Importer) -> DataFrame:
+    """What is wrong with the files and the keys of each shipment."""
+    key = quoted(importer.key)
+    bad_keys = rows.groupBy(SHIPMENT, key).count().where(f"{key} IS NULL OR count > 1")
+    bad_shipments = bad_keys.selectExpr(SHIPMENT, "true AS bad_key")
     return (
-        attach(members, stored, ["file"])
-        .groupBy("file_set")
+        files.unionByName(bad_shipments, allowMissingColumns=True)
+        .groupBy(SHIPMENT)
         .agg(
-            F.expr("count(stored) < count(*) AS missing_file"),
+            F.expr("max(fingerprint) AS fingerprint"),
+            F.expr("count(in_store) < count(file) AS missing_file"),
             F.expr("min(header) != max(header) AS mixed_headers"),
-            F.min("header").alias("header"),
-            F.sum("data_rows").alias("row_count"),
+            lacking_columns(F.expr("min(header)"), importer.columns.names).alias("lacking"),
+            F.expr("bool_or(bad_key) AS bad_names"),
+            F.expr("sum(data_rows) AS row_count"),
         )
-        .withColumn("lacking", lacking_columns(F.col("header"), columns))
-        .drop("header")
     )
 
 
-def _sets_with_bad_keys(members: DataFrame, files: DelimitedFiles, importer: Importer) -> DataFrame:
-    counts = _key_counts(members, files, importer)
-    bad = counts.where(F.isnull(importer.key) | (F.col("count") > 1))
-    return bad.selectExpr("file_set", "true AS bad_names").distinct()
-
-
-def _key_counts(members: DataFrame, files: DelimitedFiles, importer: Importer) -> DataFrame:
-    key = typed(F.col(importer.key), importer.cell_schema[importer.key].dataType)
-    keys = files.rows([importer.key_column], members)
-    return keys.groupBy("file_set", key.alias(importer.key)).count()
+def _judged(deliveries: DataFrame, findings: DataFrame) -> DataFrame:
+    found = attach(deliveries, findings, ["fingerprint"])
+    return found.withColumn("lacking", _required(F.col("lacking"), found)).selectExpr(
+        "* EXCEPT (fingerprint, missing_file, mixed_headers, bad_names, fault)",
+        """CASE
+            WHEN fault IS NOT NULL THEN fault
+            WHEN missing_file THEN 'missing_file'
+            WHEN mixed_headers THEN 'mixed_headers'
+            WHEN size(lacking) > 0 THEN 'missing_columns'
+            WHEN bad_names THEN 'bad_names'
+        END AS fault""",
+    )

@@ -75,7 +75,7 @@ def purge_withdrawn(
     add_records(warehouse, WITHDRAWN_ROWS, found_in(stored, withdrawn, [JOB]), stored.columns)
     merge = Merge(
         not_found_in(stored, withdrawn, [JOB]),
-        materialize(winning_rows(trusted), "winners"),
+        winning_rows(trusted, trusted.sound_rows()),
         Keys([importer.key], unique_source=True),
     )
     warehouse.replace(merge.upserted(), snapshot.states, based_on=snapshot)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.importers import Importer
 from quayside.operators.joins import not_found_in
-from quayside.plans.importing import (
-    ANY_BATCH_ORDER,
-    ARRIVAL_ORDER,
-    Policy,
-    import_deliveries,
-    merge_winners,
-    winning_rows,
-)
+from quayside.plans.importing import import_deliveries, merge_rows
 from quayside.plans.intake import Intake, screen_events
+from quayside.plans.policies import ANY_IMPORT_ORDER, ARRIVAL_ORDER, Policy
 from quayside.plans.records import IMPORT_LOG, UNCLAIMED_EVENTS, add_records, log_outcomes
 from quayside.plans.routing import NO_IMPORTER, dispatch
 from quayside.schemas import TABLE
@@ -31,6 +25,14 @@ from quayside.threads import side_by_side
 log = logging.getLogger(__name__)
 
 
+def pending_events(events: DataFrame, warehouse: Warehouse, retry: Sequence[str] = ()) -> DataFrame:
+    """The deliveries that the import log lacks, or has only with one of the faults to ``retry``."""
+    if not warehouse.exists(IMPORT_LOG):
+        return events
+    finished = warehouse.table(IMPORT_LOG).where(~F.col("status").isin(*retry))
+    return not_found_in(events, finished, ["delivery_id"])
+
+
 def import_pending(
     events: DataFrame,
     specs: DataFrame,
@@ -38,16 +40,17 @@ def import_pending(
     importer: Importer,
     warehouse: Warehouse,
     parts: int = 1,
+    retry: Sequence[str] = (),
 ) -> None:
-    """Import the deliveries that the import log does not have yet.
+    """Import the :func:`pending_events` into tables laid out for ``ANY_IMPORT_ORDER``.
 
     The log and the tables are the only state, so a run that was stopped at any point is finished
     by the next. With several ``parts``, a stop wastes only the work on one part of the tables.
     """
-    if warehouse.exists(IMPORT_LOG):
-        events = not_found_in(events, warehouse.table(IMPORT_LOG), ["delivery_id"])
+    pending = pending_events(events, warehouse, retry)
     with scratch_scope():
-        for step in import_steps(screen_events(events, specs, store, importer), warehouse, parts):
+        intake = screen_events(pending, specs, store, importer, ANY_IMPORT_ORDER)
+        for step in import_steps(intake, warehouse, parts):
             step()
 
 
@@ -55,18 +58,18 @@ def import_steps(intake: Intake, warehouse: Warehouse, parts: int) -> list[Calla
     """The writes of a scheduled import in order: for each part a merge, then its log entries.
 
     A stop between the two leaves deliveries merged but not logged. Merging them again is
-    harmless, because each row records the delivery that wrote it and only a later one replaces it.
+    harmless, because each row records the delivery that wrote it and no earlier one replaces it.
     """
 
     def merge(part: Intake) -> None:
-        merge_winners(part, winning_rows(part, ANY_BATCH_ORDER), warehouse, ANY_BATCH_ORDER)
+        merge_rows(part, part.sound_rows(), warehouse)
 
     targets = intake.targets() if parts > 1 else []
     shares, rest = [], intake
     for index in range(1, min(parts, len(targets))):
         in_share = F.col(TABLE).isin(targets[index::parts]).eqNullSafe(True)
-        shares.append(rest.where(in_share))
-        rest = rest.where(~in_share)
+        shares.append(rest.for_tables(in_share))
+        rest = rest.for_tables(~in_share)
     steps = []
     for part in (*shares, rest):
         steps += [partial(merge, part), partial(log_outcomes, warehouse, part.deliveries)]
@@ -90,8 +93,8 @@ def run_importers(
     def run(importer: Importer) -> Exception | None:
         try:
             with scratch_scope():
-                intake = screen_events(events, specs, store, importer)
-                import_deliveries(intake, warehouses[importer], policy)
+                intake = screen_events(events, specs, store, importer, policy)
+                import_deliveries(intake, warehouses[importer])
         except Exception as error:
             log.exception("The importer %s failed", importer.module)
             return error

@@ -7,13 +7,15 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from quayside.errors import DeliveryError
 from quayside.functions.text import check_table_name
 from quayside.importers import QUALITY, TABLE_SETTING, Importer
-from quayside.plans.importing import ARRIVAL_ORDER, KEEP_HISTORY, merge_winners
-from quayside.plans.intake import per_file, screen
+from quayside.operators.matching import Keys
+from quayside.plans.intake import screen
+from quayside.plans.merging import merge_into
+from quayside.plans.policies import Policy
 from quayside.schemas import JOB, TABLE, schema_of
 from quayside.sources.frames import local_frame
 from quayside.sources.scratch import scratch_scope
@@ -23,7 +25,11 @@ from quayside.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _REQUEST = schema_of(
-    job_id=StringType(), target_table=StringType(), files=ArrayType(StringType()), fault=StringType()
+    delivery_id=LongType(),
+    job_id=StringType(),
+    target_table=StringType(),
+    files=ArrayType(StringType()),
+    fault=StringType(),
 )
 
 _EXPLANATIONS = {
@@ -67,16 +73,17 @@ def run_import(
     spark = get_spark()
     warehouse = warehouse or Warehouse(spark)
     warehouse.ensure([table], importer.table_schema)
-    request = local_frame(spark, [{JOB: job_id, TABLE: table, "files": files}], _REQUEST)
+    delivery = {"delivery_id": 0, JOB: job_id, TABLE: table, "files": files}
+    request = local_frame(spark, [delivery], _REQUEST)
+    policy = Policy(precedence=["delivery_id"], apart=[JOB] if keep_history else [])
     with scratch_scope():
-        intake = screen(request, store or FolderStore(), importer)
+        intake = screen(request, store or FolderStore(), importer, policy)
         fault, lacking = intake.deliveries.select("fault", "lacking").first()
         if fault:
             why = _EXPLANATIONS[fault].format(lacking=", ".join(lacking), key=importer.key_column)
             raise DeliveryError(fault, f"Job {job_id} was not imported: {why}")
-        rows = intake.rows(per_file(intake.deliveries, TABLE, JOB))
-        policy = KEEP_HISTORY if keep_history else ARRIVAL_ORDER
-        merge_winners(intake, rows.select(TABLE, *importer.table_schema.names), warehouse, policy)
+        on = Keys(policy.keys(importer), unique_source=True)
+        merge_into(warehouse, table, intake.rows.to(importer.table_schema), on, importer.update)
     return table
 
 

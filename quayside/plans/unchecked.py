@@ -10,108 +10,110 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import quoted
 from quayside.operators.joins import attach, distinct_keys, flag_found, found_in, not_found_in
 from quayside.operators.matching import Keys
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import struct_of
-from quayside.plans.importing import ARRIVAL_ORDER, best_rows
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.importing import winning_rows
+from quayside.plans.intake import SHIPMENT, Intake
+from quayside.plans.policies import ARRIVAL_ORDER
 from quayside.plans.records import log_outcomes
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 from quayside.sources.warehouse import Warehouse
 
-# A batch is all the deliveries of the same files to the same table.
-_BATCH = ("file_set", TABLE)
-
 
 def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
-    """Upsert sound and ``bad_names`` deliveries as if each were merged in turn.
+    """Upsert sound and ``bad_names`` deliveries as if each were merged in arrival order.
 
     A delivery in which several rows match one stored row changes nothing and is logged as
     ``ambiguous_match``. Every successful delivery inserts its rows without a key once more.
     """
-    importer, key = intake.importer, intake.importer.key
+    if intake.policy != ARRIVAL_ORDER or not intake.importer.update:
+        raise ValueError("Only an upsert in arrival order can be run without checking its keys")
+    key = intake.importer.key
     repeated = intake.repeated_keys()
     lenient = intake.excusing("bad_names")
     targets = lenient.targets()
-    snapshot = warehouse.snapshot(importer.table_schema, targets)
+    snapshot = warehouse.snapshot(intake.importer.table_schema, targets)
     stored = snapshot.rows()
 
-    batches = _batches(lenient, repeated)
-    rows = lenient.rows(per_file(batches, *_BATCH, "risky", "since", JOB, *ARRIVAL))
-    rows = materialize(flag_found(rows, repeated, [key, "file_set"], "repeated"), "rows")
-
-    lucky = _successful_repeaters(rows, stored, [key, TABLE])
-    refused = not_found_in(found_in(lenient.sound(), repeated, ["file_set"]), lucky, ["delivery_id"])
+    # After the first delivery of a shipment that repeats keys, the table holds one of them
+    # either way, so all its later deliveries fail.
+    lucky = _successful_repeaters(lenient, repeated, stored)
+    refused = not_found_in(found_in(lenient.sound(), repeated, [SHIPMENT]), lucky, ["delivery_id"])
     applied = lenient.failing(refused, "ambiguous_match")
-    failed = applied.deliveries.where("fault = 'ambiguous_match'")
-    rows = not_found_in(rows, failed, ["delivery_id"])
+    rows = _applied_rows(lenient, repeated, lucky)
 
-    keyless = rows.where(F.isnull(key)).drop(JOB)
-    keyless = attach(applied.sound().select(*_BATCH, JOB), keyless, _BATCH, "inner")
+    has_key = F.isnotnull(quoted(key))
+    deliveries = applied.sound().select(SHIPMENT, JOB)
+    keyless = attach(rows.where(~has_key).drop(JOB), deliveries, [SHIPMENT], "inner")
     # A repeated key is always new when it is inserted, so any single row with it came later.
-    with_inserts = stored.union(keyless.select(stored.columns)).union(
-        rows.where("repeated").select(stored.columns)
-    )
-    singles = best_rows(rows.where(F.isnotnull(key) & ~F.col("repeated")), importer, ARRIVAL_ORDER)
-    merged = Merge(with_inserts, materialize(singles, "winners"), Keys([key], unique_source=True))
+    inserted = keyless.unionByName(rows.where("repeated")).to(stored.schema)
+    singles = winning_rows(intake, rows.where(has_key & ~F.col("repeated")))
+    merged = Merge(stored.union(inserted), singles, Keys([key], unique_source=True))
     warehouse.replace(merged.upserted(), targets, based_on=snapshot)
     log_outcomes(warehouse, applied.deliveries)
 
 
-def _batches(intake: Intake, repeated: DataFrame) -> DataFrame:
-    """Each batch, the arrival ``since`` which it may hold keys, and the delivery that counts.
+def _applied_rows(intake: Intake, repeated: DataFrame, lucky: DataFrame) -> DataFrame:
+    """The rows of each shipment's last successful delivery, and whether they are ``repeated``."""
+    of_lucky = attach(intake.rows.drop(JOB, *ARRIVAL), lucky, [SHIPMENT], "inner")
+    of_lucky = flag_found(of_lucky, repeated, [intake.importer.key, SHIPMENT], "repeated")
+    of_others = not_found_in(intake.sound_rows(), repeated, [SHIPMENT])
+    return materialize(of_lucky, "rows").unionByName(of_others.withColumn("repeated", F.lit(False)))
+
+
+def _claims(intake: Intake, repeated: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each shipment and table that has a contested key, and the delivery ``since`` which it may.
 
-    That is the last delivery, except in a ``risky`` batch, which repeats a key: after its first
-    delivery the table holds such a key either way, so all later ones fail.
+    A claim is ``certain`` if its shipment is known to succeed.
     """
-    delivery = struct_of([*ARRIVAL, JOB])
-    batches = (
-        intake.sound()
-        .groupBy(*_BATCH)
-        .agg(F.first("files").alias("files"), F.min(delivery).alias("since"), F.max(delivery).alias("last"))
+    key = [intake.importer.key, TABLE]
+    since = F.min(struct_of([*ARRIVAL, JOB])).alias("since")
+    shipments = intake.sound().groupBy(SHIPMENT).agg(since)
+    shipments = flag_found(shipments, repeated, [SHIPMENT], "risky")
+    counts = found_in(intake.rows, repeated, key).groupBy(*map(quoted, key), SHIPMENT).count()
+    offered = attach(counts, shipments, [SHIPMENT], "inner").selectExpr(
+        *map(quoted, key), SHIPMENT, "since", "count > 1 AS repeated", "NOT risky AS certain"
     )
-    return (
-        flag_found(batches, repeated, ["file_set"], "risky")
-        .withColumn("counting", F.expr("IF(risky, since, last)"))
-        .select(*_BATCH, "files", "risky", "since", "counting.*")
+    # A struct of nulls sorts before every delivery.
+    always = F.expr("struct(NULL, NULL, NULL)").cast(offered.schema["since"].dataType)
+    held = distinct_keys(found_in(stored, repeated, key), key).withColumns(
+        {"since": always, "repeated": F.lit(False), "certain": F.lit(True)}
     )
+    return offered.unionByName(held, allowMissingColumns=True)
 
 
-def _successful_repeaters(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The ``delivery_id`` of each risky batch that comes before all holders of what it repeats.
+def _successful_repeaters(intake: Intake, repeated: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first delivery of each shipment that comes before all holders of the keys it repeats.
 
-    Every batch and stored table has a claim on each contested key that it has. A claim is
-    ``certain`` once its batch is known to succeed. Each pass drops the batches that are behind a
-    certain claim and confirms those that are behind no claim at all. It always settles the
-    earliest open batch of each table, and usually nearly all.
+    Each pass drops the shipments that are behind a certain claim and confirms those that are
+    behind no claim at all. It always settles the earliest open shipment of each table, and
+    usually nearly all.
     """
-    contested = rows.where("repeated")
-    offered = rows.selectExpr(*key, "delivery_id", "since", "repeated", "NOT risky AS certain")
-    # A struct of nulls sorts before every arrival.
-    always = F.expr("struct(NULL, NULL, NULL)").cast(rows.schema["since"].dataType)
-    held = stored.selectExpr(*key, "false AS repeated", "true AS certain").withColumn("since", always)
-    claims = found_in(offered.unionByName(held, allowMissingColumns=True), contested, key).distinct()
+    key = [intake.importer.key, TABLE]
+    claims = _claims(intake, repeated, stored)
     while True:
         claims = materialize(claims, "claims")
         open_claims = claims.where("repeated AND NOT certain")
         if open_claims.isEmpty():
-            return distinct_keys(claims.where("repeated"), ["delivery_id"])
-        earliest = claims.groupBy(*key).agg(
+            return claims.where("repeated").select(SHIPMENT, "since.*").distinct()
+        earliest = claims.groupBy(*map(quoted, key)).agg(
             F.expr("min(since) AS first_claim"),
             F.expr("min(since) FILTER (WHERE certain) AS first_certain"),
         )
         verdicts = (
             attach(open_claims, earliest, key)
-            .groupBy("delivery_id")
+            .groupBy(SHIPMENT)
             .agg(
                 F.expr("bool_or(first_certain < since) AS fails"),
                 F.expr("bool_and(first_claim = since) AS succeeds"),
             )
         )
         claims = (
-            attach(claims, verdicts, ["delivery_id"])
+            attach(claims, verdicts, [SHIPMENT])
             .where("fails IS NOT TRUE")
             .withColumn("certain", F.expr("certain OR succeeds IS TRUE"))
             .drop("fails", "succeeds")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import file_stem
-from quayside.operators.joins import found_in
+from quayside.operators.joins import attach, found_in
 from quayside.operators.ordered import last_per_key
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.intake import SHIPMENT, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 
 
@@ -32,14 +32,17 @@ def result_shortfalls(intake: Intake) -> DataFrame:
 
 def results_with_inputs(intake: Intake, inputs: DataFrame) -> DataFrame:
     """Match each job's results with its input files by name, and show what is left on each side."""
-    selection = per_file(_last_deliveries(intake, "files"), JOB)
-    results = intake.text_rows(selection, intake.importer.key).select(
+    shipments = _last_deliveries(intake, SHIPMENT)
+    keys = intake.rows.select(SHIPMENT, intake.importer.key)
+    results = attach(keys, shipments, [SHIPMENT], "inner").select(
         JOB, F.col(intake.importer.key).alias("name"), F.lit(True).alias("has_result")
     )
     given = (
         found_in(inputs, intake.sound(), [JOB])
         .groupBy(JOB, file_stem(F.col("input_file")).alias("name"))
-        .agg(F.count_distinct("input_file").alias("inputs"), F.min("input_file").alias("input_file"))
+        .agg(
+            F.count_distinct("input_file").alias("inputs"), F.min("input_file").alias("input_file")
+        )
     )
     return results.join(given, [JOB, "name"], "full").selectExpr(
         JOB,

@@ -64,7 +64,8 @@ def spec_problems(specs: DataFrame, events: DataFrame) -> DataFrame:
     return (
         specs.join(sharing, "image", "left")
         .join(traffic, "image", "left")
-        .select("spec_file", "image", checks.broken_rules(rules).alias("problems"), "deliveries", "jobs")
+        .withColumn("problems", checks.broken_rules(rules))
+        .select("spec_file", "image", "problems", "deliveries", "jobs")
         .fillna(0)
     )
 

@@ -40,14 +40,23 @@ def header_checks(listing: DataFrame, lines: DataFrame, importer: Importer) -> D
     )
 
 
+def text_by_job(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
+    """The untyped rows of every listed file, once for each job that lists it and with its id."""
+    text = _listed_files(events, lines, importer).rows(importer.columns.names)
+    return text.select("file", "line_no", *importer.table_schema.names)
+
+
 def rows_by_job(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
-    """The typed rows of every listed file with a complete header, once per job that lists it."""
+    """The same rows typed, without the files whose header lacks a column."""
     names = importer.columns.names
-    files = DelimitedFiles(of_importer(lines, importer), importer.separator)
-    complete = files.headers.where(F.size(lacking_columns(F.col("header"), names)) == 0)
-    selection = files_of_jobs(events, importer.suffix).join(complete, "file", "left_semi")
-    rows = conform(files.rows(names, selection), importer.cell_schema, ["file", "line_no", JOB])
-    return rows.select("file", "line_no", *importer.table_schema.names)
+    complete = F.size(lacking_columns(F.col("header"), names)) == 0
+    text = _listed_files(events, lines, importer).rows(names, where=complete)
+    return conform(text, importer.table_schema, keep=["file", "line_no"])
+
+
+def _listed_files(events: DataFrame, lines: DataFrame, importer: Importer) -> DelimitedFiles:
+    listed = files_of_jobs(events, importer.suffix)
+    return DelimitedFiles(of_importer(lines, importer), importer.separator, listed)
 
 
 def lost_cells(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
@@ -81,7 +90,7 @@ def lost_cells(events: DataFrame, lines: DataFrame, importer: Importer) -> DataF
 
 
 def layouts_by_version(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
-    """The headers that each image digest writes, how they differ from the declared one, and when."""
+    """The headers that each image digest writes, how they depart from the standard, and when."""
     names, header = importer.columns.names, F.col("header")
     layout = (
         F.when(F.size(lacking_columns(header, names)) > 0, "incomplete")
@@ -134,8 +143,9 @@ def manifest_checks(events: DataFrame, listing: DataFrame) -> DataFrame:
 def unannounced_files(
     listing: DataFrame, events: DataFrame, lines: DataFrame, suffixes: Mapping[str, str]
 ) -> DataFrame:
-    """Stored files that no manifest lists. ``suffixes`` gives the ending of each ``kind`` of text."""
-    kind = F.coalesce(*(F.when(F.col("file").endswith(end), name) for name, end in suffixes.items()))
+    """Stored files that no manifest lists. ``suffixes`` gives each ``kind`` of text's ending."""
+    path = F.col("file")
+    kind = F.coalesce(*(F.when(path.endswith(end), name) for name, end in suffixes.items()))
     announced = events.select(F.explode("outputs.file").alias("file"))
     row_counts = (
         lines.where(kind.isNotNull() & has_content(F.col("line")))

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import is_finite
 from quayside.operators.joins import attach, distinct_keys
-from quayside.operators.ordered import last_per_key
-from quayside.plans.importing import ARRIVAL_ORDER, best_offers, winning_rows
-from quayside.plans.intake import Intake
+from quayside.operators.ordered import first_per_key, last_per_key
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 
@@ -43,15 +41,17 @@ def tier_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def best_of_species(reports: Intake, call_files: Intake) -> DataFrame:
+def best_of_species(results: DataFrame, calls: DataFrame) -> DataFrame:
     """Each tenant's genome of each species with the highest score; ties go to the least name.
 
-    A genome's quality is that of its last report, and its species that of its first call.
+    Both sides are delivered rows with their tenant and arrival. A genome's quality is that of
+    its last result, and its species that of its first call.
     """
     tenant = "namespace_prefix"
-    quality = winning_rows(reports, within=tenant, cells=["name", "completeness", "contamination"])
-    calls = winning_rows(call_files, within=tenant, cells=["name", "species"])
-    species = calls.where("species IS NOT NULL").drop(JOB)
+    results = results.select("name", tenant, *ARRIVAL, JOB, "completeness", "contamination")
+    calls = calls.select("name", tenant, *ARRIVAL, "species")
+    quality = last_per_key(results, ["name", tenant], ARRIVAL)
+    species = first_per_key(calls, ["name", tenant], ARRIVAL).where("species IS NOT NULL")
     score = f"double(completeness) - {CONTAMINATION_WEIGHT} * double(contamination)"
     genome = F.struct("name", JOB, "completeness", "contamination", "score")
     return (
@@ -80,17 +80,16 @@ def renamed_copies(rows: DataFrame) -> DataFrame:
     return attach(names, copied, [*ASSEMBLY_MEASURES, TABLE], "inner")
 
 
-def version_comparison(intake: Intake) -> DataFrame:
+def version_comparison(rows: DataFrame) -> DataFrame:
     """For each pair of image digests, their mean results on the genomes that both assessed.
 
-    A genome is a table, name and size. It is reduced to one row per digest before pairing, so
-    the pairs per genome depend on the number of tool versions and not on the data.
+    ``rows`` are delivered rows with their digest and arrival. A genome is a table, name and
+    size. It is reduced to one row per digest before pairing, so the pairs per genome depend on
+    the number of tool versions and not on the data.
     """
     genome = ["name", "genome_size", TABLE]
-    versioned = intake.where("image_digest IS NOT NULL")
-    offers = best_offers(versioned, ARRIVAL_ORDER, ["file", TABLE, "image_digest"])
-    rows = intake.rows(offers, "name", "genome_size", "completeness", "contamination")
-    usable = rows.where(F.isnotnull("genome_size") & _is_assessed()).select(
+    known = F.isnotnull("image_digest") & F.isnotnull("genome_size")
+    usable = rows.where(known & _is_assessed()).select(
         *genome, "image_digest", *ARRIVAL, "completeness", "contamination"
     )
     results = materialize(last_per_key(usable, [*genome, "image_digest"], ARRIVAL), "results")

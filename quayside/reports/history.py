@@ -1,20 +1,20 @@
 """What upserting the deliveries one by one would do, worked out without replaying them.
 
-Keys that occur in the same files of a table are written by the same deliveries in the same
-order. Such a *cohort* is followed through time once, rather than each of its keys, so resending
-a large file adds one step per cohort and not one per row.
+Keys that occur in the same shipments are written by the same deliveries in the same order. Such
+a *cohort* is followed through time once, rather than each of its keys, so resending a large file
+adds one step per cohort and not one per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import attach, distinct_keys
 from quayside.operators.ordered import OrderedScan, struct_of
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.intake import SHIPMENT, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 
@@ -46,19 +46,20 @@ def merge_counts(intake: Intake, stored: DataFrame) -> DataFrame:
 
 def _effects(intake: Intake, stored: DataFrame) -> DataFrame:
     key = [intake.importer.key, TABLE]
-    members = _in_cohorts(intake, [intake.importer.key])
-    cohorts = members.where("in_first_file").select(*key, "cohort")
-    at_start = (
-        attach(cohorts, stored.groupBy(*key).count(), key)
-        .groupBy("cohort")
-        .agg(
-            F.expr("count_if(count IS NULL) AS new_keys"),
-            F.expr("coalesce(sum(count), 0) AS stored_rows"),
-        )
+    members = _in_cohorts(intake)
+    # The left join gives a key that is not stored yet one row, which counts as held by no job.
+    held = stored.selectExpr(*key, JOB, "true AS held")
+    owners = (
+        attach(members.where("is_first").select(*key, "cohort"), _counted(held), key)
+        .groupBy("cohort", JOB)
+        .agg(F.expr("count_if(held IS NULL) AS new_keys"), F.expr("sum(count) AS own_rows"))
+    )
+    owners = materialize(owners, "owners")
+    at_start = owners.groupBy("cohort").agg(
+        F.expr("sum(new_keys) AS new_keys"), F.expr("coalesce(sum(own_rows), 0) AS stored_rows")
     )
-    owners = attach(stored, cohorts, key, "inner").groupBy("cohort", JOB).count()
     writes = attach(_writes(intake, members), at_start, ["cohort"])
-    writes = attach(writes, owners.withColumnRenamed("count", "own_rows"), ["cohort", JOB])
+    writes = attach(writes, owners.drop("new_keys"), ["cohort", JOB])
     taken_over = f"""CASE
         WHEN before IS NULL THEN stored_rows - coalesce(own_rows, 0)
         WHEN before.{JOB} != {JOB} THEN stored_rows + new_keys
@@ -71,18 +72,21 @@ def _effects(intake: Intake, stored: DataFrame) -> DataFrame:
     )
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count()
+
+
 def row_versions(intake: Intake) -> DataFrame:
     """Every state that each key's row goes through, numbered, with when it was current.
 
     A delivery opens a ``version`` only if it changes a cell or the job. ``valid_to`` is the next
     version's ``valid_from``, or null for the row that the table holds in the end.
     """
-    importer = intake.importer
-    key = [importer.key, TABLE]
-    members = _in_cohorts(intake, importer.cell_schema.names)
-    news = _writes(intake, members).where("writer IS DISTINCT FROM before").drop(TABLE)
-    written = attach(members, news, ["cohort", "file"], "inner").select(
-        *key, *ARRIVAL, struct_of(importer.table_schema.names).alias("row")
+    key = [intake.importer.key, TABLE]
+    members = _in_cohorts(intake)
+    news = _writes(intake, members).where("writer IS DISTINCT FROM before")
+    written = attach(members, news, ["cohort", SHIPMENT], "inner").select(
+        *key, *ARRIVAL, struct_of(intake.importer.table_schema.names).alias("row")
     )
     compared = OrderedScan(key, ARRIVAL, previous={"old_row": "row"})
     changes = compared.over(materialize(written, "writes")).where("row IS DISTINCT FROM old_row")
@@ -95,25 +99,30 @@ def row_versions(intake: Intake) -> DataFrame:
     )
 
 
-def _in_cohorts(intake: Intake, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of the sound rows, once per table and file, with their key's ``cohort``."""
+def rows_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that the tables held at ``moment``, out of the result of :func:`row_versions`."""
+    not_ended = F.isnull("valid_to") | (F.col("valid_to") > moment)
+    return versions.where((F.col("valid_from") <= moment) & not_ended)
+
+
+def _in_cohorts(intake: Intake) -> DataFrame:
+    """The sound rows without their stamp, with their key's ``cohort``; one per key ``is_first``."""
     key = [intake.importer.key, TABLE]
-    rows = intake.rows(per_file(intake.sound(), TABLE).distinct(), *columns)
-    rows = materialize(rows.drop("line_no"), "rows")
-    # Two files are told by the least and the greatest. A key in more is a cohort by itself.
+    rows = intake.sound_rows().drop(JOB, *ARRIVAL)
+    # Two shipments are told by the least and the greatest. A key in more is a cohort by itself.
     alone = F.when(F.count("*") > 2, F.col(intake.importer.key))
-    signature = F.to_json(F.struct(TABLE, F.min("file"), F.max("file"), alone))
     cohorts = rows.groupBy(*key).agg(
-        F.unhex(F.sha2(signature, 256)).alias("cohort"), F.min("file").alias("first_file")
+        F.concat_ws(" ", F.min(SHIPMENT), F.max(SHIPMENT), alone).alias("cohort"),
+        F.min(SHIPMENT).alias("least"),
     )
-    members = attach(rows, cohorts, key).withColumn("in_first_file", F.expr("file = first_file"))
-    return materialize(members.drop("first_file"), "cohorts")
+    members = attach(rows, cohorts, key).withColumn("is_first", F.expr(f"{SHIPMENT} = least"))
+    return materialize(members.drop("least"), "cohorts")
 
 
 def _writes(intake: Intake, members: DataFrame) -> DataFrame:
-    """Each delivery that writes a cohort, with its ``writer`` (job and file) and the one ``before``."""
-    deliveries = per_file(intake.sound(), TABLE, JOB, *ARRIVAL)
-    cohorts = distinct_keys(members, ["cohort", "file", TABLE])
-    writes = attach(deliveries, cohorts, ["file", TABLE], "inner")
-    writes = writes.withColumn("writer", struct_of([JOB, "file"]))
+    """Each delivery that writes a cohort, with its ``writer`` and the one ``before`` it."""
+    deliveries = intake.sound().select(SHIPMENT, JOB, *ARRIVAL)
+    cohorts = distinct_keys(members, ["cohort", SHIPMENT])
+    writes = attach(deliveries, cohorts, [SHIPMENT], "inner")
+    writes = materialize(writes.withColumn("writer", struct_of([JOB, SHIPMENT])), "writers")
     return OrderedScan(["cohort"], ARRIVAL, previous={"before": "writer"}).over(writes)

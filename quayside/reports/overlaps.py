@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from quayside.operators.components import connected_components
 from quayside.operators.joins import attach, distinct_keys
 from quayside.operators.ordered import struct_of
-from quayside.plans.importing import with_completion
-from quayside.plans.intake import Intake, per_file
+from quayside.plans.intake import SHIPMENT, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
-from quayside.sources.scratch import materialize
-
-_FILE = ("file", TABLE)
 
 
 def stale_rows(intake: Intake) -> DataFrame:
@@ -20,22 +16,21 @@ def stale_rows(intake: Intake) -> DataFrame:
     The ``cause`` is ``redelivery`` if that job had written the key before, else ``late_arrival``.
     """
     key = [intake.importer.key, TABLE]
-    deliveries = per_file(with_completion(intake.sound()), TABLE, JOB, *ARRIVAL, "completed_at")
-    per_path = deliveries.groupBy(*_FILE).agg(
+    deliveries, rows = intake.sound(), intake.rows.select(*key, SHIPMENT)
+    shipments = deliveries.groupBy(SHIPMENT).agg(
         F.max(struct_of([*ARRIVAL, "completed_at", JOB])).alias("holder"),
         F.max(struct_of(["completed_at", JOB])).alias("newest"),
     )
-    rows = materialize(intake.rows(per_path, intake.importer.key).drop("line_no"), "rows")
     stale = (
-        rows.groupBy(*key)
+        attach(rows, shipments, [SHIPMENT], "inner")
+        .groupBy(*key)
         .agg(F.max("holder").alias("holder"), F.max("newest").alias("newest"))
         .where(f"holder.completed_at < newest.completed_at AND holder.{JOB} != newest.{JOB}")
         .withColumn(JOB, F.col(f"holder.{JOB}"))
     )
-    times_sent = deliveries.groupBy(*_FILE, JOB).count()
-    stale_files = attach(rows.select(*key, "file"), stale, key, "inner")
+    times_sent = deliveries.groupBy(SHIPMENT, JOB).count()
     return (
-        attach(stale_files, times_sent, [*_FILE, JOB], "inner")
+        attach(attach(rows, stale, key, "inner"), times_sent, [SHIPMENT, JOB], "inner")
         .groupBy(*key, "holder", "newest")
         .agg(F.expr("IF(sum(count) > 1, 'redelivery', 'late_arrival') AS cause"))
         .selectExpr(
@@ -53,16 +48,15 @@ def stale_rows(intake: Intake) -> DataFrame:
 def reused_names(intake: Intake) -> DataFrame:
     """Names that several jobs gave to genomes whose sizes differ by more than one percent."""
     key = ["name", TABLE]
-    jobs = per_file(intake.sound(), TABLE, JOB).distinct()
-    sizes = intake.rows(distinct_keys(jobs, _FILE), "name", "genome_size")
-    sizes = materialize(sizes.drop("line_no"), "sizes").where("genome_size >= 1")
+    sizes = intake.sound_rows().select(*key, SHIPMENT, "genome_size").where("genome_size >= 1")
     uneven = (
         sizes.groupBy(*key)
         .agg(F.min("genome_size").alias("min_size"), F.max("genome_size").alias("max_size"))
         .where("100L * (max_size - min_size) > min_size")
     )
+    jobs = distinct_keys(intake.sound(), [SHIPMENT, JOB])
     return (
-        attach(attach(sizes, uneven, key, "inner"), jobs, _FILE, "inner")
+        attach(attach(sizes, uneven, key, "inner"), jobs, [SHIPMENT], "inner")
         .groupBy(*key, "min_size", "max_size")
         .agg(F.count_distinct(JOB).alias("jobs"), F.count_distinct("genome_size").alias("sizes"))
         .where("jobs > 1")
@@ -73,24 +67,20 @@ def reused_names(intake: Intake) -> DataFrame:
 def job_groups(intake: Intake) -> DataFrame:
     """Groups of jobs that are chained by shared keys. Different groups never touch the same row.
 
-    Jobs are linked to the least job of each file and key that they share, not to one another.
+    Jobs are linked to the least job of each shipment and key that they share, not to one another.
     """
-    key = [intake.importer.key, TABLE]
-    listings = per_file(intake.sound(), TABLE, JOB)
-    file_leads = listings.groupBy(*_FILE).agg(F.min(JOB).alias("file_lead"))
-    rows = intake.rows(file_leads, intake.importer.key)
-    rows = materialize(rows.select(*key, "file_lead"), "rows")
-    key_leads = (
-        rows.groupBy(*key)
-        .agg(F.min("file_lead").alias("key_lead"), F.count("*").alias("files"))
-        .where("files > 1")
+    filled = intake.sound().where("row_count > 0")
+    links = _to_least_job(filled, [SHIPMENT]).union(
+        _to_least_job(intake.sound_rows(), [intake.importer.key, TABLE])
     )
-    by_file = attach(listings, file_leads, _FILE).select(JOB, "file_lead")
-    by_key = attach(rows, key_leads, key, "inner").select("file_lead", "key_lead")
-    followers = connected_components(by_file.union(by_key)).toDF(JOB, "group_id")
-
+    followers = connected_components(links).toDF(JOB, "group_id")
     jobs = attach(distinct_keys(intake.sound(), [JOB]), followers, [JOB])
     jobs = jobs.withColumn("group_id", F.coalesce("group_id", JOB))
     return attach(jobs, followers.groupBy("group_id").count(), ["group_id"]).selectExpr(
         JOB, "group_id", "coalesce(count, 0) + 1 AS group_jobs"
     )
+
+
+def _to_least_job(rows: DataFrame, shared: list[str]) -> DataFrame:
+    leads = rows.groupBy(*shared).agg(F.min(JOB).alias("least"), F.max(JOB).alias("greatest"))
+    return attach(rows, leads.where("least < greatest"), shared, "inner").select(JOB, "least")

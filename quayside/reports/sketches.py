@@ -45,7 +45,7 @@ def column_quantiles(
     )
 
 
-def distinct_names(events: DataFrame, files: DelimitedFiles, importer: Importer) -> DataFrame:
+def distinct_names(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
     """By tenant and UTC month, and for ``all`` time: rows delivered and roughly how many names."""
     deliveries = (
         events.where("namespace_prefix IS NOT NULL")
@@ -58,7 +58,8 @@ def distinct_names(events: DataFrame, files: DelimitedFiles, importer: Importer)
         .agg(F.count("*").alias("times"))
     )
     months = (
-        files.rows([importer.key_column], deliveries)
+        DelimitedFiles(lines, importer.separator, deliveries)
+        .rows([importer.key_column])
         .where(F.isnotnull(importer.key))
         .groupBy("namespace_prefix", "month")
         .agg(

@@ -11,10 +11,10 @@ from pyspark.sql.types import IntegralType
 from quayside.functions import checks
 from quayside.functions.numbers import is_finite
 from quayside.functions.text import control_char_position, has_control_char, is_blank, stripped
+from quayside.functions.times import instant
 from quayside.importers import QUALITY
 from quayside.operators.joins import attach
 from quayside.operators.ordered import OrderedScan, first_per_key
-from quayside.plans.importing import with_completion
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def stripped_text(rows: DataFrame) -> DataFrame:
 
 
 def control_chars(rows: DataFrame) -> DataFrame:
-    """Where each row's name and notes first have a control character; notes may hold line breaks."""
+    """Where each row's name and notes first have a control character. Notes may span lines."""
     return rows.select(
         *ROW_LABELS,
         control_char_position(F.col("name")).alias("name_position"),
@@ -115,8 +115,9 @@ def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def row_lineage(rows: DataFrame, events: DataFrame, versions: DataFrame) -> DataFrame:
     """Each row with the image version and completion time of its job's first delivery."""
-    deliveries = events.select(JOB, *ARRIVAL, "image_digest", "completion_time")
-    jobs = with_completion(first_per_key(deliveries, [JOB], ARRIVAL)).join(
+    completed_at = instant(F.col("completion_time")).alias("completed_at")
+    deliveries = events.select(JOB, *ARRIVAL, "image_digest", completed_at)
+    jobs = first_per_key(deliveries, [JOB], ARRIVAL).join(
         versions.select("image_digest", "version_label", "withdrawn"), "image_digest", "left"
     )
     return attach(rows, jobs, [JOB]).selectExpr(
@@ -136,7 +137,8 @@ def row_lineage(rows: DataFrame, events: DataFrame, versions: DataFrame) -> Data
 def sorted_by_key(rows: DataFrame, key: str) -> DataFrame:
     """All rows ordered by table and ``key``, with their rank in their table as ``position``."""
     counts = rows.groupBy(key, TABLE).agg(F.count("*").alias("copies"))
-    ranks = OrderedScan([TABLE], [key], totals={"so_far": "copies"}).over(materialize(counts, "keys"))
+    ranking = OrderedScan([TABLE], [key], totals={"so_far": "copies"})
+    ranks = ranking.over(materialize(counts, "keys"))
     positions = ranks.select(key, TABLE, F.expr("so_far - copies + 1 AS position"))
     # The last sort column lets a key with very many rows span several partitions.
     return (

@@ -1,4 +1,8 @@
-"""A session with the settings that the library is designed for. Any other session works too."""
+"""A session with the settings that the library is designed for.
+
+Any other classic session works too, as long as adaptive execution stays on: that is what splits
+the partitions of a hot key or a large table.
+"""
 
 from collections.abc import Mapping
 
@@ -7,6 +11,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -14,12 +20,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One import compiles more plans than the default of 100, so each batch would redo them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which typing very many columns would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "quayside", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or start a session. The master and the shared folder come from Spark's configuration."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()

@@ -1,7 +1,8 @@
 """Read headed, delimited text, binding the cells of each file by that file's own header.
 
 Spark's CSV reader takes one header for a whole scan and binds the other files by position, so
-it cannot read files of mixed layouts together, nor tell which of them are at fault.
+it cannot read files of mixed layouts together, nor tell which of them are at fault. The text
+comes as ``file, line_no, line`` rows and is scanned twice: for its headers, then for its rows.
 """
 
 from __future__ import annotations
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 
 from quayside.functions.cells import column_positions, has_content, split_cells
 from quayside.functions.text import quoted
+from quayside.operators.joins import attach
 from quayside.sources.scratch import materialize
 
 # Lines meet their header in slices of consecutive lines, so that a huge file is parsed by many
 # tasks while a small one needs a single copy of its header.
 _SLICE_LINES = 10_000
-_MOST_SLICES = 16_384
+_MOST_SLICES = 65_536
 
 
 def _content(lines: DataFrame) -> DataFrame:
-    return lines.where(has_content(F.col("line"))).withColumn(
-        "slice", F.expr(f"int(pmod(line_no div {_SLICE_LINES}, {_MOST_SLICES}))")
+    return lines.where(has_content(F.col("line"))).selectExpr(
+        "*", f"int(pmod(line_no div {_SLICE_LINES}, {_MOST_SLICES})) AS slice"
     )
 
 
@@ -31,55 +33,69 @@ def file_headers(lines: DataFrame, separator: str) -> DataFrame:
     """One row per file with content: its ``header`` cells and its number of ``data_rows``."""
     files = _content(lines).groupBy("file")
     return files.agg(
-        split_cells(F.min_by("line", "line_no"), separator).alias("header"),
-        F.min("line_no").alias("header_line_no"),
-        (F.count("*") - 1).alias("data_rows"),
-        F.collect_set("slice").alias("slices"),
+        split_cells(F.expr("min_by(line, line_no)"), separator).alias("header"),
+        F.expr("min(line_no) AS header_line_no"),
+        F.expr("count(*) - 1 AS data_rows"),
+        F.expr("collect_set(slice) AS slices"),
     )
 
 
 class DelimitedFiles:
-    """Delimited files given as ``file, line_no, line`` rows. Their headers are read at once."""
+    """Delimited files whose ``headers`` have been read, as by :func:`file_headers`.
 
-    def __init__(self, lines: DataFrame, separator: str):
+    With a ``selection``, which has a ``file`` column, only those files are read. ``headers``
+    then has each row of the selection, with a null header for a file without content.
+    """
+
+    def __init__(self, lines: DataFrame, separator: str, selection: DataFrame | None = None):
         self._lines = lines
         self._separator = separator
-        self.headers = materialize(file_headers(lines, separator), "headers")
-
-    def rows(self, columns: Sequence[str], selection: DataFrame | None = None) -> DataFrame:
-        """The data rows: ``file``, ``line_no``, ``line``, ``cell_count`` and ``columns``.
-
-        Each column is named in lower case and holds unquoted, untrimmed text. It is null if the
-        cell is empty, the row is too short or the header does not name it exactly once.
-
-        With a ``selection``, which has a ``file`` column, only those files are parsed. Their
-        rows come once for each row of the selection and carry its other columns.
+        self._carried = ["file"] if selection is None else selection.columns
+        headers = file_headers(lines, separator)
+        if selection is not None:
+            headers = attach(selection, headers, ["file"])
+        # Once the planner knows their size, it broadcasts the headers if they are few enough and
+        # shuffles the lines only if they are not.
+        self.headers = materialize(headers, "headers")
+
+    def rows(
+        self, columns: Sequence[str], where: Column | None = None, count_cells: bool = False
+    ) -> DataFrame:
+        """The data rows, once per row of the selection: its columns, ``line_no``, ``line``, cells.
+
+        Each of ``columns`` is named in lower case and holds unquoted, untrimmed text. It is null
+        if the cell is empty, the row is too short or the header does not name it exactly once.
+
+        Args:
+            columns: The cells to read, by their names in the header.
+            where: A condition on ``headers``. The lines of other files are not parsed.
+            count_cells: Add the number of cells on the line as ``cell_count``.
         """
-        layouts = self.headers.select(
-            "file",
+        headers = self.headers if where is None else self.headers.where(where)
+        layouts = headers.withColumn("positions", column_positions(F.col("header"), columns))
+        carried = [quoted(name) for name in self._carried]
+        layouts = layouts.selectExpr(
+            *carried,
             "header_line_no",
-            "slices",
-            column_positions(F.col("header"), columns).alias("positions"),
+            "positions",
+            f"{'-1' if count_cells else 'coalesce(array_max(positions), 0) + 2'} AS most_pieces",
+            "explode(slices) AS slice",
         )
-        if selection is not None:
-            layouts = selection.join(layouts, "file")
-        layouts = layouts.withColumn("slice", F.explode("slices"))
-        carried = [*map(quoted, ["file"] if selection is None else selection.columns), "line_no", "line"]
-        names = [quoted(name.lower()) for name in columns]
-        # Text compresses so well that the planner could take the lines for small enough to
-        # broadcast. The hint rules that out.
-        bound = (
+        cells = split_cells(F.col("line"), self._separator, F.col("most_pieces"))
+        # Picking the cells as one list keeps the code generated for the columns small enough for
+        # the JVM to compile, even once they are typed.
+        picked = "transform(positions, position -> nullif(get(cells, position), '')) AS picked"
+        return (
             _content(self._lines)
-            .join(layouts.hint("merge"), ["file", "slice"])
+            .join(layouts, ["file", "slice"])
             .where("line_no > header_line_no")
-            .withColumn("cells", split_cells(F.col("line"), self._separator))
+            .withColumn("cells", cells)
+            .selectExpr("*", picked, "size(cells) AS cell_count")
             .selectExpr(
                 *carried,
-                *(f"nullif(get(cells, positions[{i}]), '') AS {name}" for i, name in enumerate(names)),
-                "size(cells) AS cell_count",
+                "line_no",
+                "line",
+                *(f"get(picked, {i}) AS {quoted(name.lower())}" for i, name in enumerate(columns)),
+                *(["cell_count"] if count_cells else []),
             )
         )
-        # Nothing is pushed through a generator. Without this one, a later filter would split the
-        # line again for every cell that it reads.
-        cells = ", ".join(names)
-        return bound.selectExpr(*carried, f"stack(1, {cells}) AS ({cells})", "cell_count")

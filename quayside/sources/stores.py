@@ -21,6 +21,7 @@ from quayside.sources.scratch import materialize
 from quayside.threads import call_each
 
 _PATHS = schema_of(file=StringType())
+_LOOKUP_THREADS = 32
 
 
 class Opened(NamedTuple):
@@ -89,7 +90,7 @@ class FolderStore:
         """The paths that name a readable file."""
         found = []
         for bucket, keys in _by_bucket(filter(_is_readable, paths)).items():
-            present = call_each(self._folder(spark, bucket).has_file, keys)
+            present = call_each(self._folder(spark, bucket).has_file, keys, _LOOKUP_THREADS)
             found += [bucket + key for key in itertools.compress(keys, present)]
         return found
 

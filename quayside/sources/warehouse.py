@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from quayside.errors import ConcurrentWriteError, SchemaMismatchError
-from quayside.functions.text import check_table_name, quoted
+from quayside.functions.text import check_table_name, literal, quoted
 from quayside.schemas import TABLE, labelled, schema_of
 from quayside.sources.folders import Folder, OwnFolder, escape_glob, exclusive
 from quayside.sources.frames import empty_frame
@@ -89,6 +90,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).full_uri()
         self.database_prefix = database_prefix
+        self._writes = Folder(spark, f"{self.root}/{database_prefix}writes")
 
     @classmethod
     def private(cls, spark: SparkSession) -> Warehouse:
@@ -170,6 +172,23 @@ class Warehouse:
         """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
         self._publish(rows, tables, based_on, self._add_files)
 
+    def unused_folders(self, written_before: datetime) -> list[str]:
+        """The folders of earlier writes that no table points at. Nothing is deleted.
+
+        A query that started before a table was replaced may still be reading its old folder, so
+        let the longest query pass before removing what this returns.
+        """
+        self._writes.create()
+        cutoff = written_before.timestamp() * 1000
+        writes = [
+            Folder(self.spark, f"{self._writes.uri}/{name}")
+            for name, modified in self._writes.entries().items()
+            if modified < cutoff
+        ]
+        stored = {_location(write, name) for write in writes for name in _labels_in(write)}
+        in_use = {state.location for state in self.describe(self.table_names()).values()}
+        return sorted(stored - in_use)
+
     def _publish(
         self,
         rows: DataFrame,
@@ -191,14 +210,17 @@ class Warehouse:
         folder = self._new_write()
         # Rebalancing splits a large table over many tasks and gives a small one a single file.
         balanced = rows.hint("rebalance", TABLE)
-        balanced.write.partitionBy(TABLE).parquet(folder.uri, compression="snappy")
-        labels = (entry.partition("=")[2] for entry in folder.entries() if "=" in entry)
-        written = {check_table_name(label) for label in labels}
+        try:
+            balanced.write.partitionBy(TABLE).parquet(folder.uri, compression="snappy")
+            written = {check_table_name(label) for label in _labels_in(folder)}
+        except Exception:
+            folder.remove()
+            raise
         self._add_empty_subfolders(folder, expected - written)
         return folder, expected | written
 
     def _new_write(self) -> OwnFolder:
-        return OwnFolder(self.spark, f"{self.root}/writes", "write")
+        return OwnFolder(self.spark, self._writes.uri, "write")
 
     def _lock(self):
         return exclusive(self.spark, f"{self.root}/lock")
@@ -208,14 +230,14 @@ class Warehouse:
 
     def _create(self, names: Iterable[str], schema: StructType, folder: OwnFolder) -> None:
         def create_database(database: str) -> None:
-            location = _literal(f"{self.root}/{database}.db")
+            location = literal(f"{self.root}/{database}.db")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
         def create_table(name: str) -> None:
             log.info("Creating table %s", name)
             self.spark.sql(
                 f"CREATE TABLE {self.catalog_name(name)} ({columns}) USING parquet "
-                f"OPTIONS (compression 'snappy') LOCATION {_literal(_location(folder, name))}"
+                f"OPTIONS (compression 'snappy') LOCATION {literal(_location(folder, name))}"
             )
 
         columns = schema.toNullable().toDDL()
@@ -223,7 +245,7 @@ class Warehouse:
         call_each(create_table, names)
 
     def _switch(self, name: str, state: TableState, folder: OwnFolder) -> None:
-        location = _literal(_location(folder, name))
+        location = literal(_location(folder, name))
         self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} SET LOCATION {location}")
         log.info("Replaced table %s; its old files stay in %s", name, state.location)
 
@@ -259,13 +281,13 @@ def _check_columns(states: Mapping[str, TableState], schema: StructType) -> None
             )
 
 
+def _labels_in(folder: Folder) -> list[str]:
+    return [entry.partition("=")[2] for entry in folder.entries() if entry.startswith(f"{TABLE}=")]
+
+
 def _subfolder(name: str) -> str:
     return f"{TABLE}={name}"
 
 
-def _location(folder: OwnFolder, name: str) -> str:
+def _location(folder: Folder, name: str) -> str:
     return f"{folder.uri}/{_subfolder(name)}"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.importers import IMPORTERS, Importer
-from quayside.plans.importing import ANY_BATCH_ORDER, Policy, import_deliveries
+from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import screen_events
+from quayside.plans.policies import ANY_IMPORT_ORDER, Policy
 from quayside.plans.routing import dispatch
 from quayside.schemas import TABLE
 from quayside.sources.stores import FileStore
@@ -24,12 +25,12 @@ def start_imports(
     importer: Importer,
     warehouse: Warehouse,
     schedule: Schedule,
-    policy: Policy = ANY_BATCH_ORDER,
+    policy: Policy = ANY_IMPORT_ORDER,
 ) -> StreamingQuery:
     """Import each batch of ``events``. The tables and the import log are the only state."""
 
     def import_batch(batch: DataFrame) -> None:
-        import_deliveries(screen_events(batch, specs, store, importer), warehouse, policy)
+        import_deliveries(screen_events(batch, specs, store, importer, policy), warehouse)
 
     return schedule.for_each_batch(events, import_batch)
 
@@ -37,7 +38,7 @@ def start_imports(
 def with_queues(
     events: DataFrame, specs: DataFrame, importers: Sequence[Importer] = IMPORTERS
 ) -> DataFrame:
-    """Whole events with their ``queue``: their importer's, or the dead letters with a ``reason``."""
+    """Whole events with their ``queue``: their importer's, or dead letters with a ``reason``."""
     return dispatch(events, specs, importers).selectExpr(
         *events.columns,
         "fault AS reason",

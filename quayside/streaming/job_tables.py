@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.times import MICROS_PER_SECOND, micros_between, utc_day
+from quayside.functions.times import MICROS_PER_SECOND, instant, micros_between, utc_day
 from quayside.operators.matching import Keys
 from quayside.operators.ordered import first_per_key, struct_of
-from quayside.plans.importing import with_completion
 from quayside.plans.merging import merge_into
 from quayside.plans.records import (
     DAILY_THROUGHPUT,
@@ -58,8 +57,9 @@ def start_throughput(events: DataFrame, warehouse: Warehouse, schedule: Schedule
     An earlier delivery that turns up late can move a job to another day or image. The totals are
     therefore summed afresh from the table of jobs, which also makes a repeated batch harmless.
     """
-    timed = with_completion(events).where("completed_at IS NOT NULL")
-    timed = timed.select(JOB, *ARRIVAL, "completed_at", "image", "input_file_count")
+    completed_at = instant(F.col("completion_time")).alias("completed_at")
+    timed = events.select(JOB, *ARRIVAL, completed_at, "image", "input_file_count")
+    timed = timed.where("completed_at IS NOT NULL")
     jobs = first_per_key(timed, [JOB], ARRIVAL)
 
     def update(changed: DataFrame) -> None:

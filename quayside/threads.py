@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,17 +11,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_METADATA_THREADS = 8
-
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run Spark actions at the same time, in the caller's job group, and return their results."""
+    """Run Spark actions at once, in the caller's job group and scratch scope; return results."""
+    in_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in in_job_group]
         return [future.result() for future in running]
 
 
-def call_each(call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Make one catalog or file system call per item, a few at a time."""
-    with ThreadPoolExecutor(_METADATA_THREADS) as pool:
+def call_each(
+    call: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Make one catalog or file system call per item, several at a time."""
+    with ThreadPoolExecutor(threads) as pool:
         return list(pool.map(call, items))
