@@ -23,7 +23,8 @@ def quoted(identifier: str) -> str:
 
 def literal(text: str) -> str:
     """``text`` as a string literal for use in SQL text."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would replace ${name} with a setting's value, even inside quotes.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def text_array(texts: Iterable[str]) -> Column:

@@ -6,11 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from quayside.schemas import JOB
+from quayside.schemas import ARRIVAL, JOB, TABLE
 
 TABLE_SETTING = "deltatable"
 """The key in an importer's metadata that names its table, without the tenant's prefix."""
 
+RESERVED_NAMES = frozenset(
+    [TABLE, JOB, *ARRIVAL, "completed_at", "shipment", "file", "line", "line_no", "outcome"]
+)
+"""What an import calls the columns that travel beside a file's own."""
+
 
 @dataclass(frozen=True)
 class Importer:
@@ -35,6 +40,10 @@ class Importer:
     def __post_init__(self):
         if self.key_column not in self.columns.names:
             raise ValueError(f"The key {self.key_column!r} is not one of the importer's columns")
+        names = self.cell_schema.names
+        unusable = {name for name in names if name in RESERVED_NAMES or names.count(name) > 1}
+        if unusable:
+            raise ValueError(f"Reserved or repeated column names: {', '.join(sorted(unusable))}")
 
     @property
     def key(self) -> str:

@@ -51,16 +51,16 @@ def read_records(warehouse: Warehouse, table: str) -> DataFrame:
 
 def log_outcomes(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Add screened deliveries to the import log, with their fault or ``sound`` as ``status``."""
-    outcomes = deliveries.select(
+    unopened = (*NO_IMPORTER, "no_files")
+    unread = ("missing_file", "mixed_headers", "missing_columns")
+    outcomes = deliveries.selectExpr(
         "delivery_id",
         "delivered_at",
         JOB,
         "py_module",
-        F.expr("coalesce(fault, 'sound') AS status"),
-        F.expr(f"IF(fault IN {NO_IMPORTER}, NULL, bigint(size(files))) AS file_count"),
-        F.expr(f"IF(fault = 'no_files', NULL, {TABLE}) AS {TABLE}"),
-        F.expr(
-            "IF(fault IN ('missing_file', 'mixed_headers', 'missing_columns'), NULL, row_count)"
-        ).alias("row_count"),
+        "coalesce(fault, 'sound') AS status",
+        f"IF(fault IN {NO_IMPORTER}, NULL, bigint(size(files))) AS file_count",
+        f"IF(fault IN {unopened}, NULL, {TABLE}) AS {TABLE}",
+        f"IF(fault IN {unread}, NULL, row_count) AS row_count",
     )
     add_records(warehouse, IMPORT_LOG, outcomes, ["delivery_id", "status"])

@@ -67,9 +67,9 @@ class Snapshot:
         for name, state in self.states.items():
             parent, _, leaf = state.location.rpartition("/")
             if leaf == _subfolder(name):
-                by_write[parent].append(escape_glob(state.location))
+                by_write[parent].append(state.location)
             else:
-                adopted = self.spark.read.schema(schema).parquet(escape_glob(state.location))
+                adopted = self.spark.read.schema(schema).parquet(state.location)
                 scans.append(adopted.withColumn(TABLE, F.lit(name)))
         for parent, paths in by_write.items():
             scans.append(self.spark.read.schema(schema).option("basePath", parent).parquet(*paths))
@@ -89,6 +89,8 @@ class Warehouse:
             raise ValueError(f"The database prefix may only hold a-z0-9_: {database_prefix!r}")
         self.spark = spark
         self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).full_uri()
+        if escape_glob(self.root) != self.root:
+            raise ValueError(f"The catalog would take this folder for a pattern: {self.root}")
         self.database_prefix = database_prefix
         self._writes = Folder(spark, f"{self.root}/{database_prefix}writes")
 
