@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from quayside import Warehouse, build_session
+from tests.dirty_data import dirty_tables, write_tables
+from tests.samples import Scenario
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +13,8 @@ def spark(tmp_path_factory):
     """One local session. Its zone is not UTC, so that nothing can depend on that by accident."""
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -24,11 +27,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """A folder of realistic input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory) -> str:
+    """A folder of small input tables in which nearly every row is odd in some way."""
+    return write_tables(dirty_tables(seed=1), tmp_path_factory.mktemp("dirty"))
 
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.private(spark)
+
+
+@pytest.fixture
+def scenario(spark) -> Scenario:
+    return Scenario(spark)

@@ -1,8 +1,9 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from quayside.jobs.expected import expected_sql
 from quayside.sources.dataset import TABLES
 from quayside.sources.frames import local_frame
 
@@ -26,14 +26,21 @@ def records(rows) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def evaluate(spark, expression, values, data_type: str = "string") -> list:
+    """What ``expression`` gives for each of ``values``, which it reads as the column ``value``."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return rows.select(expression).toArrow().column(0).to_pylist()
+
+
 def bag(rows) -> Counter:
     """Rows (a DataFrame, dicts or tuples) as a multiset in which NaN equals NaN."""
     rows = records(rows) if hasattr(rows, "toArrow") else rows
     values = (row.values() if isinstance(row, dict) else row for row in rows)
-    return Counter(tuple(map(_comparable, row)) for row in values)
+    return Counter(tuple(map(comparable, row)) for row in values)
 
 
-def _comparable(cell):
+def comparable(cell):
+    """The cell, or a stand-in for NaN that equals itself."""
     return "NaN" if isinstance(cell, float) and math.isnan(cell) else cell
 
 
@@ -53,6 +60,14 @@ def configured(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def executed_plan(rows) -> str:
+    """Run a DataFrame and return the plan that adaptive execution settled on."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as database:
@@ -64,15 +79,19 @@ def run_sql(folder, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(job: str, result, folder) -> None:
-    """Same columns, types and rows as the job's SQL. Only computed doubles may differ slightly."""
-    actual, expected = result.toArrow(), run_sql(folder, expected_sql(job))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Same columns, types and rows. Only computed doubles may differ, in their last digits."""
+    columns, expected_columns = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
+    assert columns == expected_columns, f"{columns} is not {expected_columns}"
     got, wanted = bag(actual.to_pylist()), bag(expected.to_pylist())
     surplus, missing = (_by_exact_cells(rows.elements()) for rows in (got - wanted, wanted - got))
     assert len(surplus) == len(missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"
     for row, expected_row in zip(surplus, missing):
-        assert row == pytest.approx(expected_row, rel=1e-10), f"{row} is not {expected_row}"
+        assert row == tuple(map(_roughly, expected_row)), f"{row} is not {expected_row}"
+
+
+def _roughly(cell):
+    return pytest.approx(cell, rel=1e-10) if isinstance(cell, float) else cell
 
 
 def _by_exact_cells(rows) -> list[tuple]:
