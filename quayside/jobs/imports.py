@@ -55,10 +55,11 @@ def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.private(spark)
-    sound = screened_keys(data).sound()
-    event = sound.orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL).first()
-    if event:
-        warehouse.overwrite(data.stored_rows.where(F.col(TABLE) == event[TABLE]))
+    sound = screened_keys(data).sound().orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL)
+    chosen = sound.select("delivery_id", TABLE).first()
+    if chosen:
+        warehouse.overwrite(data.stored_rows.where(F.col(TABLE) == chosen[TABLE]), [chosen[TABLE]])
+        event = data.events.where(F.col("delivery_id") == chosen.delivery_id).first()
         setting = data.specs.where(F.col("image") == event.image).select(table_setting()).first()[0]
         run_import(
             lambda: spark,

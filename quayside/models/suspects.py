@@ -73,18 +73,18 @@ class NormalRows:
 
         The score is the length of the vector of distances, since a swap spoils two cells at once.
         """
-        oddities = F.array(
-            *(
-                F.struct(normal.distance(F.expr(FEATURES[name])), F.lit(name))
-                for name, normal in self.ranges.items()
-            )
-        ).cast("array<struct<distance:double,feature:string>>")
-        outside = F.filter(oddities, lambda oddity: oddity.distance > 0)
-        length = "sqrt(aggregate(oddities.distance, 0D, (total, step) -> total + step * step))"
+        distances = {
+            f"_{name}": normal.distance(F.expr(FEATURES[name]))
+            for name, normal in self.ranges.items()
+        }
+        squares = " + ".join(["0D", *(f"{name} * {name}" for name in distances)])
+        named = ", ".join(f"struct(_{name} AS distance, '{name}' AS feature)" for name in self.ranges)
+        oddities = f"filter(array({named}), oddity -> oddity.distance > 0)"
+        evidence = f"array_join(sort_array({oddities}, false).feature, ',')" if named else "''"
         return (
-            rows.withColumn("oddities", F.sort_array(outside, asc=False))
-            .withColumn("score", F.expr(length))
+            rows.withColumns(distances)
+            .withColumn("score", F.expr(f"sqrt({squares})"))
             .withColumn("suspect", F.col("score") > SUSPECT_SCORE)
-            .withColumn("evidence", F.expr("IF(suspect, array_join(oddities.feature, ','), NULL)"))
-            .drop("oddities")
+            .withColumn("evidence", F.when(F.col("suspect"), F.expr(evidence)))
+            .drop(*distances)
         )

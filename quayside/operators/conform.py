@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from quayside.errors import SchemaMismatchError
-from quayside.functions.numbers import is_lost, typed
-from quayside.functions.text import quoted
+from quayside.functions.numbers import typed
+from quayside.functions.text import quoted, text_array
 from quayside.schemas import JOB
 
+LOST_CELL = "lost_cell"
+
 
 def stamp_job(rows: DataFrame, job_id: str) -> DataFrame:
     """Record the job that produced ``rows``, replacing any such column that they brought."""
@@ -35,15 +37,29 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     return rows.select(*map(quoted, keep), *cells)
 
 
-def first_lost_cell(schema: StructType) -> Column:
-    """The ``column_name`` and ``text`` of the first cell that :func:`conform` loses, or null."""
-    findings = []
-    for field in schema:
-        if not isinstance(field.dataType, StringType):
-            cell = F.col(quoted(field.name))
-            finding = F.struct(F.lit(field.name).alias("column_name"), cell.alias("text"))
-            findings.append(F.when(is_lost(cell, field.dataType), finding))
-    return F.coalesce(*findings, F.expr("CAST(NULL AS struct<column_name:string,text:string>)"))
+def conform_noting_losses(
+    rows: DataFrame, schema: StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`conform`, plus the ``column_name`` and ``text`` of each row's first ``lost_cell``.
+
+    A cell is lost if it holds text but becomes null. ``lost_cell`` is null if there is none.
+    """
+    names = [field.name for field in schema if not isinstance(field.dataType, StringType)]
+    texts = F.array(*map(quoted, names)).cast("array<string>")
+    conformed = conform(rows.withColumn("_texts", texts), schema, [*keep, "_texts"])
+    losses = (
+        f"IF({quoted(name)} IS NULL AND get(_texts, {index}) IS NOT NULL, {index}, NULL)"
+        for index, name in enumerate(names)
+    )
+    lost_cell = F.struct(
+        F.get(text_array(names), "_lost").alias("column_name"),
+        F.get("_texts", "_lost").alias("text"),
+    )
+    return (
+        conformed.withColumn("_lost", F.expr(f"coalesce({', '.join([*losses, 'int(NULL)'])})"))
+        .withColumn(LOST_CELL, F.when(F.isnotnull("_lost"), lost_cell))
+        .drop("_texts", "_lost")
+    )
 
 
 def check_same_columns(left: DataFrame, right: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
 from quayside.importers import Importer
+from quayside.operators.conform import LOST_CELL
 from quayside.operators.joins import attach, distinct_keys, flag_found
 from quayside.operators.ordered import first_per_key
 from quayside.plans.importing import import_deliveries, merge_rows
@@ -35,7 +36,7 @@ def import_strictly(
     Such a delivery is logged as ``lost_cell``, and its first such cell is recorded with file,
     line, column and text in the table of lost cells.
     """
-    columns = [*importer.cell_schema.names, *_PLACE, "lost_cell"]
+    columns = [*importer.cell_schema.names, *_PLACE, LOST_CELL]
     intake = screen_events(events, specs, store, importer, policy, columns)
     lost = intake.rows.where("lost_cell IS NOT NULL").select(SHIPMENT, *_PLACE, "lost_cell.*")
     first_lost = first_per_key(lost, [SHIPMENT], _PLACE)
@@ -59,7 +60,7 @@ def import_good_rows(
     A line is set aside as ``null_name``, ``repeated_name`` (every copy) or ``lost_cell``, and
     leaves earlier results for its name in place. The quarantine has it once per job.
     """
-    columns = [*importer.cell_schema.names, *_PLACE, "line", "lost_cell"]
+    columns = [*importer.cell_schema.names, *_PLACE, "line", LOST_CELL]
     intake = screen_events(events, specs, store, importer, policy, columns)
     lenient = intake.excusing("bad_names")
     key = [importer.key, SHIPMENT]

@@ -18,7 +18,7 @@ from quayside.functions.cells import lacking_columns
 from quayside.functions.text import quoted
 from quayside.functions.times import instant
 from quayside.importers import Importer
-from quayside.operators.conform import conform, first_lost_cell
+from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
 from quayside.operators.joins import attach, flag_found
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
@@ -39,9 +39,9 @@ class Intake:
     Attributes:
         importer: What was read.
         policy: What ranked the deliveries.
-        deliveries: The events with their ``py_module``, ``target_table``, ``files``,
-            ``completed_at``, ``shipment``, ``row_count``, the columns ``lacking`` from their
-            header, and their ``fault``, which is null for a sound delivery.
+        deliveries: The events with the ``files`` picked from their manifest, their ``py_module``,
+            ``target_table``, ``completed_at``, ``shipment``, ``row_count``, the columns
+            ``lacking`` from their header, and their ``fault``, which is null if they are sound.
         rows: The data rows of each ``shipment``, sound or not, with the policy's stamp. Files
             that lack a column give none.
     """
@@ -112,7 +112,7 @@ def screen_events(
             _ABSENT, F.array_intersect(F.lit(optional), F.coalesce(_ABSENT, F.array()))
         )
     timed = deliveries.withColumn("completed_at", instant(F.col("completion_time")))
-    return screen(timed, store, importer, policy, columns)
+    return screen(timed.drop("outputs"), store, importer, policy, columns)
 
 
 def screen(
@@ -159,9 +159,10 @@ def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str
     text = files.rows(names, where=F.size(_required(lacking, files.headers)) == 0)
     if _ABSENT in text.columns:
         text = text.withColumns({name.lower(): _unless_absent(name) for name in names})
-    if "lost_cell" in columns:
-        text = text.withColumn("lost_cell", first_lost_cell(schema))
-    return conform(text, schema, keep=[name for name in columns if name not in schema.names])
+    keep = [name for name in columns if name not in (*schema.names, LOST_CELL)]
+    if LOST_CELL in columns:
+        return conform_noting_losses(text, schema, keep)
+    return conform(text, schema, keep)
 
 
 def _required(names: Column, rows: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.cells import has_content, lacking_columns
 from quayside.functions.manifests import listed_files
 from quayside.functions.numbers import is_lost
+from quayside.functions.text import literal, quoted
 from quayside.importers import Importer
 from quayside.operators.conform import conform
 from quayside.operators.joins import attach, not_found_in
@@ -62,23 +63,29 @@ def _listed_files(events: DataFrame, lines: DataFrame, importer: Importer) -> De
 def lost_cells(events: DataFrame, lines: DataFrame, importer: Importer) -> DataFrame:
     """By job and measure, how many filled cells typing turns into null, and the first of them."""
     files = DelimitedFiles(of_importer(lines, importer), importer.separator)
-    tallies = []
-    for field in importer.measures:
-        cell = F.col(field.name)
-        lost = is_lost(cell, field.dataType)
+    cells, tallies = [], []
+    for index, field in enumerate(importer.measures):
+        cell = F.col(quoted(field.name))
+        cells.append(cell.isNotNull().alias(f"filled_{index}"))
+        cells.append(F.when(is_lost(cell, field.dataType), cell).alias(f"lost_{index}"))
         tallies.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.count(cell).alias("filled"),
-                F.count_if(lost).alias("lost"),
-                F.min_by(cell, F.when(lost, F.col("line_no"))).alias("text"),
-            )
+            f"""struct(
+                {literal(field.name)} AS column_name,
+                count_if(filled_{index}) AS filled,
+                count(lost_{index}) AS lost,
+                min_by(lost_{index}, nvl2(lost_{index}, line_no, NULL)) AS text
+            )"""
         )
     # Each file is tallied once, however many jobs list it.
-    by_file = files.rows(importer.columns.names).groupBy("file").agg(F.array(*tallies).alias("all"))
+    by_file = (
+        files.rows(importer.columns.names)
+        .select("file", "line_no", *cells)
+        .groupBy("file")
+        .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
+    )
     return (
         attach(files_of_jobs(events, importer.suffix), by_file, ["file"], "inner")
-        .select(JOB, "file", F.inline("all"))
+        .select(JOB, "file", F.inline("tallies"))
         .groupBy(JOB, "column_name")
         .agg(
             F.sum("filled").alias("filled_cells"),

@@ -51,9 +51,13 @@ class TableStore:
 
         Beyond ``broadcast_bytes`` the joins that follow drop unwanted files instead.
         """
-        of_kind = F.col("file").endswith(suffix)
-        tables = [self.listing.select("file").where(of_kind), self.lines.where(of_kind)]
-        size = wanted.selectExpr("coalesce(sum(octet_length(file) + 32), 0)").first()[0]
+        size, least, greatest = wanted.selectExpr(
+            "coalesce(sum(octet_length(file) + 32), 0)", "min(file)", "max(file)"
+        ).first()
+        # The range reaches the scan, which then skips most of a table that is sorted by path.
+        path = F.col("file")
+        likely = path.endswith(suffix) & path.between(least, greatest)
+        tables = [self.listing.select("file").where(likely), self.lines.where(likely)]
         if size <= self.broadcast_bytes:
             paths = F.broadcast(wanted.select("file"))
             tables = [table.join(paths, "file", "left_semi") for table in tables]

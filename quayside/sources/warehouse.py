@@ -12,7 +12,7 @@ import itertools
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -152,27 +152,29 @@ class Warehouse:
                 self._create(absent, schema, folder)
         return absent
 
-    def overwrite(self, rows: DataFrame, tables: Iterable[str] = ()) -> None:
+    def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
         """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
         schema = rows.drop(TABLE).schema
-        folder, names = self._stage(rows, tables)
+        folder, names = self._stage(_in_even_files(rows, tables), tables)
         with self._lock():
             states = self.describe(names)
             _check_columns(states, schema)
             self._create(names - states.keys(), schema, folder)
             call_each(lambda name: self._switch(name, states[name], folder), states)
 
-    def replace(self, rows: DataFrame, tables: Iterable[str], based_on: Snapshot) -> None:
+    def replace(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """Make ``rows``, which were worked out from ``based_on``, the contents of ``tables``.
 
         Tables that changed since the snapshot are left alone and, once the others are written,
         named in a :class:`ConcurrentWriteError`. Columns beyond the schema become notes.
         """
-        self._publish(rows, tables, based_on, self._switch)
+        # The rows of one table come from its own files or a join, in partitions of a good size.
+        laid_out = rows if len(tables) == 1 else _in_even_files(rows, tables)
+        self._publish(laid_out, tables, based_on, self._switch)
 
-    def append(self, rows: DataFrame, tables: Iterable[str], based_on: Snapshot) -> None:
+    def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
-        self._publish(rows, tables, based_on, self._add_files)
+        self._publish(_in_even_files(rows, tables), tables, based_on, self._add_files)
 
     def unused_folders(self, written_before: datetime) -> list[str]:
         """The folders of earlier writes that no table points at. Nothing is deleted.
@@ -194,7 +196,7 @@ class Warehouse:
     def _publish(
         self,
         rows: DataFrame,
-        tables: Iterable[str],
+        tables: Collection[str],
         based_on: Snapshot,
         change: Callable[[str, TableState, OwnFolder], None],
     ) -> None:
@@ -207,13 +209,11 @@ class Warehouse:
         if current != names:
             raise ConcurrentWriteError(names - current)
 
-    def _stage(self, rows: DataFrame, tables: Iterable[str]) -> tuple[OwnFolder, set[str]]:
+    def _stage(self, rows: DataFrame, tables: Collection[str]) -> tuple[OwnFolder, set[str]]:
         expected = {check_table_name(name) for name in tables}
         folder = self._new_write()
-        # Rebalancing splits a large table over many tasks and gives a small one a single file.
-        balanced = rows.hint("rebalance", TABLE)
         try:
-            balanced.write.partitionBy(TABLE).parquet(folder.uri, compression="snappy")
+            rows.write.partitionBy(TABLE).parquet(folder.uri, compression="snappy")
             written = {check_table_name(label) for label in _labels_in(folder)}
         except Exception:
             folder.remove()
@@ -274,6 +274,11 @@ class Warehouse:
         )
 
 
+def _in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
+    """Have adaptive execution split a large table over many tasks and give a small one one file."""
+    return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
+
+
 def _check_columns(states: Mapping[str, TableState], schema: StructType) -> None:
     for name, state in states.items():
         if not state.holds(schema):
