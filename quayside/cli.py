@@ -14,8 +14,8 @@ from quayside.importers import IMPORTERS, Importer
 from quayside.jobs import JOBS
 from quayside.plans.policies import ANY_IMPORT_ORDER
 from quayside.plans.scheduled import pending_events, run_importers
-from quayside.schemas import JOB_EVENTS
 from quayside.session import build_session
+from quayside.sources.events import EVENT_FILES, as_deliveries
 from quayside.sources.specs import read_specs
 from quayside.sources.stores import FolderStore
 from quayside.sources.warehouse import Warehouse
@@ -56,21 +56,21 @@ def _import_events(spark: SparkSession, options: argparse.Namespace) -> None:
     def import_all(events: DataFrame) -> None:
         run_importers(events, specs, store, warehouses, warehouse, ANY_IMPORT_ORDER)
 
-    inbox = Inbox(spark, options.events, JOB_EVENTS, options.format)
+    inbox = Inbox(spark, options.events, EVENT_FILES, options.format)
     if options.command == "import":
-        import_all(pending_events(inbox.records(), warehouse, options.retry))
+        import_all(pending_events(as_deliveries(inbox.records()), warehouse, options.retry))
     else:
         schedule = Schedule(options.checkpoint, options.every)
-        schedule.for_each_batch(inbox.stream(), import_all).awaitTermination()
+        schedule.for_each_batch(as_deliveries(inbox.stream()), import_all).awaitTermination()
 
 
-def _importer(reference: str) -> Importer:
+def _importer(name: str) -> Importer:
     try:
-        importer = pkgutil.resolve_name(reference)
+        importer = pkgutil.resolve_name(name)
     except (ImportError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"cannot load {reference}: {error}") from error
+        raise argparse.ArgumentTypeError(f"cannot load {name}: {error}") from error
     if not isinstance(importer, Importer):
-        raise argparse.ArgumentTypeError(f"{reference} is not an Importer")
+        raise argparse.ArgumentTypeError(f"{name} is not an Importer")
     return importer
 
 

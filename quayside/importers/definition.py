@@ -12,7 +12,7 @@ TABLE_SETTING = "deltatable"
 """The key in an importer's metadata that names its table, without the tenant's prefix."""
 
 RESERVED_NAMES = frozenset(
-    [TABLE, JOB, *ARRIVAL, "completed_at", "shipment", "file", "line", "line_no", "outcome"]
+    [TABLE, JOB, *ARRIVAL, "completed_at", "shipment", "file", "line", "line_no"]
 )
 """What an import calls the columns that travel beside a file's own."""
 

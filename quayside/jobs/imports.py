@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from quayside.importers import QUALITY, TABLE_SETTING, TAXONOMY
 from quayside.jobs.setup import (
-    QUALITY_TABLE,
     all_rows,
     loaded_warehouse,
+    rows_with_outcomes,
     screened,
     screened_and_loaded,
     screened_keys,
@@ -68,7 +67,7 @@ def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
             store=data.store,
             warehouse=warehouse,
         )
-    return warehouse.snapshot(QUALITY_TABLE).rows(outcome=StringType())
+    return rows_with_outcomes(warehouse)
 
 
 @scratch_scope()
@@ -107,7 +106,6 @@ def import_taxonomy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse, TAXONOMY.table_schema)
 
 
-@scratch_scope()
 def import_strict_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the quality reports, refusing any delivery in which typing would lose a cell."""
     data = Dataset(spark, data_dir)
@@ -116,7 +114,6 @@ def import_strict_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse)
 
 
-@scratch_scope()
 def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the good rows of all quality reports, and quarantine those with bad names or cells."""
     data = Dataset(spark, data_dir)

@@ -6,11 +6,10 @@ refused for the rows of a table that an ambiguous match left unchanged.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from quayside.jobs.setup import QUALITY_TABLE, loaded_warehouse
+from quayside.jobs.setup import loaded_warehouse, rows_with_outcomes
 from quayside.operators.matching import Condition, Keys, Near
-from quayside.operators.merge import OUTCOME, Merge
+from quayside.operators.merge import Merge
 from quayside.plans.merging import merge_into_each
 from quayside.reports.stored_rows import key_conflicts
 from quayside.schemas import JOB, TABLE
@@ -75,7 +74,4 @@ def _merged(data: Dataset, on: Keys | Condition, update: bool = False, times: in
     warehouse = loaded_warehouse(data)
     for _ in range(times):
         result = merge_into_each(warehouse, data.updates, on, update)
-    outcome = F.when(F.col(TABLE).isin(result.refused), "refused").otherwise(
-        F.coalesce(OUTCOME, F.lit("kept"))
-    )
-    return warehouse.snapshot(QUALITY_TABLE).rows(outcome=StringType()).withColumn(OUTCOME, outcome)
+    return rows_with_outcomes(warehouse, result.refused)

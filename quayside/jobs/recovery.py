@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quayside.importers import QUALITY
 from quayside.jobs.setup import QUALITY_TABLE, all_rows, loaded_warehouse, screened_and_loaded
@@ -94,22 +93,23 @@ def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) ->
     return all_rows(warehouse, _TRACKED_TABLE).drop("delivered_at")
 
 
-@scratch_scope()
 def rollback_withdrawn_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the results of withdrawn tool versions, falling back on trusted results."""
     data = Dataset(spark, data_dir)
     warehouse = loaded_warehouse(data)
-    repairs.purge_withdrawn(data.events, data.specs, data.store, QUALITY, warehouse, data.versions)
+    tables = warehouse.catalog.table_names()
+    repairs.purge_withdrawn(
+        data.events, data.specs, data.store, QUALITY, warehouse, tables, data.versions
+    )
     return all_rows(warehouse)
 
 
-@scratch_scope()
 def repair_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the tables with one row per name; ``copies`` tells how many there were."""
     data = Dataset(spark, data_dir)
     warehouse = loaded_warehouse(data)
-    repairs.restore_unique_keys(warehouse, QUALITY, data.events)
-    return warehouse.snapshot(QUALITY_TABLE).rows(copies=LongType())
+    repairs.restore_unique_keys(warehouse, warehouse.catalog.table_names(), QUALITY, data.events)
+    return warehouse.snapshot(QUALITY_TABLE).rows(repairs.COPIES)
 
 
 def _screened_for_any_order(data: Dataset, events: DataFrame) -> Intake:

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.importers import QUALITY, Importer
+from quayside.operators.merge import OUTCOME
 from quayside.plans.intake import Intake, screen_events
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
-from quayside.schemas import labelled
+from quayside.schemas import TABLE, labelled
 from quayside.sources.dataset import Dataset
 from quayside.sources.warehouse import Warehouse
 from quayside.threads import side_by_side
@@ -52,3 +54,11 @@ def screened_and_loaded(data: Dataset, policy: Policy = ARRIVAL_ORDER) -> tuple[
 def all_rows(warehouse: Warehouse, schema: StructType = QUALITY_TABLE) -> DataFrame:
     """The labelled rows of every table with this schema, read back from the warehouse."""
     return warehouse.snapshot(schema).rows()
+
+
+def rows_with_outcomes(warehouse: Warehouse, refused: Sequence[str] = ()) -> DataFrame:
+    """The rows of the quality tables, with the ``outcome`` of the merges since they were loaded."""
+    noted = F.coalesce(OUTCOME.name, F.lit("kept"))
+    outcome = F.when(F.col(TABLE).isin(*refused), "refused").otherwise(noted)
+    rows = warehouse.snapshot(QUALITY_TABLE).rows(OUTCOME)
+    return rows.withColumn("outcome", outcome).drop(OUTCOME.name)

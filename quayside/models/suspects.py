@@ -78,7 +78,9 @@ class NormalRows:
             for name, normal in self.ranges.items()
         }
         squares = " + ".join(["0D", *(f"{name} * {name}" for name in distances)])
-        named = ", ".join(f"struct(_{name} AS distance, '{name}' AS feature)" for name in self.ranges)
+        named = ", ".join(
+            f"struct(_{name} AS distance, '{name}' AS feature)" for name in self.ranges
+        )
         oddities = f"filter(array({named}), oddity -> oddity.distance > 0)"
         evidence = f"array_join(sort_array({oddities}, false).feature, ',')" if named else "''"
         return (

@@ -6,6 +6,7 @@ a match, so a key repeated a million times on both sides costs one comparison.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -134,9 +135,8 @@ class Condition:
         """At least the columns that the predicate reads; one too many only costs time."""
         if self.near:
             return [*self.near.keys, self.near.along]
-        text = self.sql.lower()
-        named = [name for name in columns if name.lower() in text]
-        return named if named and ".*" not in "".join(text.split()) else list(columns)
+        named = [name for name in columns if _has_word(self.sql, name)]
+        return named if named and not re.search(r"\.\s*\*", self.sql) else list(columns)
 
     def _join(self, held: DataFrame, offered: DataFrame, equal: Sequence[str]) -> DataFrame:
         condition = F.expr(self.sql)
@@ -145,6 +145,10 @@ class Condition:
         return held.alias(self.target).join(offered.alias(self.source), condition)
 
 
+def _has_word(text: str, word: str) -> bool:
+    return bool(re.search(rf"(?<!\w){re.escape(word)}(?!\w)", text, re.IGNORECASE))
+
+
 def _label(rows: DataFrame) -> list[str]:
     return [TABLE] if TABLE in rows.columns else []
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from quayside.functions.text import quoted
 from quayside.operators.conform import check_same_columns
@@ -13,7 +14,8 @@ from quayside.operators.joins import attach, not_found_in
 from quayside.operators.matching import Condition, Keys
 from quayside.schemas import JOB
 
-OUTCOME = "outcome"
+OUTCOME = StructField("_outcome", StringType())
+"""What a merge does to a row: ``kept``, ``replaced`` or ``inserted``."""
 
 
 class Merge:
@@ -21,6 +23,8 @@ class Merge:
 
     If the rows carry a ``target_table`` label, every table is a merge of its own, and all of
     them are computed by the same few joins. Text for ``on`` is a :class:`Condition`.
+
+    Both sides are read more than once, so they must give the same rows every time.
     """
 
     def __init__(self, target: DataFrame, source: DataFrame, on: Keys | Condition | str):
@@ -35,12 +39,12 @@ class Merge:
         return self._matches.ambiguous
 
     def inserted(self) -> DataFrame:
-        """The source rows that match no target row, repeats included, with their ``outcome``."""
+        """The source rows that match no target row, repeats included, with their outcome."""
         new = not_found_in(self._source, self._matches.matched, self._matches.columns)
-        return new.withColumn(OUTCOME, F.lit("inserted"))
+        return new.withColumn(OUTCOME.name, F.lit("inserted"))
 
     def upserted(self, precedence: Sequence[str] = ()) -> DataFrame:
-        """All rows after an upsert, with the ``outcome`` kept, replaced or inserted.
+        """All rows after an upsert, each with its :data:`OUTCOME`.
 
         A matched target row takes every column of its source row, unless it ranks higher by the
         ``precedence`` columns. The rows of a table with :meth:`ambiguous` matches mean nothing.
@@ -52,7 +56,7 @@ class Merge:
         cells = map(quoted, self._target.columns)
         return updated.selectExpr(
             *(f"IF(_replaces, _source.{cell}, {cell}) AS {cell}" for cell in cells),
-            f"IF(_replaces, 'replaced', 'kept') AS {OUTCOME}",
+            f"IF(_replaces, 'replaced', 'kept') AS {OUTCOME.name}",
         ).unionByName(self.inserted())
 
     def preview(self) -> DataFrame:
@@ -70,7 +74,7 @@ class Merge:
             WHEN {_fields(results)} = {_fields(results, "_source.")} THEN 'restamped'
             ELSE 'changed'
         END AS effect"""
-        new = self.inserted().drop(OUTCOME).withColumn("effect", F.lit("to_insert"))
+        new = self.inserted().drop(OUTCOME.name).withColumn("effect", F.lit("to_insert"))
         return self._with_partners().selectExpr(*map(quoted, columns), effect).unionByName(new)
 
     def _with_partners(self) -> DataFrame:

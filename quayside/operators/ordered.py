@@ -70,9 +70,8 @@ class OrderedScan:
         if large.isEmpty():
             return self._windowed(rows, self.group, self.order)
         small = attach(rows, large, self.group, "left_anti")
-        return self._windowed(small, self.group, self.order).unionByName(
-            self._in_slices(attach(rows, large, self.group, "left_semi"))
-        )
+        in_windows = self._windowed(small, self.group, self.order)
+        return in_windows.unionByName(self._in_slices(rows, large))
 
     def _windowed(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*order)
@@ -83,13 +82,14 @@ class OrderedScan:
             | {name: F.lead(read).over(window) for name, read in self.following.items()}
         )
 
-    def _in_slices(self, rows: DataFrame) -> DataFrame:
+    def _in_slices(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         # The input partition breaks ties, so even a mass of identical rows is spread out. Range
         # bounds are sampled, so the slices are stored before anything relies on them.
         sort_key = [*self.group, *self.order, "_origin"]
         places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        traced = rows.withColumn("_origin", F.spark_partition_id())
         sliced = materialize(
-            rows.withColumn("_origin", F.spark_partition_id())
+            attach(traced, groups, self.group, "left_semi")
             .repartitionByRange(*sort_key)
             .sortWithinPartitions(*sort_key)
             .withColumns(places),

@@ -10,19 +10,20 @@ from quayside.importers import Importer
 from quayside.operators.conform import LOST_CELL
 from quayside.operators.joins import attach, distinct_keys, flag_found
 from quayside.operators.ordered import first_per_key
-from quayside.plans.importing import import_deliveries, merge_rows
+from quayside.plans.importing import import_deliveries, merge_rows, refuse_unfit_targets
 from quayside.plans.intake import SHIPMENT, Intake, screen_events
 from quayside.plans.merging import MergeResult
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.records import LOST_CELLS, QUARANTINED_LINES, add_records, log_outcomes
 from quayside.schemas import JOB
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.stores import FileStore
 from quayside.sources.warehouse import Warehouse
 
 _PLACE = ("file", "line_no")
 
 
+@scratch_scope()
 def import_strictly(
     events: DataFrame,
     specs: DataFrame,
@@ -47,6 +48,7 @@ def import_strictly(
     return import_deliveries(intake.failing(refusals, "lost_cell"), warehouse)
 
 
+@scratch_scope()
 def import_good_rows(
     events: DataFrame,
     specs: DataFrame,
@@ -62,7 +64,7 @@ def import_good_rows(
     """
     columns = [*importer.cell_schema.names, *_PLACE, "line", LOST_CELL]
     intake = screen_events(events, specs, store, importer, policy, columns)
-    lenient = intake.excusing("bad_names")
+    lenient = refuse_unfit_targets(intake.excusing("bad_names"), warehouse)
     key = [importer.key, SHIPMENT]
     reason = f"""CASE
         WHEN {quoted(importer.key)} IS NULL THEN 'null_name'

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
 from quayside.operators.matching import Keys
@@ -27,23 +28,36 @@ def import_deliveries(intake: Intake, warehouse: Warehouse) -> MergeResult:
     Absent databases and tables are created. A delivery with a fault changes no row and stops
     nothing. Importing the same deliveries again changes nothing.
     """
+    intake = refuse_unfit_targets(intake, warehouse)
     result = merge_rows(intake, intake.sound_rows(), warehouse)
     log_outcomes(warehouse, intake.deliveries)
     log.info("Imported into %d tables; see %s for faults", len(result.merged), IMPORT_LOG)
     return result
 
 
+def refuse_unfit_targets(intake: Intake, warehouse: Warehouse) -> Intake:
+    """Give deliveries the fault ``unfit_table`` if their table exists with other columns.
+
+    One tenant who has altered a table would otherwise stop the imports of all.
+    """
+    schema = intake.policy.table_schema(intake.importer)
+    states = warehouse.catalog.describe(intake.targets)
+    unfit = [name for name, state in states.items() if not state.holds(schema)]
+    if not unfit:
+        return intake
+    log.error("Not importing into %s: expected %s", ", ".join(unfit), schema.simpleString())
+    return intake.failing(intake.sound().where(F.col(TABLE).isin(unfit)), "unfit_table")
+
+
 def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeResult:
     """Merge the winners among some ``rows`` of an intake into its sound deliveries' targets."""
-    importer, policy = intake.importer, intake.policy
-    ranks_stored_rows = set(policy.precedence) <= set(policy.table_schema(importer).names)
     return merge_into_each(
         warehouse,
         winning_rows(intake, rows),
-        Keys(policy.keys(importer), unique_source=True),
-        update=importer.update,
-        precedence=policy.precedence if ranks_stored_rows else (),
-        tables=intake.targets(),
+        Keys(intake.policy.keys(intake.importer), unique_source=True),
+        update=intake.importer.update,
+        precedence=intake.policy.stored_precedence,
+        tables=intake.targets,
     )
 
 

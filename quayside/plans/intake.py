@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +58,9 @@ class Intake:
 
     def sound_rows(self) -> DataFrame:
         """The rows of the shipments without a fault."""
-        faulty = self.deliveries.where(f"fault IS NOT NULL AND delivery_id = {SHIPMENT}")
-        return self.rows.join(faulty.select(SHIPMENT), SHIPMENT, "left_anti")
+        return self.rows.join(self._shipments("fault IS NOT NULL"), SHIPMENT, "left_anti")
 
+    @cached_property
     def targets(self) -> list[str]:
         """The names of the tables that sound deliveries go to, a few per tenant."""
         return sorted(row[0] for row in self.sound().select(TABLE).distinct().collect())
@@ -67,8 +68,7 @@ class Intake:
     def repeated_keys(self) -> DataFrame:
         """Each non-null key that comes twice in a ``bad_names`` shipment, with its table."""
         key = quoted(self.importer.key)
-        suspects = self.deliveries.where(f"fault = 'bad_names' AND delivery_id = {SHIPMENT}")
-        rows = self.rows.join(suspects.select(SHIPMENT), SHIPMENT, "left_semi")
+        rows = self.rows.join(self._shipments("fault = 'bad_names'"), SHIPMENT, "left_semi")
         counts = rows.where(f"{key} IS NOT NULL").groupBy(key, SHIPMENT, TABLE).count()
         return materialize(counts.where("count > 1").drop("count"), "repeated-keys")
 
@@ -89,6 +89,11 @@ class Intake:
         )
         return replace(self, deliveries=materialize(failed.drop("refused"), "deliveries"))
 
+    def _shipments(self, condition: str) -> DataFrame:
+        """Stored apart, so that the planner sees how few they are before it shuffles all rows."""
+        chosen = self.deliveries.where(condition).where(f"delivery_id = {SHIPMENT}")
+        return materialize(chosen.select(SHIPMENT), "shipments")
+
 
 def screen_events(
     events: DataFrame,
@@ -136,7 +141,11 @@ def screen(
     deliveries = materialize(deliveries.withColumn("fingerprint", F.expr(fingerprint)), "events")
 
     readable = deliveries.where("fault IS NULL").selectExpr(
-        "fingerprint", f"delivery_id AS {SHIPMENT}", *policy.stamp, *version, "files"
+        "fingerprint",
+        f"coalesce(delivery_id, raise_error('A delivery has no delivery_id')) AS {SHIPMENT}",
+        *policy.stamp,
+        *version,
+        "files",
     )
     listing, lines = store.open(readable.selectExpr("explode(files) AS file"), importer.suffix)
     shipped = (

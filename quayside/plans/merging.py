@@ -46,6 +46,8 @@ def merge_into(
         SchemaMismatchError: The source's columns are not the table's.
         AmbiguousMergeError: With ``update``, several source rows match one stored row.
     """
+    if TABLE in source.columns:
+        raise SchemaMismatchError(f"The column {TABLE} is reserved for the name of a row's table")
     rows = source.select(F.lit(check_table_name(table)).alias(TABLE), "*")
     if merge_into_each(warehouse, rows, on, update, tables=[table]).refused:
         raise AmbiguousMergeError(table)

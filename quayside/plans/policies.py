@@ -44,6 +44,11 @@ class Policy:
         """The columns of a delivery that its rows have to carry."""
         return list(dict.fromkeys([TABLE, JOB, *self.apart, *self.stored, *self.precedence]))
 
+    @property
+    def stored_precedence(self) -> Sequence[str]:
+        """The columns that rank a stored row against a new one; none if the table lacks some."""
+        return self.precedence if set(self.precedence) <= {JOB, *self.apart, *self.stored} else ()
+
     def keys(self, importer: Importer) -> list[str]:
         """The columns that identify a row within its table."""
         return [importer.key, *self.apart]

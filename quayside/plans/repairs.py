@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
+from quayside.functions.text import quoted
 from quayside.importers import Importer
 from quayside.operators.joins import attach, distinct_keys, found_in, not_found_in
 from quayside.operators.matching import Keys
@@ -12,70 +16,87 @@ from quayside.operators.merge import Merge
 from quayside.operators.ordered import struct_of
 from quayside.plans.importing import winning_rows
 from quayside.plans.intake import screen_events
+from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.records import SURPLUS_ROWS, WITHDRAWN_ROWS, add_records
 from quayside.schemas import ARRIVAL, JOB, TABLE
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.stores import FileStore
 from quayside.sources.warehouse import Warehouse
 
+COPIES = StructField("copies", LongType())
+"""The note that a repair leaves on each row: how many rows had its key."""
+
 
-def restore_unique_keys(warehouse: Warehouse, importer: Importer, events: DataFrame) -> None:
-    """Leave one row per key, and none without a key, in each of the importer's tables.
+@scratch_scope()
+def restore_unique_keys(
+    warehouse: Warehouse,
+    tables: Iterable[str],
+    importer: Importer,
+    events: DataFrame,
+    side_table: str = SURPLUS_ROWS,
+) -> None:
+    """Leave one row per key, and none without a key, in each of the importer's ``tables``.
 
-    The row whose job was delivered last stays; ties go to the greatest values. The note
-    ``copies`` tells how many rows had its key. Each distinct removed row goes to the table of
-    surplus rows, with the number of its ``copies`` that were removed.
+    The row whose job was delivered last stays; ties go to the greatest values. Each distinct
+    removed row goes to ``side_table``, with the number of its ``copies`` that were removed.
     """
-    snapshot = warehouse.snapshot(importer.table_schema)
+    snapshot = warehouse.snapshot(importer.table_schema, tables)
     rows, key = snapshot.rows(), [importer.key, TABLE]
-    values = [name for name in rows.columns if name not in key]
-    damaged = rows.groupBy(*key).count().where(F.isnull(importer.key) | (F.col("count") > 1))
+    key_columns, keyless = [quoted(name) for name in key], F.isnull(quoted(importer.key))
+    damaged = rows.groupBy(*key_columns).count().where(keyless | (F.col("count") > 1))
     damaged = materialize(damaged.drop("count"), "damaged-keys")
 
+    cells = struct_of([name for name in rows.columns if name not in key])
     variants = (
         attach(rows, damaged, key, "left_semi")
-        .groupBy(*key, JOB, struct_of(values).alias("cells"))
+        .groupBy(*key_columns, JOB, cells.alias("cells"))
         .agg(F.count("*").alias("copies"))
     )
     delivered = events.groupBy(JOB).agg(F.max(struct_of(ARRIVAL)).alias("delivered"))
     variants = materialize(attach(variants, delivered, [JOB]), "variants")
     chosen = (
-        variants.where(F.isnotnull(importer.key))
-        .groupBy(*key)
+        variants.where(~keyless)
+        .groupBy(*key_columns)
         .agg(F.expr("max(struct(delivered, cells)).cells AS kept"), F.sum("copies").alias("total"))
     )
 
     surplus = attach(variants, chosen, key).selectExpr(
-        *key, "cells.*", "copies - int(cells <=> kept) AS copies"
+        *key_columns, "cells.*", "copies - int(cells <=> kept) AS copies"
     )
-    add_records(warehouse, SURPLUS_ROWS, surplus.where("copies > 0"), rows.columns)
+    add_records(warehouse, side_table, surplus.where("copies > 0"), rows.columns)
     intact = attach(rows, damaged, key, "left_anti").withColumn("copies", F.expr("1L"))
-    repaired = intact.unionByName(chosen.selectExpr(*key, "kept.*", "total AS copies"))
+    repaired = intact.unionByName(chosen.selectExpr(*key_columns, "kept.*", "total AS copies"))
     warehouse.replace(repaired, snapshot.states, based_on=snapshot)
 
 
+@scratch_scope()
 def purge_withdrawn(
     events: DataFrame,
     specs: DataFrame,
     store: FileStore,
     importer: Importer,
     warehouse: Warehouse,
+    tables: Iterable[str],
     versions: DataFrame,
+    policy: Policy = ARRIVAL_ORDER,
+    side_table: str = WITHDRAWN_ROWS,
 ) -> None:
     """Remove the rows of jobs that ran a withdrawn version, and upsert the other jobs' results.
 
-    Both happen in one write, so no reader sees a genome missing that has a trusted result.
+    This covers ``tables`` and the other jobs' targets, and is one write, so no reader sees a
+    genome missing that has a trusted result. The removed rows go to ``side_table``.
     """
     withdrawn = found_in(events, versions.where("withdrawn"), ["image_digest"])
     withdrawn = materialize(distinct_keys(withdrawn, [JOB]), "withdrawn-jobs")
-    trusted = screen_events(not_found_in(events, withdrawn, [JOB]), specs, store, importer)
-    snapshot = warehouse.snapshot(importer.table_schema)
+    trusted = screen_events(not_found_in(events, withdrawn, [JOB]), specs, store, importer, policy)
+    tables = {*tables, *trusted.targets}
+    snapshot = warehouse.snapshot(policy.table_schema(importer), tables)
     stored = snapshot.rows()
 
-    add_records(warehouse, WITHDRAWN_ROWS, found_in(stored, withdrawn, [JOB]), stored.columns)
+    add_records(warehouse, side_table, found_in(stored, withdrawn, [JOB]), stored.columns)
     merge = Merge(
         not_found_in(stored, withdrawn, [JOB]),
         winning_rows(trusted, trusted.sound_rows()),
-        Keys([importer.key], unique_source=True),
+        Keys(policy.keys(importer), unique_source=True),
     )
-    warehouse.replace(merge.upserted(), snapshot.states, based_on=snapshot)
+    warehouse.replace(merge.upserted(policy.stored_precedence), tables, based_on=snapshot)

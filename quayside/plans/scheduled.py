@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.importers import Importer
 from quayside.operators.joins import not_found_in
-from quayside.plans.importing import import_deliveries, merge_rows
+from quayside.plans.importing import import_deliveries, merge_rows, refuse_unfit_targets
 from quayside.plans.intake import Intake, screen_events
 from quayside.plans.policies import ANY_IMPORT_ORDER, ARRIVAL_ORDER, Policy
 from quayside.plans.records import IMPORT_LOG, UNCLAIMED_EVENTS, add_records, log_outcomes
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def pending_events(events: DataFrame, warehouse: Warehouse, retry: Sequence[str] = ()) -> DataFrame:
     """The deliveries that the import log lacks, or has only with one of the faults to ``retry``."""
-    if not warehouse.exists(IMPORT_LOG):
+    if not warehouse.catalog.exists(IMPORT_LOG):
         return events
     finished = warehouse.table(IMPORT_LOG).where(~F.col("status").isin(*retry))
     return not_found_in(events, finished, ["delivery_id"])
@@ -64,8 +64,8 @@ def import_steps(intake: Intake, warehouse: Warehouse, parts: int) -> list[Calla
     def merge(part: Intake) -> None:
         merge_rows(part, part.sound_rows(), warehouse)
 
-    targets = intake.targets() if parts > 1 else []
-    shares, rest = [], intake
+    shares, rest = [], refuse_unfit_targets(intake, warehouse)
+    targets = rest.targets
     for index in range(1, min(parts, len(targets))):
         in_share = F.col(TABLE).isin(targets[index::parts]).eqNullSafe(True)
         shares.append(rest.for_tables(in_share))

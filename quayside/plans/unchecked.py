@@ -15,7 +15,7 @@ from quayside.operators.joins import attach, distinct_keys, flag_found, found_in
 from quayside.operators.matching import Keys
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import struct_of
-from quayside.plans.importing import winning_rows
+from quayside.plans.importing import refuse_unfit_targets, winning_rows
 from quayside.plans.intake import SHIPMENT, Intake
 from quayside.plans.policies import ARRIVAL_ORDER
 from quayside.plans.records import log_outcomes
@@ -34,9 +34,8 @@ def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
         raise ValueError("Only an upsert in arrival order can be run without checking its keys")
     key = intake.importer.key
     repeated = intake.repeated_keys()
-    lenient = intake.excusing("bad_names")
-    targets = lenient.targets()
-    snapshot = warehouse.snapshot(intake.importer.table_schema, targets)
+    lenient = refuse_unfit_targets(intake.excusing("bad_names"), warehouse)
+    snapshot = warehouse.snapshot(intake.importer.table_schema, lenient.targets)
     stored = snapshot.rows()
 
     # After the first delivery of a shipment that repeats keys, the table holds one of them
@@ -53,7 +52,7 @@ def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
     inserted = keyless.unionByName(rows.where("repeated")).to(stored.schema)
     singles = winning_rows(intake, rows.where(has_key & ~F.col("repeated")))
     merged = Merge(stored.union(inserted), singles, Keys([key], unique_source=True))
-    warehouse.replace(merged.upserted(), targets, based_on=snapshot)
+    warehouse.replace(merged.upserted(), lenient.targets, based_on=snapshot)
     log_outcomes(warehouse, applied.deliveries)
 
 

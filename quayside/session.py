@@ -14,6 +14,8 @@ SETTINGS = {
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # By default Spark spends a task on looking up each of up to 10,000 listed files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

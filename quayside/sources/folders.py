@@ -8,9 +8,12 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+from quayside.threads import call_each
+
 LOCK_LEASE_SECONDS = 600
 _LONGEST_PAUSE_SECONDS = 5.0
 
@@ -54,13 +57,16 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def hand_over(self, child: str, destination: str) -> None:
-        """Move the files in the subfolder ``child`` into the folder ``destination``."""
-        for entry in self._fs.listStatus(self._new_path(f"{self.uri}/{child}")):
-            source = entry.getPath()
+    def hand_over(self, child: str, destination: str) -> int:
+        """Move the files in the subfolder ``child`` into ``destination``, and count them."""
+
+        def move(source: Any) -> None:
             if not self._fs.rename(source, self._new_path(f"{destination}/{source.getName()}")):
                 raise OSError(f"Could not move {source.toString()} to {destination}")
 
+        listing = self._fs.listStatus(self._new_path(f"{self.uri}/{child}"))
+        return len(call_each(move, [entry.getPath() for entry in listing]))
+
     def remove(self) -> None:
         """Delete the folder and all that it holds."""
         self._fs.delete(self._path, True)

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
     return context.getCheckpointDir()
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free what this thread materializes inside the block. Long-running jobs need that."""
+    """Free what is materialized inside the block or the decorated function, once that ends."""
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:

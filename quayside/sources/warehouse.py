@@ -8,22 +8,22 @@ earlier keeps its files. Superseded folders are never deleted here.
 
 from __future__ import annotations
 
-import itertools
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from quayside.errors import ConcurrentWriteError, SchemaMismatchError
-from quayside.functions.text import check_table_name, literal, quoted
-from quayside.schemas import TABLE, labelled, schema_of
+from quayside.functions.text import check_table_name
+from quayside.schemas import TABLE, labelled
+from quayside.sources.catalog import Catalog, TableState
 from quayside.sources.folders import Folder, OwnFolder, escape_glob, exclusive
 from quayside.sources.frames import empty_frame
 from quayside.sources.scratch import new_folder
@@ -32,21 +32,6 @@ from quayside.threads import call_each
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableState:
-    """What the catalog says of a table. Every write through a warehouse changes it."""
-
-    columns: Mapping[str, str]
-    location: str
-    properties: str
-    plain_parquet: bool
-
-    def holds(self, schema: StructType) -> bool:
-        """Whether this is an unpartitioned Parquet table of these columns, in any order."""
-        wanted = {field.name: field.dataType.simpleString() for field in schema}
-        return self.plain_parquet and self.columns == wanted
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """Some tables of one schema as they stood at one moment. An absent table has no state."""
@@ -55,13 +40,13 @@ class Snapshot:
     schema: StructType
     states: Mapping[str, TableState]
 
-    def rows(self, **notes: DataType) -> DataFrame:
+    def rows(self, *notes: StructField) -> DataFrame:
         """The labelled rows of all the tables, with one scan for tables written together.
 
-        A *note* is a column that a write left in the files beside the table's own, such as a
-        merge's ``outcome``. It is null in rows that were written without it.
+        A *note* is a column that a write left in the files beside the table's own, such as what
+        a merge did to the row. It is null in rows that were written without it.
         """
-        schema = labelled(StructType([*self.schema, *schema_of(**notes)]))
+        schema = labelled(StructType([*self.schema, *notes]))
         scans = [empty_frame(self.spark, schema)]
         by_write = defaultdict(list)
         for name, state in self.states.items():
@@ -85,13 +70,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database_prefix: str = ""):
-        if not re.fullmatch("[a-z0-9_]*", database_prefix):
-            raise ValueError(f"The database prefix may only hold a-z0-9_: {database_prefix!r}")
         self.spark = spark
+        self.catalog = Catalog(spark, database_prefix)
+        self.database_prefix = database_prefix
         self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).full_uri()
         if escape_glob(self.root) != self.root:
             raise ValueError(f"The catalog would take this folder for a pattern: {self.root}")
-        self.database_prefix = database_prefix
         self._writes = Folder(spark, f"{self.root}/{database_prefix}writes")
 
     @classmethod
@@ -100,67 +84,39 @@ class Warehouse:
         folder = new_folder(spark, "warehouse")
         return cls(spark, folder.uri, f"w{folder.name[-12:]}_")
 
-    def catalog_name(self, name: str) -> str:
-        """The quoted name under which SQL finds the table."""
-        database, table = check_table_name(name).split(".")
-        return f"{quoted(self.database_prefix + database)}.{quoted(table)}"
-
-    def exists(self, name: str) -> bool:
-        """Whether the catalog has the table."""
-        return self.spark.catalog.tableExists(self.catalog_name(name))
-
     def table(self, name: str) -> DataFrame:
         """The current rows of one table, even if another session wrote it last."""
-        self.spark.catalog.refreshTable(self.catalog_name(name))
-        return self.spark.table(self.catalog_name(name))
-
-    def table_names(self) -> list[str]:
-        """Every table of the warehouse."""
-
-        def tables_in(database: str) -> list[str]:
-            listing = self.spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
-            short = database.removeprefix(self.database_prefix)
-            return [f"{short}.{row.tableName}" for row in listing if not row.isTemporary]
-
-        databases = self.spark.sql(f"SHOW DATABASES LIKE '{self.database_prefix}*'").collect()
-        return sorted(itertools.chain(*call_each(tables_in, (row[0] for row in databases))))
-
-    def describe(self, names: Iterable[str]) -> dict[str, TableState]:
-        """The state of each of these tables that exists."""
-        names = list(names)
-        states = zip(names, call_each(self._state, names))
-        return {name: state for name, state in states if state}
+        self.spark.catalog.refreshTable(self.catalog.sql_name(name))
+        return self.spark.table(self.catalog.sql_name(name))
 
     def snapshot(self, schema: StructType, names: Iterable[str] | None = None) -> Snapshot:
         """Open the named tables, which must have ``schema``, or else all tables that have it."""
-        if names is None:
-            found = self.describe(self.table_names())
-            states = {name: state for name, state in found.items() if state.holds(schema)}
-        else:
-            states = self.describe(names)
+        states = self.catalog.describe(names)
+        if names is not None:
             _check_columns(states, schema)
-        return Snapshot(self.spark, schema, states)
+        fitting = {name: state for name, state in states.items() if state.holds(schema)}
+        return Snapshot(self.spark, schema, fitting)
 
     def ensure(self, names: Iterable[str], schema: StructType) -> list[str]:
         """Create the absent databases and tables, empty. Returns the tables that were created."""
-        absent = [name for name in sorted(set(names)) if not self.exists(name)]
+        absent = [name for name in sorted(set(names)) if not self.catalog.exists(name)]
         if absent:
             with self._lock():
-                absent = [name for name in absent if not self.exists(name)]
-                folder = self._new_write()
-                self._add_empty_subfolders(folder, absent)
-                self._create(absent, schema, folder)
+                absent = [name for name in absent if not self.catalog.exists(name)]
+                write = self._new_write()
+                self._add_empty_subfolders(write, absent)
+                self._create(absent, schema, write)
         return absent
 
     def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
         """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
         schema = rows.drop(TABLE).schema
-        folder, names = self._stage(_in_even_files(rows, tables), tables)
+        write, names = self._stage(_in_even_files(rows, tables), tables)
         with self._lock():
-            states = self.describe(names)
+            states = self.catalog.describe(names)
             _check_columns(states, schema)
-            self._create(names - states.keys(), schema, folder)
-            call_each(lambda name: self._switch(name, states[name], folder), states)
+            self._create(names - states.keys(), schema, write)
+            call_each(lambda name: self._switch(name, states[name], write), states)
 
     def replace(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """Make ``rows``, which were worked out from ``based_on``, the contents of ``tables``.
@@ -176,6 +132,11 @@ class Warehouse:
         """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
         self._publish(_in_even_files(rows, tables), tables, based_on, self._add_files)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many small files."""
+        snapshot = self.snapshot(self.table(name).schema, [name])
+        self.replace(_in_even_files(snapshot.rows(), [name]), [name], based_on=snapshot)
+
     def unused_folders(self, written_before: datetime) -> list[str]:
         """The folders of earlier writes that no table points at. Nothing is deleted.
 
@@ -190,8 +151,7 @@ class Warehouse:
             if modified < cutoff
         ]
         stored = {_location(write, name) for write in writes for name in _labels_in(write)}
-        in_use = {state.location for state in self.describe(self.table_names()).values()}
-        return sorted(stored - in_use)
+        return sorted(stored - {state.location for state in self.catalog.describe().values()})
 
     def _publish(
         self,
@@ -200,78 +160,47 @@ class Warehouse:
         based_on: Snapshot,
         change: Callable[[str, TableState, OwnFolder], None],
     ) -> None:
-        folder, names = self._stage(rows, tables)
+        write, names = self._stage(rows, tables)
         with self._lock():
-            states = self.describe(names)
+            states = self.catalog.describe(names)
             current = {name for name in names if states.get(name) == based_on.states.get(name)}
-            self._create(current - states.keys(), based_on.schema, folder)
-            call_each(lambda name: change(name, states[name], folder), current & states.keys())
+            self._create(current - states.keys(), based_on.schema, write)
+            call_each(lambda name: change(name, states[name], write), current & states.keys())
         if current != names:
             raise ConcurrentWriteError(names - current)
 
     def _stage(self, rows: DataFrame, tables: Collection[str]) -> tuple[OwnFolder, set[str]]:
+        """Write a subfolder for each label and each of ``tables``, where no reader looks yet."""
         expected = {check_table_name(name) for name in tables}
-        folder = self._new_write()
+        write = self._new_write()
         try:
-            rows.write.partitionBy(TABLE).parquet(folder.uri, compression="snappy")
-            written = {check_table_name(label) for label in _labels_in(folder)}
+            rows.write.partitionBy(TABLE).parquet(write.uri, compression="snappy")
+            written = {check_table_name(label) for label in _labels_in(write)}
         except Exception:
-            folder.remove()
+            write.remove()
             raise
-        self._add_empty_subfolders(folder, expected - written)
-        return folder, expected | written
+        self._add_empty_subfolders(write, expected - written)
+        return write, expected | written
 
     def _new_write(self) -> OwnFolder:
         return OwnFolder(self.spark, self._writes.uri, "write")
 
-    def _lock(self):
+    def _lock(self) -> AbstractContextManager[None]:
         return exclusive(self.spark, f"{self.root}/lock")
 
-    def _add_empty_subfolders(self, folder: OwnFolder, names: Iterable[str]) -> None:
-        call_each(lambda name: Folder(self.spark, _location(folder, name)).create(), names)
-
-    def _create(self, names: Iterable[str], schema: StructType, folder: OwnFolder) -> None:
-        def create_database(database: str) -> None:
-            location = literal(f"{self.root}/{database}.db")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
-
-        def create_table(name: str) -> None:
-            log.info("Creating table %s", name)
-            self.spark.sql(
-                f"CREATE TABLE {self.catalog_name(name)} ({columns}) USING parquet "
-                f"OPTIONS (compression 'snappy') LOCATION {literal(_location(folder, name))}"
-            )
+    def _add_empty_subfolders(self, write: OwnFolder, names: Iterable[str]) -> None:
+        call_each(lambda name: Folder(self.spark, _location(write, name)).create(), names)
 
-        columns = schema.toNullable().toDDL()
-        call_each(create_database, {self.database_prefix + name.split(".")[0] for name in names})
-        call_each(create_table, names)
+    def _create(self, names: Iterable[str], schema: StructType, write: OwnFolder) -> None:
+        self.catalog.create({name: _location(write, name) for name in names}, schema, self.root)
 
-    def _switch(self, name: str, state: TableState, folder: OwnFolder) -> None:
-        location = literal(_location(folder, name))
-        self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} SET LOCATION {location}")
+    def _switch(self, name: str, state: TableState, write: OwnFolder) -> None:
+        self.catalog.relocate(name, _location(write, name))
         log.info("Replaced table %s; its old files stay in %s", name, state.location)
 
-    def _add_files(self, name: str, state: TableState, folder: OwnFolder) -> None:
-        table = self.catalog_name(name)
-        folder.hand_over(_subfolder(name), state.location)
-        # The location stays, so this property is how other writers notice the append.
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (last_append = '{folder.name}')")
-        self.spark.catalog.refreshTable(table)
-
-    def _state(self, name: str) -> TableState | None:
-        if not self.exists(name):
-            return None
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name(name)}").collect()
-        lines = [(row.col_name, row.data_type) for row in description]
-        columns = dict(itertools.takewhile(lambda line: line[1], lines))
-        details = dict(lines[len(columns) :])
-        laid_out = "# Partition Information" in details or "Num Buckets" in details
-        return TableState(
-            columns=columns,
-            location=details.get("Location", ""),
-            properties=details.get("Table Properties", ""),
-            plain_parquet=details.get("Provider", "").lower() == "parquet" and not laid_out,
-        )
+    def _add_files(self, name: str, state: TableState, write: OwnFolder) -> None:
+        if write.hand_over(_subfolder(name), state.location):
+            self.catalog.note_append(name, write.name)
 
 
 def _in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
@@ -288,13 +217,13 @@ def _check_columns(states: Mapping[str, TableState], schema: StructType) -> None
             )
 
 
-def _labels_in(folder: Folder) -> list[str]:
-    return [entry.partition("=")[2] for entry in folder.entries() if entry.startswith(f"{TABLE}=")]
+def _labels_in(write: Folder) -> list[str]:
+    return [entry.partition("=")[2] for entry in write.entries() if entry.startswith(f"{TABLE}=")]
 
 
 def _subfolder(name: str) -> str:
     return f"{TABLE}={name}"
 
 
-def _location(folder: Folder, name: str) -> str:
-    return f"{folder.uri}/{_subfolder(name)}"
+def _location(write: Folder, name: str) -> str:
+    return f"{write.uri}/{_subfolder(name)}"

@@ -44,10 +44,7 @@ class Schedule:
 
 
 class Inbox:
-    """A folder in which records of a declared schema arrive as files.
-
-    A record that cannot be parsed is an error. Skipping it would lose a job's results unseen.
-    """
+    """A folder in which records of a declared schema arrive as files."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
@@ -64,12 +61,11 @@ class Inbox:
 
     def records(self) -> DataFrame:
         """All records that have arrived so far."""
-        reader = self._spark.read.schema(self._schema).format(self._format)
-        return reader.option("mode", "FAILFAST").load(self._folder)
+        return self._spark.read.schema(self._schema).format(self._format).load(self._folder)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The records as a stream, optionally with a bound on the size of a batch."""
         reader = self._spark.readStream.schema(self._schema).format(self._format)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("mode", "FAILFAST").load(self._folder)
+        return reader.load(self._folder)

@@ -18,7 +18,8 @@ from quayside import QUALITY, TAXONOMY
 from quayside.sources.dataset import TABLES
 from tests.samples import SPECS, START, spec
 
-NAMES = [*(f"bin.{n}" for n in range(24)), "Bin.1", " bin.1", "\u00e9", "e\u0301", "\U0001f9a0", "\uff5e"]
+NAMES = [*(f"bin.{n}" for n in range(24)), "Bin.1", " bin.1"]
+NAMES += ["\u00e9", "e\u0301", "\U0001f9a0", "\uff5e"]
 JOBS = [*(f"job{n}" for n in range(60)), "", " ", "job\x07"]
 PREFIXES = ["u_a__"] * 12 + ["u_b__"] * 8 + ["u_new__", None, "", "U_A__", "u a", "u_a__\n"]
 IMAGES = ["assess"] * 14 + ["trial", "call"] * 4 + ["twice", "tableless", "other", "x", None, ""]

@@ -1,6 +1,7 @@
 """The command line, from YAML specs, JSON events and real files to tables."""
 
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from quayside import TAXONOMY
 from quayside.cli import main
 from quayside.jobs import JOBS
+from quayside.plans.records import UNCLAIMED_EVENTS
 from tests.samples import CALL_HEADER, held, report, statuses, write_file
 from tests.support import bag
 
@@ -20,7 +22,7 @@ def test_each_run_imports_the_events_that_are_new(spark, scenario, warehouse, tm
         for path, lines in scenario.files.items():
             write_file(tmp_path, path, lines)
         texts = [json.dumps(event, default=str) for event in events]
-        write_file(tmp_path, f"events/{events[0]['delivery_id']}.json", texts)
+        write_file(tmp_path, f"events/{uuid.uuid4()}.json", texts)
         options = {
             "events": tmp_path / "events",
             "specs": SPECS,
@@ -36,11 +38,16 @@ def test_each_run_imports_the_events_that_are_new(spark, scenario, warehouse, tm
         scenario.send("j1", report(a=1, b=1), image=quality),
         scenario.send("j2", [CALL_HEADER, "a,P,S,99,"], suffix=TAXONOMY.suffix, image=taxonomy),
     )
-    run(scenario.send("j3", report(a=3), image=quality))
+    event = scenario.send("j3", report(a=3), image=quality)
+    run({"id": "j3", **{field: event[field] for field in ("outputs", "namespace_prefix", "image")}})
+    # A made-up event that was cut off while it was being written.
+    write_file(tmp_path, "events/broken.json", ['{"id": "j4", "outp'])
+    run()
     rows = held(warehouse, "u_pond__imports.genome_quality")
     assert rows == bag([("a", "j3", 3), ("b", "j1", 1)])
     assert warehouse.table("u_pond__imports.taxonomy_calls").count() == 1
     assert statuses(warehouse) == ["sound"] * 3
+    assert warehouse.table(UNCLAIMED_EVENTS).first().unparsed == '{"id": "j4", "outp'
 
 
 def test_a_job_writes_its_result(spark, dirty_dir, tmp_path):
@@ -55,8 +62,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS) and all(listed.values())
 
 
-@pytest.mark.parametrize("reference", ["quayside:Warehouse", "quayside:NOTHING", "no_such:NAME"])
-def test_an_importer_that_cannot_be_loaded_is_a_usage_error(reference, capsys):
+@pytest.mark.parametrize("name", ["quayside:Warehouse", "quayside:NOTHING", "no_such:NAME"])
+def test_an_importer_that_cannot_be_loaded_is_a_usage_error(name, capsys):
     with pytest.raises(SystemExit):
-        main(["import", "--events=e", "--specs=s", f"--importer={reference}"])
-    assert reference in capsys.readouterr().err
+        main(["import", "--events=e", "--specs=s", f"--importer={name}"])
+    assert name in capsys.readouterr().err

@@ -136,7 +136,8 @@ def test_control_characters_are_unicode_category_c(spark, value, texts):
 
 def test_both_tests_of_table_names_agree(spark, value):
     invalid = ["a", "a.", "a.b.c", "A.b", "a.b\n", "a b.c", "a.b; drop", "a`.b", "", None]
-    assert_maps(spark, text.is_table_name(value), {"u_1__a.b": True} | dict.fromkeys(invalid, False))
+    cases = {"u_1__a.b": True} | dict.fromkeys(invalid, False)
+    assert_maps(spark, text.is_table_name(value), cases)
     assert text.check_table_name("u_1__a.b") == "u_1__a.b"
     for name in invalid:
         with pytest.raises(ValueError, match="not a valid table name"):

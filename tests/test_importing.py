@@ -1,7 +1,7 @@
 """Imports of many deliveries at once: their policies, their guards and their records."""
 
 import pytest
-from pyspark.sql.types import BooleanType, DateType, LongType
+from pyspark.sql.types import StructType
 
 from quayside import (
     ANY_IMPORT_ORDER,
@@ -83,6 +83,21 @@ def test_each_fault_is_logged_and_stops_nothing(scenario, warehouse):
     assert held(warehouse) == bag([("b", "sound", 1)])
 
 
+def test_a_table_with_other_columns_fails_only_its_own_deliveries(scenario, warehouse):
+    warehouse.ensure(["u_lake__lab.quality"], StructType.fromDDL("name string"))
+    scenario.send("lake", report(a=1), namespace_prefix="u_lake__")
+    scenario.send("pond", report(a=2))
+    import_deliveries(scenario.intake(), warehouse)
+    assert statuses(warehouse) == ["unfit_table", "sound"]
+    assert held(warehouse) == bag([("a", "pond", 2)])
+
+
+def test_a_delivery_without_an_id_is_an_error(scenario):
+    scenario.send("job", report(a=1), delivery_id=None)
+    with pytest.raises(Exception, match="no delivery_id"):
+        scenario.intake()
+
+
 def test_resending_an_event_does_not_multiply_the_rows_that_are_read(scenario):
     event = scenario.send("job", report(a=1, b=1))
     for number in range(50):
@@ -99,7 +114,7 @@ def test_resending_an_event_does_not_multiply_the_rows_that_are_read(scenario):
     ],
 )
 @pytest.mark.parametrize("order", [1, -1])
-def test_some_policies_do_not_mind_the_order_of_imports(scenario, warehouse, policy, expected, order):
+def test_some_policies_ignore_the_order_of_imports(scenario, warehouse, policy, expected, order):
     scenario.send("newest", report(a=1), completion_time="2025-01-02T00:00-08:00")
     scenario.send("late", report(a=2), completion_time="2025-01-02T09:00+02:00")
     for event in scenario.log[::order]:
@@ -107,11 +122,14 @@ def test_some_policies_do_not_mind_the_order_of_imports(scenario, warehouse, pol
     assert held(warehouse) == bag(expected)
 
 
+@pytest.mark.parametrize("columns", ["Key int, File string", "Key int, KEY int", "Other int"])
+def test_an_importer_needs_its_key_and_usable_column_names(spark, columns):
+    with pytest.raises(ValueError, match="Reserved or repeated|not one of"):
+        Importer("plates", "plates.txt", "|", StructType.fromDDL(columns), key_column="Key")
+
+
 def test_an_importer_only_has_to_be_declared(spark, scenario, warehouse):
-    columns = schemas.schema_of(**{"Plate No.": LongType(), "file": DateType(), "OK": BooleanType()})
-    with pytest.raises(ValueError, match="file"):
-        Importer("plates", "plates.txt", "|", columns, key_column="Plate No.")
-    columns = schemas.schema_of(**{"Plate No.": LongType(), "Count": DateType(), "OK": BooleanType()})
+    columns = StructType.fromDDL("`Plate No.` long, Count date, OK boolean")
     plates = Importer("plates", "plates.txt", "|", columns, key_column="Plate No.", update=True)
     specs = local_frame(spark, [spec("assess", "plates", "lab.plates")], schemas.IMPORTER_SPECS)
     scenario.send("j1", ["OK|Plate No.|Count", "no|1|soon", "yes|2|"], suffix="plates.txt")
@@ -155,7 +173,7 @@ def test_a_repair_keeps_what_it_removes_and_is_then_done(scenario, warehouse):
     surplus = [("a", "late", 2), ("a", "late", 1), ("a", "early", 9), (None, "late", 1)]
     store_rows(warehouse, [*surplus, ("a", "late", 2), ("b", None, 1)])
     for _ in range(2):
-        repairs.restore_unique_keys(warehouse, QUALITY, scenario.events)
+        repairs.restore_unique_keys(warehouse, [POND], QUALITY, scenario.events)
         assert held(warehouse) == bag([("a", "late", 2), ("b", None, 1)])
         assert held(warehouse, records.SURPLUS_ROWS) == bag(surplus)
 
@@ -166,6 +184,6 @@ def test_a_purge_keeps_what_it_removes_and_falls_back_on_trusted_rows(spark, sce
     store_rows(warehouse, [("a", "withdrawn", 2), ("b", "withdrawn", 2), ("c", None, 3)])
     bad_version = {"image_digest": "bad", "withdrawn": True}
     versions = local_frame(spark, [bad_version], schemas.IMAGE_VERSIONS)
-    repairs.purge_withdrawn(*scenario.inputs, warehouse, versions)
+    repairs.purge_withdrawn(*scenario.inputs, warehouse, [POND], versions)
     assert held(warehouse) == bag([("a", "trusted", 1), ("c", None, 3)])
     assert held(warehouse, records.WITHDRAWN_ROWS) == bag((n, "withdrawn", 2) for n in "ab")

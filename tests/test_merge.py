@@ -15,7 +15,7 @@ from quayside import (
     merge_into,
     merge_into_each,
 )
-from quayside.operators.merge import Merge
+from quayside.operators.merge import OUTCOME, Merge
 from tests.support import bag, frame
 
 COLUMNS = "name string, size int, note string"
@@ -64,8 +64,8 @@ def test_merges_agree_with_sql_merge(spark, rule, sql):
         return bag(row for row in rows if row[0] not in refused)
 
     assert {row.target_table for row in merge.ambiguous().collect()} == refused
-    assert bag(target) + bag(merge.inserted().drop("outcome")) == bag(appended)
-    assert accepted(merge.upserted().drop("outcome").collect()) == accepted(upserted)
+    assert bag(target) + bag(merge.inserted().drop(OUTCOME.name)) == bag(appended)
+    assert accepted(merge.upserted().drop(OUTCOME.name).collect()) == accepted(upserted)
 
 
 @pytest.mark.parametrize("rule", ["key", "neighbours only"])
@@ -125,13 +125,23 @@ def test_a_merge_that_loses_a_race_is_redone_on_top(spark, warehouse, monkeypatc
     assert bag(warehouse.table("db.t")) == bag([("mine", 2, None), ("rival", 1 + update, None)])
 
 
+def test_columns_of_any_name_and_type_are_merged(spark, warehouse):
+    columns = "`a.b` int, outcome string, tags map<string,int>, parts array<struct<n:int>>"
+    for text in ("old", "new"):
+        source = frame(spark, columns, [(1, text, {text: 1}, [{"n": 1}])])
+        merge_into(warehouse, "db.t", source, "target.`a.b` = source.`a.b`", update=True)
+    assert warehouse.table("db.t").collect() == source.collect()
+
+
 def test_a_source_must_have_the_columns_of_its_table(spark, warehouse):
     warehouse.ensure(["db.t"], frame(spark, COLUMNS, []).schema)
     with pytest.raises(SchemaMismatchError, match="db.t"):
         merge_into(warehouse, "db.t", frame(spark, "name string, size long", []), Keys(["name"]))
 
 
-@pytest.mark.parametrize("parts", [(" ",), (None,), ("true", ""), ("true", "t", "\n"), ("1", *"tT")])
+@pytest.mark.parametrize(
+    "parts", [(" ",), (None,), ("true", ""), ("true", "t", "\n"), ("true", "t", "T")]
+)
 def test_blank_conditions_and_unusable_aliases_are_rejected(parts):
     with pytest.raises(ValueError, match="blank|different aliases"):
         Condition(*parts)

@@ -56,7 +56,9 @@ def test_an_ordered_scan_gives_the_same_whether_or_not_groups_are_sliced(spark,
             total = sum(filter(None, values[: index + 1])) or None
             expected.append((*row, total, values[index - 1], values[index + 1]))
 
-    scan = OrderedScan(["g"], ["place"], {"sum": "v"}, {"lag": "v"}, {"lead": "v"}, large_group_rows)
+    scan = OrderedScan(
+        ["g"], ["place"], {"sum": "v"}, {"lag": "v"}, {"lead": "v"}, large_group_rows
+    )
     shuffled = frame(spark, "g string, place int, v int", rng.sample(rows, len(rows)))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert bag(scan.over(shuffled)) == bag(expected)

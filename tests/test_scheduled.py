@@ -2,15 +2,7 @@
 
 import pytest
 
-from quayside import (
-    ANY_IMPORT_ORDER,
-    QUALITY,
-    TAXONOMY,
-    SchemaMismatchError,
-    Warehouse,
-    import_pending,
-    run_importers,
-)
+from quayside import ANY_IMPORT_ORDER, QUALITY, TAXONOMY, Warehouse, import_pending, run_importers
 from quayside.plans.records import UNCLAIMED_EVENTS
 from quayside.plans.scheduled import import_steps
 from tests.samples import CALL_HEADER, POND, held, report, statuses, store_rows
@@ -40,9 +32,9 @@ def test_logged_deliveries_are_skipped_unless_their_fault_is_to_be_retried(scena
     import_pending(*scenario.inputs, warehouse)
     scenario.files[early["outputs"][0]["file"]] = report(a=1, b=1)
 
-    before = warehouse.describe([POND])
+    before = warehouse.catalog.describe([POND])
     import_pending(*scenario.inputs, warehouse)
-    assert warehouse.describe([POND]) == before
+    assert warehouse.catalog.describe([POND]) == before
 
     import_pending(*scenario.inputs, warehouse, retry=["missing_file"])
     assert held(warehouse) == bag([("a", "late", 2), ("b", "early", 1)])
@@ -52,7 +44,7 @@ def test_logged_deliveries_are_skipped_unless_their_fault_is_to_be_retried(scena
 def test_a_plain_table_joins_the_schedule_once_it_has_the_arrival_columns(scenario, warehouse):
     store_rows(warehouse, [("a", "old", 1), ("b", "old", 1)])
     warehouse.spark.sql(
-        f"ALTER TABLE {warehouse.catalog_name(POND)} "
+        f"ALTER TABLE {warehouse.catalog.sql_name(POND)} "
         "ADD COLUMNS (delivered_at timestamp, delivery_id bigint)"
     )
     scenario.send("new", report(a=2))
@@ -61,14 +53,19 @@ def test_a_plain_table_joins_the_schedule_once_it_has_the_arrival_columns(scenar
 
 
 def test_a_broken_importer_does_not_stop_the_others(scenario, warehouse):
-    warehouse.ensure(["u_pond__lab.calls"], QUALITY.table_schema)
+    class StoreWithoutCalls:
+        def open(self, wanted, suffix):
+            if suffix == TAXONOMY.suffix:
+                raise PermissionError(suffix)
+            return scenario.store.open(wanted, suffix)
+
     scenario.send("calls", [CALL_HEADER, "a,P,S,99,"], suffix=TAXONOMY.suffix, image="call")
     scenario.send("quality", report(a=1))
     scenario.send("stray", report(a=2), image="unknown")
     warehouses = dict.fromkeys([TAXONOMY, QUALITY], warehouse)
     with pytest.raises(ExceptionGroup) as errors:
-        run_importers(scenario.events, scenario.specs, scenario.store, warehouses, warehouse)
-    assert [type(error) for error in errors.value.exceptions] == [SchemaMismatchError]
+        run_importers(scenario.events, scenario.specs, StoreWithoutCalls(), warehouses, warehouse)
+    assert [type(error) for error in errors.value.exceptions] == [PermissionError]
     assert held(warehouse) == bag([("a", "quality", 1)])
     unclaimed = warehouse.table(UNCLAIMED_EVENTS).select("job_id", "fault")
     assert bag(unclaimed) == bag([("stray", "unrouted")])

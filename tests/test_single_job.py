@@ -44,7 +44,7 @@ def deliver(spark, tmp_path, warehouse):
 
 
 def test_one_report_makes_a_new_table_in_the_sessions_catalog(spark, tmp_path, caplog):
-    lines = [HEADER, line("reed", 10, Additional_Notes="fine"), line("alga", "20.9", GC_Content="?")]
+    lines = [HEADER, line("reed", 10, Additional_Notes="ok"), line("alga", "20.9", GC_Content="?")]
     event = event_of("job1", write_file(tmp_path, f"bucket/{QUALITY.suffix}", lines))
     with caplog.at_level(logging.INFO, "quayside"):
         assert run_import(lambda: spark, event, METADATA, store=FolderStore(str(tmp_path))) == POND
@@ -53,7 +53,7 @@ def test_one_report_makes_a_new_table_in_the_sessions_catalog(spark, tmp_path, c
     assert table.schema == QUALITY.table_schema
     assert records(table) == [
         table_row("alga", "job1", 20, GC_Content=None),
-        table_row("reed", "job1", 10, Additional_Notes="fine"),
+        table_row("reed", "job1", 10, Additional_Notes="ok"),
     ]
     assert "Importing 1 files of job job1" in caplog.text
 
@@ -61,9 +61,9 @@ def test_one_report_makes_a_new_table_in_the_sessions_catalog(spark, tmp_path, c
 def test_two_reports_keep_replace_and_insert_and_a_replay_changes_nothing(deliver, warehouse):
     store_rows(warehouse, [("kept", "old", 1), ("replaced", "old", 1)])
     for _ in range(2):
-        deliver("new", report(replaced=None, first=2), report(second=3))
+        deliver("new", report(replaced=None, a=2), report(b=3))
         assert held(warehouse) == bag(
-            [("kept", "old", 1), ("replaced", "new", None), ("first", "new", 2), ("second", "new", 3)]
+            [("kept", "old", 1), ("replaced", "new", None), ("a", "new", 2), ("b", "new", 3)]
         )
 
 

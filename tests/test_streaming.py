@@ -73,7 +73,7 @@ def test_a_first_delivery_that_turns_up_late_takes_over(scenario, warehouse, inb
     assert bag(jobs) == bag([("job", 0, 1)])
 
 
-def test_an_earlier_delivery_moves_its_job_to_another_day(scenario, warehouse, inbox, schedule, play):
+def test_a_late_delivery_can_move_a_job_to_another_day(scenario, warehouse, inbox, schedule, play):
     first = scenario.send("job", completion_time="2025-01-09T23:00Z", input_file_count=4)
     second = scenario.resend(first, completion_time="2025-01-01T00:00Z")
     other = scenario.send("other", completion_time="2025-01-10T01:00+02:00", input_file_count=-1)

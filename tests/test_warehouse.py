@@ -44,7 +44,7 @@ def test_invalid_names_create_nothing(warehouse, rows, schema):
         warehouse.ensure(["db.fine", "db.t; DROP TABLE x"], schema)
     with pytest.raises(ValueError, match="not a valid table name"):
         warehouse.overwrite(rows(("db.fine", 1), (None, 1)))
-    assert warehouse.table_names() == []
+    assert warehouse.catalog.table_names() == []
 
 
 def test_overwriting_replaces_only_the_tables_with_new_rows(warehouse, rows, schema):
@@ -55,7 +55,7 @@ def test_overwriting_replaces_only_the_tables_with_new_rows(warehouse, rows, sch
 
 def test_tables_are_snappy_parquet_that_plain_sql_can_read(spark, warehouse, rows):
     warehouse.overwrite(rows(("db.t", 1)))
-    table = spark.sql(f"SELECT * FROM {warehouse.catalog_name('db.t')}")
+    table = spark.sql(f"SELECT * FROM {warehouse.catalog.sql_name('db.t')}")
     (file,) = table.inputFiles()
     assert bag(table) == bag([(1,)])
     assert pq.read_metadata(local_path(file)).row_group(0).column(0).compression == "SNAPPY"
@@ -91,6 +91,14 @@ def test_superseded_folders_are_listed_but_not_deleted(spark, tmp_path, rows, sc
     assert bag(warehouse.table("db.a")) == bag([(1,), (2,)])
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
+    for n in range(3):
+        merge_into(warehouse, "db.t", frame(spark, "n int", [(n,)]), Keys(["n"]))
+    warehouse.compact("db.t")
+    assert bag(warehouse.table("db.t")) == bag([(0,), (1,), (2,)])
+    assert len(warehouse.table("db.t").inputFiles()) == 1
+
+
 def test_a_root_that_the_catalog_would_take_for_a_pattern_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         Warehouse(spark, str(tmp_path / "[root]"))
