@@ -33,8 +33,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    command = _run_job if options.command == "run" else _import_events
-    command(spark or build_session(f"quayside {options.command}"), options)
+    if options.command == "run":
+        # The tables of a trial run do not belong in the metastore.
+        private_catalog = {"spark.sql.catalogImplementation": "in-memory"}
+        _run_job(spark or build_session(f"quayside {options.job}", private_catalog), options)
+    else:
+        _import_events(spark or build_session(f"quayside {options.command}"), options)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
-from quayside.operators.joins import distinct_keys, found_in
+from quayside.operators.joins import attach, distinct_keys, found_in
 from quayside.operators.ordered import OrderedScan, struct_of
 from quayside.schemas import TABLE
 from quayside.sources.scratch import materialize
@@ -41,12 +41,14 @@ class Keys:
     """Rows match if ``columns`` are equal. Null matches nothing unless ``null_safe``.
 
     ``unique_source`` is the caller's promise that no key in the source is null or repeated,
-    which saves grouping the source and checking it.
+    which saves grouping the source and checking it. ``small_source`` says that the source has
+    been measured and may be broadcast, so that nothing of the target needs to be shuffled.
     """
 
     columns: Sequence[str]
     null_safe: bool = False
     unique_source: bool = False
+    small_source: bool = False
 
     def __post_init__(self):
         if isinstance(self.columns, str) or not self.columns:
@@ -55,17 +57,22 @@ class Keys:
     def match(self, target: DataFrame, source: DataFrame) -> Matches:
         """Match within each table, if the rows are labelled."""
         columns = [*self.columns, *_label(target)]
+        partners = self._partners(source, columns)
+        repeated = partners.where("_several").select(*map(quoted, columns))
+        held = target.select(*map(quoted, columns))
+        if not self.null_safe:
+            held = _filled(held, columns)
+        if self.small_source:
+            partners = F.broadcast(partners)
+            held = attach(held, partners, columns, "left_semi")
+        return Matches(columns, partners, held, found_in(repeated, held, columns))
+
+    def _partners(self, source: DataFrame, columns: Sequence[str]) -> DataFrame:
+        names = [quoted(name) for name in columns]
         if self.unique_source:
             whole_row = struct_of(source.columns).alias("_source")
-            several = F.lit(False).alias("_several")
-            partners = source.select(*map(quoted, columns), several, whole_row)
-            return Matches(columns, partners, target, target.select(*map(quoted, columns)).limit(0))
-        if not self.null_safe:
-            complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.columns)
-            target, source = target.where(complete), source.where(complete)
-        partners = _source_groups(source, columns)
-        repeated = partners.where("_several").select(*map(quoted, columns))
-        return Matches(columns, partners, target, found_in(repeated, target, columns))
+            return source.select(*names, F.lit(False).alias("_several"), whole_row)
+        return _source_groups(source if self.null_safe else _filled(source, columns), columns)
 
 
 @dataclass(frozen=True)
@@ -145,6 +152,10 @@ class Condition:
         return held.alias(self.target).join(offered.alias(self.source), condition)
 
 
+def _filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def _has_word(text: str, word: str) -> bool:
     return bool(re.search(rf"(?<!\w){re.escape(word)}(?!\w)", text, re.IGNORECASE))
 

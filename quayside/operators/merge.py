@@ -43,21 +43,25 @@ class Merge:
         new = not_found_in(self._source, self._matches.matched, self._matches.columns)
         return new.withColumn(OUTCOME.name, F.lit("inserted"))
 
-    def upserted(self, precedence: Sequence[str] = ()) -> DataFrame:
-        """All rows after an upsert, each with its :data:`OUTCOME`.
+    def updated(self, precedence: Sequence[str] = ()) -> DataFrame:
+        """The target's rows after an upsert, with their outcome.
 
-        A matched target row takes every column of its source row, unless it ranks higher by the
+        A matched row takes every column of its source row, unless it ranks higher by the
         ``precedence`` columns. The rows of a table with :meth:`ambiguous` matches mean nothing.
         """
         replaces = "_several IS NOT NULL"
         if precedence:
             replaces += f" AND {_fields(precedence, '_source.')} >= {_fields(precedence)}"
-        updated = self._with_partners().withColumn("_replaces", F.expr(replaces))
+        rows = self._with_partners().withColumn("_replaces", F.expr(replaces))
         cells = map(quoted, self._target.columns)
-        return updated.selectExpr(
+        return rows.selectExpr(
             *(f"IF(_replaces, _source.{cell}, {cell}) AS {cell}" for cell in cells),
             f"IF(_replaces, 'replaced', 'kept') AS {OUTCOME.name}",
-        ).unionByName(self.inserted())
+        )
+
+    def upserted(self, precedence: Sequence[str] = ()) -> DataFrame:
+        """All rows after an upsert: the :meth:`updated` and the :meth:`inserted` ones."""
+        return self.updated(precedence).unionByName(self.inserted())
 
     def preview(self) -> DataFrame:
         """The target's rows and the rows to insert, each with the ``effect`` of an upsert.

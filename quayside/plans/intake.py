@@ -21,6 +21,7 @@ from quayside.functions.times import instant
 from quayside.importers import Importer
 from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
 from quayside.operators.joins import attach, flag_found
+from quayside.operators.sizes import BYTES_PER_CELL, row_bytes
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
 from quayside.schemas import TABLE
@@ -61,9 +62,13 @@ class Intake:
         return self.rows.join(self._shipments("fault IS NOT NULL"), SHIPMENT, "left_anti")
 
     @cached_property
-    def targets(self) -> list[str]:
-        """The names of the tables that sound deliveries go to, a few per tenant."""
-        return sorted(row[0] for row in self.sound().select(TABLE).distinct().collect())
+    def targets(self) -> dict[str, int]:
+        """The tables that sound deliveries go to, with a bound on the bytes of their rows."""
+        stamp = row_bytes(self.deliveries.select(*self.policy.stamp).schema)
+        per_row = stamp + BYTES_PER_CELL * len(self.importer.columns)
+        size = F.col("text_bytes") + F.col("row_count") * per_row
+        once = F.when(F.col("delivery_id") == F.col(SHIPMENT), size).otherwise(0)
+        return dict(sorted(self.sound().groupBy(TABLE).agg(F.sum(once)).collect()))
 
     def repeated_keys(self) -> DataFrame:
         """Each non-null key that comes twice in a ``bad_names`` shipment, with its table."""
@@ -198,6 +203,7 @@ def _findings(files: DataFrame, rows: DataFrame, importer: Importer) -> DataFram
             lacking_columns(F.expr("min(header)"), importer.columns.names).alias("lacking"),
             F.expr("bool_or(bad_key) AS bad_names"),
             F.expr("sum(data_rows) AS row_count"),
+            F.expr("sum(text_bytes) AS text_bytes"),
         )
     )
 

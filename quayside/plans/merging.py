@@ -1,20 +1,25 @@
-"""Merge rows into stored tables."""
+"""Merge rows into stored tables.
+
+A source that is measured to be small is broadcast, and the stored rows then pass from their old
+files to their new ones without any shuffle. A larger source is shuffled together with them.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import AmbiguousMergeError, ConcurrentWriteError
+from quayside.errors import AmbiguousMergeError, ConcurrentWriteError, SchemaMismatchError
 from quayside.functions.text import check_table_name
 from quayside.operators.matching import Condition, Keys
 from quayside.operators.merge import Merge
+from quayside.operators.sizes import fits_broadcast, measured_bytes
 from quayside.schemas import TABLE
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Snapshot, Warehouse, in_even_files
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +63,20 @@ def merge_into_each(
     source: DataFrame,
     on: Keys | Condition | str,
     update: bool = False,
+    *,
     precedence: Sequence[str] = (),
-    tables: Iterable[str] | None = None,
+    tables: Collection[str] | None = None,
+    source_bytes: int | None = None,
 ) -> MergeResult:
     """Do :func:`merge_into` for every table of a labelled ``source``, in one pass.
 
     A table with an ambiguous match is left unchanged and logged as an error; the others go on.
     A table that another writer changes meanwhile is merged again on top of that change.
-    ``tables`` saves looking up the source's labels, and may add tables to create empty.
+
+    Args:
+        precedence: Columns by which a stored row may outrank its source row, and so stay.
+        tables: The source's labels, if they are known. Further tables are created empty.
+        source_bytes: An upper bound on the source's size, if one is known.
     """
     schema = source.drop(TABLE).schema
     tables = set(_labels(source) if tables is None else tables)
@@ -73,13 +84,14 @@ def merge_into_each(
     while waiting:
         attempts += 1
         snapshot = warehouse.snapshot(schema, waiting)
-        merge = Merge(snapshot.rows(), _of_tables(source, waiting), on)
+        rows = _of_tables(source, waiting)
+        small = isinstance(on, Keys) and _worth_broadcasting(rows, source_bytes, snapshot)
+        merge = Merge(snapshot.rows(), rows, replace(on, small_source=True) if small else on)
+        if update:
+            refused.update(_labels(merge.ambiguous()))
         try:
             if update:
-                refused.update(_labels(merge.ambiguous()))
-                accepted = waiting - refused
-                rows = _of_tables(merge.upserted(precedence), accepted)
-                warehouse.replace(rows, accepted, based_on=snapshot)
+                _store_upsert(warehouse, snapshot, waiting - refused, merge, precedence, small)
             else:
                 warehouse.append(merge.inserted(), waiting, based_on=snapshot)
             break
@@ -93,6 +105,28 @@ def merge_into_each(
     return MergeResult(sorted(tables - refused), sorted(refused), attempts)
 
 
+def _worth_broadcasting(source: DataFrame, known_bytes: int | None, snapshot: Snapshot) -> bool:
+    if not snapshot.states:
+        return False
+    size = measured_bytes(source) if known_bytes is None else known_bytes
+    return fits_broadcast(snapshot.spark, size)
+
+
+def _store_upsert(
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    tables: set[str],
+    merge: Merge,
+    precedence: Sequence[str],
+    small_source: bool,
+) -> None:
+    inserted = in_even_files(merge.inserted(), tables) if small_source else merge.inserted()
+    rows = _of_tables(merge.updated(precedence).unionByName(inserted), tables)
+    # A shuffle join mixes the tables, so that every task would write a small file of each.
+    mixed = not small_source and len(tables) > 1
+    warehouse.replace(rows, tables, based_on=snapshot, rebalance=mixed)
+
+
 def _labels(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(TABLE).distinct().collect()]
 

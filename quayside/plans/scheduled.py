@@ -65,7 +65,7 @@ def import_steps(intake: Intake, warehouse: Warehouse, parts: int) -> list[Calla
         merge_rows(part, part.sound_rows(), warehouse)
 
     shares, rest = [], refuse_unfit_targets(intake, warehouse)
-    targets = rest.targets
+    targets = list(rest.targets)
     for index in range(1, min(parts, len(targets))):
         in_share = F.col(TABLE).isin(targets[index::parts]).eqNullSafe(True)
         shares.append(rest.for_tables(in_share))

@@ -30,12 +30,13 @@ def _content(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame, separator: str) -> DataFrame:
-    """One row per file with content: its ``header`` cells and its number of ``data_rows``."""
+    """One row per file with content: its ``header`` cells, ``data_rows`` and ``text_bytes``."""
     files = _content(lines).groupBy("file")
     return files.agg(
         split_cells(F.expr("min_by(line, line_no)"), separator).alias("header"),
         F.expr("min(line_no) AS header_line_no"),
         F.expr("count(*) - 1 AS data_rows"),
+        F.expr("sum(octet_length(line)) AS text_bytes"),
         F.expr("collect_set(slice) AS slices"),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quayside.operators.sizes import fits_broadcast, row_bytes
 from quayside.schemas import FILE_LINES, schema_of
 from quayside.sources.delimited import DelimitedFiles
 from quayside.sources.folders import Folder, escape_glob
@@ -44,23 +45,19 @@ class TableStore:
 
     listing: DataFrame
     lines: DataFrame
-    broadcast_bytes: int = 32 * 1024 * 1024
 
     def open(self, wanted: DataFrame, suffix: str) -> Opened:
-        """Narrow the scans to the suffix and, if the wanted paths are few, to those paths.
+        """Narrow the scans to the suffix and, if the wanted paths fit a broadcast, to those paths.
 
-        Beyond ``broadcast_bytes`` the joins that follow drop unwanted files instead.
+        If they do not, the joins that follow drop the unwanted files instead.
         """
-        size, least, greatest = wanted.selectExpr(
-            "coalesce(sum(octet_length(file) + 32), 0)", "min(file)", "max(file)"
-        ).first()
+        paths, path = wanted.select("file"), F.col("file")
+        size, first, last = paths.agg(F.sum(row_bytes(_PATHS)), F.min(path), F.max(path)).first()
         # The range reaches the scan, which then skips most of a table that is sorted by path.
-        path = F.col("file")
-        likely = path.endswith(suffix) & path.between(least, greatest)
+        likely = path.endswith(suffix) & path.between(first, last)
         tables = [self.listing.select("file").where(likely), self.lines.where(likely)]
-        if size <= self.broadcast_bytes:
-            paths = F.broadcast(wanted.select("file"))
-            tables = [table.join(paths, "file", "left_semi") for table in tables]
+        if fits_broadcast(wanted.sparkSession, size or 0):
+            tables = [table.join(F.broadcast(paths), "file", "left_semi") for table in tables]
         return Opened(*tables)
 
 

@@ -111,31 +111,33 @@ class Warehouse:
     def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
         """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
         schema = rows.drop(TABLE).schema
-        write, names = self._stage(_in_even_files(rows, tables), tables)
+        write, names = self._stage(in_even_files(rows, tables), tables)
         with self._lock():
             states = self.catalog.describe(names)
             _check_columns(states, schema)
             self._create(names - states.keys(), schema, write)
             call_each(lambda name: self._switch(name, states[name], write), states)
 
-    def replace(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
+    def replace(
+        self, rows: DataFrame, tables: Collection[str], based_on: Snapshot, rebalance: bool = True
+    ) -> None:
         """Make ``rows``, which were worked out from ``based_on``, the contents of ``tables``.
 
         Tables that changed since the snapshot are left alone and, once the others are written,
         named in a :class:`ConcurrentWriteError`. Columns beyond the schema become notes.
+        Without ``rebalance``, the rows are written in the partitions that they are in.
         """
-        # The rows of one table come from its own files or a join, in partitions of a good size.
-        laid_out = rows if len(tables) == 1 else _in_even_files(rows, tables)
+        laid_out = in_even_files(rows, tables) if rebalance else rows
         self._publish(laid_out, tables, based_on, self._switch)
 
     def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
-        self._publish(_in_even_files(rows, tables), tables, based_on, self._add_files)
+        self._publish(in_even_files(rows, tables), tables, based_on, self._add_files)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
         snapshot = self.snapshot(self.table(name).schema, [name])
-        self.replace(_in_even_files(snapshot.rows(), [name]), [name], based_on=snapshot)
+        self.replace(snapshot.rows(), [name], based_on=snapshot)
 
     def unused_folders(self, written_before: datetime) -> list[str]:
         """The folders of earlier writes that no table points at. Nothing is deleted.
@@ -203,7 +205,7 @@ class Warehouse:
             self.catalog.note_append(name, write.name)
 
 
-def _in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
+def in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
     """Have adaptive execution split a large table over many tasks and give a small one one file."""
     return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
 

@@ -24,6 +24,7 @@ SIMILAR = "t.name = s.name AND 10 * abs(t.size - s.size) <= t.size"
 
 RULES = {
     "key": (Keys(["name"]), "t.name = s.name"),
+    "broadcast key": (Keys(["name"], small_source=True), "t.name = s.name"),
     "two keys": (Keys(["name", "size"]), "t.name = s.name AND t.size = s.size"),
     "null-safe key": (Keys(["name"], null_safe=True), "t.name IS NOT DISTINCT FROM s.name"),
     "default aliases": ("target.NAME == source.Name", "t.name = s.name"),

@@ -1,18 +1,20 @@
 """Properties of the plans that matter on a cluster, shown on small data with lowered thresholds."""
 
 import re
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import Keys
+from quayside import Keys, merge_into_each
 from quayside.jobs import JOBS
 from quayside.jobs.expected import expected_sql
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import OrderedScan
+from quayside.operators.sizes import BROADCAST_LIMIT, measured_bytes
+from quayside.plans.importing import winning_rows
 from quayside.sources.dataset import Dataset
 from quayside.sources.delimited import DelimitedFiles
+from tests.samples import HEADER, POND, line
 from tests.support import assert_same_table, configured, executed_plan, frame, run_sql
 
 ROWS = 240_000
@@ -52,6 +54,29 @@ def test_a_hot_key_in_a_table_is_merged_by_many_tasks(as_if_large, skewed):
     assert largest_share(upserted) < 0.1
 
 
+@pytest.mark.parametrize("limit, moved", [("10000", False), ("10", True)])
+def test_stored_rows_are_only_shuffled_for_a_large_source(spark, warehouse, skewed, limit, moved):
+    def first_name_of_each_file():
+        rows = warehouse.table("db.t0")
+        return {row[1] for row in rows.groupBy("_metadata.file_path").agg(F.min("name")).collect()}
+
+    stored = skewed.selectExpr("'db.t' || (value & 1) AS target_table", "*").coalesce(2)
+    schema = stored.drop("target_table").schema
+    warehouse.replace(stored, [], warehouse.snapshot(schema), rebalance=False)
+    before = first_name_of_each_file()
+    source = frame(spark, stored.schema.toDDL(), [("db.t0", "hot", 0), ("db.t1", "hot", 1)])
+    with configured(spark, {BROADCAST_LIMIT: limit, "spark.sql.files.maxPartitionBytes": "4m"}):
+        merge_into_each(warehouse, source, Keys(["name"]), update=True)
+    assert (first_name_of_each_file() != before) == moved
+    assert warehouse.table("db.t0").where("name = 'hot' AND value != 0").isEmpty()
+
+
+def test_the_size_of_an_intake_is_an_upper_bound(scenario):
+    scenario.send("j" * 500, [HEADER, line("a", Additional_Notes="\u00e9" * 5000), "b", "c"])
+    intake = scenario.intake()
+    assert 10_000 < measured_bytes(winning_rows(intake, intake.rows)) <= intake.targets[POND]
+
+
 def test_a_huge_file_is_parsed_by_many_tasks(spark, as_if_large):
     lines = spark.range(ROWS).selectExpr(
         "'one' AS file", "id AS line_no", "IF(id = 0, 'A', string(id)) AS line"
@@ -86,7 +111,8 @@ def test_wanted_paths_reach_the_scan_and_are_only_broadcast_while_few(spark, dir
     store = Dataset(spark, dirty_dir).store
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         few = executed_plan(store.open(wanted, ".tsv").lines)
-        many = executed_plan(replace(store, broadcast_bytes=10).open(wanted, ".tsv").lines)
+    with configured(spark, {BROADCAST_LIMIT: "10"}):
+        many = executed_plan(store.open(wanted, ".tsv").lines)
     assert "BroadcastHashJoin" in few and "Broadcast" not in many
     assert "GreaterThanOrEqual(file,b/7/" in few
 
