@@ -12,7 +12,10 @@ from quayside.functions.text import quoted
 from quayside.operators.joins import attach
 from quayside.sources.scratch import materialize
 
-LARGE_GROUP_ROWS = 50_000
+LARGE_GROUP_ROWS = "spark.quayside.largeGroupRows"
+"""The session setting for the most rows of one group that a single task puts in order."""
+
+_DEFAULT_LARGE_GROUP_ROWS = 50_000
 
 
 def struct_of(columns: Sequence[str]) -> Column:
@@ -50,7 +53,7 @@ class OrderedScan:
     running sums that include the row itself, and ``previous`` and ``following`` are the values
     of the neighbouring rows. Rows that tie in ``order`` are taken in any order.
 
-    Groups of up to ``large_group_rows`` rows use a plain window. Larger ones are cut into
+    Groups of up to :data:`LARGE_GROUP_ROWS` rows use a plain window. Larger ones are cut into
     ordered slices; each slice gets a window of its own and is then corrected from one summary
     row per slice. The input is read more than once, so materialize it if it is costly.
     """
@@ -60,12 +63,12 @@ class OrderedScan:
     totals: Mapping[str, str] = field(default_factory=dict)
     previous: Mapping[str, str] = field(default_factory=dict)
     following: Mapping[str, str] = field(default_factory=dict)
-    large_group_rows: int = LARGE_GROUP_ROWS
 
     def over(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the new columns added."""
+        most = int(rows.sparkSession.conf.get(LARGE_GROUP_ROWS, str(_DEFAULT_LARGE_GROUP_ROWS)))
         sizes = rows.groupBy(*self.group).agg(F.count("*").alias("_rows"))
-        large = sizes.where(F.col("_rows") > self.large_group_rows).drop("_rows")
+        large = sizes.where(F.col("_rows") > most).drop("_rows")
         large = materialize(large, "large-groups")
         if large.isEmpty():
             return self._windowed(rows, self.group, self.order)

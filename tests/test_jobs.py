@@ -46,3 +46,9 @@ def test_only_sequential_approximate_and_learned_jobs_have_no_sql():
         "estimate_lost_gene_counts",
         "score_suspect_rows",
     }
+
+
+def test_a_sorted_scan_delivers_its_rows_in_order(spark, dirty_dir):
+    rows = JOBS["scan_sorted"](spark, dirty_dir).collect()
+    places = [(row.target_table, row.position) for row in rows]
+    assert places == sorted(places)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from quayside import Comparison, SchemaMismatchError, conform, stamp_job
 from quayside.operators.components import connected_components
 from quayside.operators.joins import flag_found
-from quayside.operators.ordered import OrderedScan, first_per_key, last_per_key
+from quayside.operators.ordered import LARGE_GROUP_ROWS, OrderedScan, first_per_key, last_per_key
 from quayside.operators.tallies import tally
 from tests.support import bag, configured, frame
 
@@ -56,11 +56,10 @@ def test_an_ordered_scan_gives_the_same_whether_or_not_groups_are_sliced(spark,
             total = sum(filter(None, values[: index + 1])) or None
             expected.append((*row, total, values[index - 1], values[index + 1]))
 
-    scan = OrderedScan(
-        ["g"], ["place"], {"sum": "v"}, {"lag": "v"}, {"lead": "v"}, large_group_rows
-    )
+    scan = OrderedScan(["g"], ["place"], {"sum": "v"}, {"lag": "v"}, {"lead": "v"})
     shuffled = frame(spark, "g string, place int, v int", rng.sample(rows, len(rows)))
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, uncoalesced | {LARGE_GROUP_ROWS: str(large_group_rows)}):
         assert bag(scan.over(shuffled)) == bag(expected)
 
 

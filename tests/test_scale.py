@@ -9,7 +9,7 @@ from quayside import Keys, merge_into_each
 from quayside.jobs import JOBS
 from quayside.jobs.expected import expected_sql
 from quayside.operators.merge import Merge
-from quayside.operators.ordered import OrderedScan
+from quayside.operators.ordered import LARGE_GROUP_ROWS, OrderedScan
 from quayside.operators.sizes import BROADCAST_LIMIT, measured_bytes
 from quayside.plans.importing import winning_rows
 from quayside.sources.dataset import Dataset
@@ -99,9 +99,24 @@ def test_a_large_table_is_written_by_many_tasks(as_if_large, warehouse, skewed):
     assert len(warehouse.table("db.small").inputFiles()) == 1
 
 
-@pytest.mark.parametrize("job", ["import_with_quarantine", "merge_on_condition", "result_history"])
-def test_results_do_not_depend_on_broadcasts(spark, dirty_dir, job):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+@pytest.mark.parametrize(
+    "job",
+    [
+        "import_with_quarantine",
+        "merge_on_condition",
+        "result_history",
+        "import_merge_counts",
+        "diff_tables",
+        "scan_sorted",
+    ],
+)
+def test_results_are_the_same_with_no_broadcast_and_every_group_sliced(spark, dirty_dir, job):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        LARGE_GROUP_ROWS: "2",
+    }
+    with configured(spark, settings):
         result = JOBS[job](spark, dirty_dir).toArrow()
     assert_same_table(result, run_sql(dirty_dir, expected_sql(job)))
 
