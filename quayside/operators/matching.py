@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
-from quayside.operators.joins import attach, distinct_keys, found_in
+from quayside.operators.joins import attach, distinct_keys, found_in, not_found_in
 from quayside.operators.ordered import OrderedScan, struct_of
 from quayside.schemas import TABLE
 from quayside.sources.scratch import materialize
@@ -25,14 +25,14 @@ class Matches:
     """Which rows match, in terms of the values in ``columns``.
 
     ``partners`` has one row per value, for target rows to look up: ``_several`` tells whether
-    more than one source row matches, and ``_source`` is the matching row if not. ``matched``
-    holds the values of the source rows that match some target row, and ``ambiguous`` those of
-    the target rows that several source rows match.
+    more than one source row matches, and ``_source`` is the matching row if not. ``unmatched``
+    are the whole source rows that match no target row. ``ambiguous`` holds the values of the
+    target rows that several source rows match.
     """
 
     columns: Sequence[str]
     partners: DataFrame
-    matched: DataFrame
+    unmatched: DataFrame
     ambiguous: DataFrame
 
 
@@ -57,22 +57,27 @@ class Keys:
     def match(self, target: DataFrame, source: DataFrame) -> Matches:
         """Match within each table, if the rows are labelled."""
         columns = [*self.columns, *_label(target)]
-        partners = self._partners(source, columns)
-        repeated = partners.where("_several").select(*map(quoted, columns))
-        held = target.select(*map(quoted, columns))
-        if not self.null_safe:
-            held = _filled(held, columns)
+        names = [quoted(name) for name in columns]
+        keyed = source if self.null_safe else _filled(source, columns)
         if self.small_source:
-            partners = F.broadcast(partners)
-            held = attach(held, partners, columns, "left_semi")
-        return Matches(columns, partners, held, found_in(repeated, held, columns))
+            target = attach(target, F.broadcast(keyed.select(*names)), columns, "left_semi")
+        held = distinct_keys(target if self.null_safe else _filled(target, columns), columns)
 
-    def _partners(self, source: DataFrame, columns: Sequence[str]) -> DataFrame:
-        names = [quoted(name) for name in columns]
         if self.unique_source:
+            # Neither side can be skewed, so these joins may keep the partitions that the source
+            # was grouped in. Only its matching rows are then shuffled again.
+            unmatched = keyed.join(held, columns, "left_anti")
+            matching = keyed if self.small_source else keyed.join(held, columns, "left_semi")
             whole_row = struct_of(source.columns).alias("_source")
-            return source.select(*names, F.lit(False).alias("_several"), whole_row)
-        return _source_groups(source if self.null_safe else _filled(source, columns), columns)
+            partners = matching.select(*names, F.lit(False).alias("_several"), whole_row)
+        else:
+            unmatched = attach(source, held, columns, "left_anti")
+            partners = _source_groups(keyed, columns)
+
+        ambiguous = attach(partners.where("_several").select(*names), held, columns, "left_semi")
+        if self.small_source:
+            partners = F.broadcast(partners)
+        return Matches(columns, partners, unmatched, ambiguous)
 
 
 @dataclass(frozen=True)
@@ -131,10 +136,11 @@ class Condition:
             ((F.count("*") > 1) | F.max("_several")).alias("_several"),
             F.first("_source").alias("_source"),
         )
+        matched = reverse_pairs.select(*_of(self.source, columns))
         return Matches(
             columns,
             partners,
-            matched=reverse_pairs.select(*_of(self.source, columns)),
+            unmatched=not_found_in(source, matched, columns),
             ambiguous=partners.where("_several").select(*map(quoted, columns)),
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField
 
 from quayside.functions.text import quoted
 from quayside.operators.conform import check_same_columns
-from quayside.operators.joins import attach, not_found_in
+from quayside.operators.joins import attach
 from quayside.operators.matching import Condition, Keys
 from quayside.schemas import JOB
 
@@ -31,8 +31,7 @@ class Merge:
         check_same_columns(target, source)
         rule = on if isinstance(on, (Keys, Condition)) else Condition(on)
         self._target = target
-        self._source = source.selectExpr(*map(quoted, target.columns))
-        self._matches = rule.match(self._target, self._source)
+        self._matches = rule.match(target, source.selectExpr(*map(quoted, target.columns)))
 
     def ambiguous(self) -> DataFrame:
         """The matching columns of target rows that several source rows match."""
@@ -40,8 +39,7 @@ class Merge:
 
     def inserted(self) -> DataFrame:
         """The source rows that match no target row, repeats included, with their outcome."""
-        new = not_found_in(self._source, self._matches.matched, self._matches.columns)
-        return new.withColumn(OUTCOME.name, F.lit("inserted"))
+        return self._matches.unmatched.withColumn(OUTCOME.name, F.lit("inserted"))
 
     def updated(self, precedence: Sequence[str] = ()) -> DataFrame:
         """The target's rows after an upsert, with their outcome.

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets lines be joined to their headers without being sorted, where a task's headers are few.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # By default Spark spends a task on looking up each of up to 10,000 listed files.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",

@@ -9,11 +9,12 @@ from quayside import Keys, merge_into_each
 from quayside.jobs import JOBS
 from quayside.jobs.expected import expected_sql
 from quayside.operators.merge import Merge
-from quayside.operators.ordered import LARGE_GROUP_ROWS, OrderedScan
+from quayside.operators.ordered import LARGE_GROUP_ROWS, OrderedScan, last_per_key
 from quayside.operators.sizes import BROADCAST_LIMIT, measured_bytes
 from quayside.plans.importing import winning_rows
 from quayside.sources.dataset import Dataset
 from quayside.sources.delimited import DelimitedFiles
+from quayside.sources.scratch import materialize
 from tests.samples import HEADER, POND, line
 from tests.support import assert_same_table, configured, executed_plan, frame, run_sql
 
@@ -54,6 +55,13 @@ def test_a_hot_key_in_a_table_is_merged_by_many_tasks(as_if_large, skewed):
     assert largest_share(upserted) < 0.1
 
 
+def test_a_large_source_is_grouped_once_and_its_new_rows_stay_in_place(as_if_large, skewed):
+    source = last_per_key(materialize(skewed, "source"), ["name"], ["value"])
+    merge = Merge(materialize(skewed, "target"), source, Keys(["name"], unique_source=True))
+    assert executed_plan(merge.upserted()).count("partial_max_by") == 1
+    assert executed_plan(merge.inserted()).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("limit, moved", [("10000", False), ("10", True)])
 def test_stored_rows_are_only_shuffled_for_a_large_source(spark, warehouse, skewed, limit, moved):
     def first_name_of_each_file():
