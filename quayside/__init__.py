@@ -23,6 +23,7 @@ from quayside.plans.policies import (
 from quayside.plans.scheduled import import_pending, run_importers
 from quayside.plans.single_job import run_import
 from quayside.session import build_session
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.specs import read_specs
 from quayside.sources.stores import FolderStore, TableStore, read_delimited_files
 from quayside.sources.warehouse import Warehouse
@@ -58,6 +59,7 @@ __all__ = [
     "read_specs",
     "run_import",
     "run_importers",
+    "scratch_scope",
     "screen_events",
     "stamp_job",
 ]

@@ -1,15 +1,12 @@
 """Jobs that validate events, importer specs and stored rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import records
+from quayside.plans import records, validation
 from quayside.reports import events, stored_rows
 from quayside.schemas import ARRIVAL, JOB, JOB_EVENTS
 from quayside.sources.dataset import Dataset
 from quayside.sources.warehouse import Warehouse
-from quayside.threads import side_by_side
 
 
 def check_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +37,8 @@ def find_control_char(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the events into a table of valid ones and a quarantine, and list their problems."""
-    checked = events.with_problems(Dataset(spark, data_dir).events)
     warehouse = Warehouse.private(spark)
-    store = partial(records.replace_records, warehouse)
-    side_by_side(
-        spark,
-        partial(store, records.VALID_EVENTS, checked.where("problems = ''").drop("problems")),
-        partial(store, records.QUARANTINED_EVENTS, checked.where("problems != ''")),
-    )
+    validation.sort_out_events(Dataset(spark, data_dir).events, warehouse)
     valid = warehouse.table(records.VALID_EVENTS).selectExpr("delivery_id", JOB, "'' AS problems")
     invalid = warehouse.table(records.QUARANTINED_EVENTS).select("delivery_id", JOB, "problems")
     return valid.union(invalid).selectExpr("*", "problems = '' AS valid")
@@ -62,6 +53,5 @@ def validate_importer_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_quality_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the stored rows that break a rule, and count them by the job that wrote them."""
     rows = Dataset(spark, data_dir).stored_rows
-    failing = stored_rows.failing_rows(rows)
-    records.replace_records(Warehouse.private(spark), records.QUARANTINED_ROWS, failing)
+    validation.quarantine_rows(rows, Warehouse.private(spark))
     return stored_rows.violations_by_job(rows)

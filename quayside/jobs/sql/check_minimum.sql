@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT target_table, name, job_id, field, found::DOUBLE AS found, 0 AS minimum
     FROM genome_quality UNPIVOT INCLUDE NULLS (
-        found FOR field IN (completeness, contamination, coding_density, average_gene_length, gc_content)
+        found FOR field IN (completeness, contamination, coding_density, average_gene_length,
+            gc_content)
     )
     UNION ALL
     SELECT target_table, name, job_id, field, found, 1
@@ -10,6 +11,7 @@ WITH cells AS (
                             total_contigs, max_contig_length)
     )
 )
-SELECT * EXCLUDE (minimum), field || if(found IS NULL, ' is required', ' must be >= ' || minimum) AS message
+SELECT * EXCLUDE (minimum),
+       field || if(found IS NULL, ' is required', ' must be >= ' || minimum) AS message
 FROM cells
 WHERE found IS NULL OR found < minimum

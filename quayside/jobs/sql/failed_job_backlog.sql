@@ -8,6 +8,7 @@ SELECT job_id, failed_deliveries, delivery_id AS last_delivery_id, delivered_at
        namespace_prefix, status AS last_fault,
        EXISTS (
            FROM screened later
-           WHERE later.job_id = failed.job_id AND later.arrival > failed.arrival AND later.status = 'sound'
+           WHERE later.job_id = failed.job_id AND later.arrival > failed.arrival
+               AND later.status = 'sound'
        ) AS recovered
 FROM failed

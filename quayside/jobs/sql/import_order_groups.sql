@@ -1,5 +1,6 @@
 WITH RECURSIVE writers AS (
-    SELECT DISTINCT job_id, min(job_id) OVER (PARTITION BY target_table, name) AS other FROM sound_rows
+    SELECT DISTINCT job_id, min(job_id) OVER (PARTITION BY target_table, name) AS other
+    FROM sound_rows
 ),
 links AS (SELECT job_id, other FROM writers UNION SELECT other, job_id FROM writers),
 reached AS (

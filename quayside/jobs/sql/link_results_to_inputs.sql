@@ -1,6 +1,7 @@
 WITH inputs AS (
     SELECT job_id,
-           regexp_replace(regexp_replace(split_part(input_file, '/', -1), '\.gz$', ''), '\.[^.]*$', '') AS name,
+           regexp_replace(regexp_replace(split_part(input_file, '/', -1), '\.gz$', ''), '\.[^.]*$',
+               '') AS name,
            count(DISTINCT input_file) AS files, min(input_file) AS input_file
     FROM job_inputs SEMI JOIN sound_quality USING (job_id)
     GROUP BY 1, 2

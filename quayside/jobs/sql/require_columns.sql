@@ -1,4 +1,5 @@
-SELECT file, coalesce(array_to_string(missing, ','), '') AS missing_columns, len(missing)::INTEGER AS missing_count,
+SELECT file, coalesce(array_to_string(missing, ','), '') AS missing_columns,
+       len(missing)::INTEGER AS missing_count,
        coalesce(len([cell FOR cell IN header IF cell NOT IN wanted]), 0)::INTEGER AS extra_count,
        len(missing) = 0 AS passes
 FROM (

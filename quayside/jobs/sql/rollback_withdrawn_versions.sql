@@ -1,4 +1,6 @@
-WITH distrusted AS (SELECT job_id FROM job_events JOIN image_versions USING (image_digest) WHERE withdrawn),
+WITH distrusted AS (
+    SELECT job_id FROM job_events JOIN image_versions USING (image_digest) WHERE withdrawn
+),
 remaining AS (SELECT * FROM held ANTI JOIN distrusted USING (job_id)),
 won AS (
     SELECT * FROM sound_rows ANTI JOIN distrusted USING (job_id)

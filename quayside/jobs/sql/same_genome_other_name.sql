@@ -5,5 +5,6 @@ FROM (
     WHERE name IS NOT NULL
       AND genome_size >= 1 AND total_contigs >= 1 AND contig_n50 >= 1 AND max_contig_length >= 1
 )
-WINDOW assembly AS (PARTITION BY target_table, genome_size, total_contigs, contig_n50, max_contig_length)
+WINDOW assembly AS (PARTITION BY target_table, genome_size, total_contigs, contig_n50,
+    max_contig_length)
 QUALIFY name_count > 1

@@ -1,9 +1,11 @@
 WITH newest AS (
     SELECT * FROM sound_rows
     WHERE completed_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY target_table, name ORDER BY completed_at DESC, job_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY target_table, name ORDER BY completed_at DESC,
+        job_id DESC) = 1
 )
-SELECT target_table, name, holder.job_id AS holder_job_id, holder.completed_at AS holder_completed_at,
+SELECT target_table, name, holder.job_id AS holder_job_id,
+       holder.completed_at AS holder_completed_at,
        newest.job_id AS newest_job_id, newest.completed_at AS newest_completed_at,
        CASE WHEN EXISTS (
            FROM sound_rows earlier

@@ -1,7 +1,8 @@
 SELECT delivery_id, job_id,
        concat_ws(',',
            if(regexp_matches(job_id, '[^\pZ\x09-\x0D\x1C-\x1F\x{85}]'), NULL, 'blank_job'),
-           if(regexp_matches(namespace_prefix, '[^\pZ\x09-\x0D\x1C-\x1F\x{85}]'), NULL, 'blank_prefix'),
+           if(regexp_matches(namespace_prefix, '[^\pZ\x09-\x0D\x1C-\x1F\x{85}]'), NULL,
+               'blank_prefix'),
            if(regexp_matches(image, '[^\pZ\x09-\x0D\x1C-\x1F\x{85}]'), NULL, 'blank_image'),
            if(regexp_matches(concat(job_id, namespace_prefix, image), '[^\pL\pM\pN\pP\pS\pZ]'),
               'control_char', NULL),

@@ -2,7 +2,8 @@ WITH flags AS (
     SELECT target_table, job_id,
            NOT regexp_matches(coalesce(name, ''), '[^\pZ\x09-\x0D\x1C-\x1F\x{85}]') AS blank,
            regexp_matches(coalesce(name, ''), '[^\pL\pM\pN\pP\pS\pZ]')
-               OR regexp_matches(coalesce(additional_notes, ''), '[^\pL\pM\pN\pP\pS\pZ\t\n]') AS control,
+               OR regexp_matches(coalesce(additional_notes, ''), '[^\pL\pM\pN\pP\pS\pZ\t\n]')
+                   AS control,
            [completeness, contamination, coding_density, average_gene_length, gc_content] AS floats,
            [translation_table_used, contig_n50, genome_size, total_coding_sequences, total_contigs,
             max_contig_length] AS ints,

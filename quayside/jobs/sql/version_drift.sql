@@ -1,9 +1,11 @@
 WITH results AS (
     SELECT target_table, name, result.genome_size, image_digest,
-           result.completeness::DOUBLE AS completeness, result.contamination::DOUBLE AS contamination
+           result.completeness::DOUBLE AS completeness,
+           result.contamination::DOUBLE AS contamination
     FROM sound_rows
     WHERE isfinite(result.completeness) AND isfinite(result.contamination)
-    QUALIFY arrival = max(arrival) OVER (PARTITION BY target_table, name, result.genome_size, image_digest)
+    QUALIFY arrival = max(arrival) OVER (PARTITION BY target_table, name, result.genome_size,
+        image_digest)
 )
 SELECT a.image_digest AS digest_a, b.image_digest AS digest_b, count(*) AS genomes,
        avg(a.completeness) AS completeness_a, avg(b.completeness) AS completeness_b,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
-from quayside.operators.joins import attach, distinct_keys, found_in, not_found_in
+from quayside.operators.joins import attach, distinct_keys, not_found_in
 from quayside.operators.ordered import OrderedScan, struct_of
 from quayside.schemas import TABLE
 from quayside.sources.scratch import materialize

@@ -58,7 +58,7 @@ def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeRe
         update=intake.importer.update,
         precedence=intake.policy.stored_precedence,
         tables=intake.targets,
-        source_bytes=sum(intake.targets.values()),
+        source_bytes=sum(intake.bytes_by_target.values()),
     )
 
 

@@ -61,14 +61,19 @@ class Intake:
         """The rows of the shipments without a fault."""
         return self.rows.join(self._shipments("fault IS NOT NULL"), SHIPMENT, "left_anti")
 
+    @property
+    def targets(self) -> list[str]:
+        """The tables that sound deliveries go to. There are a few per tenant."""
+        return sorted(self.bytes_by_target)
+
     @cached_property
-    def targets(self) -> dict[str, int]:
-        """The tables that sound deliveries go to, with a bound on the bytes of their rows."""
+    def bytes_by_target(self) -> dict[str, int]:
+        """For each of those tables, an upper bound on the size of its sound rows in memory."""
         stamp = row_bytes(self.deliveries.select(*self.policy.stamp).schema)
         per_row = stamp + BYTES_PER_CELL * len(self.importer.columns)
         size = F.col("text_bytes") + F.col("row_count") * per_row
         once = F.when(F.col("delivery_id") == F.col(SHIPMENT), size).otherwise(0)
-        return dict(sorted(self.sound().groupBy(TABLE).agg(F.sum(once)).collect()))
+        return dict(self.sound().groupBy(TABLE).agg(F.sum(once)).collect())
 
     def repeated_keys(self) -> DataFrame:
         """Each non-null key that comes twice in a ``bad_names`` shipment, with its table."""
@@ -140,38 +145,53 @@ def screen(
     ``columns`` is what the rows are to have besides their key and stamp; by default all cells.
     It may also name ``file``, ``line_no``, the raw ``line`` and the row's first ``lost_cell``.
     """
-    version = [_ABSENT] if _ABSENT in deliveries.columns else []
-    content = ", ".join(["files", TABLE, *policy.apart, *version])
-    fingerprint = f"IF(fault IS NULL, unhex(sha2(to_json(struct({content})), 256)), NULL)"
-    deliveries = materialize(deliveries.withColumn("fingerprint", F.expr(fingerprint)), "events")
+    deliveries = materialize(_fingerprinted(deliveries, policy), "events")
+    files = _shipped_files(deliveries.where("fault IS NULL"), store, importer, policy)
+    wanted = [importer.key, *(importer.cell_schema.names if columns is None else columns)]
+    rows = materialize(_typed_rows(files, importer, [SHIPMENT, *policy.stamp, *wanted]), "rows")
+    judged = _judged(deliveries, _findings(files.headers, rows, importer))
+    return Intake(importer, policy, materialize(judged, "deliveries"), rows)
+
+
+def _version(rows: DataFrame) -> list[str]:
+    """The column that tells how versions differ, if ``rows`` tell them apart."""
+    return [_ABSENT] if _ABSENT in rows.columns else []
+
 
-    readable = deliveries.where("fault IS NULL").selectExpr(
+def _fingerprinted(deliveries: DataFrame, policy: Policy) -> DataFrame:
+    """Add a ``fingerprint`` that is the same for all deliveries of one shipment."""
+    content = F.to_json(F.struct("files", TABLE, *policy.apart, *_version(deliveries)))
+    fingerprint = F.when(F.isnull("fault"), F.unhex(F.sha2(content, 256)))
+    return deliveries.withColumn("fingerprint", fingerprint)
+
+
+def _shipped_files(
+    deliveries: DataFrame, store: FileStore, importer: Importer, policy: Policy
+) -> DelimitedFiles:
+    """The files of each shipment, with its stamp and whether they are ``in_store``."""
+    listing, lines = store.open(deliveries.selectExpr("explode(files) AS file"), importer.suffix)
+    candidates = deliveries.selectExpr(
         "fingerprint",
         f"coalesce(delivery_id, raise_error('A delivery has no delivery_id')) AS {SHIPMENT}",
         *policy.stamp,
-        *version,
+        *_version(deliveries),
         "files",
     )
-    listing, lines = store.open(readable.selectExpr("explode(files) AS file"), importer.suffix)
     shipped = (
-        policy.best(readable, ["fingerprint"], importer)
+        policy.best(candidates, ["fingerprint"], importer)
         .selectExpr("* EXCEPT (files)", "explode(files) AS file")
         .join(listing.selectExpr("file", "true AS in_store"), "file", "left")
     )
-    files = DelimitedFiles(lines, importer.separator, shipped)
-
-    wanted = [importer.key, *(importer.cell_schema.names if columns is None else columns)]
-    rows = materialize(_typed_rows(files, importer, [SHIPMENT, *policy.stamp, *wanted]), "rows")
-    judged = _judged(deliveries, _findings(files.headers, rows, importer))
-    return Intake(importer, policy, materialize(judged, "deliveries"), rows)
+    return DelimitedFiles(lines, importer.separator, shipped)
 
 
 def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str]) -> DataFrame:
+    """These ``columns`` of the data rows of the files that have every required column."""
     names = [name for name in importer.columns.names if name.lower() in columns]
     schema = StructType([field for field in importer.cell_schema if field.name in columns])
     lacking = lacking_columns(F.col("header"), importer.columns.names)
     text = files.rows(names, where=F.size(_required(lacking, files.headers)) == 0)
-    if _ABSENT in text.columns:
+    if _version(text):
         text = text.withColumns({name.lower(): _unless_absent(name) for name in names})
     keep = [name for name in columns if name not in (*schema.names, LOST_CELL)]
     if LOST_CELL in columns:
@@ -181,7 +201,7 @@ def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str
 
 def _required(names: Column, rows: DataFrame) -> Column:
     """Those ``names`` that the version of each of ``rows`` writes, if versions are told apart."""
-    return F.array_except(names, _ABSENT) if _ABSENT in rows.columns else names
+    return F.array_except(names, _ABSENT) if _version(rows) else names
 
 
 def _unless_absent(name: str) -> Column:

@@ -23,6 +23,10 @@ def escape_glob(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", uri)
 
 
+def _new_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder, which need not exist yet, on the file system that its URI names."""
 
@@ -49,23 +53,34 @@ class Folder:
         listing = self._fs.listStatus(self._path)
         return {entry.getPath().getName(): entry.getModificationTime() for entry in listing}
 
+    @contextmanager
+    def marker(self, label: str) -> Iterator[str]:
+        """Keep an empty file of a new name in the folder during the block, and give that name."""
+        name = _new_name(label)
+        path = self._new_path(f"{self.uri}/{name}")
+        self._fs.create(path, False).close()
+        try:
+            yield name
+        finally:
+            self._fs.delete(path, False)
+
 
 class OwnFolder(Folder):
     """A folder with a name that this process made up, and so the only kind it may clear."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.name = _new_name(label)
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def hand_over(self, child: str, destination: str) -> int:
-        """Move the files in the subfolder ``child`` into ``destination``, and count them."""
+    def hand_over(self, child: str, destination: str) -> None:
+        """Move the files in the subfolder ``child`` into the folder ``destination``."""
 
         def move(source: Any) -> None:
             if not self._fs.rename(source, self._new_path(f"{destination}/{source.getName()}")):
                 raise OSError(f"Could not move {source.toString()} to {destination}")
 
         listing = self._fs.listStatus(self._new_path(f"{self.uri}/{child}"))
-        return len(call_each(move, [entry.getPath() for entry in listing]))
+        call_each(move, [entry.getPath() for entry in listing])
 
     def remove(self) -> None:
         """Delete the folder and all that it holds."""
@@ -90,15 +105,11 @@ def exclusive(
     claims = Folder(spark, uri)
     pause = 0.05
     while True:
-        claim = OwnFolder(spark, uri, "claim")
-        try:
-            claim.create()
+        with claims.marker("claim") as claim:
             filed = claims.entries()
-            expired = filed.pop(claim.name) - lease_seconds * 1000
+            expired = filed.pop(claim) - lease_seconds * 1000
             if all(filed_at < expired for filed_at in filed.values()):
                 yield
                 return
-        finally:
-            claim.remove()
         time.sleep(random.uniform(0, pause))
         pause = min(pause * 1.5, _LONGEST_PAUSE_SECONDS)

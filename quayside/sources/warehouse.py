@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
@@ -128,11 +128,11 @@ class Warehouse:
         Without ``rebalance``, the rows are written in the partitions that they are in.
         """
         laid_out = in_even_files(rows, tables) if rebalance else rows
-        self._publish(laid_out, tables, based_on, self._switch)
+        self._publish(laid_out, tables, based_on, appending=False)
 
     def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
-        self._publish(in_even_files(rows, tables), tables, based_on, self._add_files)
+        self._publish(in_even_files(rows, tables), tables, based_on, appending=True)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
@@ -156,18 +156,19 @@ class Warehouse:
         return sorted(stored - {state.location for state in self.catalog.describe().values()})
 
     def _publish(
-        self,
-        rows: DataFrame,
-        tables: Collection[str],
-        based_on: Snapshot,
-        change: Callable[[str, TableState, OwnFolder], None],
+        self, rows: DataFrame, tables: Collection[str], based_on: Snapshot, appending: bool
     ) -> None:
         write, names = self._stage(rows, tables)
+        change = self._add_files if appending else self._switch
         with self._lock():
             states = self.catalog.describe(names)
             current = {name for name in names if states.get(name) == based_on.states.get(name)}
-            self._create(current - states.keys(), based_on.schema, write)
-            call_each(lambda name: change(name, states[name], write), current & states.keys())
+            absent = current - states.keys()
+            self._create(absent, based_on.schema, write)
+            call_each(lambda name: change(name, states[name], write), current - absent)
+        located_in_write = absent if appending else current
+        if not located_in_write:
+            write.remove()
         if current != names:
             raise ConcurrentWriteError(names - current)
 
@@ -201,7 +202,10 @@ class Warehouse:
         log.info("Replaced table %s; its old files stay in %s", name, state.location)
 
     def _add_files(self, name: str, state: TableState, write: OwnFolder) -> None:
-        if write.hand_over(_subfolder(name), state.location):
+        if Folder(self.spark, _location(write, name)).entries():
+            # Noted twice, for writers that look before a crash in between or during the move.
+            self.catalog.note_append(name, f"{write.name} begun")
+            write.hand_over(_subfolder(name), state.location)
             self.catalog.note_append(name, write.name)
 
 

@@ -82,7 +82,8 @@ def test_stored_rows_are_only_shuffled_for_a_large_source(spark, warehouse, skew
 def test_the_size_of_an_intake_is_an_upper_bound(scenario):
     scenario.send("j" * 500, [HEADER, line("a", Additional_Notes="\u00e9" * 5000), "b", "c"])
     intake = scenario.intake()
-    assert 10_000 < measured_bytes(winning_rows(intake, intake.rows)) <= intake.targets[POND]
+    size = measured_bytes(winning_rows(intake, intake.rows))
+    assert 10_000 < size <= intake.bytes_by_target[POND]
 
 
 def test_a_huge_file_is_parsed_by_many_tasks(spark, as_if_large):

@@ -5,14 +5,15 @@ import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from quayside import ConcurrentWriteError, Keys, SchemaMismatchError, Warehouse, merge_into
-from quayside.sources.folders import exclusive
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.folders import OwnFolder, exclusive
+from quayside.sources.scratch import materialize, scratch_scope, shared_folder
 from quayside.threads import side_by_side
 from tests.support import bag, frame
 
@@ -91,6 +92,21 @@ def test_superseded_folders_are_listed_but_not_deleted(spark, tmp_path, rows, sc
     assert bag(warehouse.table("db.a")) == bag([(1,), (2,)])
 
 
+def test_an_append_that_crashed_halfway_still_stops_stale_writers(warehouse, rows, monkeypatch):
+    def move_and_crash(*arguments):
+        monkeypatch.undo()
+        OwnFolder.hand_over(*arguments)
+        raise OSError("connection lost")
+
+    warehouse.overwrite(rows(("db.t", 1)))
+    snapshot = warehouse.snapshot(warehouse.table("db.t").schema)
+    monkeypatch.setattr(OwnFolder, "hand_over", move_and_crash)
+    for error in (OSError, ConcurrentWriteError):
+        with pytest.raises(error):
+            warehouse.append(rows(("db.t", 2)), [], based_on=snapshot)
+    assert bag(warehouse.table("db.t")) == bag([(1,), (2,)])
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
     for n in range(3):
         merge_into(warehouse, "db.t", frame(spark, "n int", [(n,)]), Keys(["n"]))
@@ -138,7 +154,7 @@ def test_the_lock_admits_one_holder_at_a_time(spark, tmp_path):
 
 
 def test_the_claim_of_a_dead_process_expires_and_is_left_in_place(spark, tmp_path):
-    (tmp_path / "claim-of-the-dead").mkdir()
+    (tmp_path / "claim-of-the-dead").touch()
     with exclusive(spark, str(tmp_path), lease_seconds=0.2):
         assert len(list(tmp_path.iterdir())) == 2
     assert [entry.name for entry in tmp_path.iterdir()] == ["claim-of-the-dead"]
@@ -152,3 +168,9 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.exists()
     assert outer.count() == 1
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
