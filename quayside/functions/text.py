@@ -32,6 +32,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)")
 
 
+def digest_of(columns: Iterable[str]) -> Column:
+    """A SHA-256 of the columns, to compare or group long values by without shuffling them."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, columns))), 256))
+
+
 def is_blank(text: Column) -> Column:
     """True for text that is null, empty or all white space."""
     return text.isNull() | ~text.rlike(f"[^{_SPACE}]")

@@ -85,7 +85,7 @@ class _Playback:
 
     def stream_of(self, log: DataFrame, time_column: str) -> DataFrame:
         """The stream in which the rows of ``log`` will arrive."""
-        inbox = Inbox(self._spark, new_folder(self._spark, "inbox").uri, log.schema)
+        inbox = Inbox(self._spark, new_folder(self._spark, "inbox").uri, log.schema).created()
         early = F.unix_micros(time_column) <= self._half_time
         for half, belongs in zip(self._halves, (early, ~early)):
             half.append((inbox, log.where(belongs)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.cells import lacking_columns
-from quayside.functions.text import quoted
+from quayside.functions.text import digest_of, quoted
 from quayside.functions.times import instant
 from quayside.importers import Importer
 from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
@@ -160,9 +160,8 @@ def _version(rows: DataFrame) -> list[str]:
 
 def _fingerprinted(deliveries: DataFrame, policy: Policy) -> DataFrame:
     """Add a ``fingerprint`` that is the same for all deliveries of one shipment."""
-    content = F.to_json(F.struct("files", TABLE, *policy.apart, *_version(deliveries)))
-    fingerprint = F.when(F.isnull("fault"), F.unhex(F.sha2(content, 256)))
-    return deliveries.withColumn("fingerprint", fingerprint)
+    fingerprint = digest_of(["files", TABLE, *policy.apart, *_version(deliveries)])
+    return deliveries.withColumn("fingerprint", F.when(F.isnull("fault"), fingerprint))
 
 
 def _shipped_files(

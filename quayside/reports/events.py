@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import checks
-from quayside.functions.text import has_control_char, is_blank, is_table_name
+from quayside.functions.text import digest_of, has_control_char, is_blank, is_table_name
 from quayside.functions.times import MICROS_PER_SECOND, instant, micros_between, offset_minutes
 from quayside.operators.ordered import struct_of
 from quayside.plans.routing import table_setting
@@ -75,11 +75,12 @@ def redeliveries(events: DataFrame) -> DataFrame:
 
     A job belongs to the tenant of its first delivery.
     """
-    content = struct_of([name for name in events.columns if name not in (*ARRIVAL, JOB)])
-    jobs = events.groupBy(JOB).agg(
+    content = digest_of([name for name in events.columns if name not in (*ARRIVAL, JOB)])
+    deliveries = events.withColumn("content", content)
+    jobs = deliveries.groupBy(JOB).agg(
         F.min_by("namespace_prefix", struct_of(ARRIVAL)).alias("namespace_prefix"),
         F.count("*").alias("sent"),
-        (F.min(content) != F.max(content)).alias("changed"),
+        (F.min("content") != F.max("content")).alias("changed"),
         F.min("delivered_at").alias("first_at"),
         F.max("delivered_at").alias("last_at"),
     )

@@ -53,7 +53,11 @@ class Inbox:
         self._folder = folder
         self._schema = schema
         self._format = file_format
-        Folder(spark, folder).create()
+
+    def created(self) -> Inbox:
+        """This inbox, with its folder in place, so that it can be streamed while still empty."""
+        Folder(self._spark, self._folder).create()
+        return self
 
     def put(self, records: DataFrame) -> None:
         """Let ``records`` arrive, as when a stored log is played back into a stream."""

@@ -16,7 +16,7 @@ from tests.support import bag
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return Inbox(spark, str(tmp_path / "events"), schemas.JOB_EVENTS)
+    return Inbox(spark, str(tmp_path / "events"), schemas.JOB_EVENTS).created()
 
 
 @pytest.fixture
@@ -92,7 +92,8 @@ def test_files_count_whether_they_come_before_or_after(spark, scenario, inbox, s
         written.append({"file": event["outputs"][0]["file"], "modified_at": START + delay})
     scenario.send("never", None)
 
-    files, ledger = Inbox(spark, str(tmp_path / "files"), schemas.STORED_FILES), tmp_path / "ledger"
+    files = Inbox(spark, str(tmp_path / "files"), schemas.STORED_FILES).created()
+    ledger = tmp_path / "ledger"
     seen = readiness.sightings(inbox.stream(), files.stream(), QUALITY.suffix)
     for box, records in [
         (files, local_frame(spark, written[:1], schemas.STORED_FILES)),

@@ -156,7 +156,7 @@ def test_the_lock_admits_one_holder_at_a_time(spark, tmp_path):
 def test_the_claim_of_a_dead_process_expires_and_is_left_in_place(spark, tmp_path):
     (tmp_path / "claim-of-the-dead").touch()
     with exclusive(spark, str(tmp_path), lease_seconds=0.2):
-        assert len(list(tmp_path.iterdir())) == 2
+        assert len(list(tmp_path.glob("claim-*"))) == 2
     assert [entry.name for entry in tmp_path.iterdir()] == ["claim-of-the-dead"]
 
 
