@@ -26,14 +26,14 @@ class Matches:
 
     ``partners`` has one row per value, for target rows to look up: ``_several`` tells whether
     more than one source row matches, and ``_source`` is the matching row if not. ``unmatched``
-    are the whole source rows that match no target row. ``ambiguous`` holds the values of the
-    target rows that several source rows match.
+    are the whole source rows that match no target row. ``matched`` holds the values of the
+    target rows that have a match, with ``_several``.
     """
 
     columns: Sequence[str]
     partners: DataFrame
     unmatched: DataFrame
-    ambiguous: DataFrame
+    matched: DataFrame
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,10 @@ class Keys:
             unmatched = attach(source, held, columns, "left_anti")
             partners = _source_groups(keyed, columns)
 
-        ambiguous = attach(partners.where("_several").select(*names), held, columns, "left_semi")
+        matched = attach(partners.drop("_source"), held, columns, "left_semi")
         if self.small_source:
             partners = F.broadcast(partners)
-        return Matches(columns, partners, unmatched, ambiguous)
+        return Matches(columns, partners, unmatched, matched)
 
 
 @dataclass(frozen=True)
@@ -136,13 +136,8 @@ class Condition:
             ((F.count("*") > 1) | F.max("_several")).alias("_several"),
             F.first("_source").alias("_source"),
         )
-        matched = reverse_pairs.select(*_of(self.source, columns))
-        return Matches(
-            columns,
-            partners,
-            unmatched=not_found_in(source, matched, columns),
-            ambiguous=partners.where("_several").select(*map(quoted, columns)),
-        )
+        unmatched = not_found_in(source, reverse_pairs.select(*_of(self.source, columns)), columns)
+        return Matches(columns, partners, unmatched, matched=partners.drop("_source"))
 
     def _columns_read(self, columns: Sequence[str]) -> list[str]:
         """At least the columns that the predicate reads; one too many only costs time."""

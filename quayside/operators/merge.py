@@ -12,7 +12,7 @@ from quayside.functions.text import quoted
 from quayside.operators.conform import check_same_columns
 from quayside.operators.joins import attach
 from quayside.operators.matching import Condition, Keys
-from quayside.schemas import JOB
+from quayside.schemas import JOB, TABLE
 
 OUTCOME = StructField("_outcome", StringType())
 """What a merge does to a row: ``kept``, ``replaced`` or ``inserted``."""
@@ -33,9 +33,13 @@ class Merge:
         self._target = target
         self._matches = rule.match(target, source.selectExpr(*map(quoted, target.columns)))
 
+    def matched(self) -> DataFrame:
+        """The matching columns of target rows that match, and whether ``_several`` rows do."""
+        return self._matches.matched
+
     def ambiguous(self) -> DataFrame:
         """The matching columns of target rows that several source rows match."""
-        return self._matches.ambiguous
+        return self.matched().where("_several").drop("_several")
 
     def inserted(self) -> DataFrame:
         """The source rows that match no target row, repeats included, with their outcome."""
@@ -51,9 +55,9 @@ class Merge:
         if precedence:
             replaces += f" AND {_fields(precedence, '_source.')} >= {_fields(precedence)}"
         rows = self._with_partners().withColumn("_replaces", F.expr(replaces))
-        cells = map(quoted, self._target.columns)
         return rows.selectExpr(
-            *(f"IF(_replaces, _source.{cell}, {cell}) AS {cell}" for cell in cells),
+            # Matching rows have the same label. Leaving it alone lets a filter skip whole tables.
+            *(name if name == TABLE else _replaced(name) for name in self._target.columns),
             f"IF(_replaces, 'replaced', 'kept') AS {OUTCOME.name}",
         )
 
@@ -83,5 +87,9 @@ class Merge:
         return attach(self._target, self._matches.partners, self._matches.columns)
 
 
+def _replaced(name: str) -> str:
+    return f"IF(_replaces, _source.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
+
+
 def _fields(columns: Sequence[str], owner: str = "") -> str:
     return f"struct({', '.join(owner + quoted(name) for name in columns)})"

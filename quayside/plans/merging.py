@@ -1,7 +1,8 @@
 """Merge rows into stored tables.
 
-A source that is measured to be small is broadcast, and the stored rows then pass from their old
-files to their new ones without any shuffle. A larger source is shuffled together with them.
+A large source is shuffled together with the stored rows. One that is measured to be small is
+broadcast instead. Its tables are then only rewritten if it matches one of their rows, and without
+any shuffle; the others just get one more file.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from quayside.operators.matching import Condition, Keys
 from quayside.operators.merge import Merge
 from quayside.operators.sizes import fits_broadcast, measured_bytes
 from quayside.schemas import TABLE
-from quayside.sources.warehouse import Snapshot, Warehouse, in_even_files
+from quayside.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -87,13 +88,16 @@ def merge_into_each(
         rows = _of_tables(source, waiting)
         small = isinstance(on, Keys) and _worth_broadcasting(rows, source_bytes, snapshot)
         merge = Merge(snapshot.rows(), rows, replace(on, small_source=True) if small else on)
-        if update:
-            refused.update(_labels(merge.ambiguous()))
         try:
-            if update:
-                _store_upsert(warehouse, snapshot, waiting - refused, merge, precedence, small)
-            else:
+            if not update:
                 warehouse.append(merge.inserted(), waiting, based_on=snapshot)
+            elif small:
+                several = dict(merge.matched().groupBy(TABLE).agg(F.max("_several")).collect())
+                refused.update(filter(several.get, several))
+                _upsert_few(warehouse, snapshot, merge, precedence, waiting - refused, set(several))
+            else:
+                refused.update(_labels(merge.ambiguous()))
+                _upsert_many(warehouse, snapshot, merge, precedence, waiting - refused)
             break
         except ConcurrentWriteError as conflict:
             if attempts == MOST_ATTEMPTS:
@@ -112,19 +116,31 @@ def _worth_broadcasting(source: DataFrame, known_bytes: int | None, snapshot: Sn
     return fits_broadcast(snapshot.spark, size)
 
 
-def _store_upsert(
+def _upsert_few(
     warehouse: Warehouse,
     snapshot: Snapshot,
+    merge: Merge,
+    precedence: Sequence[str],
     tables: set[str],
+    with_matches: set[str],
+) -> None:
+    updated = _of_tables(merge.updated(precedence), tables & with_matches)
+    # One file per table, so that appending it is a single step too.
+    inserted = _of_tables(merge.inserted(), tables).repartition(TABLE)
+    rows = updated.unionByName(inserted)
+    warehouse.publish(rows, tables, based_on=snapshot, replace_only=with_matches)
+
+
+def _upsert_many(
+    warehouse: Warehouse,
+    snapshot: Snapshot,
     merge: Merge,
     precedence: Sequence[str],
-    small_source: bool,
+    tables: set[str],
 ) -> None:
-    inserted = in_even_files(merge.inserted(), tables) if small_source else merge.inserted()
-    rows = _of_tables(merge.updated(precedence).unionByName(inserted), tables)
-    # A shuffle join mixes the tables, so that every task would write a small file of each.
-    mixed = not small_source and len(tables) > 1
-    warehouse.replace(rows, tables, based_on=snapshot, rebalance=mixed)
+    # The join mixes the tables, so that without rebalancing every task writes a file of each.
+    write = warehouse.replace if len(tables) > 1 else warehouse.publish
+    write(_of_tables(merge.upserted(precedence), tables), tables, based_on=snapshot)
 
 
 def _labels(rows: DataFrame) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -65,8 +66,9 @@ class TableStore:
 class FolderStore:
     """Real files. A path starts with its bucket and is appended to ``base_uri``.
 
-    A path counts as missing if it could leave the base (``..``) or if its file name starts with
-    ``_`` or ``.``, since Spark would silently read nothing from such a file.
+    A path counts as missing if it could leave the base (``..``). So does a file whose name starts
+    with ``_`` or ``.``, from which Spark silently reads nothing, or holds a colon, on which it
+    fails the whole scan. An error of the store itself is raised.
     """
 
     base_uri: str = "s3a://"
@@ -128,7 +130,7 @@ def read_delimited_files(
 
 def _is_readable(path: str) -> bool:
     steps = path.split("/")
-    return not steps[-1].startswith(("_", ".")) and not {"", ".", ".."}.intersection(steps)
+    return not re.search(r"\A[_.]|:", steps[-1]) and not {"", ".", ".."}.intersection(steps)
 
 
 def _by_bucket(paths: Iterable[str]) -> dict[str, list[str]]:

@@ -111,28 +111,54 @@ class Warehouse:
     def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
         """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
         schema = rows.drop(TABLE).schema
-        write, names = self._stage(in_even_files(rows, tables), tables)
+        write, names = self._stage(_in_even_files(rows, tables), tables)
         with self._lock():
             states = self.catalog.describe(names)
             _check_columns(states, schema)
             self._create(names - states.keys(), schema, write)
             call_each(lambda name: self._switch(name, states[name], write), states)
 
-    def replace(
-        self, rows: DataFrame, tables: Collection[str], based_on: Snapshot, rebalance: bool = True
+    def replace(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
+        """:meth:`publish` ``rows`` as the whole contents of ``tables``, in files of even size."""
+        self.publish(_in_even_files(rows, tables), tables, based_on)
+
+    def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
+        """:meth:`publish` ``rows`` as further rows of ``tables``, in files of even size."""
+        self.publish(_in_even_files(rows, tables), tables, based_on, replace_only=())
+
+    def publish(
+        self,
+        rows: DataFrame,
+        tables: Collection[str],
+        based_on: Snapshot,
+        replace_only: Collection[str] | None = None,
     ) -> None:
-        """Make ``rows``, which were worked out from ``based_on``, the contents of ``tables``.
+        """Store labelled ``rows``, worked out from ``based_on``, in their present partitions.
 
-        Tables that changed since the snapshot are left alone and, once the others are written,
-        named in a :class:`ConcurrentWriteError`. Columns beyond the schema become notes.
-        Without ``rebalance``, the rows are written in the partitions that they are in.
+        They replace the contents of their own tables and of ``tables``. With ``replace_only``,
+        they are added to the others instead, file by file. Columns beyond the schema become notes.
+
+        Raises:
+            ConcurrentWriteError: Some tables changed since the snapshot and were left alone. The
+                others have been written.
         """
-        laid_out = in_even_files(rows, tables) if rebalance else rows
-        self._publish(laid_out, tables, based_on, appending=False)
 
-    def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
-        """Like :meth:`replace`, but add the rows as new files, which appear one by one."""
-        self._publish(in_even_files(rows, tables), tables, based_on, appending=True)
+        def change(name: str) -> None:
+            apply = self._switch if name in replaced else self._add_files
+            apply(name, states[name], write)
+
+        write, names = self._stage(rows, tables)
+        replaced = names if replace_only is None else replace_only
+        with self._lock():
+            states = self.catalog.describe(names)
+            current = {name for name in names if states.get(name) == based_on.states.get(name)}
+            absent = current - states.keys()
+            self._create(absent, based_on.schema, write)
+            call_each(change, current - absent)
+        if not absent and current.isdisjoint(replaced):
+            write.remove()
+        if current != names:
+            raise ConcurrentWriteError(names - current)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
@@ -155,23 +181,6 @@ class Warehouse:
         stored = {_location(write, name) for write in writes for name in _labels_in(write)}
         return sorted(stored - {state.location for state in self.catalog.describe().values()})
 
-    def _publish(
-        self, rows: DataFrame, tables: Collection[str], based_on: Snapshot, appending: bool
-    ) -> None:
-        write, names = self._stage(rows, tables)
-        change = self._add_files if appending else self._switch
-        with self._lock():
-            states = self.catalog.describe(names)
-            current = {name for name in names if states.get(name) == based_on.states.get(name)}
-            absent = current - states.keys()
-            self._create(absent, based_on.schema, write)
-            call_each(lambda name: change(name, states[name], write), current - absent)
-        located_in_write = absent if appending else current
-        if not located_in_write:
-            write.remove()
-        if current != names:
-            raise ConcurrentWriteError(names - current)
-
     def _stage(self, rows: DataFrame, tables: Collection[str]) -> tuple[OwnFolder, set[str]]:
         """Write a subfolder for each label and each of ``tables``, where no reader looks yet."""
         expected = {check_table_name(name) for name in tables}
@@ -209,7 +218,7 @@ class Warehouse:
             self.catalog.note_append(name, write.name)
 
 
-def in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
+def _in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
     """Have adaptive execution split a large table over many tasks and give a small one one file."""
     return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
 

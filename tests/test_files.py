@@ -67,9 +67,10 @@ def test_a_missing_file_is_an_error_that_names_it(tmp_path, read):
 
 
 def test_only_plain_files_below_the_base_count_as_existing(spark, tmp_path):
-    for path in ["outside", "base/b/fine", "base/b/_hidden", "base/b/folder/f"]:
+    for path in ["outside", "base/b/fine", "base/b/_hidden", "base/b/a:b", "base/b/folder/f"]:
         write_file(tmp_path, path, ["A"])
-    wanted = ["b/fine", "b/_hidden", "b/folder", "../outside", "b/../../outside", "/b/fine"]
+    wanted = ["b/fine", "b/_hidden", "b/a:b", "b/folder", "b/../../outside", "/b/fine"]
+    wanted += ["../outside"]
     assert FolderStore(str(tmp_path / "base")).existing(spark, wanted) == ["b/fine"]
 
 

@@ -110,9 +110,9 @@ def test_an_ambiguous_upsert_leaves_its_table_alone_and_not_the_others(spark, wa
     assert bag(warehouse.table("db.ok")) == bag([("a", 2, None)])
 
 
-@pytest.mark.parametrize("update, write", [(True, "replace"), (False, "append")])
-def test_a_merge_that_loses_a_race_is_redone_on_top(spark, warehouse, monkeypatch, update, write):
-    original = getattr(warehouse, write)
+@pytest.mark.parametrize("update", [True, False])
+def test_a_merge_that_loses_a_race_is_redone_on_top(spark, warehouse, monkeypatch, update):
+    original = warehouse.publish
 
     def write_after_a_rival(*arguments, **options):
         monkeypatch.undo()
@@ -121,7 +121,7 @@ def test_a_merge_that_loses_a_race_is_redone_on_top(spark, warehouse, monkeypatc
 
     source = frame(spark, LABELLED, [("db.t", "mine", 2, None), ("db.t", "rival", 2, None)])
     warehouse.ensure(["db.t"], source.drop("target_table").schema)
-    monkeypatch.setattr(warehouse, write, write_after_a_rival)
+    monkeypatch.setattr(warehouse, "publish", write_after_a_rival)
     assert merge_into_each(warehouse, source, Keys(["name"]), update).attempts == 2
     assert bag(warehouse.table("db.t")) == bag([("mine", 2, None), ("rival", 1 + update, None)])
 

@@ -70,7 +70,7 @@ def test_stored_rows_are_only_shuffled_for_a_large_source(spark, warehouse, skew
 
     stored = skewed.selectExpr("'db.t' || (value & 1) AS target_table", "*").coalesce(2)
     schema = stored.drop("target_table").schema
-    warehouse.replace(stored, [], warehouse.snapshot(schema), rebalance=False)
+    warehouse.publish(stored, [], warehouse.snapshot(schema))
     before = first_name_of_each_file()
     source = frame(spark, stored.schema.toDDL(), [("db.t0", "hot", 0), ("db.t1", "hot", 1)])
     with configured(spark, {BROADCAST_LIMIT: limit, "spark.sql.files.maxPartitionBytes": "4m"}):
@@ -79,6 +79,19 @@ def test_stored_rows_are_only_shuffled_for_a_large_source(spark, warehouse, skew
     assert warehouse.table("db.t0").where("name = 'hot' AND value != 0").isEmpty()
 
 
+def test_a_small_upsert_only_rewrites_the_tables_in_which_it_matches(spark, warehouse):
+    columns = "target_table string, name string, value int"
+    warehouse.overwrite(frame(spark, columns, [("db.hit", "a", 1), ("db.missed", "a", 1)]))
+    before = {name: set(warehouse.table(name).inputFiles()) for name in ("db.hit", "db.missed")}
+    new = [("db.missed", f"new {number}", 2) for number in range(100)]
+    source = frame(spark, columns, [("db.hit", "a", 2), *new])
+    merge_into_each(warehouse, source, Keys(["name"]), update=True)
+
+    hit, missed = warehouse.table("db.hit"), warehouse.table("db.missed")
+    assert hit.collect() == [("a", 2)] and not before["db.hit"] & set(hit.inputFiles())
+    assert missed.count() == 101 and len(before["db.missed"] ^ set(missed.inputFiles())) == 1
+
+
 def test_the_size_of_an_intake_is_an_upper_bound(scenario):
     scenario.send("j" * 500, [HEADER, line("a", Additional_Notes="\u00e9" * 5000), "b", "c"])
     intake = scenario.intake()

@@ -85,7 +85,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_stopped(warehouse, row
 def test_superseded_folders_are_listed_but_not_deleted(spark, tmp_path, rows, schema):
     warehouse = Warehouse(spark, str(tmp_path / "it's a root 100%"), "odd_root_")
     warehouse.overwrite(rows(("db.a", 1), ("db.b", 1)))
-    merge_into(warehouse, "db.a", frame(spark, "n int", [(2,)]), Keys(["n"]), update=True)
+    merge_into(warehouse, "db.a", frame(spark, "n int", [(1,), (2,)]), Keys(["n"]), update=True)
     (unused,) = warehouse.unused_folders(datetime.now(UTC) + timedelta(minutes=1))
     assert unused.endswith("db.a") and local_path(unused).is_dir()
     assert warehouse.unused_folders(datetime.now(UTC) - timedelta(hours=1)) == []
