@@ -35,3 +35,8 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether this many bytes may be broadcast. None may in a session that has that turned off."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return not turned_off and size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, measured_bytes(rows)) else rows

@@ -4,10 +4,18 @@ Any other classic session works too, as long as adaptive execution stays on: tha
 the partitions of a hot key or a large table.
 """
 
-from collections.abc import Mapping
+import io
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from quayside.sources.scratch import new_folder
+
+_ARCHIVE = "quayside-library.zip"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,3 +46,34 @@ def build_session(
     """Get or start a session. The master and the shared folder come from Spark's configuration."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed."""
+    package = Path(__file__).parent
+    submitted_as_archive = not package.is_dir()
+    if submitted_as_archive or any(uri.endswith(_ARCHIVE) for uri in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = new_folder(spark, "code")
+    spark.sparkContext.addPyFile(folder.write_file(_ARCHIVE, content.getvalue()))
+    folder.remove_on_exit()

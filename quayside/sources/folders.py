@@ -7,7 +7,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -82,6 +82,12 @@ class OwnFolder(Folder):
         listing = self._fs.listStatus(self._new_path(f"{self.uri}/{child}"))
         call_each(move, [entry.getPath() for entry in listing])
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Create a file in the folder and return its absolute URI."""
+        with closing(self._fs.create(self._new_path(f"{self.uri}/{name}"), False)) as stream:
+            stream.write(content)
+        return f"{self.full_uri()}/{name}"
+
     def remove(self) -> None:
         """Delete the folder and all that it holds."""
         self._fs.delete(self._path, True)
