@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.folders import OwnFolder, escape_glob
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,27 +39,62 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, later scans can prune columns and the
     planner learns the true size, so it broadcasts the result exactly when that is small. The
-    files go when the enclosing :func:`scratch_scope` ends, or else with the application.
+    shuffles that made the result are freed at once. Its files go when the enclosing
+    :func:`scratch_scope` ends, or else with the application.
     """
-    spark = reader or rows.sparkSession
-    folder = new_folder(spark, label)
-    scope = _scope.get()
+    return _store(rows, label, reader or rows.sparkSession, _scope.get())
+
+
+@dataclass
+class Scope:
+    """The folders that are freed together."""
+
+    outer: Scope | None
+    folders: list[OwnFolder] = field(default_factory=list)
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, for a result that is to outlast this scope."""
+        return _store(rows, label, rows.sparkSession, self.outer)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Free what is materialized inside the block or the decorated function, once that ends."""
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
+def only_result_kept(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free whatever it materialized on the way."""
+    with scratch_scope() as scope:
+        return scope.keep(build(), label)
+
+
+def _store(rows: DataFrame, label: str, reader: SparkSession, scope: Scope | None) -> DataFrame:
+    folder = new_folder(reader, label)
     if scope is not None:
-        scope.append(folder)
-    rows.write.parquet(folder.uri)
+        scope.folders.append(folder)
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.parquet(folder.uri)
     if scope is None:
         folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder.uri))
+    return reader.read.schema(rows.schema).parquet(escape_glob(folder.uri))
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free what is materialized inside the block or the decorated function, once that ends."""
-    folders: list[OwnFolder] = []
-    token = _scope.set(folders)
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends, not at some garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+        spark.conf.set(_FREE_SHUFFLES, "false")
