@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.bpe import BytePairCodec
 from quayside.llm.corpus import Corpus, Fold, spread
+from quayside.llm.katz import KatzModel
+from quayside.llm.near_duplicates import NearDuplicates
 from quayside.llm.packing import Packer, unpack
 from quayside.llm.quality_classifier import GOOD_FROM, QualityClassifier
 from quayside.llm.quality_rules import QualityRules
@@ -19,6 +21,7 @@ from quayside.llm.toxicity import TOXIC_FROM, ToxicityClassifier
 
 QUALITY_FOLD = Fold(modulus=3, remainder=1)
 TOXICITY_FOLD = Fold(modulus=4, remainder=2)
+LANGUAGE_MODEL_FOLD = Fold(modulus=7, remainder=2)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -96,3 +99,25 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return unpack(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share 85 percent of their five-word shingles."""
+    return NearDuplicates(similarity=0.85).groups(spread(Corpus(spark, folder).documents))
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a trigram model on most documents, and give the log probability of every one."""
+    documents = spread(Corpus(spark, folder).documents)
+    held_out = LANGUAGE_MODEL_FOLD.held_out
+    model = KatzModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
