@@ -25,6 +25,7 @@ _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _BLOCK_WORDS = 1 << 14
 _DENSITY_WORDS = 100
+_FREQUENT_IN_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -163,11 +164,11 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     vector_size: int = 8
-    steps: int = 400
+    steps: int = 500
     batch_texts: int = 32
-    word_dropout: float = 0.2
+    word_dropout: float = 0.1
     learning_rate: float = 0.1
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.04
     seed: int = 0
 
     def fit(self, words: HashedWords, labels: np.ndarray) -> ConvNet:
@@ -197,10 +198,16 @@ class Training:
         """Start with filters that respond to telling words.
 
         From a random start, a filter's maximum over a long text hardly ever lies on the words that
-        matter, and the network learns the texts by heart before it finds them.
+        matter, and the network learns the texts by heart before it finds them. So only frequent
+        words get a random part, from which phrases can be learned, and unseen ones stay neutral.
         """
+        seen = np.zeros((2, BUCKETS), np.float32)
+        for label, buckets in zip(labels, np.split(words.buckets, np.cumsum(words.counts))):
+            seen[label, buckets] += 1
+        frequent = seen.sum(axis=0) >= _FREQUENT_IN_TEXTS
         embeddings = np.zeros((BUCKETS, self.vector_size), np.float32)
-        embeddings[:, 0] = _evidence(words, labels)
+        embeddings[frequent] = random.normal(0, 0.1, (frequent.sum(), self.vector_size))
+        embeddings[:, 0] = _evidence(seen, (labels.sum() + 1) / (len(labels) + 2))
         widths = np.repeat(self.widths, self.filters_per_width)
         filters = random.normal(0, 0.1, (len(widths), widths.max(), self.vector_size))
         filters[:, :, 0] += 1
@@ -214,16 +221,13 @@ class Training:
         )
 
 
-def _evidence(words: HashedWords, labels: np.ndarray, z: float = 2.5) -> np.ndarray:
+def _evidence(seen: np.ndarray, overall: float, z: float = 2.5) -> np.ndarray:
     """For each bucket, how far the share of label 1 among its texts surely exceeds that of all.
 
-    The sure share is the lower end of the Wilson interval at ``z`` standard deviations.
+    ``seen`` has the number of texts for each label and bucket. The sure share is the lower end of the
+    Wilson interval at ``z`` standard deviations.
     """
-    seen = np.zeros((2, BUCKETS), np.float32)
-    for label, buckets in zip(labels, np.split(words.buckets, np.cumsum(words.counts))):
-        seen[label, buckets] += 1
     texts = seen.sum(axis=0)
     spread = z * np.sqrt(seen.prod(axis=0) / np.maximum(texts, 1) + z**2 / 4)
     sure_share = (seen[1] + z**2 / 2 - spread) / (texts + z**2)
-    overall = (labels.sum() + 1) / (len(labels) + 2)
     return np.maximum(sure_share - overall, 0) / (1 - overall)

@@ -27,7 +27,11 @@ def parse_canonically(text: Column) -> Column:
     ``to_json`` writes a variant with sorted keys, no spaces and one spelling for each string. The
     second parse gives numbers such as ``1e2``, ``100.0`` and ``100`` one spelling too.
     """
-    return F.try_parse_json(F.to_json(F.try_parse_json(text)))
+    # The parser ignores whatever follows the first value, but not within both kinds of brackets.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    value = F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
+    return F.try_parse_json(F.to_json(value))
 
 
 def violations(value: Column, schema: Column) -> Column:

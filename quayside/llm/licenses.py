@@ -46,6 +46,7 @@ class LicenseScanner:
         "licenc",
         "copyright",
         "rights reserved",
+        "released under",
         "permission",
         "redistribut",
         "public domain",

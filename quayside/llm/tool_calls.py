@@ -51,8 +51,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     nothing, null arguments are ``{}``, and other nulls are left out of the JSON.
     """
     steps = only_result_kept(lambda: _steps(messages, tools), "chat-steps")
-    numbering = OrderedScan(["conv_id"], ["place", "kind"], totals={"count": "one"})
-    return numbering.over(steps.withColumn("one", F.lit(1))).selectExpr(
+    numbering = OrderedScan(["conv_id"], ["message", "wave", "kind", "index"], {"count": "one"})
+    return numbering.over(steps.selectExpr("* EXCEPT (place)", "place.*", "1 AS one")).selectExpr(
         "conv_id", "count - 1 AS position", "turn", "kind", "call_id", "json", "problems"
     )
 
