@@ -4,12 +4,13 @@ from quayside.errors import (
     AmbiguousMergeError,
     ConcurrentWriteError,
     DeliveryError,
+    NoSuchTableError,
     SchemaMismatchError,
 )
-from quayside.importers import QUALITY, TAXONOMY, Importer
+from quayside.importers import QUALITY, TAXONOMY, Importer, Processing
 from quayside.operators.conform import check_columns, conform, stamp_job
 from quayside.operators.diff import Comparison
-from quayside.operators.matching import Condition, Keys, Near
+from quayside.operators.matching import Condition, Keys
 from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import screen_events
 from quayside.plans.merging import merge_into, merge_into_each
@@ -20,7 +21,7 @@ from quayside.plans.policies import (
     LATEST_JOB,
     Policy,
 )
-from quayside.plans.scheduled import import_pending, run_importers
+from quayside.plans.scheduled import import_from_folders, import_pending, run_importers
 from quayside.plans.single_job import run_import
 from quayside.session import build_session
 from quayside.sources.scratch import scratch_scope
@@ -43,8 +44,9 @@ __all__ = [
     "FolderStore",
     "Importer",
     "Keys",
-    "Near",
+    "NoSuchTableError",
     "Policy",
+    "Processing",
     "SchemaMismatchError",
     "TableStore",
     "Warehouse",
@@ -52,6 +54,7 @@ __all__ = [
     "check_columns",
     "conform",
     "import_deliveries",
+    "import_from_folders",
     "import_pending",
     "merge_into",
     "merge_into_each",

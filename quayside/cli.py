@@ -12,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.importers import IMPORTERS, Importer
 from quayside.jobs import JOBS
-from quayside.plans.policies import ANY_IMPORT_ORDER
-from quayside.plans.scheduled import pending_events, run_importers
+from quayside.plans.scheduled import import_from_folders, pending_events
 from quayside.session import build_session
 from quayside.sources.events import EVENT_FILES, as_deliveries
-from quayside.sources.specs import read_specs
-from quayside.sources.stores import FolderStore
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.running import Inbox, Schedule
 
@@ -52,13 +49,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import_events(spark: SparkSession, options: argparse.Namespace) -> None:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("There is no metastore, so the catalog will forget these tables after this run")
-    specs, store = read_specs(spark, options.specs), FolderStore(options.base_uri)
     warehouse = Warehouse(spark, options.warehouse, options.database_prefix)
-    by_module = {importer.module: importer for importer in (*IMPORTERS, *options.importer)}
-    warehouses = dict.fromkeys(by_module.values(), warehouse)
+    importers = (*IMPORTERS, *options.importer)
 
     def import_all(events: DataFrame) -> None:
-        run_importers(events, specs, store, warehouses, warehouse, ANY_IMPORT_ORDER)
+        import_from_folders(events, options.specs, options.base_uri, warehouse, importers)
 
     inbox = Inbox(spark, options.events, EVENT_FILES, options.format)
     if options.command == "import":

@@ -1,6 +1,6 @@
 """The errors that callers may want to tell apart."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 class DeliveryError(ValueError):
@@ -23,9 +23,21 @@ class AmbiguousMergeError(ValueError):
         self.table = table
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed ``tables`` after they were read, so they were not written."""
+class NoSuchTableError(LookupError):
+    """A merge that may not create tables was aimed at absent ``tables``, and changed nothing."""
 
     def __init__(self, tables: Iterable[str]):
         self.tables = sorted(tables)
+        super().__init__(f"No such table: {', '.join(self.tables)}")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed ``tables`` after they were read, or may have, so they were left alone.
+
+    ``written`` has the folder of each table that the same write did change.
+    """
+
+    def __init__(self, tables: Iterable[str], written: Mapping[str, str]):
+        self.tables = sorted(tables)
+        self.written = written
         super().__init__(f"Changed by another writer: {', '.join(self.tables)}")

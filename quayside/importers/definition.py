@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from quayside.functions.text import literal
 from quayside.schemas import ARRIVAL, JOB, TABLE
 
 TABLE_SETTING = "deltatable"
@@ -17,6 +20,34 @@ RESERVED_NAMES = frozenset(
 """What an import calls the columns that travel beside a file's own."""
 
 
+def metadata_value(key: str) -> Column:
+    """The value of the first entry with this key in a spec's ``importer_meta``."""
+    return F.expr(f"get(filter(importer_meta, entry -> entry.key = {literal(key)}), 0).value")
+
+
+class Processing:
+    """An importer's own steps between reading and merging. Override what is needed.
+
+    Both steps are given the ``image_digest`` of the job and the ``importer_meta`` of the spec as
+    columns. They must return one row for each row, and pass on the columns that they do not know.
+
+    Attributes:
+        added: The columns that :meth:`rows` adds to the table, in lower case.
+    """
+
+    GIVEN = ("image_digest", "importer_meta")
+
+    added = StructType()
+
+    def headers(self, files: DataFrame) -> DataFrame:
+        """Rename cells of each file's ``header``, an array, before the columns are looked up."""
+        return files
+
+    def rows(self, rows: DataFrame) -> DataFrame:
+        """Change the typed rows, whose columns are named in lower case."""
+        return rows
+
+
 @dataclass(frozen=True)
 class Importer:
     """One kind of job output and how it is stored.
@@ -28,6 +59,9 @@ class Importer:
         columns: The columns that a header must name, with their types.
         key_column: The one of ``columns`` that identifies a row.
         update: Whether a new row replaces the stored row with its key, or is dropped.
+        lineage_column: What the tables call the job that wrote a row.
+        creates_tables: Whether an absent table is created, or fails its deliveries.
+        processing: The importer's own steps, if it has any.
     """
 
     module: str
@@ -36,11 +70,14 @@ class Importer:
     columns: StructType
     key_column: str
     update: bool = False
+    lineage_column: str = JOB
+    creates_tables: bool = True
+    processing: Processing | None = None
 
     def __post_init__(self):
         if self.key_column not in self.columns.names:
             raise ValueError(f"The key {self.key_column!r} is not one of the importer's columns")
-        names = self.cell_schema.names
+        names = [*self.row_schema.names, *({self.lineage_column.lower()} - {JOB})]
         unusable = {name for name in names if name in RESERVED_NAMES or names.count(name) > 1}
         if unusable:
             raise ValueError(f"Reserved or repeated column names: {', '.join(sorted(unusable))}")
@@ -55,12 +92,23 @@ class Importer:
         """The columns under their names in the table, which are in lower case."""
         return StructType([StructField(f.name.lower(), f.dataType) for f in self.columns])
 
+    @property
+    def row_schema(self) -> StructType:
+        """Those columns and the ones that the processing adds."""
+        return StructType([*self.cell_schema, *(self.processing.added if self.processing else ())])
+
     @property
     def table_schema(self) -> StructType:
         """The key, the job that wrote the row, then the other columns."""
-        cells = self.cell_schema
+        cells = self.row_schema
         others = [field for field in cells if field.name != self.key]
-        return StructType([cells[self.key], StructField(JOB, StringType()), *others])
+        return StructType(
+            [cells[self.key], StructField(self.lineage_column, StringType()), *others]
+        )
+
+    def with_own_lineage(self, rows: DataFrame) -> DataFrame:
+        """Stamped rows with their job in the column that the tables have for it."""
+        return rows.withColumnRenamed(JOB, self.lineage_column)
 
     @property
     def measures(self) -> list[StructField]:

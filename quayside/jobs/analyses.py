@@ -81,7 +81,7 @@ def estimate_lost_gene_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the stored rows what is normal, and score every row of the sound reports.
 
-    One row per line of each shipment, with the last job to deliver it, its ``score``, whether it
+    One row per table and line of a file, with the last job to deliver it, its ``score``, whether it
     is ``suspect`` and, if so, the features that give it away as ``evidence``, oddest first.
     """
     data = Dataset(spark, data_dir)

@@ -4,6 +4,7 @@ Each lies in ``sql/`` under its job's name and expects the input tables as views
 result is approximate, learned or inherently sequential have none.
 """
 
+import re
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
@@ -16,8 +17,15 @@ def has_expected_sql(job: str) -> bool:
 
 def expected_sql(job: str) -> str:
     """The job's statement, together with the shared steps that it builds on."""
-    return f"WITH\n{_read('shared_steps')}SELECT * FROM (\n{_read(job)})"
+    return f"WITH\n{own_sql('shared_steps')}SELECT * FROM (\n{own_sql(job)})"
 
 
-def _read(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+def own_sql(job: str) -> str:
+    """The job's statement alone, for a database that has the :func:`shared_steps` as tables."""
+    return (_FOLDER / f"{job}.sql").read_text(encoding="utf-8")
+
+
+def shared_steps() -> dict[str, str]:
+    """The name and query of each shared step, in the order in which they build on each other."""
+    step = r"^(\w+) AS (?:MATERIALIZED )?\((.*?)\)(?:,\n\n|\n\Z)"
+    return dict(re.findall(step, own_sql("shared_steps"), re.DOTALL | re.MULTILINE))

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.importers import QUALITY, TABLE_SETTING, TAXONOMY
+from quayside.importers.versioned_quality import versioned_quality
 from quayside.jobs.setup import (
     all_rows,
     loaded_warehouse,
-    rows_with_outcomes,
     screened,
     screened_and_loaded,
     screened_keys,
 )
+from quayside.operators.joins import flag_found
 from quayside.plans import guarded, unchecked
 from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import screen_events
 from quayside.plans.policies import KEEP_HISTORY, LATEST_JOB, Policy
 from quayside.plans.routing import table_setting
 from quayside.plans.single_job import run_import
-from quayside.schemas import ARRIVAL, TABLE
+from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.dataset import Dataset
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.warehouse import Warehouse
@@ -46,7 +49,6 @@ def import_into_new_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse)
 
 
-@scratch_scope()
 def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sound delivery with the most inputs through the one-event entry point.
 
@@ -54,20 +56,27 @@ def import_single_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.private(spark)
-    sound = screened_keys(data).sound().orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL)
-    chosen = sound.select("delivery_id", TABLE).first()
-    if chosen:
-        warehouse.overwrite(data.stored_rows.where(F.col(TABLE) == chosen[TABLE]), [chosen[TABLE]])
-        event = data.events.where(F.col("delivery_id") == chosen.delivery_id).first()
-        setting = data.specs.where(F.col("image") == event.image).select(table_setting()).first()[0]
-        run_import(
-            lambda: spark,
-            event.asDict(recursive=True),
-            {TABLE_SETTING: setting},
-            store=data.store,
-            warehouse=warehouse,
-        )
-    return rows_with_outcomes(warehouse)
+    intake = screened_keys(data)
+    largest = intake.sound().orderBy(F.desc_nulls_last("input_file_count"), *ARRIVAL).limit(1)
+    if not (chosen := largest.select("delivery_id", TABLE).first()):
+        return all_rows(warehouse).withColumn("outcome", F.lit("kept"))
+    before = data.stored_rows.where(F.col(TABLE) == chosen[TABLE])
+    warehouse.overwrite(before, [chosen[TABLE]])
+    event = data.events.where(F.col("delivery_id") == chosen.delivery_id).first()
+    setting = data.specs.where(F.col("image") == event.image).select(table_setting()).first()[0]
+    run_import(
+        lambda: spark,
+        event.asDict(recursive=True),
+        {TABLE_SETTING: setting},
+        store=data.store,
+        warehouse=warehouse,
+    )
+    sent = intake.rows_of(intake.contents_of(largest))
+    rows = flag_found(all_rows(warehouse), sent, ["name"], "sent")
+    return flag_found(rows, before, ["name"], "held").selectExpr(
+        "* EXCEPT (sent, held)",
+        "CASE WHEN NOT sent THEN 'kept' WHEN held THEN 'replaced' ELSE 'inserted' END AS outcome",
+    )
 
 
 @scratch_scope()
@@ -83,7 +92,7 @@ def import_latest_job_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tables in which the job that finished last owns each name, whenever events arrive."""
     warehouse = Warehouse.private(spark)
     import_deliveries(screened(Dataset(spark, data_dir), policy=LATEST_JOB), warehouse)
-    return all_rows(warehouse, LATEST_JOB.table_schema(QUALITY)).drop(*ARRIVAL)
+    return all_rows(warehouse, LATEST_JOB.table_schema(QUALITY))
 
 
 @scratch_scope()
@@ -98,6 +107,35 @@ def import_by_image_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows(warehouse, policy.table_schema(QUALITY))
 
 
+@scratch_scope()
+def import_with_own_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build tables through an importer whose own code evens out the versions of the tool.
+
+    It renames a column for the known versions, rescales one measure for one of them, and adds each
+    row's ``version_label`` and the ``team`` that the spec names.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, importer = Warehouse.private(spark), versioned_quality(data.versions)
+    import_deliveries(screened(data, importer), warehouse)
+    return all_rows(warehouse, importer.table_schema)
+
+
+@scratch_scope()
+def import_into_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the quality reports into tables that the tenants declared, and create no other.
+
+    Those tables spell their columns as the reports do and call the job ``source_job``. Deliveries
+    for any other table are logged as ``no_such_table``. Returns all rows, named in lower case.
+    """
+    data = Dataset(spark, data_dir)
+    importer = replace(QUALITY, lineage_column="source_job", creates_tables=False)
+    spelling = {name.lower(): name for name in QUALITY.columns.names} | {JOB: "source_job"}
+    warehouse = Warehouse.private(spark)
+    warehouse.overwrite(data.stored_rows.withColumnsRenamed(spelling))
+    import_deliveries(screened(data, importer), warehouse)
+    return all_rows(warehouse, importer.table_schema)
+
+
 @scratch_scope()
 def import_taxonomy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the taxonomy tables from comma-separated calls; a name's first call stands."""

@@ -7,9 +7,9 @@ refused for the rows of a table that an ambiguous match left unchanged.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.setup import loaded_warehouse, rows_with_outcomes
-from quayside.operators.matching import Condition, Keys, Near
-from quayside.operators.merge import Merge
+from quayside.jobs.setup import all_rows, loaded_warehouse
+from quayside.operators.matching import Condition, Keys
+from quayside.operators.merge import OUTCOME, Merge
 from quayside.plans.merging import merge_into_each
 from quayside.reports.stored_rows import key_conflicts
 from quayside.schemas import JOB, TABLE
@@ -22,7 +22,6 @@ SAME_GENOME = Condition(
     AND 100 * abs(bigint(held.genome_size) - incoming.genome_size) <= held.genome_size""",
     target="held",
     source="incoming",
-    near=Near(keys=["name"], along="genome_size"),
 )
 
 
@@ -72,6 +71,12 @@ def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged(data: Dataset, on: Keys | Condition, update: bool = False, times: int = 1) -> DataFrame:
     warehouse = loaded_warehouse(data)
-    for _ in range(times):
-        result = merge_into_each(warehouse, data.updates, on, update)
-    return rows_with_outcomes(warehouse, result.refused)
+    first, *replays = (
+        merge_into_each(warehouse, data.updates, on, update, create=True) for _ in range(times)
+    )
+    rows = first.outcomes()
+    for replay in replays:
+        rows = rows.union(replay.outcomes().where(F.col(OUTCOME.name) == "inserted"))
+    not_merged = F.when(F.col(TABLE).isin(first.refused), "refused").otherwise("kept")
+    others = all_rows(warehouse).where(~F.col(TABLE).isin(first.merged))
+    return others.withColumn("outcome", not_merged).union(rows)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.importers import QUALITY
-from quayside.jobs.setup import QUALITY_TABLE, all_rows, loaded_warehouse, screened_and_loaded
+from quayside.jobs.setup import (
+    QUALITY_TABLE,
+    all_rows,
+    loaded_warehouse,
+    rows_with_arrival,
+    screened_and_loaded,
+)
 from quayside.operators.joins import not_found_in
 from quayside.operators.tallies import tally
 from quayside.plans import repairs
@@ -25,8 +31,6 @@ from quayside.threads import side_by_side
 
 FIRST_RUN_AT = datetime(2025, 2, 15, tzinfo=UTC)
 
-_TRACKED_TABLE = ANY_IMPORT_ORDER.table_schema(QUALITY)
-
 
 def replay_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the whole event log twice, and measure per table that the replay changes nothing."""
@@ -62,7 +66,7 @@ def import_resume_after_stop(
     intake, warehouse = side_by_side(
         spark,
         partial(_screened_for_any_order, data, data.events.where(early)),
-        partial(loaded_warehouse, data, _TRACKED_TABLE),
+        partial(loaded_warehouse, data),
     )
     steps = import_steps(intake, warehouse, parts=3)
     for step in steps[: len(steps) // 2]:
@@ -71,7 +75,7 @@ def import_resume_after_stop(
     reopened = Warehouse(spark, warehouse.root, warehouse.database_prefix)
     import_pending(data.events, data.specs, data.store, QUALITY, reopened)
     arrived = F.when(early, "before_stop").when(~early, "after_stop").otherwise("untouched")
-    return all_rows(reopened, _TRACKED_TABLE).withColumn("arrived", arrived).drop(*ARRIVAL)
+    return rows_with_arrival(reopened).withColumn("arrived", arrived).drop(*ARRIVAL)
 
 
 @scratch_scope()
@@ -82,7 +86,7 @@ def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) ->
     the final rows are those of a single import. Each has the ``delivery_id`` that wrote it.
     """
     data = Dataset(spark, data_dir)
-    warehouse = loaded_warehouse(data, _TRACKED_TABLE)
+    warehouse = loaded_warehouse(data)
     assigned_worker = F.pmod(F.xxhash64(JOB), F.lit(workers))
 
     def work(worker: int) -> None:
@@ -90,7 +94,7 @@ def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) ->
         import_deliveries(_screened_for_any_order(data, share), warehouse)
 
     side_by_side(spark, *(partial(work, worker) for worker in range(workers)))
-    return all_rows(warehouse, _TRACKED_TABLE).drop("delivered_at")
+    return rows_with_arrival(warehouse).drop("delivered_at")
 
 
 def rollback_withdrawn_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def repair_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = loaded_warehouse(data)
     repairs.restore_unique_keys(warehouse, warehouse.catalog.table_names(), QUALITY, data.events)
-    return warehouse.snapshot(QUALITY_TABLE).rows(repairs.COPIES)
+    return warehouse.snapshot(QUALITY_TABLE, notes=[repairs.COPIES]).rows()
 
 
 def _screened_for_any_order(data: Dataset, events: DataFrame) -> Intake:

@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.importers import QUALITY, Importer
-from quayside.operators.merge import OUTCOME
 from quayside.plans.intake import Intake, screen_events
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
-from quayside.schemas import TABLE, labelled
+from quayside.schemas import arrival_notes
 from quayside.sources.dataset import Dataset
 from quayside.sources.warehouse import Warehouse
 from quayside.threads import side_by_side
@@ -21,10 +19,10 @@ from quayside.threads import side_by_side
 QUALITY_TABLE = QUALITY.table_schema
 
 
-def loaded_warehouse(data: Dataset, schema: StructType = QUALITY_TABLE) -> Warehouse:
-    """A private warehouse whose tables hold the stored rows; further columns start as null."""
+def loaded_warehouse(data: Dataset) -> Warehouse:
+    """A private warehouse whose tables hold the stored rows."""
     warehouse = Warehouse.private(data.spark)
-    warehouse.overwrite(data.stored_rows.to(labelled(schema)))
+    warehouse.overwrite(data.stored_rows)
     return warehouse
 
 
@@ -56,9 +54,6 @@ def all_rows(warehouse: Warehouse, schema: StructType = QUALITY_TABLE) -> DataFr
     return warehouse.snapshot(schema).rows()
 
 
-def rows_with_outcomes(warehouse: Warehouse, refused: Sequence[str] = ()) -> DataFrame:
-    """The rows of the quality tables, with the ``outcome`` of the merges since they were loaded."""
-    noted = F.coalesce(OUTCOME.name, F.lit("kept"))
-    outcome = F.when(F.col(TABLE).isin(*refused), "refused").otherwise(noted)
-    rows = warehouse.snapshot(QUALITY_TABLE).rows(OUTCOME)
-    return rows.withColumn("outcome", outcome).drop(OUTCOME.name)
+def rows_with_arrival(warehouse: Warehouse) -> DataFrame:
+    """The rows of the quality tables, with the delivery that is noted as having written each."""
+    return warehouse.snapshot(QUALITY_TABLE, notes=arrival_notes(QUALITY_TABLE)).rows()

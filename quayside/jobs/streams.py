@@ -7,15 +7,15 @@ from its checkpoint for the second, as a scheduler would run it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.importers import QUALITY
-from quayside.jobs.setup import all_rows, loaded_warehouse
-from quayside.plans.policies import ANY_IMPORT_ORDER
-from quayside.plans.records import DAILY_THROUGHPUT, FIRST_DELIVERIES
+from quayside.jobs.setup import loaded_warehouse, rows_with_arrival
+from quayside.plans.records import DAILY_THROUGHPUT
 from quayside.schemas import JOB, TABLE
 from quayside.sources.dataset import Dataset
 from quayside.sources.scratch import new_folder
@@ -27,14 +27,13 @@ from quayside.streaming.running import Inbox, Schedule
 def stream_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import quality reports as events arrive; each row has the delivery that wrote it."""
     data = Dataset(spark, data_dir)
-    schema = ANY_IMPORT_ORDER.table_schema(QUALITY)
-    warehouse, playback = loaded_warehouse(data, schema), _Playback(data)
+    warehouse, playback = loaded_warehouse(data), _Playback(data)
     playback.run(
         lambda schedule: imports.start_imports(
             playback.events, data.specs, data.store, QUALITY, warehouse, schedule
         )
     )
-    return all_rows(warehouse, schema).drop("delivered_at")
+    return rows_with_arrival(warehouse).drop("delivered_at")
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     playback.run(
         lambda schedule: job_tables.start_first_deliveries(playback.events, warehouse, schedule)
     )
-    return warehouse.table(FIRST_DELIVERIES)
+    return job_tables.first_deliveries(warehouse)
 
 
 def stream_job_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +65,12 @@ def stream_job_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reports_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match events with the stream of written files, to tell when their reports are all there."""
     data = Dataset(spark, data_dir)
-    playback, folder = _Playback(data), new_folder(spark, "ledger").uri
+    warehouse, playback = Warehouse.private(spark), _Playback(data)
     files = playback.stream_of(data.listing, "modified_at")
-    seen = readiness.sightings(playback.events, files, QUALITY.suffix)
-    playback.run(lambda schedule: readiness.start_ledger(seen, folder, schedule))
-    return readiness.readiness(spark.read.schema(seen.schema).parquet(folder))
+    playback.run(
+        partial(readiness.start_watching, playback.events, files, QUALITY.suffix, warehouse)
+    )
+    return readiness.readiness(warehouse)
 
 
 class _Playback:

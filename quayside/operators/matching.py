@@ -1,24 +1,29 @@
 """The ways in which a merge can match source rows with target rows.
 
-Rows are never paired one by one. Each side is first reduced to the distinct values that decide
-a match, so a key repeated a million times on both sides costs one comparison.
+Each side is first reduced to the distinct values that decide a match, so a key repeated a million
+times on both sides costs one comparison.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from quayside.functions.text import quoted
 from quayside.operators.joins import attach, distinct_keys, not_found_in
-from quayside.operators.ordered import OrderedScan, struct_of
+from quayside.operators.ordered import OrderedScan, large_group_rows, struct_of
+from quayside.operators.predicates import Shape, shape_of
+from quayside.operators.sizes import fits_broadcast, row_bytes
 from quayside.schemas import TABLE
 from quayside.sources.scratch import materialize
 
+_BLOCKS_PER_LARGE_GROUP = 25
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -27,13 +32,15 @@ class Matches:
     ``partners`` has one row per value, for target rows to look up: ``_several`` tells whether
     more than one source row matches, and ``_source`` is the matching row if not. ``unmatched``
     are the whole source rows that match no target row. ``matched`` holds the values of the
-    target rows that have a match, with ``_several``.
+    target rows that have a match, with ``_several``. ``candidates`` are whole target rows, among
+    them all that match.
     """
 
     columns: Sequence[str]
     partners: DataFrame
     unmatched: DataFrame
     matched: DataFrame
+    candidates: DataFrame
 
 
 @dataclass(frozen=True)
@@ -43,22 +50,42 @@ class Keys:
     ``unique_source`` is the caller's promise that no key in the source is null or repeated,
     which saves grouping the source and checking it. ``small_source`` says that the source has
     been measured and may be broadcast, so that nothing of the target needs to be shuffled.
+    ``within`` is a condition that every matching target row meets. :meth:`measured` sets both.
     """
 
     columns: Sequence[str]
     null_safe: bool = False
     unique_source: bool = False
     small_source: bool = False
+    within: Column | None = field(default=None, compare=False)
 
     def __post_init__(self):
         if isinstance(self.columns, str) or not self.columns:
             raise ValueError("A list of key columns is required")
 
+    def measured(self, source: DataFrame) -> Keys:
+        """The same rule, knowing the source's size and the range of its first key column.
+
+        The range reaches the target's scan. If keys grow with time, as in a log, looking up a batch
+        then reads only the newest files.
+        """
+        key = F.col(quoted(self.columns[0]))
+        ordered = isinstance(source.select(key).schema[0].dataType, (IntegralType, StringType))
+        ends = [F.min(key), F.max(key)] if ordered else []
+        size, *ends = source.agg(F.sum(row_bytes(source.schema)), *ends).first()
+        return replace(
+            self,
+            small_source=fits_broadcast(source.sparkSession, size or 0),
+            within=key.between(*ends) | key.isNull() if ordered else None,
+        )
+
     def match(self, target: DataFrame, source: DataFrame) -> Matches:
         """Match within each table, if the rows are labelled."""
         columns = [*self.columns, *_label(target)]
         names = [quoted(name) for name in columns]
         keyed = source if self.null_safe else _filled(source, columns)
+        if self.within is not None:
+            target = target.where(self.within)
         if self.small_source:
             target = attach(target, F.broadcast(keyed.select(*names)), columns, "left_semi")
         held = distinct_keys(target if self.null_safe else _filled(target, columns), columns)
@@ -77,34 +104,25 @@ class Keys:
         matched = attach(partners.drop("_source"), held, columns, "left_semi")
         if self.small_source:
             partners = F.broadcast(partners)
-        return Matches(columns, partners, unmatched, matched)
-
-
-@dataclass(frozen=True)
-class Near:
-    """The promise that a condition means "the same ``keys`` and a similar value of ``along``".
-
-    The condition must read no other column, and moving the value of either of two matching rows
-    towards the other's must keep them matching. Each row then only has to be compared with its
-    nearest neighbours, which is exact and takes linear time however often a key repeats.
-    """
-
-    keys: Sequence[str]
-    along: str
+        return Matches(columns, partners, unmatched, matched, target)
 
 
 @dataclass(frozen=True)
 class Condition:
     """Rows match if the ``sql`` predicate holds, with the sides called ``target`` and ``source``.
 
-    Spark joins on the equalities in the predicate and tests the rest on the distinct values that
-    share them. Give ``near`` if many different values may share them.
+    The result is exact for any predicate, but its form decides the cost:
+
+    - Equalities of like-named columns alone are planned as :class:`Keys`.
+    - With a band on an integer column, such as ``abs(target.x - source.x) <= 0.01 * target.x``,
+      each value is compared with its nearest neighbours only.
+    - Otherwise all distinct values that share the equalities must be compared. If they are many,
+      they are cut into blocks, and each pair of blocks is compared on its own.
     """
 
     sql: str
     target: str = "target"
     source: str = "source"
-    near: Near | None = None
 
     def __post_init__(self):
         parts = {"condition": self.sql, "target alias": self.target, "source alias": self.source}
@@ -114,35 +132,62 @@ class Condition:
         if self.target.lower() == self.source.lower():
             raise ValueError("The target and the source need different aliases")
 
+    def shape(self, rows: DataFrame) -> Shape:
+        """What the predicate demands of two sides with the columns of ``rows``."""
+        return shape_of(self.sql, (self.target, self.source), rows.drop(TABLE))
+
     def match(self, target: DataFrame, source: DataFrame) -> Matches:
-        """Match within each table, if the rows are labelled."""
-        label = _label(target)
+        """Match within each table, if the rows are labelled. The matches are stored at once."""
+        shape, label = self.shape(target), _label(target)
         columns = [*self._columns_read(target.drop(TABLE).columns), *label]
-        held, offered = distinct_keys(target, columns), _source_groups(source, columns)
-        if self.near is None:
-            pairs = self._join(held, offered, label)
-            reverse_pairs = pairs
+        keys = list(dict.fromkeys([*shape.equal, *shape.null_safe, *label, "_any"]))
+        groups = _source_groups(source, columns).withColumn("_id", F.monotonically_increasing_id())
+        groups = materialize(groups, "merge-source")
+        held, offered = (
+            values.withColumn("_any", F.lit(True))
+            for values in (distinct_keys(target, columns), groups.drop("_source"))
+        )
+        of_target, of_source = (
+            F.struct(
+                F.lit(side == self.target).alias("_held"), *_of(side, columns), "_several", "_id"
+            )
+            for side in (self.target, self.source)
+        )
+        if shape.band:
+            pairs, reverse_pairs = self._neighbour_pairs(held, offered, keys, shape.band)
+            sightings = pairs.select(F.inline(F.array(of_target))).union(
+                reverse_pairs.select(F.inline(F.array(of_source)))
+            )
         else:
-            group = [*self.near.keys, *label]
-            held, offered = _interleaved(held, offered, group, self.near.along)
-            # Two source values on each side of a target value tell one match from several. One
-            # target value on each side of a source value tells whether it has any.
-            near_held = _around(held, "_sources_so_far", reach=2)
-            near_offered = _around(offered, "_targets_so_far", reach=1)
-            pairs = self._join(near_held, offered, [*group, "_sources_so_far"])
-            reverse_pairs = self._join(held, near_offered, [*group, "_targets_so_far"])
-
-        partners = pairs.groupBy(*_of(self.target, columns)).agg(
-            ((F.count("*") > 1) | F.max("_several")).alias("_several"),
-            F.first("_source").alias("_source"),
+            pairs = self._join(*_in_blocks(held, offered, keys, columns))
+            sightings = pairs.select(F.inline(F.array(of_target, of_source)))
+        found = sightings.groupBy("_held", *map(quoted, columns)).agg(
+            ((F.count("*") > 1) | F.max("_several")).alias("_several"), F.min("_id").alias("_id")
+        )
+        found = materialize(found, "merge-matches")
+        matched = found.where("_held").drop("_held")
+        partners = attach(matched, groups.select("_id", "_source"), ["_id"], "inner").drop("_id")
+        unmatched = not_found_in(source, found.where("NOT _held"), columns)
+        return Matches(columns, partners, unmatched, matched.drop("_id"), target)
+
+    def _neighbour_pairs(
+        self, held: DataFrame, offered: DataFrame, keys: Sequence[str], along: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Enough matches to judge each target value, and enough to judge each source value.
+
+        Two source values on each side of a target value tell one match from several. One target
+        value on each side of a source value tells whether it has any.
+        """
+        held, offered = _interleaved(held, offered, keys, along)
+        near_held = _around(held, "_sources_so_far", reach=2)
+        near_offered = _around(offered, "_targets_so_far", reach=1)
+        return (
+            self._join(near_held, offered, [*keys, "_sources_so_far"]),
+            self._join(held, near_offered, [*keys, "_targets_so_far"]),
         )
-        unmatched = not_found_in(source, reverse_pairs.select(*_of(self.source, columns)), columns)
-        return Matches(columns, partners, unmatched, matched=partners.drop("_source"))
 
     def _columns_read(self, columns: Sequence[str]) -> list[str]:
         """At least the columns that the predicate reads; one too many only costs time."""
-        if self.near:
-            return [*self.near.keys, self.near.along]
         named = [name for name in columns if _has_word(self.sql, name)]
         return named if named and not re.search(r"\.\s*\*", self.sql) else list(columns)
 
@@ -153,6 +198,50 @@ class Condition:
         return held.alias(self.target).join(offered.alias(self.source), condition)
 
 
+def matching_rule(on: Keys | Condition | str, rows: DataFrame) -> Keys | Condition:
+    """The cheapest rule that means the same as ``on``, for sides with the columns of ``rows``."""
+    if isinstance(on, Keys):
+        return on
+    condition = on if isinstance(on, Condition) else Condition(on)
+    shape = condition.shape(rows)
+    if shape.only_equalities and not (shape.equal and shape.null_safe):
+        return Keys(shape.equal or shape.null_safe, null_safe=bool(shape.null_safe))
+    return condition
+
+
+def _in_blocks(
+    held: DataFrame, offered: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on, so that no crowded key is left to one task.
+
+    Such a key's values form a grid. A value lies in one block of its own side, and is repeated for
+    every block of the other.
+    """
+    spark = held.sparkSession
+    most = max(1, large_group_rows(spark) // _BLOCKS_PER_LARGE_GROUP)
+    sides = held.unionByName(offered, allowMissingColumns=True).groupBy(*map(quoted, keys))
+    counts = sides.agg(F.expr("count_if(_id IS NULL) AS _rows"), F.expr("count(_id) AS _columns"))
+    grids = counts.where(F.expr("double(_rows) * _columns") > most**2).withColumns(
+        {axis: F.ceil(F.col(axis) / most) for axis in ("_rows", "_columns")}
+    )
+    grids = materialize(grids, "crowded-keys")
+    if grids.isEmpty():
+        return held, offered, list(keys)
+    cell = [*keys, "_rows", "_columns"]
+    # The blocks are small but costly, so adaptive execution must not merge their partitions.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(values: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            attach(values, grids, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*map(quoted, columns)), F.expr(f"nvl({own}, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, nvl({other}, 1) - 1))"))
+            .repartition(tasks, *map(quoted, cell))
+        )
+
+    return placed(held, "_rows", "_columns"), placed(offered, "_columns", "_rows"), cell
+
+
 def _filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
@@ -185,7 +274,7 @@ def _interleaved(
     counts = {"_targets_so_far": "_is_target", "_sources_so_far": "_is_source"}
     values = materialize(OrderedScan(group, [along], totals=counts).over(values), "merge-values")
     held, offered = values.where("_is_target = 1"), values.where("_is_source = 1")
-    return held.drop("_several", "_source"), offered
+    return held.drop("_several", "_id"), offered
 
 
 def _around(values: DataFrame, rank: str, reach: int) -> DataFrame:

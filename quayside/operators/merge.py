@@ -6,17 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.text import quoted
 from quayside.operators.conform import check_same_columns
 from quayside.operators.joins import attach
-from quayside.operators.matching import Condition, Keys
+from quayside.operators.matching import Condition, Keys, matching_rule
 from quayside.schemas import JOB, TABLE
 
 OUTCOME = StructField("_outcome", StringType())
 """What a merge does to a row: ``kept``, ``replaced`` or ``inserted``."""
 
+_MICROSECONDS = "'yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]'"
+_EXACT_JSON = f"map('timestampFormat', {_MICROSECONDS}, 'timestampNTZFormat', {_MICROSECONDS})"
+
 
 class Merge:
     """What merging ``source`` into ``target`` does. Nothing is written here.
@@ -24,14 +27,24 @@ class Merge:
     If the rows carry a ``target_table`` label, every table is a merge of its own, and all of
     them are computed by the same few joins. Text for ``on`` is a :class:`Condition`.
 
-    Both sides are read more than once, so they must give the same rows every time.
+    Both sides are read more than once, so they must give the same rows every time. ``notes`` are
+    further columns of the target. Stored rows keep them, and in inserted rows they are null.
     """
 
-    def __init__(self, target: DataFrame, source: DataFrame, on: Keys | Condition | str):
-        check_same_columns(target, source)
-        rule = on if isinstance(on, (Keys, Condition)) else Condition(on)
+    def __init__(
+        self,
+        target: DataFrame,
+        source: DataFrame,
+        on: Keys | Condition | str,
+        notes: Sequence[str] = (),
+    ):
+        check_same_columns(target.drop(*notes), source)
+        rule = matching_rule(on, source)
         self._target = target
-        self._matches = rule.match(target, source.selectExpr(*map(quoted, target.columns)))
+        self._notes = notes
+        self._shared = target.drop(*notes).schema
+        self._matches = rule.match(target, source.selectExpr(*map(quoted, self._shared.names)))
+        self.shuffles_target = not (isinstance(rule, Keys) and rule.small_source)
 
     def matched(self) -> DataFrame:
         """The matching columns of target rows that match, and whether ``_several`` rows do."""
@@ -43,7 +56,34 @@ class Merge:
 
     def inserted(self) -> DataFrame:
         """The source rows that match no target row, repeats included, with their outcome."""
-        return self._matches.unmatched.withColumn(OUTCOME.name, F.lit("inserted"))
+        blank = {name: F.lit(None).cast(self._target.schema[name].dataType) for name in self._notes}
+        return self._matches.unmatched.withColumns(blank | {OUTCOME.name: F.lit("inserted")})
+
+    def effects_by_table(self, precedence: Sequence[str] = ()) -> DataFrame:
+        """For each table that an upsert touches: whether it is ``ambiguous``, whether it
+        ``changes`` a stored row, and whether it ``inserts`` any.
+
+        Rows are compared by a 64-bit hash, so that nothing but keys and hashes is shuffled.
+        """
+        columns = self._matches.columns
+        keys = [quoted(name) for name in columns]
+
+        def summed_up(owner: str) -> str:
+            rank = _fields(precedence, owner) if precedence else "0"
+            return f"named_struct('rank', {rank}, 'content', {_hashed(self._shared, owner)})"
+
+        stored = self._matches.candidates.selectExpr(*keys, f"{summed_up('')} AS _old")
+        offered = self._matches.partners.selectExpr(
+            *keys, "_several", f"{summed_up('_source.')} AS _new"
+        )
+        of_matches = attach(stored, offered, columns, "inner").selectExpr(
+            TABLE,
+            "_several AS ambiguous",
+            "_new.rank >= _old.rank AND _new.content != _old.content AS changes",
+            "false AS inserts",
+        )
+        effects = of_matches.union(self.inserted().selectExpr(TABLE, "false", "false", "true"))
+        return effects.groupBy(TABLE).agg(*(F.max(n).alias(n) for n in effects.columns[1:]))
 
     def updated(self, precedence: Sequence[str] = ()) -> DataFrame:
         """The target's rows after an upsert, with their outcome.
@@ -55,9 +95,10 @@ class Merge:
         if precedence:
             replaces += f" AND {_fields(precedence, '_source.')} >= {_fields(precedence)}"
         rows = self._with_partners().withColumn("_replaces", F.expr(replaces))
+        # Matching rows have the same label. Leaving it alone lets a filter skip whole tables.
+        lasting = (TABLE, *self._notes)
         return rows.selectExpr(
-            # Matching rows have the same label. Leaving it alone lets a filter skip whole tables.
-            *(name if name == TABLE else _replaced(name) for name in self._target.columns),
+            *(name if name in lasting else _replaced(name) for name in self._target.columns),
             f"IF(_replaces, 'replaced', 'kept') AS {OUTCOME.name}",
         )
 
@@ -91,5 +132,15 @@ def _replaced(name: str) -> str:
     return f"IF(_replaces, _source.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
 
 
+def _hashed(schema: StructType, owner: str) -> str:
+    """A hash of all columns. Spark's own skips nulls and refuses maps, so those are spelled out."""
+    parts = []
+    for field in schema:
+        cell = owner + quoted(field.name)
+        nested = field.dataType.typeName() in ("array", "map", "struct", "variant")
+        parts += [f"isnull({cell})", f"to_json({cell}, {_EXACT_JSON})" if nested else cell]
+    return f"xxhash64({', '.join(parts)})"
+
+
 def _fields(columns: Sequence[str], owner: str = "") -> str:
     return f"struct({', '.join(owner + quoted(name) for name in columns)})"

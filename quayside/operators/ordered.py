@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
@@ -18,6 +18,11 @@ LARGE_GROUP_ROWS = "spark.quayside.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 50_000
 
 
+def large_group_rows(spark: SparkSession) -> int:
+    """The value of :data:`LARGE_GROUP_ROWS`."""
+    return int(spark.conf.get(LARGE_GROUP_ROWS, str(_DEFAULT_LARGE_GROUP_ROWS)))
+
+
 def struct_of(columns: Sequence[str]) -> Column:
     """The named columns as one struct, which compares field by field with nulls lowest."""
     return F.expr(f"struct({', '.join(map(quoted, columns))})")
@@ -66,9 +71,8 @@ class OrderedScan:
 
     def over(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the new columns added."""
-        most = int(rows.sparkSession.conf.get(LARGE_GROUP_ROWS, str(_DEFAULT_LARGE_GROUP_ROWS)))
         sizes = rows.groupBy(*self.group).agg(F.count("*").alias("_rows"))
-        large = sizes.where(F.col("_rows") > most).drop("_rows")
+        large = sizes.where(F.col("_rows") > large_group_rows(rows.sparkSession)).drop("_rows")
         large = materialize(large, "large-groups")
         if large.isEmpty():
             return self._windowed(rows, self.group, self.order)

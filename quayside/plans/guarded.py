@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from quayside.functions.text import quoted
 from quayside.importers import Importer
 from quayside.operators.conform import LOST_CELL
-from quayside.operators.joins import attach, distinct_keys, flag_found
+from quayside.operators.joins import attach, distinct_keys
 from quayside.operators.ordered import first_per_key
-from quayside.plans.importing import import_deliveries, merge_rows, refuse_unfit_targets
-from quayside.plans.intake import SHIPMENT, Intake, screen_events
+from quayside.plans.importing import import_deliveries, merge_rows, refuse_unusable_targets
+from quayside.plans.intake import READING, SHIPMENT, screen_events
 from quayside.plans.merging import MergeResult
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.records import LOST_CELLS, QUARANTINED_LINES, add_records, log_outcomes
-from quayside.schemas import JOB
+from quayside.schemas import JOB, TABLE
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.stores import FileStore
 from quayside.sources.warehouse import Warehouse
@@ -37,12 +37,12 @@ def import_strictly(
     Such a delivery is logged as ``lost_cell``, and its first such cell is recorded with file,
     line, column and text in the table of lost cells.
     """
-    columns = [*importer.cell_schema.names, *_PLACE, LOST_CELL]
+    columns = [*importer.row_schema.names, *_PLACE, LOST_CELL]
     intake = screen_events(events, specs, store, importer, policy, columns)
-    lost = intake.rows.where("lost_cell IS NOT NULL").select(SHIPMENT, *_PLACE, "lost_cell.*")
-    first_lost = first_per_key(lost, [SHIPMENT], _PLACE)
-    refused = attach(intake.sound(), first_lost, [SHIPMENT], "inner")
-    refusals = refused.select("delivery_id", JOB, *_PLACE, "column_name", "text")
+    lost = intake.file_rows.where("lost_cell IS NOT NULL").select(READING, *_PLACE, "lost_cell.*")
+    listed = intake.sound_readings().select("delivery_id", JOB, READING)
+    refused = attach(listed, first_per_key(lost, [READING], _PLACE), [READING], "inner")
+    refusals = first_per_key(refused.drop(READING), ["delivery_id"], _PLACE)
     refusals = materialize(refusals, "refusals")
     add_records(warehouse, LOST_CELLS, refusals, ["delivery_id"])
     return import_deliveries(intake.failing(refusals, "lost_cell"), warehouse)
@@ -62,26 +62,30 @@ def import_good_rows(
     A line is set aside as ``null_name``, ``repeated_name`` (every copy) or ``lost_cell``, and
     leaves earlier results for its name in place. The quarantine has it once per job.
     """
-    columns = [*importer.cell_schema.names, *_PLACE, "line", LOST_CELL]
+    columns = [*importer.row_schema.names, *_PLACE, "line", LOST_CELL]
     intake = screen_events(events, specs, store, importer, policy, columns)
-    lenient = refuse_unfit_targets(intake.excusing("bad_names"), warehouse)
-    key = [importer.key, SHIPMENT]
+    lenient = refuse_unusable_targets(intake.excusing("bad_names"), warehouse)
+    intake = intake.for_tables(F.col(TABLE).isin(lenient.targets))
     reason = f"""CASE
         WHEN {quoted(importer.key)} IS NULL THEN 'null_name'
         WHEN repeated THEN 'repeated_name'
         WHEN lost_cell IS NOT NULL THEN 'lost_cell'
     END"""
-    rows = flag_found(lenient.sound_rows(), intake.repeated_keys(), key, "repeated")
-    rows = rows.withColumn("reason", F.expr(reason))
-
-    quarantined = _once_per_job(rows.where("reason IS NOT NULL"), lenient)
+    mixed = intake.badly_named_rows().withColumn("reason", F.expr(reason)).drop("repeated")
+    lossy = intake.file_rows.where("lost_cell IS NOT NULL").withColumn("reason", F.lit("lost_cell"))
+    bad_lines = _for_each_job(lossy, intake.sound_readings(), READING).union(
+        _for_each_job(mixed.where("reason IS NOT NULL"), lenient.sound(), SHIPMENT)
+    )
+    quarantined = first_per_key(bad_lines, [JOB, *_PLACE], ["reason"])
     add_records(warehouse, QUARANTINED_LINES, quarantined, [*_PLACE, JOB])
-    result = merge_rows(lenient, rows.where("reason IS NULL"), warehouse)
+
+    good = intake.sound_rows().where("lost_cell IS NULL")
+    good = good.unionByName(mixed.where("reason IS NULL").drop("reason"))
+    result = merge_rows(lenient, good, warehouse)
     log_outcomes(warehouse, lenient.deliveries)
     return result
 
 
-def _once_per_job(bad_rows: DataFrame, intake: Intake) -> DataFrame:
-    jobs = distinct_keys(intake.sound(), [SHIPMENT, JOB])
-    lines = attach(bad_rows.select(SHIPMENT, *_PLACE, "line", "reason"), jobs, [SHIPMENT], "inner")
-    return first_per_key(lines.drop(SHIPMENT), [JOB, *_PLACE], ["reason"])
+def _for_each_job(bad_rows: DataFrame, deliveries: DataFrame, link: str) -> DataFrame:
+    lines = bad_rows.select(link, *_PLACE, "line", "reason")
+    return attach(lines, distinct_keys(deliveries, [link, JOB]), [link], "inner").drop(link)

@@ -7,64 +7,87 @@ result from picking the delivery that ends up owning each key, and merging only
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
+from quayside.importers import Importer
 from quayside.operators.matching import Keys
 from quayside.plans.intake import Intake
 from quayside.plans.merging import MergeResult, merge_into_each
+from quayside.plans.policies import Policy
 from quayside.plans.records import IMPORT_LOG, log_outcomes
-from quayside.schemas import TABLE
+from quayside.schemas import JOB, TABLE
+from quayside.sources.scratch import materialize
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TABLE_FAULTS = ("no_such_table", "unfit_table")
+"""The faults that are mended in the table and not in the delivery."""
+
 
 def import_deliveries(intake: Intake, warehouse: Warehouse) -> MergeResult:
     """Merge the sound deliveries into their tables, then log every delivery's outcome.
 
-    Absent databases and tables are created. A delivery with a fault changes no row and stops
-    nothing. Importing the same deliveries again changes nothing.
+    Absent databases and tables are created, if the importer may. A delivery with a fault changes no
+    row and stops nothing. Importing the same deliveries again writes no file.
     """
-    intake = refuse_unfit_targets(intake, warehouse)
+    intake = refuse_unusable_targets(intake, warehouse)
     result = merge_rows(intake, intake.sound_rows(), warehouse)
     log_outcomes(warehouse, intake.deliveries)
     log.info("Imported into %d tables; see %s for faults", len(result.merged), IMPORT_LOG)
     return result
 
 
-def refuse_unfit_targets(intake: Intake, warehouse: Warehouse) -> Intake:
-    """Give deliveries the fault ``unfit_table`` if their table exists with other columns.
+def target_faults(
+    tables: Collection[str], importer: Importer, policy: Policy, warehouse: Warehouse
+) -> dict[str, str]:
+    """The tables that cannot be imported into, each with its fault.
 
-    One tenant who has altered a table would otherwise stop the imports of all.
+    That is ``unusable_target`` if the store or catalog cannot hold the name, ``no_such_table`` if
+    the importer may not create it, and ``unfit_table`` if it exists with other columns.
     """
-    schema = intake.policy.table_schema(intake.importer)
-    states = warehouse.catalog.describe(intake.targets)
-    unfit = [name for name, state in states.items() if not state.holds(schema)]
-    if not unfit:
-        return intake
-    log.error("Not importing into %s: expected %s", ", ".join(unfit), schema.simpleString())
-    return intake.failing(intake.sound().where(F.col(TABLE).isin(unfit)), "unfit_table")
+    faults = {name: "unusable_target" for name in tables if not warehouse.can_hold(name)}
+    possible = [name for name in tables if name not in faults]
+    states, schema = warehouse.catalog.describe(possible), policy.table_schema(importer)
+    if not importer.creates_tables:
+        faults |= {name: "no_such_table" for name in possible if name not in states}
+    return faults | {name: "unfit_table" for name in states if not states[name].holds(schema)}
+
+
+def refuse_unusable_targets(intake: Intake, warehouse: Warehouse) -> Intake:
+    """Fail the deliveries with :func:`target_faults`, so that one tenant cannot stop all others."""
+    faults = target_faults(intake.targets, intake.importer, intake.policy, warehouse)
+    for fault in sorted(set(faults.values())):
+        tables = [name for name in faults if faults[name] == fault]
+        log.error("Not importing into %s: %s", ", ".join(tables), fault)
+        intake = intake.failing(intake.sound().where(F.col(TABLE).isin(tables)), fault)
+    return intake
 
 
 def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeResult:
     """Merge the winners among some ``rows`` of an intake into its sound deliveries' targets."""
+    importer, policy = intake.importer, intake.policy
     return merge_into_each(
         warehouse,
-        winning_rows(intake, rows),
-        Keys(intake.policy.keys(intake.importer), unique_source=True),
-        update=intake.importer.update,
-        precedence=intake.policy.stored_precedence,
+        materialize(winning_rows(intake, rows), "winners"),
+        Keys(policy.keys(importer), unique_source=True),
+        update=importer.update,
+        create=importer.creates_tables,
+        precedence=policy.stored_precedence(importer),
+        notes=policy.notes,
         tables=intake.targets,
-        source_bytes=sum(intake.bytes_by_target.values()),
     )
 
 
 def winning_rows(intake: Intake, rows: DataFrame) -> DataFrame:
     """The best-ranked of some ``rows`` of an intake for each table and key, ready to be stored."""
     importer, policy = intake.importer, intake.policy
-    columns = [quoted(name) for name in (TABLE, *policy.table_schema(importer).names)]
-    ranked = rows.selectExpr(*dict.fromkeys([*columns, *map(quoted, policy.precedence)]))
-    return policy.best(ranked, [*policy.keys(importer), TABLE], importer).selectExpr(*columns)
+    stored = [TABLE, *policy.table_schema(importer).names, *policy.notes]
+    needed = (JOB if name == importer.lineage_column else name for name in stored)
+    ranked = rows.selectExpr(*map(quoted, dict.fromkeys([*needed, *policy.precedence])))
+    best = policy.best(ranked, [importer.key, *policy.apart, TABLE], importer)
+    return importer.with_own_lineage(best).selectExpr(*map(quoted, stored))

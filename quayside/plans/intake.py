@@ -1,8 +1,11 @@
 """Read the files of many deliveries at once, and tell which deliveries can be imported.
 
+A file is parsed and stored once, however many deliveries list it. That is one *reading*. A file
+has several only if tool versions that are read differently list it.
+
 Deliveries that send the same files to the same table form one *shipment*. They have the same
-rows and the same faults, so a shipment is read and checked once, however often it is resent. It
-goes by the id of its best-ranked delivery, the only one whose rows could end up in the table.
+rows and the same faults, so a shipment is checked once, however often it is resent. It goes by
+the id of its best-ranked delivery, the only one whose rows could end up in the table.
 """
 
 from __future__ import annotations
@@ -18,18 +21,20 @@ from pyspark.sql.types import StructType
 from quayside.functions.cells import lacking_columns
 from quayside.functions.text import digest_of, quoted
 from quayside.functions.times import instant
-from quayside.importers import Importer
+from quayside.importers import Importer, Processing
+from quayside.operators.cohorts import cohorts
 from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
 from quayside.operators.joins import attach, flag_found
-from quayside.operators.sizes import BYTES_PER_CELL, row_bytes
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
 from quayside.schemas import TABLE
 from quayside.sources.delimited import DelimitedFiles
 from quayside.sources.scratch import materialize
 from quayside.sources.stores import FileStore
+from quayside.threads import side_by_side
 
 SHIPMENT = "shipment"
+READING = "_reading"
 
 _ABSENT = "absent_columns"
 
@@ -44,48 +49,61 @@ class Intake:
         deliveries: The events with the ``files`` picked from their manifest, their ``py_module``,
             ``target_table``, ``completed_at``, ``shipment``, ``row_count``, the columns
             ``lacking`` from their header, and their ``fault``, which is null if they are sound.
-        rows: The data rows of each ``shipment``, sound or not, with the policy's stamp. Files
-            that lack a column give none.
+        contents: Each ``shipment`` with the policy's stamp, once for each ``reading`` in it.
+        file_rows: The data rows of each ``reading``. Files that lack a column give none.
     """
 
     importer: Importer
     policy: Policy
     deliveries: DataFrame
-    rows: DataFrame
+    contents: DataFrame
+    file_rows: DataFrame
 
     def sound(self) -> DataFrame:
         """The deliveries without a fault."""
         return self.deliveries.where("fault IS NULL")
 
+    def sound_readings(self) -> DataFrame:
+        """Those deliveries once for each ``reading`` in them."""
+        return attach(self.sound(), self.contents.select(SHIPMENT, READING), [SHIPMENT], "inner")
+
     def sound_rows(self) -> DataFrame:
-        """The rows of the shipments without a fault."""
-        return self.rows.join(self._shipments("fault IS NOT NULL"), SHIPMENT, "left_anti")
+        """The rows of the files of sound deliveries, each with the stamp of its best-ranked one.
+
+        They come once for each table, and for each value of what the policy keeps apart.
+        """
+        return self.best_rows(self.contents_of(self.sound()))
+
+    def contents_of(self, deliveries: DataFrame) -> DataFrame:
+        """The ``contents`` of the shipments that some of the deliveries belong to."""
+        return self.contents.join(deliveries.select(SHIPMENT).distinct(), SHIPMENT, "left_semi")
+
+    def rows_of(self, contents: DataFrame) -> DataFrame:
+        """The rows of a reading once for each of its entries in ``contents``."""
+        # Stored apart, so that the planner sees how few they are before it shuffles all rows.
+        return attach(self.file_rows, materialize(contents, "contents"), [READING], "inner")
+
+    def best_rows(self, contents: DataFrame) -> DataFrame:
+        """:meth:`rows_of` those ``contents`` that no other entry of the same reading outranks."""
+        rivals = [READING, TABLE, *self.policy.apart]
+        return self.rows_of(self.policy.best(contents, rivals, self.importer))
 
-    @property
+    @cached_property
     def targets(self) -> list[str]:
         """The tables that sound deliveries go to. There are a few per tenant."""
-        return sorted(self.bytes_by_target)
+        return sorted(row[TABLE] for row in self.sound().select(TABLE).distinct().collect())
 
-    @cached_property
-    def bytes_by_target(self) -> dict[str, int]:
-        """For each of those tables, an upper bound on the size of its sound rows in memory."""
-        stamp = row_bytes(self.deliveries.select(*self.policy.stamp).schema)
-        per_row = stamp + BYTES_PER_CELL * len(self.importer.columns)
-        size = F.col("text_bytes") + F.col("row_count") * per_row
-        once = F.when(F.col("delivery_id") == F.col(SHIPMENT), size).otherwise(0)
-        return dict(self.sound().groupBy(TABLE).agg(F.sum(once)).collect())
-
-    def repeated_keys(self) -> DataFrame:
-        """Each non-null key that comes twice in a ``bad_names`` shipment, with its table."""
-        key = quoted(self.importer.key)
-        rows = self.rows.join(self._shipments("fault = 'bad_names'"), SHIPMENT, "left_semi")
-        counts = rows.where(f"{key} IS NOT NULL").groupBy(key, SHIPMENT, TABLE).count()
-        return materialize(counts.where("count > 1").drop("count"), "repeated-keys")
+    def badly_named_rows(self) -> DataFrame:
+        """The rows of each ``bad_names`` shipment, and whether their key is ``repeated`` in it."""
+        key = [self.importer.key, SHIPMENT]
+        rows = self.rows_of(self.contents_of(self.deliveries.where("fault = 'bad_names'")))
+        counts = rows.where(F.isnotnull(quoted(key[0]))).groupBy(*map(quoted, key)).count()
+        repeated = materialize(counts.where("count > 1"), "repeated-keys")
+        return flag_found(rows, repeated, key, "repeated")
 
     def for_tables(self, condition: Column) -> Intake:
         """The part of the intake whose ``target_table`` meets ``condition``."""
-        deliveries, rows = self.deliveries.where(condition), self.rows.where(condition)
-        return replace(self, deliveries=deliveries, rows=rows)
+        return replace(self, deliveries=self.deliveries.where(condition))
 
     def excusing(self, fault: str) -> Intake:
         """The intake in which deliveries with this fault count as sound."""
@@ -99,11 +117,6 @@ class Intake:
         )
         return replace(self, deliveries=materialize(failed.drop("refused"), "deliveries"))
 
-    def _shipments(self, condition: str) -> DataFrame:
-        """Stored apart, so that the planner sees how few they are before it shuffles all rows."""
-        chosen = self.deliveries.where(condition).where(f"delivery_id = {SHIPMENT}")
-        return materialize(chosen.select(SHIPMENT), "shipments")
-
 
 def screen_events(
     events: DataFrame,
@@ -126,6 +139,8 @@ def screen_events(
         deliveries = deliveries.join(known, "image_digest", "left").withColumn(
             _ABSENT, F.array_intersect(F.lit(optional), F.coalesce(_ABSENT, F.array()))
         )
+    if importer.processing:
+        deliveries = deliveries.join(specs.select("image", "importer_meta"), "image")
     timed = deliveries.withColumn("completed_at", instant(F.col("completion_time")))
     return screen(timed.drop("outputs"), store, importer, policy, columns)
 
@@ -139,18 +154,29 @@ def screen(
 ) -> Intake:
     """Read the ``files`` of dispatched deliveries that have no ``fault`` yet, and check them.
 
-    The first of these that applies becomes the fault: ``missing_file``; ``mixed_headers``, if
-    two headers differ; ``missing_columns``; ``bad_names``, if a key is null or comes twice.
+    The first of these that applies becomes the fault: ``missing_file``; ``unreadable_file``;
+    ``mixed_headers``, if two headers differ; ``missing_columns``; ``bad_names``, if a key is null
+    or comes twice. The last two are judged after the importer's own processing.
 
-    ``columns`` is what the rows are to have besides their key and stamp; by default all cells.
-    It may also name ``file``, ``line_no``, the raw ``line`` and the row's first ``lost_cell``.
+    ``columns`` is what the rows are to have besides their key; by default all cells. It may also
+    name ``file``, ``line_no``, the raw ``line`` and the row's first ``lost_cell``.
     """
-    deliveries = materialize(_fingerprinted(deliveries, policy), "events")
-    files = _shipped_files(deliveries.where("fault IS NULL"), store, importer, policy)
-    wanted = [importer.key, *(importer.cell_schema.names if columns is None else columns)]
-    rows = materialize(_typed_rows(files, importer, [SHIPMENT, *policy.stamp, *wanted]), "rows")
-    judged = _judged(deliveries, _findings(files.headers, rows, importer))
-    return Intake(importer, policy, materialize(judged, "deliveries"), rows)
+    manner = [*_version(deliveries), *(Processing.GIVEN if importer.processing else ())]
+    fingerprint = F.when(F.isnull("fault"), digest_of(["files", TABLE, *policy.apart, *manner]))
+    deliveries = materialize(deliveries.withColumn("fingerprint", fingerprint), "events")
+    pending = deliveries.where("fault IS NULL")
+    files = _readings(pending, manner, store, importer)
+    wanted = [importer.key, *(importer.row_schema.names if columns is None else columns)]
+    rows, contents = side_by_side(
+        deliveries.sparkSession,
+        lambda: materialize(_typed_rows(files, importer, list(dict.fromkeys(wanted))), "rows"),
+        lambda: materialize(
+            _contents(pending, files.headers, manner, importer, policy), "contents"
+        ),
+    )
+    judged = materialize(_judged(deliveries, _findings(contents, rows, importer)), "deliveries")
+    stamped = contents.select(SHIPMENT, READING, *policy.stamp)
+    return Intake(importer, policy, judged, stamped, rows.drop("_accompanied"))
 
 
 def _version(rows: DataFrame) -> list[str]:
@@ -158,44 +184,62 @@ def _version(rows: DataFrame) -> list[str]:
     return [_ABSENT] if _ABSENT in rows.columns else []
 
 
-def _fingerprinted(deliveries: DataFrame, policy: Policy) -> DataFrame:
-    """Add a ``fingerprint`` that is the same for all deliveries of one shipment."""
-    fingerprint = digest_of(["files", TABLE, *policy.apart, *_version(deliveries)])
-    return deliveries.withColumn("fingerprint", F.when(F.isnull("fault"), fingerprint))
+def _readings(
+    deliveries: DataFrame, manner: Sequence[str], store: FileStore, importer: Importer
+) -> DelimitedFiles:
+    """Each listed file once for each value of the columns that decide its ``manner`` of reading."""
+    listed = deliveries.selectExpr("explode(files) AS file", "size(files) AS listed", *manner)
+    listing, lines = store.open(listed, importer.suffix)
+    selection = listed.groupBy("file", *manner).agg(F.expr("max(listed) > 1 AS _accompanied"))
+
+    def prepare(files: DataFrame) -> DataFrame:
+        files = files.withColumn("_layout", digest_of(["header"]))
+        if importer.processing:
+            files = importer.processing.headers(files).select(*files.columns)
+        return files.withColumn(READING, F.monotonically_increasing_id())
+
+    return DelimitedFiles(
+        lines, importer.separator, selection.join(listing, "file", "left"), prepare
+    )
 
 
-def _shipped_files(
-    deliveries: DataFrame, store: FileStore, importer: Importer, policy: Policy
-) -> DelimitedFiles:
-    """The files of each shipment, with its stamp and whether they are ``in_store``."""
-    listing, lines = store.open(deliveries.selectExpr("explode(files) AS file"), importer.suffix)
+def _contents(
+    deliveries: DataFrame,
+    readings: DataFrame,
+    manner: Sequence[str],
+    importer: Importer,
+    policy: Policy,
+) -> DataFrame:
+    """The readings of each shipment, with its stamp."""
     candidates = deliveries.selectExpr(
         "fingerprint",
         f"coalesce(delivery_id, raise_error('A delivery has no delivery_id')) AS {SHIPMENT}",
-        *policy.stamp,
-        *_version(deliveries),
+        *dict.fromkeys([*policy.stamp, *manner]),
         "files",
     )
-    shipped = (
-        policy.best(candidates, ["fingerprint"], importer)
-        .selectExpr("* EXCEPT (files)", "explode(files) AS file")
-        .join(listing.selectExpr("file", "true AS in_store"), "file", "left")
-    )
-    return DelimitedFiles(lines, importer.separator, shipped)
+    shipments = policy.best(candidates, ["fingerprint"], importer)
+    shipped = shipments.selectExpr("* EXCEPT (files)", "explode(files) AS file")
+    return attach(shipped, readings, ["file", *manner]).drop("file", "slices")
 
 
 def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str]) -> DataFrame:
     """These ``columns`` of the data rows of the files that have every required column."""
-    names = [name for name in importer.columns.names if name.lower() in columns]
-    schema = StructType([field for field in importer.cell_schema if field.name in columns])
+    processing = importer.processing
+    names = [name for name in importer.columns.names if processing or name.lower() in columns]
+    schema = StructType([importer.cell_schema[name.lower()] for name in names])
     lacking = lacking_columns(F.col("header"), importer.columns.names)
     text = files.rows(names, where=F.size(_required(lacking, files.headers)) == 0)
     if _version(text):
         text = text.withColumns({name.lower(): _unless_absent(name) for name in names})
-    keep = [name for name in columns if name not in (*schema.names, LOST_CELL)]
-    if LOST_CELL in columns:
-        return conform_noting_losses(text, schema, keep)
-    return conform(text, schema, keep)
+    keep = [READING, "_accompanied", "file", "line_no", "line"]
+    type_cells = conform_noting_losses if LOST_CELL in columns else conform
+    if processing:
+        rows = processing.rows(type_cells(text, schema, [*keep, *Processing.GIVEN]))
+        declared = {f.name: F.col(quoted(f.name)).cast(f.dataType) for f in importer.row_schema}
+        rows = rows.withColumns(declared)
+    else:
+        rows = type_cells(text, schema, keep)
+    return rows.select(READING, "_accompanied", *map(quoted, columns))
 
 
 def _required(names: Column, rows: DataFrame) -> Column:
@@ -207,22 +251,43 @@ def _unless_absent(name: str) -> Column:
     return F.when(~F.array_contains(_ABSENT, name), F.col(quoted(name.lower())))
 
 
-def _findings(files: DataFrame, rows: DataFrame, importer: Importer) -> DataFrame:
+def _badly_named(contents: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The shipments in which a key is null or comes twice.
+
+    Each reading is checked by itself once. For the keys that several readings have, one key per
+    cohort is then looked at in every shipment, so a large file costs no more for being in many.
+    """
+    counts = rows.groupBy(READING, "_accompanied", F.col(quoted(key)).alias("key")).count()
+    flawed = counts.where("key IS NULL OR count > 1").select(READING).distinct()
+    # Both branches read every column of the counts, so that they share one shuffle.
+    may_clash = counts.where("IF(count = 1, _accompanied, false)").select(READING, "key")
+    shared = cohorts(may_clash, ["key"], READING).where("places > 1")
+    examples = attach(may_clash, shared, ["key"], "inner").select(READING, "cohort").distinct()
+    suspects = examples.unionByName(flawed, allowMissingColumns=True)
+    return (
+        attach(contents.select(SHIPMENT, READING), suspects, [READING], "inner")
+        .groupBy(SHIPMENT, "cohort")
+        .count()
+        .where("cohort IS NULL OR count > 1")
+        .select(SHIPMENT)
+    )
+
+
+def _findings(contents: DataFrame, rows: DataFrame, importer: Importer) -> DataFrame:
     """What is wrong with the files and the keys of each shipment."""
-    key = quoted(importer.key)
-    bad_keys = rows.groupBy(SHIPMENT, key).count().where(f"{key} IS NULL OR count > 1")
-    bad_shipments = bad_keys.selectExpr(SHIPMENT, "true AS bad_key")
+    badly_named = _badly_named(contents, rows, importer.key).withColumn("bad_key", F.lit(True))
+    layout = "nvl2(header, _layout, NULL)"
     return (
-        files.unionByName(bad_shipments, allowMissingColumns=True)
+        contents.unionByName(badly_named, allowMissingColumns=True)
         .groupBy(SHIPMENT)
         .agg(
             F.expr("max(fingerprint) AS fingerprint"),
-            F.expr("count(in_store) < count(file) AS missing_file"),
-            F.expr("min(header) != max(header) AS mixed_headers"),
+            F.expr(f"count(readable) < count({READING}) AS missing_file"),
+            F.expr("NOT bool_and(readable) AS unreadable_file"),
+            F.expr(f"min({layout}) != max({layout}) AS mixed_headers"),
             lacking_columns(F.expr("min(header)"), importer.columns.names).alias("lacking"),
             F.expr("bool_or(bad_key) AS bad_names"),
             F.expr("sum(data_rows) AS row_count"),
-            F.expr("sum(text_bytes) AS text_bytes"),
         )
     )
 
@@ -230,10 +295,11 @@ def _findings(files: DataFrame, rows: DataFrame, importer: Importer) -> DataFram
 def _judged(deliveries: DataFrame, findings: DataFrame) -> DataFrame:
     found = attach(deliveries, findings, ["fingerprint"])
     return found.withColumn("lacking", _required(F.col("lacking"), found)).selectExpr(
-        "* EXCEPT (fingerprint, missing_file, mixed_headers, bad_names, fault)",
+        "* EXCEPT (fingerprint, missing_file, unreadable_file, mixed_headers, bad_names, fault)",
         """CASE
             WHEN fault IS NOT NULL THEN fault
             WHEN missing_file THEN 'missing_file'
+            WHEN unreadable_file THEN 'unreadable_file'
             WHEN mixed_headers THEN 'mixed_headers'
             WHEN size(lacking) > 0 THEN 'missing_columns'
             WHEN bad_names THEN 'bad_names'

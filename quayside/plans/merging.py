@@ -1,39 +1,53 @@
 """Merge rows into stored tables.
 
-A large source is shuffled together with the stored rows. One that is measured to be small is
-broadcast instead. Its tables are then only rewritten if it matches one of their rows, and without
-any shuffle; the others just get one more file.
+What is written depends only on the matches. A table in which a row changes is rewritten, one that
+just gains rows gets further files, and any other is left alone. The size of the source decides
+only whether it is broadcast or shuffled together with the stored rows.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from quayside.errors import AmbiguousMergeError, ConcurrentWriteError, SchemaMismatchError
-from quayside.functions.text import check_table_name
-from quayside.operators.matching import Condition, Keys
-from quayside.operators.merge import Merge
-from quayside.operators.sizes import fits_broadcast, measured_bytes
-from quayside.schemas import TABLE
-from quayside.sources.warehouse import Snapshot, Warehouse
+from pyspark.sql.types import StringType, StructField
+
+from quayside.errors import (
+    AmbiguousMergeError,
+    ConcurrentWriteError,
+    NoSuchTableError,
+    SchemaMismatchError,
+)
+from quayside.functions.text import check_table_name, quoted
+from quayside.operators.matching import Condition, Keys, matching_rule
+from quayside.operators.merge import OUTCOME, Merge
+from quayside.schemas import TABLE, arrival_notes
+from quayside.sources.warehouse import Snapshot, Warehouse, read_folders
 
 log = logging.getLogger(__name__)
 
 MOST_ATTEMPTS = 25
 
+_MERGE_ID = StructField("_merge_id", StringType())
+
 
 @dataclass(frozen=True)
 class MergeResult:
-    """The tables that were merged, those refused as ambiguous, and the tries that it took."""
+    """The tables that were merged, those refused as ambiguous, and the tries that it took.
+
+    ``outcomes()`` gives the labelled rows of the merged tables as this merge left them, each with
+    what it did to the row as ``_outcome``. It may read the source again.
+    """
 
     merged: list[str]
     refused: list[str]
     attempts: int
+    outcomes: Callable[[], DataFrame] = field(repr=False, compare=False)
 
 
 def merge_into(
@@ -42,21 +56,26 @@ def merge_into(
     source: DataFrame,
     on: Keys | Condition | str,
     update: bool = False,
-) -> None:
-    """Merge ``source`` into one table, which is created if it is absent.
+    *,
+    create: bool = False,
+) -> MergeResult:
+    """Merge ``source`` into one table.
 
     Source rows that match no stored row are inserted. Those that do match are dropped or, with
     ``update``, replace the stored row whole.
 
     Raises:
-        SchemaMismatchError: The source's columns are not the table's.
+        NoSuchTableError: The table is absent, and ``create`` does not allow making it.
+        SchemaMismatchError: The source's columns are not the table's, in any order and case.
         AmbiguousMergeError: With ``update``, several source rows match one stored row.
     """
     if TABLE in source.columns:
         raise SchemaMismatchError(f"The column {TABLE} is reserved for the name of a row's table")
     rows = source.select(F.lit(check_table_name(table)).alias(TABLE), "*")
-    if merge_into_each(warehouse, rows, on, update, tables=[table]).refused:
+    result = merge_into_each(warehouse, rows, on, update, create=create, tables=[table])
+    if result.refused:
         raise AmbiguousMergeError(table)
+    return result
 
 
 def merge_into_each(
@@ -65,9 +84,10 @@ def merge_into_each(
     on: Keys | Condition | str,
     update: bool = False,
     *,
+    create: bool = False,
     precedence: Sequence[str] = (),
+    notes: Sequence[str] = (),
     tables: Collection[str] | None = None,
-    source_bytes: int | None = None,
 ) -> MergeResult:
     """Do :func:`merge_into` for every table of a labelled ``source``, in one pass.
 
@@ -76,71 +96,94 @@ def merge_into_each(
 
     Args:
         precedence: Columns by which a stored row may outrank its source row, and so stay.
-        tables: The source's labels, if they are known. Further tables are created empty.
-        source_bytes: An upper bound on the source's size, if one is known.
+        notes: Arrival columns of the source that the tables keep as notes, not as columns.
+        tables: The source's labels, if they are known. It may name tables that get no row.
     """
-    schema = source.drop(TABLE).schema
+    schema = source.drop(TABLE, *notes).schema
     tables = set(_labels(source) if tables is None else tables)
-    waiting, refused, attempts = set(tables), set(), 0
-    while waiting:
-        attempts += 1
-        snapshot = warehouse.snapshot(schema, waiting)
-        rows = _of_tables(source, waiting)
-        small = isinstance(on, Keys) and _worth_broadcasting(rows, source_bytes, snapshot)
-        merge = Merge(snapshot.rows(), rows, replace(on, small_source=True) if small else on)
+    rule = matching_rule(on, source)
+    waiting, attempts = set(tables), []
+    while True:
+        snapshot = warehouse.snapshot(schema, waiting, arrival_notes(schema))
+        if not create and (absent := waiting - snapshot.states.keys()):
+            raise NoSuchTableError(absent)
+        attempts.append(_Attempt(snapshot, _of_tables(source, waiting), rule, waiting))
         try:
-            if not update:
-                warehouse.append(merge.inserted(), waiting, based_on=snapshot)
-            elif small:
-                several = dict(merge.matched().groupBy(TABLE).agg(F.max("_several")).collect())
-                refused.update(filter(several.get, several))
-                _upsert_few(warehouse, snapshot, merge, precedence, waiting - refused, set(several))
-            else:
-                refused.update(_labels(merge.ambiguous()))
-                _upsert_many(warehouse, snapshot, merge, precedence, waiting - refused)
+            attempts[-1].write(warehouse, update, precedence)
             break
         except ConcurrentWriteError as conflict:
-            if attempts == MOST_ATTEMPTS:
+            if len(attempts) == MOST_ATTEMPTS:
                 raise
             log.info("%s; merging again", conflict)
             waiting = set(conflict.tables)
+    refused = set().union(*(attempt.refused for attempt in attempts))
     for table in sorted(refused):
         log.error("%s", AmbiguousMergeError(table))
-    return MergeResult(sorted(tables - refused), sorted(refused), attempts)
-
-
-def _worth_broadcasting(source: DataFrame, known_bytes: int | None, snapshot: Snapshot) -> bool:
-    if not snapshot.states:
-        return False
-    size = measured_bytes(source) if known_bytes is None else known_bytes
-    return fits_broadcast(snapshot.spark, size)
-
-
-def _upsert_few(
-    warehouse: Warehouse,
-    snapshot: Snapshot,
-    merge: Merge,
-    precedence: Sequence[str],
-    tables: set[str],
-    with_matches: set[str],
-) -> None:
-    updated = _of_tables(merge.updated(precedence), tables & with_matches)
-    # One file per table, so that appending it is a single step too.
-    inserted = _of_tables(merge.inserted(), tables).repartition(TABLE)
-    rows = updated.unionByName(inserted)
-    warehouse.publish(rows, tables, based_on=snapshot, replace_only=with_matches)
-
-
-def _upsert_many(
-    warehouse: Warehouse,
-    snapshot: Snapshot,
-    merge: Merge,
-    precedence: Sequence[str],
-    tables: set[str],
-) -> None:
-    # The join mixes the tables, so that without rebalancing every task writes a file of each.
-    write = warehouse.replace if len(tables) > 1 else warehouse.publish
-    write(_of_tables(merge.upserted(precedence), tables), tables, based_on=snapshot)
+    outcomes = partial(_outcomes, attempts, update, precedence)
+    return MergeResult(sorted(tables - refused), sorted(refused), len(attempts), outcomes)
+
+
+class _Attempt:
+    """One try at merging a source into ``tables``, as a snapshot shows them."""
+
+    def __init__(
+        self, snapshot: Snapshot, source: DataFrame, rule: Keys | Condition, tables: set[str]
+    ):
+        if isinstance(rule, Keys) and snapshot.states:
+            rule = rule.measured(source)
+        kept_notes = [note.name for note in snapshot.notes if note.name not in source.columns]
+        self._id = uuid.uuid4().hex
+        self._snapshot = snapshot
+        self._merge = Merge(snapshot.rows(), source, rule, kept_notes)
+        self._tables = set(tables)
+        self._rewritten: set[str] = set()
+        self._written: Mapping[str, str] = {}
+        self.refused: set[str] = set()
+
+    def write(self, warehouse: Warehouse, update: bool, precedence: Sequence[str]) -> None:
+        """Find out what each table needs, and write just that."""
+        stored = self._snapshot.states.keys()
+        growing = set(self._tables)
+        if update and stored:
+            effects = self._merge.effects_by_table(precedence).collect()
+            self.refused = {row[TABLE] for row in effects if row.ambiguous}
+            self._tables -= self.refused
+            self._rewritten = {row[TABLE] for row in effects if row.changes} & self._tables
+            growing = {row[TABLE] for row in effects if row.inserts} & self._tables
+        whole = self._rewritten | (self._tables - stored)
+        if not whole and not growing:
+            return
+        rows = warehouse.in_even_files(_of_tables(self._merge.inserted(), growing), growing)
+        if self._rewritten:
+            updated = _of_tables(self._merge.updated(precedence), self._rewritten)
+            if self._merge.shuffles_target and len(self._rewritten) > 1:
+                # The join mixes the tables, so that every task would write a file of each.
+                updated = warehouse.in_even_files(updated, self._rewritten)
+            rows = updated.unionByName(rows)
+        rows = rows.withColumn(_MERGE_ID.name, F.lit(self._id))
+        try:
+            self._written = warehouse.publish(rows, whole, self._snapshot, replace_only=whole)
+        except ConcurrentWriteError as conflict:
+            self._written = conflict.written
+            self._tables -= set(conflict.tables)
+            raise
+
+    def outcomes(self, update: bool, precedence: Sequence[str]) -> DataFrame:
+        """The rows that were written, read back, and those that did not have to be."""
+        snapshot = self._snapshot
+        kept = snapshot.rows().withColumn(OUTCOME.name, F.lit("kept"))
+        in_place = self._merge.updated(precedence) if update else kept
+        parts = [_of_tables(in_place, self._tables - self._rewritten)]
+        if self._written:
+            notes = [OUTCOME, _MERGE_ID]
+            written = read_folders(snapshot.spark, self._written, snapshot.schema, notes)
+            parts.append(written.where(F.col(_MERGE_ID.name) == self._id))
+        columns = [quoted(name) for name in (TABLE, *snapshot.schema.names, OUTCOME.name)]
+        return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+
+
+def _outcomes(attempts: Sequence[_Attempt], update: bool, precedence: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.union, (attempt.outcomes(update, precedence) for attempt in attempts))
 
 
 def _labels(rows: DataFrame) -> list[str]:

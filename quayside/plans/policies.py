@@ -6,15 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from quayside.importers import Importer
 from quayside.operators.ordered import first_per_key, last_per_key
 from quayside.schemas import ARRIVAL, JOB, TABLE, schema_of
 
 _STORABLE = schema_of(
-    delivered_at=TimestampType(),
-    delivery_id=LongType(),
     completed_at=TimestampType(),
     namespace_prefix=StringType(),
     image_digest=StringType(),
@@ -29,29 +27,37 @@ class Policy:
     Attributes:
         precedence: The columns that rank rows. The highest row stays if the importer updates,
             the lowest if it only inserts.
-        stored: Columns to keep in the table, after its own. If the table thereby holds all of
-            ``precedence``, stored rows take part in the ranking, and the order of the imports no
-            longer matters to an importer that updates.
+        stored: Columns to keep in the table, after its own.
         apart: Columns that extend the key, so that rows which differ in them are all kept.
+        notes_arrival: Whether to note beside each row which delivery wrote it. That adds no column
+            to the table. If all of ``precedence`` is thereby kept, stored rows take part in the
+            ranking, and the order of the imports no longer matters to an importer that updates.
     """
 
     precedence: Sequence[str] = ARRIVAL
     stored: Sequence[str] = ()
     apart: Sequence[str] = ()
+    notes_arrival: bool = False
+
+    @property
+    def notes(self) -> Sequence[str]:
+        """The columns of a delivery that are kept as notes."""
+        return ARRIVAL if self.notes_arrival else ()
 
     @property
     def stamp(self) -> list[str]:
         """The columns of a delivery that its rows have to carry."""
-        return list(dict.fromkeys([TABLE, JOB, *self.apart, *self.stored, *self.precedence]))
+        carried = [TABLE, JOB, *self.apart, *self.stored, *self.notes, *self.precedence]
+        return list(dict.fromkeys(carried))
 
-    @property
-    def stored_precedence(self) -> Sequence[str]:
+    def stored_precedence(self, importer: Importer) -> list[str]:
         """The columns that rank a stored row against a new one; none if the table lacks some."""
-        return self.precedence if set(self.precedence) <= {JOB, *self.apart, *self.stored} else ()
+        kept = set(self.precedence) <= {JOB, *self.apart, *self.stored, *self.notes}
+        return _as_stored(self.precedence if kept else (), importer)
 
     def keys(self, importer: Importer) -> list[str]:
         """The columns that identify a row within its table."""
-        return [importer.key, *self.apart]
+        return _as_stored([importer.key, *self.apart], importer)
 
     def table_schema(self, importer: Importer) -> StructType:
         """The columns of the tables that this policy writes."""
@@ -64,14 +70,18 @@ class Policy:
         return pick(rows, per, self.precedence)
 
 
+def _as_stored(names: Sequence[str], importer: Importer) -> list[str]:
+    return [importer.lineage_column if name == JOB else name for name in names]
+
+
 ARRIVAL_ORDER = Policy()
 """As if each delivery were merged on arrival. Imports must be run in arrival order."""
 
-ANY_IMPORT_ORDER = Policy(stored=ARRIVAL)
+ANY_IMPORT_ORDER = Policy(notes_arrival=True)
 """The same rows, even if imports are run out of order, twice or at the same time."""
 
 KEEP_HISTORY = Policy(apart=(JOB,))
 """One row per job and key."""
 
-LATEST_JOB = Policy(precedence=("completed_at", JOB, *ARRIVAL), stored=("completed_at", *ARRIVAL))
+LATEST_JOB = Policy(("completed_at", JOB, *ARRIVAL), stored=("completed_at",), notes_arrival=True)
 """The job that finished last owns a key, however late an older job's event arrives."""

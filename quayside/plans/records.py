@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import ConcurrentWriteError
 from quayside.operators.matching import Keys
 from quayside.plans.merging import merge_into
 from quayside.plans.routing import NO_IMPORTER
@@ -24,8 +26,12 @@ SURPLUS_ROWS = "operations.surplus_rows"
 WITHDRAWN_ROWS = "operations.withdrawn_rows"
 RESULT_HISTORY = "operations.result_history"
 FIRST_DELIVERIES = "operations.first_deliveries"
+SEEN_DELIVERIES = "operations.seen_deliveries"
 FINISHED_JOBS = "operations.finished_jobs"
 DAILY_THROUGHPUT = "operations.daily_throughput"
+WRITTEN_FILES = "operations.written_files"
+AWAITED_FILES = "operations.awaited_files"
+SIGHTINGS = "operations.sightings"
 
 # A record that is about a tenant's table stores that table's name under this column, because
 # ``target_table`` would be taken for the record's own destination.
@@ -33,9 +39,15 @@ _ABOUT = "tenant_table"
 
 
 def add_records(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the ``rows`` whose ``keys`` the table lacks, so that repeating a run adds nothing."""
+    """Append the ``rows`` whose ``keys`` the table lacks, so that repeating a run adds nothing.
+
+    The table is created if it is absent, and compacted once many small appends have piled up.
+    """
     on = Keys([_ABOUT if key == TABLE else key for key in keys], null_safe=True)
-    merge_into(warehouse, table, rows.withColumnRenamed(TABLE, _ABOUT), on)
+    merge_into(warehouse, table, rows.withColumnRenamed(TABLE, _ABOUT), on, create=True)
+    if warehouse.is_fragmented(table):
+        with suppress(ConcurrentWriteError):
+            warehouse.compact(table)
 
 
 def replace_records(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
@@ -52,7 +64,7 @@ def read_records(warehouse: Warehouse, table: str) -> DataFrame:
 def log_outcomes(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Add screened deliveries to the import log, with their fault or ``sound`` as ``status``."""
     unopened = (*NO_IMPORTER, "no_files")
-    unread = ("missing_file", "mixed_headers", "missing_columns")
+    unread = ("missing_file", "unreadable_file", "mixed_headers", "missing_columns")
     outcomes = deliveries.selectExpr(
         "delivery_id",
         "delivered_at",

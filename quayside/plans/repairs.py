@@ -14,11 +14,11 @@ from quayside.operators.joins import attach, distinct_keys, found_in, not_found_
 from quayside.operators.matching import Keys
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import struct_of
-from quayside.plans.importing import winning_rows
+from quayside.plans.importing import refuse_unusable_targets, winning_rows
 from quayside.plans.intake import screen_events
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.records import SURPLUS_ROWS, WITHDRAWN_ROWS, add_records
-from quayside.schemas import ARRIVAL, JOB, TABLE
+from quayside.schemas import ARRIVAL, JOB, TABLE, arrival_notes
 from quayside.sources.scratch import materialize, scratch_scope
 from quayside.sources.stores import FileStore
 from quayside.sources.warehouse import Warehouse
@@ -40,7 +40,8 @@ def restore_unique_keys(
     The row whose job was delivered last stays; ties go to the greatest values. Each distinct
     removed row goes to ``side_table``, with the number of its ``copies`` that were removed.
     """
-    snapshot = warehouse.snapshot(importer.table_schema, tables)
+    schema = importer.table_schema
+    snapshot = warehouse.snapshot(schema, tables, arrival_notes(schema))
     rows, key = snapshot.rows(), [importer.key, TABLE]
     key_columns, keyless = [quoted(name) for name in key], F.isnull(quoted(importer.key))
     damaged = rows.groupBy(*key_columns).count().where(keyless | (F.col("count") > 1))
@@ -49,7 +50,7 @@ def restore_unique_keys(
     cells = struct_of([name for name in rows.columns if name not in key])
     variants = (
         attach(rows, damaged, key, "left_semi")
-        .groupBy(*key_columns, JOB, cells.alias("cells"))
+        .groupBy(*key_columns, F.col(importer.lineage_column).alias(JOB), cells.alias("cells"))
         .agg(F.count("*").alias("copies"))
     )
     delivered = events.groupBy(JOB).agg(F.max(struct_of(ARRIVAL)).alias("delivered"))
@@ -60,10 +61,14 @@ def restore_unique_keys(
         .agg(F.expr("max(struct(delivered, cells)).cells AS kept"), F.sum("copies").alias("total"))
     )
 
-    surplus = attach(variants, chosen, key).selectExpr(
-        *key_columns, "cells.*", "copies - int(cells <=> kept) AS copies"
+    columns = [*key, *(name for name in schema.names if name not in key)]
+    surplus = (
+        attach(variants, chosen, key)
+        .selectExpr(*key_columns, "cells.*", "copies - int(cells <=> kept) AS copies")
+        .groupBy(*map(quoted, columns))
+        .agg(F.sum("copies").alias("copies"))
     )
-    add_records(warehouse, side_table, surplus.where("copies > 0"), rows.columns)
+    add_records(warehouse, side_table, surplus.where("copies > 0"), columns)
     intact = attach(rows, damaged, key, "left_anti").withColumn("copies", F.expr("1L"))
     repaired = intact.unionByName(chosen.selectExpr(*key_columns, "kept.*", "total AS copies"))
     warehouse.replace(repaired, snapshot.states, based_on=snapshot)
@@ -89,14 +94,19 @@ def purge_withdrawn(
     withdrawn = found_in(events, versions.where("withdrawn"), ["image_digest"])
     withdrawn = materialize(distinct_keys(withdrawn, [JOB]), "withdrawn-jobs")
     trusted = screen_events(not_found_in(events, withdrawn, [JOB]), specs, store, importer, policy)
+    trusted = refuse_unusable_targets(trusted, warehouse)
     tables = {*tables, *trusted.targets}
-    snapshot = warehouse.snapshot(policy.table_schema(importer), tables)
+    schema = policy.table_schema(importer)
+    snapshot = warehouse.snapshot(schema, tables, arrival_notes(schema))
     stored = snapshot.rows()
+    jobs, job = importer.with_own_lineage(withdrawn), [importer.lineage_column]
 
-    add_records(warehouse, side_table, found_in(stored, withdrawn, [JOB]), stored.columns)
+    removed = found_in(stored, jobs, job).drop(*ARRIVAL)
+    add_records(warehouse, side_table, removed, removed.columns)
     merge = Merge(
-        not_found_in(stored, withdrawn, [JOB]),
+        not_found_in(stored, jobs, job),
         winning_rows(trusted, trusted.sound_rows()),
         Keys(policy.keys(importer), unique_source=True),
+        notes=() if policy.notes_arrival else ARRIVAL,
     )
-    warehouse.replace(merge.upserted(policy.stored_precedence), tables, based_on=snapshot)
+    warehouse.replace(merge.upserted(policy.stored_precedence(importer)), tables, based_on=snapshot)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.manifests import listed_files, listed_paths
 from quayside.functions.text import is_table_name
-from quayside.importers import IMPORTERS, TABLE_SETTING, Importer
+from quayside.importers import IMPORTERS, TABLE_SETTING, Importer, metadata_value
 from quayside.schemas import JOB, TABLE
 
 NO_IMPORTER = ("unrouted", "ambiguous", "unknown_module")
@@ -16,7 +16,7 @@ NO_IMPORTER = ("unrouted", "ambiguous", "unknown_module")
 
 def table_setting() -> Column:
     """The table that a spec names: the value of its first metadata entry with that key."""
-    return F.expr(f"get(filter(importer_meta, entry -> entry.key = '{TABLE_SETTING}'), 0).value")
+    return metadata_value(TABLE_SETTING)
 
 
 def route(events: DataFrame, specs: DataFrame) -> DataFrame:

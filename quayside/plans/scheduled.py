@@ -9,16 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.importers import Importer
+from quayside.importers import IMPORTERS, Importer
 from quayside.operators.joins import not_found_in
-from quayside.plans.importing import import_deliveries, merge_rows, refuse_unfit_targets
+from quayside.plans.importing import (
+    TABLE_FAULTS,
+    import_deliveries,
+    merge_rows,
+    refuse_unusable_targets,
+)
 from quayside.plans.intake import Intake, screen_events
 from quayside.plans.policies import ANY_IMPORT_ORDER, ARRIVAL_ORDER, Policy
 from quayside.plans.records import IMPORT_LOG, UNCLAIMED_EVENTS, add_records, log_outcomes
 from quayside.plans.routing import NO_IMPORTER, dispatch
 from quayside.schemas import TABLE
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.stores import FileStore
+from quayside.sources.specs import read_specs
+from quayside.sources.stores import FileStore, FolderStore
 from quayside.sources.warehouse import Warehouse
 from quayside.threads import side_by_side
 
@@ -26,10 +32,13 @@ log = logging.getLogger(__name__)
 
 
 def pending_events(events: DataFrame, warehouse: Warehouse, retry: Sequence[str] = ()) -> DataFrame:
-    """The deliveries that the import log lacks, or has only with one of the faults to ``retry``."""
+    """The deliveries that the import log lacks, or has only with one of the faults to ``retry``.
+
+    Those that failed for the state of their table are always taken up again.
+    """
     if not warehouse.catalog.exists(IMPORT_LOG):
         return events
-    finished = warehouse.table(IMPORT_LOG).where(~F.col("status").isin(*retry))
+    finished = warehouse.table(IMPORT_LOG).where(~F.col("status").isin(*retry, *TABLE_FAULTS))
     return not_found_in(events, finished, ["delivery_id"])
 
 
@@ -42,7 +51,7 @@ def import_pending(
     parts: int = 1,
     retry: Sequence[str] = (),
 ) -> None:
-    """Import the :func:`pending_events` into tables laid out for ``ANY_IMPORT_ORDER``.
+    """Import the :func:`pending_events` under the policy ``ANY_IMPORT_ORDER``.
 
     The log and the tables are the only state, so a run that was stopped at any point is finished
     by the next. With several ``parts``, a stop wastes only the work on one part of the tables.
@@ -64,7 +73,7 @@ def import_steps(intake: Intake, warehouse: Warehouse, parts: int) -> list[Calla
     def merge(part: Intake) -> None:
         merge_rows(part, part.sound_rows(), warehouse)
 
-    shares, rest = [], refuse_unfit_targets(intake, warehouse)
+    shares, rest = [], refuse_unusable_targets(intake, warehouse)
     targets = rest.targets
     for index in range(1, min(parts, len(targets))):
         in_share = F.col(TABLE).isin(targets[index::parts]).eqNullSafe(True)
@@ -111,3 +120,20 @@ def run_importers(
     errors = [error for error in side_by_side(events.sparkSession, set_aside, *runs) if error]
     if errors:
         raise ExceptionGroup("Some importers failed; the others finished", errors)
+
+
+def import_from_folders(
+    events: DataFrame,
+    specs_uri: str,
+    base_uri: str,
+    warehouse: Warehouse,
+    importers: Sequence[Importer] = IMPORTERS,
+) -> None:
+    """:func:`run_importers` as deployed: on YAML specs, and on real files below ``base_uri``.
+
+    Events may be imported in any order. Of two importers with one ``module``, the later is used.
+    """
+    by_module = {importer.module: importer for importer in importers}
+    warehouses = dict.fromkeys(by_module.values(), warehouse)
+    specs = read_specs(warehouse.spark, specs_uri)
+    run_importers(events, specs, FolderStore(base_uri), warehouses, warehouse, ANY_IMPORT_ORDER)

@@ -12,11 +12,13 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from quayside.errors import DeliveryError
 from quayside.functions.text import check_table_name
 from quayside.importers import QUALITY, TABLE_SETTING, Importer
+from quayside.operators.conform import stamp_job
 from quayside.operators.matching import Keys
+from quayside.plans.importing import target_faults
 from quayside.plans.intake import screen
 from quayside.plans.merging import merge_into
 from quayside.plans.policies import Policy
-from quayside.schemas import JOB, TABLE, schema_of
+from quayside.schemas import IMPORTER_SPECS, JOB, TABLE, schema_of
 from quayside.sources.frames import local_frame
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.stores import FileStore, FolderStore
@@ -29,11 +31,14 @@ _REQUEST = schema_of(
     job_id=StringType(),
     target_table=StringType(),
     files=ArrayType(StringType()),
+    image_digest=StringType(),
+    importer_meta=IMPORTER_SPECS["importer_meta"].dataType,
     fault=StringType(),
 )
 
 _EXPLANATIONS = {
     "missing_file": "one of its files is not in the store",
+    "unreadable_file": "one of its files has a name that Spark cannot read",
     "mixed_headers": "its files have different headers",
     "missing_columns": "its files lack the columns {lacking}",
     "bad_names": "a {key} in its files is empty or comes twice",
@@ -55,6 +60,7 @@ def run_import(
     Args:
         get_spark: Gives the session. It is not called for an event that cannot be imported.
         event: The job's ``id`` (or ``job_id``), its ``outputs`` and its ``namespace_prefix``.
+            An ``image_digest`` is passed on to the importer's own processing.
         metadata: The metadata of the importer's spec, which names the table.
         importer: Which files to read and how. The manifest's other files are never opened.
         store: Where the files are; by default in S3, in the bucket that each path starts with.
@@ -72,10 +78,21 @@ def run_import(
 
     spark = get_spark()
     warehouse = warehouse or Warehouse(spark)
+    policy = Policy(precedence=["delivery_id"], apart=[JOB] if keep_history else [])
+    if fault := target_faults([table], importer, policy, warehouse).get(table):
+        raise DeliveryError(fault, f"Job {job_id} was not imported into {table}: {fault}")
     warehouse.ensure([table], importer.table_schema)
-    delivery = {"delivery_id": 0, JOB: job_id, TABLE: table, "files": files}
+    delivery = {
+        "delivery_id": 0,
+        JOB: job_id,
+        TABLE: table,
+        "files": files,
+        "image_digest": event.get("image_digest"),
+        "importer_meta": [
+            (key, str(value)) for key, value in metadata.items() if value is not None
+        ],
+    }
     request = local_frame(spark, [delivery], _REQUEST)
-    policy = Policy(precedence=["delivery_id"], apart=[JOB] if keep_history else [])
     with scratch_scope():
         intake = screen(request, store or FolderStore(), importer, policy)
         fault, lacking = intake.deliveries.select("fault", "lacking").first()
@@ -83,7 +100,8 @@ def run_import(
             why = _EXPLANATIONS[fault].format(lacking=", ".join(lacking), key=importer.key_column)
             raise DeliveryError(fault, f"Job {job_id} was not imported: {why}")
         on = Keys(policy.keys(importer), unique_source=True)
-        merge_into(warehouse, table, intake.rows.to(importer.table_schema), on, importer.update)
+        rows = importer.with_own_lineage(stamp_job(intake.file_rows, job_id))
+        merge_into(warehouse, table, rows.to(importer.table_schema), on, importer.update)
     return table
 
 

@@ -1,25 +1,33 @@
 """Import with plain ``MERGE`` semantics, in which null and repeated keys reach the table.
 
 A delivery that repeats a key succeeds only while its table does not hold that key, so its fate
-depends on the deliveries before it. Those fates are settled first, by joins over the contested
-keys alone. All rows are then merged in a single pass.
+depends on the deliveries before it. Those fates are settled first, over the contested keys alone.
+All rows are then merged in a single pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
-from quayside.operators.joins import attach, distinct_keys, flag_found, found_in, not_found_in
+from quayside.operators.cohorts import cohorts
+from quayside.operators.components import connected_components
+from quayside.operators.joins import attach, distinct_keys, found_in, not_found_in
 from quayside.operators.matching import Keys
 from quayside.operators.merge import Merge
-from quayside.operators.ordered import struct_of
-from quayside.plans.importing import refuse_unfit_targets, winning_rows
-from quayside.plans.intake import SHIPMENT, Intake
+from quayside.operators.ordered import first_per_key, struct_of
+from quayside.plans.importing import refuse_unusable_targets, winning_rows
+from quayside.plans.intake import READING, SHIPMENT, Intake
 from quayside.plans.policies import ARRIVAL_ORDER
 from quayside.plans.records import log_outcomes
-from quayside.schemas import ARRIVAL, JOB, TABLE
+from quayside.schemas import ARRIVAL, JOB, TABLE, arrival_notes
+from quayside.session import ship_library
 from quayside.sources.scratch import materialize
 from quayside.sources.warehouse import Warehouse
 
@@ -30,90 +38,97 @@ def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
     A delivery in which several rows match one stored row changes nothing and is logged as
     ``ambiguous_match``. Every successful delivery inserts its rows without a key once more.
     """
-    if intake.policy != ARRIVAL_ORDER or not intake.importer.update:
+    importer = intake.importer
+    if intake.policy != ARRIVAL_ORDER or not importer.update:
         raise ValueError("Only an upsert in arrival order can be run without checking its keys")
-    key = intake.importer.key
-    repeated = intake.repeated_keys()
-    lenient = refuse_unfit_targets(intake.excusing("bad_names"), warehouse)
-    snapshot = warehouse.snapshot(intake.importer.table_schema, lenient.targets)
+    lenient = refuse_unusable_targets(intake.excusing("bad_names"), warehouse)
+    notes = arrival_notes(importer.table_schema)
+    snapshot = warehouse.snapshot(importer.table_schema, lenient.targets, notes)
     stored = snapshot.rows()
 
     # After the first delivery of a shipment that repeats keys, the table holds one of them
     # either way, so all its later deliveries fail.
-    lucky = _successful_repeaters(lenient, repeated, stored)
-    refused = not_found_in(found_in(lenient.sound(), repeated, [SHIPMENT]), lucky, ["delivery_id"])
-    applied = lenient.failing(refused, "ambiguous_match")
-    rows = _applied_rows(lenient, repeated, lucky)
-
-    has_key = F.isnotnull(quoted(key))
-    deliveries = applied.sound().select(SHIPMENT, JOB)
-    keyless = attach(rows.where(~has_key).drop(JOB), deliveries, [SHIPMENT], "inner")
+    doubtful = intake.badly_named_rows().drop(JOB, *ARRIVAL)
+    risky = materialize(found_in(lenient.sound(), doubtful.where("repeated"), [SHIPMENT]), "risky")
+    tries = first_per_key(risky.select(SHIPMENT, JOB, *ARRIVAL), [SHIPMENT], ARRIVAL)
+    tried = materialize(attach(doubtful, tries, [SHIPMENT], "inner"), "risky-rows")
+    safe = lenient.failing(risky, "ambiguous_match")
+    lucky = materialize(_successful_tries(tried, safe, stored), "successful-tries")
+    applied = lenient.failing(not_found_in(risky, lucky, ["delivery_id"]), "ambiguous_match")
+
+    has_key = F.isnotnull(quoted(importer.key))
+    of_lucky = found_in(tried, lucky, ["delivery_id"])
+    each_time = safe.sound_readings().select(READING, JOB, TABLE)
+    keyless = attach(intake.file_rows.where(~has_key), each_time, [READING], "inner")
     # A repeated key is always new when it is inserted, so any single row with it came later.
-    inserted = keyless.unionByName(rows.where("repeated")).to(stored.schema)
-    singles = winning_rows(intake, rows.where(has_key & ~F.col("repeated")))
-    merged = Merge(stored.union(inserted), singles, Keys([key], unique_source=True))
+    inserted = keyless.unionByName(of_lucky.where(~has_key | F.col("repeated"))[keyless.columns])
+    singles = safe.sound_rows().unionByName(of_lucky.where("NOT repeated").drop("repeated"))
+    merged = Merge(
+        stored.union(importer.with_own_lineage(inserted).to(stored.schema)),
+        winning_rows(intake, singles.where(has_key)),
+        Keys([importer.key], unique_source=True),
+        ARRIVAL,
+    )
     warehouse.replace(merged.upserted(), lenient.targets, based_on=snapshot)
     log_outcomes(warehouse, applied.deliveries)
 
 
-def _applied_rows(intake: Intake, repeated: DataFrame, lucky: DataFrame) -> DataFrame:
-    """The rows of each shipment's last successful delivery, and whether they are ``repeated``."""
-    of_lucky = attach(intake.rows.drop(JOB, *ARRIVAL), lucky, [SHIPMENT], "inner")
-    of_lucky = flag_found(of_lucky, repeated, [intake.importer.key, SHIPMENT], "repeated")
-    of_others = not_found_in(intake.sound_rows(), repeated, [SHIPMENT])
-    return materialize(of_lucky, "rows").unionByName(of_others.withColumn("repeated", F.lit(False)))
-
+def _successful_tries(tried: DataFrame, safe: Intake, stored: DataFrame) -> DataFrame:
+    """The ``delivery_id`` of each try that comes before all holders of the keys that it repeats.
 
-def _claims(intake: Intake, repeated: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each shipment and table that has a contested key, and the delivery ``since`` which it may.
-
-    A claim is ``certain`` if its shipment is known to succeed.
+    Most fail on a stored row or a safe delivery, which joins tell. The rest only depend on each
+    other. They are split into groups that share no key, and each group is played through in order.
     """
-    key = [intake.importer.key, TABLE]
-    since = F.min(struct_of([*ARRIVAL, JOB])).alias("since")
-    shipments = intake.sound().groupBy(SHIPMENT).agg(since)
-    shipments = flag_found(shipments, repeated, [SHIPMENT], "risky")
-    counts = found_in(intake.rows, repeated, key).groupBy(*map(quoted, key), SHIPMENT).count()
-    offered = attach(counts, shipments, [SHIPMENT], "inner").selectExpr(
-        *map(quoted, key), SHIPMENT, "since", "count > 1 AS repeated", "NOT risky AS certain"
+    key = [safe.importer.key, TABLE]
+    claims = tried.select(*map(quoted, key), *ARRIVAL, "repeated")
+    beaten = _beaten_tries(claims.where("repeated"), safe, stored)
+    claims = materialize(not_found_in(claims, beaten, ["delivery_id"]), "claims")
+    keyed = claims.where(F.isnotnull(quoted(key[0])))
+    contests = materialize(
+        attach(keyed, cohorts(keyed, key, "delivery_id").where("places > 1"), key, "inner")
+        .groupBy(*ARRIVAL, "cohort", "least")
+        .agg(F.max("repeated").alias("repeated")),
+        "contests",
     )
-    # A struct of nulls sorts before every delivery.
-    always = F.expr("struct(NULL, NULL, NULL)").cast(offered.schema["since"].dataType)
-    held = distinct_keys(found_in(stored, repeated, key), key).withColumns(
-        {"since": always, "repeated": F.lit(False), "certain": F.lit(True)}
+    remaining = distinct_keys(claims, ["delivery_id"])
+    if contests.where("repeated").isEmpty():
+        return remaining
+    groups = connected_components(contests.select("delivery_id", "least")).toDF("least", "group")
+    in_order = (
+        attach(contests, groups, ["least"])
+        .withColumn("group", F.coalesce("group", "least"))
+        .repartition("group")
+        .sortWithinPartitions("group", *ARRIVAL)
+        .select("group", "delivery_id", "repeated", "cohort.*")
+    )
+    ship_library(tried.sparkSession)
+    return not_found_in(
+        remaining, in_order.mapInArrow(_losers, "delivery_id long"), ["delivery_id"]
     )
-    return offered.unionByName(held, allowMissingColumns=True)
-
 
-def _successful_repeaters(intake: Intake, repeated: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first delivery of each shipment that comes before all holders of the keys it repeats.
 
-    Each pass drops the shipments that are behind a certain claim and confirms those that are
-    behind no claim at all. It always settles the earliest open shipment of each table, and
-    usually nearly all.
-    """
-    key = [intake.importer.key, TABLE]
-    claims = _claims(intake, repeated, stored)
-    while True:
-        claims = materialize(claims, "claims")
-        open_claims = claims.where("repeated AND NOT certain")
-        if open_claims.isEmpty():
-            return claims.where("repeated").select(SHIPMENT, "since.*").distinct()
-        earliest = claims.groupBy(*map(quoted, key)).agg(
-            F.expr("min(since) AS first_claim"),
-            F.expr("min(since) FILTER (WHERE certain) AS first_certain"),
-        )
-        verdicts = (
-            attach(open_claims, earliest, key)
-            .groupBy(SHIPMENT)
-            .agg(
-                F.expr("bool_or(first_certain < since) AS fails"),
-                F.expr("bool_and(first_claim = since) AS succeeds"),
-            )
-        )
-        claims = (
-            attach(claims, verdicts, [SHIPMENT])
-            .where("fails IS NOT TRUE")
-            .withColumn("certain", F.expr("certain OR succeeds IS TRUE"))
-            .drop("fails", "succeeds")
-        )
+def _beaten_tries(repeats: DataFrame, safe: Intake, stored: DataFrame) -> DataFrame:
+    """Those ``repeats`` whose key is stored, or is in an earlier delivery that cannot fail."""
+    key = [safe.importer.key, TABLE]
+    since = F.min(struct_of(ARRIVAL)).alias("since")
+    delivered = safe.rows_of(safe.sound_readings().groupBy(READING, TABLE).agg(since))
+    # A struct of nulls sorts before every delivery.
+    always = F.expr("struct(NULL, NULL)").cast(delivered.schema["since"].dataType)
+    names = [quoted(name) for name in key]
+    holders = delivered.select(*names, "since").union(stored.select(*names, always))
+    earliest = found_in(holders, repeats, key).groupBy(*names).agg(F.min("since").alias("since"))
+    return attach(repeats, earliest, key, "inner").where(F.col("since") < struct_of(ARRIVAL))
+
+
+def _losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through sorted contests. Only the ids of a group's cohorts are remembered."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, group in groupby(rows, itemgetter(0)):
+        taken, losers = set(), []
+        for delivery_id, own in groupby(group, itemgetter(1)):
+            claims = {tuple(cohort): repeated for _, _, repeated, *cohort in own}
+            if any(repeated and cohort in taken for cohort, repeated in claims.items()):
+                losers.append(delivery_id)
+            else:
+                taken.update(claims)
+        yield pa.record_batch({"delivery_id": pa.array(losers, pa.int64())})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import file_stem
 from quayside.operators.joins import attach, found_in
 from quayside.operators.ordered import last_per_key
-from quayside.plans.intake import SHIPMENT, Intake
+from quayside.plans.intake import READING, SHIPMENT, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 
 
@@ -33,8 +33,8 @@ def result_shortfalls(intake: Intake) -> DataFrame:
 def results_with_inputs(intake: Intake, inputs: DataFrame) -> DataFrame:
     """Match each job's results with its input files by name, and show what is left on each side."""
     shipments = _last_deliveries(intake, SHIPMENT)
-    keys = intake.rows.select(SHIPMENT, intake.importer.key)
-    results = attach(keys, shipments, [SHIPMENT], "inner").select(
+    files = attach(shipments, intake.contents.select(SHIPMENT, READING), [SHIPMENT], "inner")
+    results = intake.rows_of(files).select(
         JOB, F.col(intake.importer.key).alias("name"), F.lit(True).alias("has_result")
     )
     given = (

@@ -1,7 +1,7 @@
 """What upserting the deliveries one by one would do, worked out without replaying them.
 
-Keys that occur in the same shipments are written by the same deliveries in the same order. Such
-a *cohort* is followed through time once, rather than each of its keys, so resending a large file
+Keys that occur in the same files are written by the same deliveries in the same order. Such a
+*cohort* is followed through time once, rather than each of its keys, so resending a large file
 adds one step per cohort and not one per row.
 """
 
@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.cohorts import cohorts
 from quayside.operators.joins import attach, distinct_keys
 from quayside.operators.ordered import OrderedScan, struct_of
-from quayside.plans.intake import SHIPMENT, Intake
+from quayside.plans.intake import READING, SHIPMENT, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def _effects(intake: Intake, stored: DataFrame) -> DataFrame:
     key = [intake.importer.key, TABLE]
     members = _in_cohorts(intake)
     # The left join gives a key that is not stored yet one row, which counts as held by no job.
-    held = stored.selectExpr(*key, JOB, "true AS held")
+    held = stored.selectExpr(*key, f"{intake.importer.lineage_column} AS {JOB}", "true AS held")
     owners = (
         attach(members.where("is_first").select(*key, "cohort"), _counted(held), key)
         .groupBy("cohort", JOB)
@@ -85,7 +86,8 @@ def row_versions(intake: Intake) -> DataFrame:
     key = [intake.importer.key, TABLE]
     members = _in_cohorts(intake)
     news = _writes(intake, members).where("writer IS DISTINCT FROM before")
-    written = attach(members, news, ["cohort", SHIPMENT], "inner").select(
+    stamped = attach(members, news, ["cohort", READING], "inner")
+    written = intake.importer.with_own_lineage(stamped).select(
         *key, *ARRIVAL, struct_of(intake.importer.table_schema.names).alias("row")
     )
     compared = OrderedScan(key, ARRIVAL, previous={"old_row": "row"})
@@ -108,21 +110,17 @@ def rows_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
 def _in_cohorts(intake: Intake) -> DataFrame:
     """The sound rows without their stamp, with their key's ``cohort``; one per key ``is_first``."""
     key = [intake.importer.key, TABLE]
-    rows = intake.sound_rows().drop(JOB, *ARRIVAL)
-    # Two shipments are told by the least and the greatest. A key in more is a cohort by itself.
-    alone = F.when(F.count("*") > 2, F.col(intake.importer.key))
-    cohorts = rows.groupBy(*key).agg(
-        F.concat_ws(" ", F.min(SHIPMENT), F.max(SHIPMENT), alone).alias("cohort"),
-        F.min(SHIPMENT).alias("least"),
+    rows = intake.sound_rows().drop(JOB, SHIPMENT, *ARRIVAL)
+    members = attach(rows, cohorts(rows, key, READING), key).withColumns(
+        {"cohort": F.struct("cohort.*", TABLE), "is_first": F.col(READING) == F.col("least")}
     )
-    members = attach(rows, cohorts, key).withColumn("is_first", F.expr(f"{SHIPMENT} = least"))
-    return materialize(members.drop("least"), "cohorts")
+    return materialize(members.drop("least", "places"), "cohorts")
 
 
 def _writes(intake: Intake, members: DataFrame) -> DataFrame:
     """Each delivery that writes a cohort, with its ``writer`` and the one ``before`` it."""
-    deliveries = intake.sound().select(SHIPMENT, JOB, *ARRIVAL)
-    cohorts = distinct_keys(members, ["cohort", SHIPMENT])
-    writes = attach(deliveries, cohorts, [SHIPMENT], "inner")
-    writes = materialize(writes.withColumn("writer", struct_of([JOB, SHIPMENT])), "writers")
+    deliveries = intake.sound_readings().select(READING, TABLE, JOB, *ARRIVAL)
+    written = distinct_keys(members, ["cohort", READING, TABLE])
+    writes = attach(deliveries, written, [READING, TABLE], "inner").drop(TABLE)
+    writes = materialize(writes.withColumn("writer", struct_of([JOB, READING])), "writers")
     return OrderedScan(["cohort"], ARRIVAL, previous={"before": "writer"}).over(writes)

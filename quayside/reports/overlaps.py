@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.cohorts import cohorts
 from quayside.operators.components import connected_components
-from quayside.operators.joins import attach, distinct_keys
+from quayside.operators.joins import attach, distinct_keys, found_in
 from quayside.operators.ordered import struct_of
-from quayside.plans.intake import SHIPMENT, Intake
+from quayside.plans.intake import READING, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
+from quayside.sources.scratch import materialize
+
+_FILE = [READING, TABLE]
 
 
 def stale_rows(intake: Intake) -> DataFrame:
@@ -16,21 +20,21 @@ def stale_rows(intake: Intake) -> DataFrame:
     The ``cause`` is ``redelivery`` if that job had written the key before, else ``late_arrival``.
     """
     key = [intake.importer.key, TABLE]
-    deliveries, rows = intake.sound(), intake.rows.select(*key, SHIPMENT)
-    shipments = deliveries.groupBy(SHIPMENT).agg(
+    deliveries, rows = intake.sound_readings(), intake.sound_rows().select(*key, READING)
+    files = deliveries.groupBy(*_FILE).agg(
         F.max(struct_of([*ARRIVAL, "completed_at", JOB])).alias("holder"),
         F.max(struct_of(["completed_at", JOB])).alias("newest"),
     )
     stale = (
-        attach(rows, shipments, [SHIPMENT], "inner")
+        attach(rows, files, _FILE, "inner")
         .groupBy(*key)
         .agg(F.max("holder").alias("holder"), F.max("newest").alias("newest"))
         .where(f"holder.completed_at < newest.completed_at AND holder.{JOB} != newest.{JOB}")
         .withColumn(JOB, F.col(f"holder.{JOB}"))
     )
-    times_sent = deliveries.groupBy(SHIPMENT, JOB).count()
+    times_sent = deliveries.groupBy(*_FILE, JOB).count()
     return (
-        attach(attach(rows, stale, key, "inner"), times_sent, [SHIPMENT, JOB], "inner")
+        attach(attach(rows, stale, key, "inner"), times_sent, [*_FILE, JOB], "inner")
         .groupBy(*key, "holder", "newest")
         .agg(F.expr("IF(sum(count) > 1, 'redelivery', 'late_arrival') AS cause"))
         .selectExpr(
@@ -48,17 +52,27 @@ def stale_rows(intake: Intake) -> DataFrame:
 def reused_names(intake: Intake) -> DataFrame:
     """Names that several jobs gave to genomes whose sizes differ by more than one percent."""
     key = ["name", TABLE]
-    sizes = intake.sound_rows().select(*key, SHIPMENT, "genome_size").where("genome_size >= 1")
+    sizes = intake.sound_rows().select(*key, READING, "genome_size").where("genome_size >= 1")
     uneven = (
-        sizes.groupBy(*key)
-        .agg(F.min("genome_size").alias("min_size"), F.max("genome_size").alias("max_size"))
+        distinct_keys(sizes, [*key, "genome_size"])
+        .groupBy(*key)
+        .agg(
+            F.min("genome_size").alias("min_size"),
+            F.max("genome_size").alias("max_size"),
+            F.count("*").alias("sizes"),
+        )
         .where("100L * (max_size - min_size) > min_size")
     )
-    jobs = distinct_keys(intake.sound(), [SHIPMENT, JOB])
+    names = materialize(uneven.join(cohorts(sizes, key, READING), key), "uneven-names")
+    # Names in the same files have the same jobs, so these are counted once for all of them.
+    files = distinct_keys(attach(sizes, names, key, "inner"), ["cohort", *_FILE])
+    jobs = (
+        attach(distinct_keys(intake.sound_readings(), [*_FILE, JOB]), files, _FILE, "inner")
+        .groupBy("cohort", TABLE)
+        .agg(F.count_distinct(JOB).alias("jobs"))
+    )
     return (
-        attach(attach(sizes, uneven, key, "inner"), jobs, [SHIPMENT], "inner")
-        .groupBy(*key, "min_size", "max_size")
-        .agg(F.count_distinct(JOB).alias("jobs"), F.count_distinct("genome_size").alias("sizes"))
+        attach(names, jobs, ["cohort", TABLE], "inner")
         .where("jobs > 1")
         .select(TABLE, "name", "jobs", "sizes", "min_size", "max_size")
     )
@@ -67,10 +81,10 @@ def reused_names(intake: Intake) -> DataFrame:
 def job_groups(intake: Intake) -> DataFrame:
     """Groups of jobs that are chained by shared keys. Different groups never touch the same row.
 
-    Jobs are linked to the least job of each shipment and key that they share, not to one another.
+    Jobs are linked to the least job of each file and key that they share, not to one another.
     """
-    filled = intake.sound().where("row_count > 0")
-    links = _to_least_job(filled, [SHIPMENT]).union(
+    filled = found_in(intake.sound_readings(), intake.file_rows, [READING])
+    links = _to_least_job(filled, _FILE).union(
         _to_least_job(intake.sound_rows(), [intake.importer.key, TABLE])
     )
     followers = connected_components(links).toDF(JOB, "group_id")

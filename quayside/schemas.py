@@ -31,6 +31,15 @@ def labelled(schema: StructType) -> StructType:
     return StructType([StructField(TABLE, StringType()), *schema])
 
 
+def arrival_notes(schema: StructType) -> list[StructField]:
+    """The notes that every rewrite of a table with these columns has to carry over.
+
+    They tell which delivery wrote each row, so that an older one cannot replace it.
+    """
+    columns = {name.lower() for name in schema.names}
+    return [JOB_EVENTS[name] for name in ARRIVAL if name not in columns]
+
+
 JOB_EVENTS = schema_of(
     delivery_id=LongType(),
     delivered_at=TimestampType(),

@@ -16,6 +16,8 @@ from quayside.threads import call_each
 
 log = logging.getLogger(__name__)
 
+_LONGEST_METASTORE_NAME = 128
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -27,9 +29,15 @@ class TableState:
     plain_parquet: bool
 
     def holds(self, schema: StructType) -> bool:
-        """Whether this is an unpartitioned Parquet table of these columns, in any order."""
-        wanted = {field.name: field.dataType.simpleString() for field in schema}
-        return self.plain_parquet and self.columns == wanted
+        """Whether it is an unpartitioned Parquet table of these columns, in any order or case."""
+        wanted = {field.name.lower(): field.dataType.simpleString() for field in schema}
+        return self.plain_parquet and {k.lower(): v for k, v in self.columns.items()} == wanted
+
+    @property
+    def open_append(self) -> str | None:
+        """The write whose files are still being moved into the table, if there is one."""
+        begun = re.search(r"last_append=(write-[0-9a-f]{32}) begun", self.properties)
+        return begun[1] if begun else None
 
 
 class Catalog:
@@ -46,6 +54,14 @@ class Catalog:
         database, table = check_table_name(name).split(".")
         return f"{quoted(self._prefix + database)}.{quoted(table)}"
 
+    def can_hold(self, name: str) -> bool:
+        """Whether the catalog would accept a new table of this valid name."""
+        database, table = (self._prefix + name).split(".")
+        too_long = max(len(database), len(table)) > _LONGEST_METASTORE_NAME
+        if too_long and self._spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            return False
+        return database != self._spark.conf.get("spark.sql.globalTempDatabase")
+
     def exists(self, name: str) -> bool:
         """Whether the catalog has the table."""
         return self._spark.catalog.tableExists(self.sql_name(name))

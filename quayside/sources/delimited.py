@@ -2,14 +2,15 @@
 
 Spark's CSV reader takes one header for a whole scan and binds the other files by position, so
 it cannot read files of mixed layouts together, nor tell which of them are at fault. The text
-comes as ``file, line_no, line`` rows and is scanned twice: for its headers, then for its rows.
+comes as ``file, line_no, line`` rows. It is scanned twice and never sorted: for the number of each
+file's header line, then for its rows. In between, only the lines with such low numbers are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.cells import column_positions, has_content, split_cells
@@ -30,14 +31,20 @@ def _content(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame, separator: str) -> DataFrame:
-    """One row per file with content: its ``header`` cells, ``data_rows`` and ``text_bytes``."""
-    files = _content(lines).groupBy("file")
-    return files.agg(
-        split_cells(F.expr("min_by(line, line_no)"), separator).alias("header"),
-        F.expr("min(line_no) AS header_line_no"),
-        F.expr("count(*) - 1 AS data_rows"),
-        F.expr("sum(octet_length(line)) AS text_bytes"),
-        F.expr("collect_set(slice) AS slices"),
+    """One row per file with content: its ``header`` cells and the number of its ``data_rows``."""
+    # An aggregate of nothing but numbers is hashed. One that held text would sort its input.
+    slices = _content(lines).groupBy("file", "slice").agg(F.min("line_no"), F.count("*"))
+    files = slices.toDF("file", "slice", "first", "lines").groupBy("file")
+    outlines = files.agg(
+        F.expr("min(first) AS header_line_no"),
+        F.expr("sum(lines) - 1 AS data_rows"),
+        F.expr("collect_list(slice) AS slices"),
+    )
+    outlines = materialize(outlines, "outlines")
+    latest = outlines.agg(F.max("header_line_no")).scalar()
+    early = lines.where(F.col("line_no") <= latest).withColumnRenamed("line_no", "header_line_no")
+    return outlines.join(early, ["file", "header_line_no"]).select(
+        *outlines.columns, split_cells(F.col("line"), separator).alias("header")
     )
 
 
@@ -45,16 +52,22 @@ class DelimitedFiles:
     """Delimited files whose ``headers`` have been read, as by :func:`file_headers`.
 
     With a ``selection``, which has a ``file`` column, only those files are read. ``headers``
-    then has each row of the selection, with a null header for a file without content.
+    then has each row of the selection, with a null header for a file without content. ``prepare``
+    may change the headers, and add columns that the rows are to carry.
     """
 
-    def __init__(self, lines: DataFrame, separator: str, selection: DataFrame | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        separator: str,
+        selection: DataFrame | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda headers: headers,
+    ):
         self._lines = lines
         self._separator = separator
-        self._carried = ["file"] if selection is None else selection.columns
-        headers = file_headers(lines, separator)
-        if selection is not None:
-            headers = attach(selection, headers, ["file"])
+        found = file_headers(lines, separator)
+        headers = prepare(found if selection is None else attach(selection, found, ["file"]))
+        self._carried = ["file", *(name for name in headers.columns if name not in found.columns)]
         # Once the planner knows their size, it broadcasts the headers if they are few enough and
         # shuffles the lines only if they are not.
         self.headers = materialize(headers, "headers")

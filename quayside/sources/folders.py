@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import random
 import re
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from quayside.threads import call_each
 
-LOCK_LEASE_SECONDS = 600
-_LONGEST_PAUSE_SECONDS = 5.0
-
 
 def escape_glob(uri: str) -> str:
     """``uri`` as Spark's readers need it to take brackets and stars literally."""
@@ -44,6 +40,10 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._path)
+
     def has_file(self, relative_path: str) -> bool:
         """Whether a regular file lies at this path below the folder."""
         return self._fs.isFile(self._new_path(f"{self.uri}/{relative_path}"))
@@ -53,6 +53,27 @@ class Folder:
         listing = self._fs.listStatus(self._path)
         return {entry.getPath().getName(): entry.getModificationTime() for entry in listing}
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files in and below the folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def hand_over(self, child: str, destination: str) -> None:
+        """Move the files in the subfolder ``child`` into ``destination``. Others may be helping."""
+
+        def move(source: Any) -> None:
+            moved = self._new_path(f"{destination}/{source.getName()}")
+            try:
+                self._fs.rename(source, moved)
+            except Py4JJavaError:
+                if not self._fs.exists(moved):
+                    raise
+            if not self._fs.exists(moved):
+                raise OSError(f"Could not move {source.toString()} to {destination}")
+
+        listing = self._fs.listStatus(self._new_path(f"{self.uri}/{child}"))
+        call_each(move, [entry.getPath() for entry in listing])
+
     @contextmanager
     def marker(self, label: str) -> Iterator[str]:
         """Keep an empty file of a new name in the folder during the block, and give that name."""
@@ -72,16 +93,6 @@ class OwnFolder(Folder):
         self.name = _new_name(label)
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
-    def hand_over(self, child: str, destination: str) -> None:
-        """Move the files in the subfolder ``child`` into the folder ``destination``."""
-
-        def move(source: Any) -> None:
-            if not self._fs.rename(source, self._new_path(f"{destination}/{source.getName()}")):
-                raise OSError(f"Could not move {source.toString()} to {destination}")
-
-        listing = self._fs.listStatus(self._new_path(f"{self.uri}/{child}"))
-        call_each(move, [entry.getPath() for entry in listing])
-
     def write_file(self, name: str, content: bytes) -> str:
         """Create a file in the folder and return its absolute URI."""
         with closing(self._fs.create(self._new_path(f"{self.uri}/{name}"), False)) as stream:
@@ -95,27 +106,3 @@ class OwnFolder(Folder):
     def remove_on_exit(self) -> None:
         """Delete the folder when the application ends."""
         self._fs.deleteOnExit(self._path)
-
-
-@contextmanager
-def exclusive(
-    spark: SparkSession, uri: str, lease_seconds: float = LOCK_LEASE_SECONDS
-) -> Iterator[None]:
-    """Hold a short lock that is shared by all processes which can see the folder ``uri``.
-
-    A process files a claim and then lists the folder. It holds the lock if it sees no other
-    claim; otherwise it withdraws its own and tries again. That needs consistent listings but no
-    atomic rename, so it also suits object stores. A claim older than the lease is taken to be
-    that of a dead process and is passed over.
-    """
-    claims = Folder(spark, uri)
-    pause = 0.05
-    while True:
-        with claims.marker("claim") as claim:
-            filed = claims.entries()
-            expired = filed.pop(claim) - lease_seconds * 1000
-            if all(filed_at < expired for filed_at in filed.values()):
-                yield
-                return
-        time.sleep(random.uniform(0, pause))
-        pause = min(pause * 1.5, _LONGEST_PAUSE_SECONDS)

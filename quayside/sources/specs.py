@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 import yaml
@@ -12,11 +13,20 @@ from quayside.sources.folders import escape_glob
 from quayside.sources.frames import local_frame
 
 
+class _TextLoader(yaml.BaseLoader):
+    """Reads every value as text, except for YAML's spellings of null."""
+
+
+_NULL = "tag:yaml.org,2002:null"
+_TextLoader.add_implicit_resolver(_NULL, re.compile("(~|null|Null|NULL|)$"), ["~", "n", "N", ""])
+_TextLoader.add_constructor(_NULL, lambda loader, node: None)
+
+
 def read_specs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per YAML file in ``folder``: its ``name``, ``py_module``, ``image`` and metadata.
 
-    Every value is kept as the text that was written. Two specs for one image are no error here;
-    they make its events ambiguous, and the other images go on.
+    Every value but null is kept as the text that was written. Two specs for one image are no error
+    here; they make its events ambiguous, and the other images go on.
 
     Raises:
         ValueError: A file is not a mapping of those fields.
@@ -28,13 +38,13 @@ def read_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _spec(file_name: str, text: str) -> dict[str, Any]:
     try:
-        fields = yaml.load(text, yaml.BaseLoader)
+        fields = yaml.load(text, _TextLoader)
     except yaml.YAMLError as error:
         raise ValueError(f"The spec {file_name} is not valid YAML: {error}") from error
     if not isinstance(fields, dict):
         raise ValueError(f"The spec {file_name} must be a mapping")
     metadata = fields.get("importer_meta") or {}
-    named = {field: fields.get(field) or None for field in ("name", "py_module", "image")}
+    named = {field: fields.get(field) for field in ("name", "py_module", "image")}
     if not isinstance(metadata, dict) or not _all_text(*named.values(), *metadata.values()):
         raise ValueError(f"The fields and metadata of the spec {file_name} must be plain values")
     entries = [{"key": key, "value": value} for key, value in metadata.items()]

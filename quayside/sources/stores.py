@@ -12,7 +12,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, StringType
 
 from quayside.operators.sizes import fits_broadcast, row_bytes
 from quayside.schemas import FILE_LINES, schema_of
@@ -23,11 +23,12 @@ from quayside.sources.scratch import materialize
 from quayside.threads import call_each
 
 _PATHS = schema_of(file=StringType())
+_LISTING = schema_of(file=StringType(), readable=BooleanType())
 _LOOKUP_THREADS = 32
 
 
 class Opened(NamedTuple):
-    """Which files exist (``file``, each once) and their text (``file, line_no, line``)."""
+    """Which files exist (``file, readable``), and their text (``file, line_no, line``)."""
 
     listing: DataFrame
     lines: DataFrame
@@ -52,11 +53,12 @@ class TableStore:
 
         If they do not, the joins that follow drop the unwanted files instead.
         """
-        paths, path = wanted.select("file"), F.col("file")
+        paths, path = wanted.select("file").distinct(), F.col("file")
         size, first, last = paths.agg(F.sum(row_bytes(_PATHS)), F.min(path), F.max(path)).first()
         # The range reaches the scan, which then skips most of a table that is sorted by path.
         likely = path.endswith(suffix) & path.between(first, last)
-        tables = [self.listing.select("file").where(likely), self.lines.where(likely)]
+        listing = self.listing.selectExpr("file", "true AS readable")
+        tables = [listing.where(likely), self.lines.where(likely)]
         if fits_broadcast(wanted.sparkSession, size or 0):
             tables = [table.join(F.broadcast(paths), "file", "left_semi") for table in tables]
         return Opened(*tables)
@@ -66,9 +68,10 @@ class TableStore:
 class FolderStore:
     """Real files. A path starts with its bucket and is appended to ``base_uri``.
 
-    A path counts as missing if it could leave the base (``..``). So does a file whose name starts
-    with ``_`` or ``.``, from which Spark silently reads nothing, or holds a colon, on which it
-    fails the whole scan. An error of the store itself is raised.
+    A path counts as missing if it could leave the base (``..``). A file is not readable if its name
+    starts with ``_`` or ``.``, from which Spark silently reads nothing, or holds a colon, on which
+    it fails the whole scan. An error of the store itself is raised. A line ends at a line feed,
+    with or without a carriage return before it.
     """
 
     base_uri: str = "s3a://"
@@ -80,24 +83,24 @@ class FolderStore:
         Spark plans a scan from a list of paths in memory, so they are taken a batch at a time.
         """
         spark = wanted.sparkSession
-        listings, texts = [empty_frame(spark, _PATHS)], [empty_frame(spark, FILE_LINES)]
+        listings, texts = [empty_frame(spark, _LISTING)], [empty_frame(spark, FILE_LINES)]
         paths = (row.file for row in wanted.select("file").distinct().toLocalIterator())
         while batch := list(itertools.islice(paths, self.paths_per_scan)):
             found = self.existing(spark, batch)
-            listing = local_frame(spark, ({"file": path} for path in found), _PATHS)
-            listings.append(materialize(listing, "listing"))
-            texts.append(self.read_lines(spark, found))
+            entries = ({"file": path, "readable": _is_readable(path)} for path in found)
+            listings.append(materialize(local_frame(spark, entries, _LISTING), "listing"))
+            texts.append(self._read_lines(spark, filter(_is_readable, found)))
         return Opened(reduce(DataFrame.union, listings), reduce(DataFrame.union, texts))
 
     def existing(self, spark: SparkSession, paths: Iterable[str]) -> list[str]:
-        """The paths that name a readable file."""
+        """The paths that name a file below the base."""
         found = []
-        for bucket, keys in _by_bucket(filter(_is_readable, paths)).items():
+        for bucket, keys in _by_bucket(filter(_stays_inside, paths)).items():
             present = call_each(self._folder(spark, bucket).has_file, keys, _LOOKUP_THREADS)
             found += [bucket + key for key in itertools.compress(keys, present)]
         return found
 
-    def read_lines(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    def _read_lines(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         """The lines of existing files, numbered from 1. Large files are read in parallel."""
         scans = [
             _scan_text(spark, self._folder(spark, bucket).full_uri(), bucket, keys)
@@ -120,17 +123,20 @@ def read_delimited_files(
     separator: str = "\t",
 ) -> DataFrame:
     """Read real files as :meth:`DelimitedFiles.rows` does. A missing one is an error."""
-    store = FolderStore(base_uri)
-    wanted = set(paths)
-    missing = wanted.difference(store.existing(spark, wanted))
-    if missing:
-        raise FileNotFoundError(f"No readable file under {base_uri}: {', '.join(sorted(missing))}")
-    return DelimitedFiles(store.read_lines(spark, wanted), separator).rows(columns)
+    wanted = local_frame(spark, ({"file": path} for path in paths), _PATHS)
+    listing, lines = FolderStore(base_uri).open(wanted, "")
+    missing = wanted.subtract(listing.where("readable").select("file"))
+    if named := ", ".join(row.file for row in missing.orderBy("file").take(20)):
+        raise FileNotFoundError(f"No readable file under {base_uri}: {named}")
+    return DelimitedFiles(lines, separator).rows(columns)
+
+
+def _stays_inside(path: str) -> bool:
+    return not {"", ".", ".."}.intersection(path.split("/"))
 
 
 def _is_readable(path: str) -> bool:
-    steps = path.split("/")
-    return not re.search(r"\A[_.]|:", steps[-1]) and not {"", ".", ".."}.intersection(steps)
+    return not re.search(r"\A[_.]|:", path.rpartition("/")[2])
 
 
 def _by_bucket(paths: Iterable[str]) -> dict[str, list[str]]:
@@ -144,11 +150,12 @@ def _by_bucket(paths: Iterable[str]) -> dict[str, list[str]]:
 
 def _scan_text(spark: SparkSession, folder: str, bucket: str, keys: list[str]) -> DataFrame:
     uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return spark.read.text([escape_glob(f"{folder}/{key}") for key in keys]).select(
+    text = spark.read.text([escape_glob(f"{folder}/{key}") for key in keys], lineSep="\n")
+    return text.select(
         F.concat(F.lit(bucket), F.substr(uri, F.lit(len(folder) + 2))).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+        F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line"),
     )
 
 

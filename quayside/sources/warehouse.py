@@ -2,35 +2,46 @@
 
 Rows of many tables travel in one DataFrame, labelled by ``target_table``. One Spark job writes
 them into a new folder with a subfolder per table, and each table is then pointed at its
-subfolder. A table is therefore always wholly old or wholly new, and a reader that started
-earlier keeps its files. Superseded folders are never deleted here.
+subfolder. A replaced table is therefore always wholly old or wholly new, and a reader that
+started earlier keeps its files. Superseded folders are never deleted here.
+
+Appended files are moved into the table's folder one by one. Whoever reads through a warehouse
+first finishes such a move, even that of a writer that died, and so never sees half of it. A plain
+SQL reader can.
+
+A *note* is a column that a write left in the files beside the table's own, such as the delivery
+that wrote a row. The catalog does not know it, and it is null in rows written without it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.errors import ConcurrentWriteError, SchemaMismatchError
-from quayside.functions.text import check_table_name
-from quayside.schemas import TABLE, labelled
+from quayside.functions.text import check_table_name, quoted
+from quayside.schemas import TABLE, arrival_notes, labelled
 from quayside.sources.catalog import Catalog, TableState
-from quayside.sources.folders import Folder, OwnFolder, escape_glob, exclusive
+from quayside.sources.folders import Folder, OwnFolder, escape_glob
 from quayside.sources.frames import empty_frame
-from quayside.sources.scratch import new_folder
+from quayside.sources.locks import LOCK_LEASE_SECONDS, Lease, exclusive
+from quayside.sources.scratch import is_local, new_folder
 from quayside.threads import call_each
 
 log = logging.getLogger(__name__)
 
+_LONGEST_FOLDER_NAME = 255
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -38,27 +49,34 @@ class Snapshot:
 
     spark: SparkSession
     schema: StructType
+    notes: Sequence[StructField]
     states: Mapping[str, TableState]
-
-    def rows(self, *notes: StructField) -> DataFrame:
-        """The labelled rows of all the tables, with one scan for tables written together.
-
-        A *note* is a column that a write left in the files beside the table's own, such as what
-        a merge did to the row. It is null in rows that were written without it.
-        """
-        schema = labelled(StructType([*self.schema, *notes]))
-        scans = [empty_frame(self.spark, schema)]
-        by_write = defaultdict(list)
-        for name, state in self.states.items():
-            parent, _, leaf = state.location.rpartition("/")
-            if leaf == _subfolder(name):
-                by_write[parent].append(state.location)
-            else:
-                adopted = self.spark.read.schema(schema).parquet(state.location)
-                scans.append(adopted.withColumn(TABLE, F.lit(name)))
-        for parent, paths in by_write.items():
-            scans.append(self.spark.read.schema(schema).option("basePath", parent).parquet(*paths))
-        return reduce(DataFrame.unionByName, scans)
+    _rows: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The labelled rows with their notes, from just the files that the tables had then."""
+        return self._rows
+
+
+def read_folders(
+    spark: SparkSession,
+    locations: Mapping[str, str],
+    schema: StructType,
+    notes: Sequence[StructField] = (),
+) -> DataFrame:
+    """List each table's folder now, and read it labelled. Tables written together share a scan."""
+    schema = labelled(StructType([*schema, *notes]))
+    scans = [empty_frame(spark, schema)]
+    by_write = defaultdict(list)
+    for name, location in locations.items():
+        parent, _, leaf = location.rpartition("/")
+        if leaf == _subfolder(name):
+            by_write[parent].append(location)
+        else:
+            scans.append(spark.read.schema(schema).parquet(location).withColumn(TABLE, F.lit(name)))
+    for parent, paths in by_write.items():
+        scans.append(spark.read.schema(schema).option("basePath", parent).parquet(*paths))
+    return reduce(DataFrame.unionByName, scans)
 
 
 class Warehouse:
@@ -66,16 +84,26 @@ class Warehouse:
 
     ``root`` defaults to the session's warehouse folder and must be the same for all writers of
     a table. ``database_prefix`` is put before every database in the catalog, which lets several
-    warehouses (staging, a trial run) share one catalog.
+    warehouses (staging, a trial run) share one catalog. A writer that stalls for
+    ``lease_seconds`` while it switches tables is taken for dead, and switches no further one.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database_prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        database_prefix: str = "",
+        lease_seconds: float = LOCK_LEASE_SECONDS,
+    ):
         self.spark = spark
         self.catalog = Catalog(spark, database_prefix)
         self.database_prefix = database_prefix
         self.root = Folder(spark, root or spark.conf.get("spark.sql.warehouse.dir")).full_uri()
         if escape_glob(self.root) != self.root:
             raise ValueError(f"The catalog would take this folder for a pattern: {self.root}")
+        if not is_local(spark) and self.root == f"file:{Path('spark-warehouse').absolute()}":
+            raise ValueError("Set spark.sql.warehouse.dir to a folder that all executors share")
+        self._lease_seconds = lease_seconds
         self._writes = Folder(spark, f"{self.root}/{database_prefix}writes")
 
     @classmethod
@@ -84,18 +112,31 @@ class Warehouse:
         folder = new_folder(spark, "warehouse")
         return cls(spark, folder.uri, f"w{folder.name[-12:]}_")
 
+    def can_hold(self, name: str) -> bool:
+        """Whether the store and the catalog have room for a table of this valid name."""
+        folders = (_subfolder(name), f"{self.database_prefix}{name.partition('.')[0]}.db")
+        return max(map(len, folders)) <= _LONGEST_FOLDER_NAME and self.catalog.can_hold(name)
+
     def table(self, name: str) -> DataFrame:
         """The current rows of one table, even if another session wrote it last."""
+        self._settled_states([name])
         self.spark.catalog.refreshTable(self.catalog.sql_name(name))
         return self.spark.table(self.catalog.sql_name(name))
 
-    def snapshot(self, schema: StructType, names: Iterable[str] | None = None) -> Snapshot:
+    def snapshot(
+        self,
+        schema: StructType,
+        names: Iterable[str] | None = None,
+        notes: Sequence[StructField] = (),
+    ) -> Snapshot:
         """Open the named tables, which must have ``schema``, or else all tables that have it."""
-        states = self.catalog.describe(names)
+        states = self._settled_states(names)
         if names is not None:
             _check_columns(states, schema)
         fitting = {name: state for name, state in states.items() if state.holds(schema)}
-        return Snapshot(self.spark, schema, fitting)
+        locations = {name: state.location for name, state in fitting.items()}
+        rows = read_folders(self.spark, locations, schema, notes)
+        return Snapshot(self.spark, schema, notes, fitting, rows)
 
     def ensure(self, names: Iterable[str], schema: StructType) -> list[str]:
         """Create the absent databases and tables, empty. Returns the tables that were created."""
@@ -111,20 +152,21 @@ class Warehouse:
     def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
         """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
         schema = rows.drop(TABLE).schema
-        write, names = self._stage(_in_even_files(rows, tables), tables)
-        with self._lock():
+        write, names = self._stage([self.in_even_files(rows, tables)], tables)
+        with self._lock() as lease:
             states = self.catalog.describe(names)
             _check_columns(states, schema)
-            self._create(names - states.keys(), schema, write)
-            call_each(lambda name: self._switch(name, states[name], write), states)
+            written = self._commit(lease, write, schema, states, names, replaced=names)
+        if written.keys() != names:
+            raise ConcurrentWriteError(names - written.keys(), written)
 
     def replace(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """:meth:`publish` ``rows`` as the whole contents of ``tables``, in files of even size."""
-        self.publish(_in_even_files(rows, tables), tables, based_on)
+        self.publish(self.in_even_files(rows, tables), tables, based_on)
 
     def append(self, rows: DataFrame, tables: Collection[str], based_on: Snapshot) -> None:
         """:meth:`publish` ``rows`` as further rows of ``tables``, in files of even size."""
-        self.publish(_in_even_files(rows, tables), tables, based_on, replace_only=())
+        self.publish(self.in_even_files(rows, tables), tables, based_on, replace_only=())
 
     def publish(
         self,
@@ -132,39 +174,45 @@ class Warehouse:
         tables: Collection[str],
         based_on: Snapshot,
         replace_only: Collection[str] | None = None,
-    ) -> None:
+    ) -> dict[str, str]:
         """Store labelled ``rows``, worked out from ``based_on``, in their present partitions.
 
         They replace the contents of their own tables and of ``tables``. With ``replace_only``,
-        they are added to the others instead, file by file. Columns beyond the schema become notes.
+        they are added to the others instead. Columns beyond the schema become notes. Returns the
+        folder in which each table's new files lie.
 
         Raises:
-            ConcurrentWriteError: Some tables changed since the snapshot and were left alone. The
-                others have been written.
+            ConcurrentWriteError: Some tables changed since the snapshot, or the lock was lost, so
+                they were left alone. The others have been written.
         """
-
-        def change(name: str) -> None:
-            apply = self._switch if name in replaced else self._add_files
-            apply(name, states[name], write)
-
-        write, names = self._stage(rows, tables)
+        write, names = self._stage(_as_declared(rows, based_on), tables)
         replaced = names if replace_only is None else replace_only
-        with self._lock():
+        with self._lock() as lease:
             states = self.catalog.describe(names)
             current = {name for name in names if states.get(name) == based_on.states.get(name)}
-            absent = current - states.keys()
-            self._create(absent, based_on.schema, write)
-            call_each(change, current - absent)
-        if not absent and current.isdisjoint(replaced):
+            written = self._commit(lease, write, based_on.schema, states, current, replaced)
+        if not any(location.startswith(write.uri) for location in written.values()):
             write.remove()
-        if current != names:
-            raise ConcurrentWriteError(names - current)
+        if written.keys() != names:
+            raise ConcurrentWriteError(names - written.keys(), written)
+        return written
+
+    @staticmethod
+    def in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
+        """Have adaptive execution split a large table over many tasks, and a small one not."""
+        return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
-        snapshot = self.snapshot(self.table(name).schema, [name])
+        schema = self.table(name).schema
+        snapshot = self.snapshot(schema, [name], arrival_notes(schema))
         self.replace(snapshot.rows(), [name], based_on=snapshot)
 
+    def is_fragmented(self, name: str, spare_files: int = 64) -> bool:
+        """Whether a table has this many more files than megabytes."""
+        files, size = Folder(self.spark, self.catalog.describe([name])[name].location).usage()
+        return files > spare_files + (size >> 20)
+
     def unused_folders(self, written_before: datetime) -> list[str]:
         """The folders of earlier writes that no table points at. Nothing is deleted.
 
@@ -181,12 +229,26 @@ class Warehouse:
         stored = {_location(write, name) for write in writes for name in _labels_in(write)}
         return sorted(stored - {state.location for state in self.catalog.describe().values()})
 
-    def _stage(self, rows: DataFrame, tables: Collection[str]) -> tuple[OwnFolder, set[str]]:
+    def _settled_states(self, names: Iterable[str] | None) -> dict[str, TableState]:
+        """The tables' states, once the appends that were under way in them have been finished."""
+        states = self.catalog.describe(names)
+        if any(state.open_append for state in states.values()):
+            with self._lock() as lease:
+                for name, state in self.catalog.describe(states).items():
+                    if state.open_append:
+                        self._finish_append(lease, name, state.location, state.open_append)
+                return self.catalog.describe(states)
+        return states
+
+    def _stage(
+        self, parts: Iterable[DataFrame], tables: Collection[str]
+    ) -> tuple[OwnFolder, set[str]]:
         """Write a subfolder for each label and each of ``tables``, where no reader looks yet."""
         expected = {check_table_name(name) for name in tables}
         write = self._new_write()
         try:
-            rows.write.partitionBy(TABLE).parquet(write.uri, compression="snappy")
+            for rows in parts:
+                rows.write.parquet(write.uri, "append", TABLE, compression="snappy")
             written = {check_table_name(label) for label in _labels_in(write)}
         except Exception:
             write.remove()
@@ -194,11 +256,48 @@ class Warehouse:
         self._add_empty_subfolders(write, expected - written)
         return write, expected | written
 
+    def _commit(
+        self,
+        lease: Lease,
+        write: OwnFolder,
+        schema: StructType,
+        states: Mapping[str, TableState],
+        names: set[str],
+        replaced: Collection[str],
+    ) -> dict[str, str]:
+        """Give the tables their staged files while the lease holds. Returns where they went."""
+
+        def change(name: str) -> None:
+            if not lease.renew():
+                return
+            old, new = states[name].location, _location(write, name)
+            if name in replaced:
+                self.catalog.relocate(name, new)
+                log.info("Replaced table %s; its old files stay in %s", name, old)
+            elif Folder(self.spark, new).entries():
+                # From here on the append counts, whoever finishes it.
+                self.catalog.note_append(name, f"{write.name} begun")
+                self._finish_append(lease, name, old, write.name)
+            written[name] = new if name in replaced else old
+
+        absent = names - states.keys() if lease.renew() else set()
+        self._create(absent, schema, write)
+        written = {name: _location(write, name) for name in absent}
+        call_each(change, names & states.keys())
+        return written
+
+    def _finish_append(self, lease: Lease, name: str, location: str, write: str) -> None:
+        staged = Folder(self.spark, f"{self._writes.uri}/{write}")
+        if staged.exists():
+            staged.hand_over(_subfolder(name), location)
+        if lease.renew():
+            self.catalog.note_append(name, write)
+
     def _new_write(self) -> OwnFolder:
         return OwnFolder(self.spark, self._writes.uri, "write")
 
-    def _lock(self) -> AbstractContextManager[None]:
-        return exclusive(self.spark, f"{self.root}/lock")
+    def _lock(self) -> AbstractContextManager[Lease]:
+        return exclusive(self.spark, f"{self.root}/lock", self._lease_seconds)
 
     def _add_empty_subfolders(self, write: OwnFolder, names: Iterable[str]) -> None:
         call_each(lambda name: Folder(self.spark, _location(write, name)).create(), names)
@@ -206,21 +305,20 @@ class Warehouse:
     def _create(self, names: Iterable[str], schema: StructType, write: OwnFolder) -> None:
         self.catalog.create({name: _location(write, name) for name in names}, schema, self.root)
 
-    def _switch(self, name: str, state: TableState, write: OwnFolder) -> None:
-        self.catalog.relocate(name, _location(write, name))
-        log.info("Replaced table %s; its old files stay in %s", name, state.location)
-
-    def _add_files(self, name: str, state: TableState, write: OwnFolder) -> None:
-        if Folder(self.spark, _location(write, name)).entries():
-            # Noted twice, for writers that look before a crash in between or during the move.
-            self.catalog.note_append(name, f"{write.name} begun")
-            write.hand_over(_subfolder(name), state.location)
-            self.catalog.note_append(name, write.name)
-
 
-def _in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
-    """Have adaptive execution split a large table over many tasks and give a small one one file."""
-    return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
+def _as_declared(rows: DataFrame, snapshot: Snapshot) -> list[DataFrame]:
+    """``rows`` in one part for each spelling and order of the columns that their tables have."""
+    tables_of = defaultdict(list)
+    for name, state in snapshot.states.items():
+        tables_of[tuple(state.columns)].append(name)
+    tables_of.pop(tuple(snapshot.schema.names), None)
+    others = [quoted(name) for name in rows.columns if name not in snapshot.schema.names]
+    parts = []
+    for columns, names in tables_of.items():
+        declared = (F.col(quoted(name)).alias(name) for name in columns)
+        parts.append(rows.where(F.col(TABLE).isin(names)).select(*declared, *others))
+        rows = rows.where(~F.col(TABLE).isin(names))
+    return [*parts, rows]
 
 
 def _check_columns(states: Mapping[str, TableState], schema: StructType) -> None:

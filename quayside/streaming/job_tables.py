@@ -1,6 +1,7 @@
 """Keep tables with one row per job, and daily totals, up to date from the event stream.
 
-The state is one small row per job. On a cluster, keep it in RocksDB, as ``build_session`` does.
+The tables are the only state. New jobs are appended and a repeat changes no job's row, so a table
+of jobs is only rewritten when an earlier delivery turns up after a later one.
 """
 
 from pyspark.sql import DataFrame
@@ -8,74 +9,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import MICROS_PER_SECOND, instant, micros_between, utc_day
+from quayside.operators.joins import attach, not_found_in
 from quayside.operators.matching import Keys
 from quayside.operators.ordered import first_per_key, struct_of
+from quayside.operators.sizes import broadcast_if_small
 from quayside.plans.merging import merge_into
 from quayside.plans.records import (
     DAILY_THROUGHPUT,
     FINISHED_JOBS,
     FIRST_DELIVERIES,
+    SEEN_DELIVERIES,
+    add_records,
     replace_records,
 )
 from quayside.schemas import ARRIVAL, JOB
+from quayside.sources.scratch import materialize
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.running import Schedule
 
 LATE_AFTER_SECONDS = 3600
 
 _BY_JOB = Keys([JOB], unique_source=True)
+_DELIVERY = ("delivery_id", "delivered_at", "namespace_prefix", "image", "completion_time")
 
 
 def start_first_deliveries(
     events: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep each job's earliest delivery, and the number of its ``repeats``, in a table.
+    """Keep each job's earliest delivery in one table, and the ids of all deliveries in another."""
+    deliveries = events.select(JOB, *_DELIVERY)
 
-    The stream's state does the counting and the table only takes over its rows, so a batch that
-    runs twice counts nothing twice.
-    """
-    delivery = struct_of(
-        ["delivery_id", "delivered_at", "namespace_prefix", "image", "completion_time"]
-    )
-    jobs = (
-        events.groupBy(JOB)
-        .agg(
-            F.min_by(delivery, struct_of(ARRIVAL)).alias("first"),
-            (F.count("*") - 1).alias("repeats"),
-        )
-        .select(JOB, "first.*", "repeats")
-    )
-    warehouse.ensure([FIRST_DELIVERIES], jobs.schema)
-    return schedule.for_each_batch(
-        jobs, lambda changed: merge_into(warehouse, FIRST_DELIVERIES, changed, _BY_JOB, update=True)
-    )
+    def update(batch: DataFrame) -> None:
+        add_records(warehouse, SEEN_DELIVERIES, batch.select("delivery_id", JOB), ["delivery_id"])
+        news = _new_firsts(batch, warehouse.table(FIRST_DELIVERIES))
+        merge_into(warehouse, FIRST_DELIVERIES, news.drop("displaced"), _BY_JOB, update=True)
+
+    warehouse.ensure([FIRST_DELIVERIES], deliveries.schema)
+    warehouse.ensure([SEEN_DELIVERIES], deliveries.select("delivery_id", JOB).schema)
+    return schedule.for_each_batch(deliveries, update)
+
+
+def first_deliveries(warehouse: Warehouse) -> DataFrame:
+    """Each job's earliest delivery so far, with the number of its ``repeats``."""
+    repeats = warehouse.table(SEEN_DELIVERIES).groupBy(JOB).agg(F.expr("count(*) - 1 AS repeats"))
+    return warehouse.table(FIRST_DELIVERIES).join(repeats, JOB)
 
 
 def start_throughput(events: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep :func:`daily_throughput` in a table, counting each job by its first timed delivery.
 
-    An earlier delivery that turns up late can move a job to another day or image. The totals are
-    therefore summed afresh from the table of jobs, which also makes a repeated batch harmless.
+    An earlier delivery that turns up late can move a job to another day or image. So the days that
+    a batch touches are summed afresh, and the others are left as they are.
     """
     completed_at = instant(F.col("completion_time")).alias("completed_at")
-    timed = events.select(JOB, *ARRIVAL, completed_at, "image", "input_file_count")
-    timed = timed.where("completed_at IS NOT NULL")
-    jobs = first_per_key(timed, [JOB], ARRIVAL)
+    timed = (
+        events.select(JOB, *ARRIVAL, completed_at, "image", "input_file_count")
+        .where("completed_at IS NOT NULL")
+        .withColumn("completion_day", utc_day("completed_at"))
+    )
 
-    def update(changed: DataFrame) -> None:
-        merge_into(warehouse, FINISHED_JOBS, changed, _BY_JOB, update=True)
-        totals = daily_throughput(warehouse.table(FINISHED_JOBS))
-        replace_records(warehouse, DAILY_THROUGHPUT, totals)
+    def update(batch: DataFrame) -> None:
+        jobs = warehouse.table(FINISHED_JOBS)
+        changes = _new_firsts(batch, jobs)
+        news = changes.drop("displaced")
+        days = changes.selectExpr("explode(array(completion_day, displaced.completion_day))")
+        if numbers := days.dropna().distinct().select(F.unix_date("col")).collect():
+            listed = ", ".join(f"date_from_unix_date({row[0]})" for row in numbers)
+            touched = F.expr(f"completion_day IN ({listed})")
+            staying = not_found_in(jobs.where(touched), news, [JOB])
+            summed = daily_throughput(staying.unionByName(news))
+            # The totals go first. Once the jobs have changed, a repeated batch touches no day.
+            others = warehouse.table(DAILY_THROUGHPUT).where(~touched)
+            replace_records(warehouse, DAILY_THROUGHPUT, others.union(summed))
+            merge_into(warehouse, FINISHED_JOBS, news, _BY_JOB, update=True)
 
+    warehouse.ensure([FINISHED_JOBS], timed.schema)
     warehouse.ensure([DAILY_THROUGHPUT], daily_throughput(timed).schema)
-    return schedule.for_each_batch(jobs, update)
+    return schedule.for_each_batch(timed, update)
 
 
 def daily_throughput(jobs: DataFrame) -> DataFrame:
     """By UTC day of completion and image: jobs, their inputs, and jobs announced late."""
     delay = micros_between("completed_at", "delivered_at")
-    return jobs.groupBy(utc_day("completed_at").alias("completion_day"), "image").agg(
+    return jobs.groupBy("completion_day", "image").agg(
         F.count("*").alias("jobs"),
         F.expr("sum(greatest(input_file_count, 0)) AS input_files"),
         F.count_if(delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).alias("late_jobs"),
     )
+
+
+def _new_firsts(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deliveries that are now their job's earliest, each with the one it ``displaced``."""
+    firsts = materialize(first_per_key(deliveries, [JOB], ARRIVAL), "firsts")
+    known = stored.join(broadcast_if_small(firsts.select(JOB)), JOB, "left_semi")
+    compared = attach(firsts, known.select(JOB, F.struct("*").alias("displaced")), [JOB])
+    earlier = struct_of(ARRIVAL) < F.struct(*(f"displaced.{name}" for name in ARRIVAL))
+    return materialize(compared.where(F.isnull("displaced") | earlier), "new-firsts")

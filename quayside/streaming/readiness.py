@@ -1,4 +1,8 @@
-"""Tell when a delivery's files are all in the store, from the streams of events and of files."""
+"""Tell when a delivery's files are all in the store, from the streams of events and of files.
+
+A join of the two streams could never forget anything, because an event may be months late. So the
+query keeps two tables instead: each written file once, and only the paths that are still awaited.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.manifests import listed_files
 from quayside.functions.times import MICROS_PER_SECOND, micros_between
+from quayside.operators.joins import attach
+from quayside.operators.sizes import broadcast_if_small
+from quayside.plans.records import (
+    AWAITED_FILES,
+    SIGHTINGS,
+    WRITTEN_FILES,
+    add_records,
+    replace_records,
+)
 from quayside.schemas import ARRIVAL, JOB
+from quayside.sources.scratch import materialize
+from quayside.sources.warehouse import Warehouse
 from quayside.streaming.running import Schedule
 
 PATIENCE_SECONDS = 3600
@@ -14,41 +29,49 @@ PATIENCE_SECONDS = 3600
 _DELIVERY = (*ARRIVAL, JOB, "reports")
 
 
-def sightings(events: DataFrame, files: DataFrame, suffix: str, salts: int = 8) -> DataFrame:
-    """A row when a delivery with files of this ``suffix`` arrives, and one per file seen in time.
+def start_watching(
+    events: DataFrame, files: DataFrame, suffix: str, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
+    """Record for each listed file with this ``suffix`` when it was written, or that it is awaited.
 
-    A file is in time if it is written before the event or within an hour after it. The two
-    streams may interleave in any way. The deliveries that wait for one file are spread over
-    ``salts`` partitions of the join's state, at the price of as many copies of each path.
+    The two streams may interleave in any way, and a batch may run twice.
     """
-    deliveries = (
-        events.withColumn("files", listed_files(suffix))
-        .withColumn("reports", F.size("files").cast("bigint"))
-        .where("reports > 0")
-    )
-    awaited = deliveries.selectExpr(
-        *_DELIVERY, "explode(files) AS file", f"pmod(hash(delivery_id), {salts}) AS salt"
-    )
-    written = files.where(F.col("file").endswith(suffix)).selectExpr(
-        "file", "modified_at", f"explode(sequence(0, {salts - 1})) AS salt"
+    listed = events.withColumn("files", listed_files(suffix)).selectExpr(
+        *ARRIVAL, JOB, "bigint(size(files)) AS reports", "explode(files) AS file"
     )
-    in_time = micros_between("delivered_at", "modified_at") <= PATIENCE_SECONDS * MICROS_PER_SECOND
-    seen = awaited.join(written, ["file", "salt"]).where(in_time).drop("salt")
-    return deliveries.select(*_DELIVERY).unionByName(seen, allowMissingColumns=True)
+    written = files.where(F.col("file").endswith(suffix)).select("file", "modified_at")
+    both = listed.unionByName(written, allowMissingColumns=True)
 
+    def update(batch: DataFrame) -> None:
+        add_records(
+            warehouse, WRITTEN_FILES, batch.where("reports IS NULL")[written.columns], ["file"]
+        )
+        new = batch.where("reports IS NOT NULL")[listed.columns]
+        awaited = warehouse.table(AWAITED_FILES).union(new).distinct()
+        paths = broadcast_if_small(awaited.select("file").distinct())
+        known = warehouse.table(WRITTEN_FILES).join(paths, "file", "left_semi")
+        looked_up = materialize(attach(awaited, known, ["file"]), "awaited")
+        seen = F.isnotnull("modified_at")
+        add_records(warehouse, SIGHTINGS, looked_up.where(seen), ["delivery_id", "file"])
+        replace_records(warehouse, AWAITED_FILES, looked_up.where(~seen)[listed.columns])
 
-def start_ledger(seen: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
-    """Append the :func:`sightings` to the ledger in ``folder``, exactly once."""
-    return schedule.start(seen.writeStream.format("parquet").option("path", folder))
+    warehouse.ensure([AWAITED_FILES], listed.schema)
+    warehouse.ensure([SIGHTINGS], both.schema)
+    return schedule.for_each_batch(both, update)
 
 
-def readiness(ledger: DataFrame) -> DataFrame:
+def readiness(warehouse: Warehouse) -> DataFrame:
     """Whether each delivery was ``ready`` at once, ``waited`` for its files, or ``timed_out``.
 
-    A delivery that is still within its hour shows as ``timed_out`` until its files are seen.
+    A file is in time if it is written before the event or within an hour after it. A delivery that
+    is still within its hour shows as ``timed_out`` until its files are seen.
     """
-    deliveries = ledger.groupBy(*_DELIVERY).agg(
-        F.count_distinct("file").alias("in_time"), F.max("modified_at").alias("last_written")
+    listed = warehouse.table(SIGHTINGS).unionByName(
+        warehouse.table(AWAITED_FILES), allowMissingColumns=True
+    )
+    in_time = micros_between("delivered_at", "modified_at") <= PATIENCE_SECONDS * MICROS_PER_SECOND
+    deliveries = listed.groupBy(*_DELIVERY).agg(
+        F.count_if(in_time).alias("in_time"), F.max("modified_at").alias("last_written")
     )
     return deliveries.selectExpr(
         "delivery_id",

@@ -4,6 +4,7 @@ import io
 import math
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
+from quayside.jobs.expected import own_sql, shared_steps
 from quayside.sources.dataset import TABLES
 from quayside.sources.frames import local_frame
 
@@ -68,15 +70,24 @@ def executed_plan(rows) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
-def run_sql(folder, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables in ``folder``."""
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
-        return database.sql(sql).to_arrow_table()
+def expected_rows(folder: str, job: str) -> pa.Table:
+    """What the job's SQL gives on the input tables in ``folder``."""
+    return _database(folder).sql(own_sql(job)).to_arrow_table()
+
+
+@cache
+def _database(folder: str):
+    """The input tables, and each shared step stored as a table of its own."""
+    database = duckdb.connect()
+    database.execute("SET TimeZone = 'UTC'")
+    # The cache between operators trips an internal assertion on the output of some joins.
+    database.execute("SET enable_caching_operators = false")
+    for name in TABLES:
+        path = Path(folder) / f"{name}.parquet"
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+    for name, sql in shared_steps().items():
+        database.execute(f"CREATE TABLE {name} AS {sql}")
+    return database
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -6,9 +6,9 @@ import math
 
 import pytest
 
-from quayside import FolderStore, read_delimited_files, read_specs
+from quayside import QUALITY, FolderStore, read_delimited_files, read_specs, screen_events
 from quayside.sources.export import read_export, write_export
-from tests.samples import write_file
+from tests.samples import report, write_file
 from tests.support import bag, configured, frame, records
 
 
@@ -71,7 +71,22 @@ def test_only_plain_files_below_the_base_count_as_existing(spark, tmp_path):
         write_file(tmp_path, path, ["A"])
     wanted = ["b/fine", "b/_hidden", "b/a:b", "b/folder", "b/../../outside", "/b/fine"]
     wanted += ["../outside"]
-    assert FolderStore(str(tmp_path / "base")).existing(spark, wanted) == ["b/fine"]
+    store = FolderStore(str(tmp_path / "base"), paths_per_scan=3)
+    listing = store.open(frame(spark, "file string", zip(wanted)), "").listing
+    assert dict(listing.collect()) == {"b/fine": True, "b/_hidden": False, "b/a:b": False}
+
+
+def test_a_file_that_spark_cannot_read_has_a_fault_of_its_own(scenario, tmp_path):
+    for start in ("10:30_", "_", ""):
+        event = scenario.send("job", None, suffix=start + QUALITY.suffix)
+        write_file(tmp_path, event["outputs"][0]["file"], report(a=1))
+    intake = screen_events(scenario.events, scenario.specs, FolderStore(str(tmp_path)), QUALITY)
+    assert bag(intake.deliveries.select("fault")) == {("unreadable_file",): 2, (None,): 1}
+
+
+def test_a_carriage_return_stays_inside_its_cell(tmp_path, read):
+    path = write_file(tmp_path, "b/f", ["A,B", "1,x\ry"], line_end="\r\n")
+    assert bag(read(path)) == bag([(path, 2, "1", "x\ry")])
 
 
 # Made-up text with everything that delimited formats tend to mangle.

@@ -1,5 +1,7 @@
 """Imports of many deliveries at once: their policies, their guards and their records."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -11,15 +13,20 @@ from quayside import (
     FolderStore,
     Importer,
     import_deliveries,
+    run_import,
     schemas,
     screen_events,
 )
+from quayside.importers.versioned_quality import versioned_quality
 from quayside.jobs import imports
 from quayside.jobs.setup import all_rows, loaded_warehouse
 from quayside.plans import guarded, records, repairs
 from quayside.plans.unchecked import import_unchecked
+from quayside.sources import scratch
 from quayside.sources.dataset import Dataset
 from quayside.sources.frames import local_frame
+from quayside.streaming.imports import start_imports
+from quayside.streaming.running import Inbox, Schedule
 from tests import one_by_one
 from tests.dirty_data import dirty_tables, write_tables
 from tests.samples import HEADER, POND, held, line, report, spec, statuses, store_rows, write_file
@@ -66,6 +73,68 @@ def test_a_refused_delivery_does_not_count_against_later_ones(scenario, warehous
     )
 
 
+def test_a_long_chain_of_contested_deliveries_takes_few_passes(scenario, warehouse):
+    for number in range(200):
+        scenario.send(f"j{number}", [HEADER, *(line(f"n{number + step}") for step in (0, 0, 1))])
+    with scratch.scratch_scope() as scope:
+        import_unchecked(scenario.intake(), warehouse)
+    assert statuses(warehouse) == ["sound", "ambiguous_match"] * 100
+    assert sum(folder.name.startswith(("claims", "edges")) for folder in scope.folders) <= 10
+
+
+def test_a_name_too_long_for_the_store_fails_only_its_own_delivery(scenario, warehouse):
+    scenario.send("long", report(a=1), namespace_prefix="u" * 264)
+    scenario.send("pond", report(a=2))
+    import_deliveries(scenario.intake(), warehouse)
+    assert statuses(warehouse) == ["unusable_target", "sound"]
+    assert held(warehouse) == bag([("a", "pond", 2)])
+
+
+def test_a_tenants_own_table_keeps_its_columns_and_no_other_appears(spark, scenario, warehouse):
+    declared = StructType([*reversed(QUALITY.columns.fields)]).add("Source_Job", "string")
+    warehouse.ensure([POND], declared)
+    scenario.send("pond", [f"{HEADER}\tsource_job", f"{line('a', 2)}\tforged"])
+    scenario.send("lake", report(a=1), namespace_prefix="u_lake__")
+    importer = replace(QUALITY, lineage_column="source_job", creates_tables=False)
+    import_deliveries(screen_events(*scenario.inputs[:3], importer), warehouse)
+
+    table = warehouse.table(POND)
+    assert table.schema == declared
+    assert spark.read.parquet(*table.inputFiles()).columns[:15] == declared.names
+    assert table.select("Name", "Source_Job", "Genome_Size").collect() == [("a", "pond", 2)]
+    assert statuses(warehouse) == ["sound", "no_such_table"]
+    assert warehouse.catalog.table_names() == [records.IMPORT_LOG, POND]
+
+
+def test_own_processing_serves_the_batch_the_stream_and_one_job(
+    spark, scenario, warehouse, tmp_path
+):
+    labels = [{"image_digest": label, "version_label": label} for label in ("1.0.0", "1.2.0")]
+    importer = versioned_quality(local_frame(spark, labels, schemas.IMAGE_VERSIONS))
+    old_style = [HEADER.replace("Name", "name"), line("a", Contamination=17)]
+    event = scenario.send("scaled", old_style, image_digest="1.2.0")
+    scenario.resend(event, job_id="plain", image_digest="1.0.0", namespace_prefix="u_lake__")
+    scenario.resend(event, job_id="unknown", image_digest="other")
+
+    def results(table):
+        return bag(warehouse.table(table)[["job_id", "contamination", "version_label", "team"]])
+
+    import_deliveries(screen_events(*scenario.inputs[:3], importer), warehouse)
+    assert statuses(warehouse) == ["sound", "sound", "missing_columns"]
+    assert results(POND) == bag([("scaled", 10, "1.2.0", None)])
+    assert results("u_lake__lab.quality") == bag([("plain", 17, "1.0.0", None)])
+
+    inbox = Inbox(spark, str(tmp_path / "events"), schemas.JOB_EVENTS)
+    inbox.put(scenario.frame_of(scenario.resend(event, job_id="streamed")))
+    inputs = inbox.stream(), scenario.specs, scenario.store, importer
+    start_imports(*inputs, warehouse, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    assert results(POND) == bag([("streamed", 10, "1.2.0", None)])
+
+    options = {"importer": importer, "store": scenario.store, "warehouse": warehouse}
+    run_import(lambda: spark, event, {"deltatable": "lab.quality", "team": "algae"}, **options)
+    assert results(POND) == bag([("scaled", 10, "1.2.0", "algae")])
+
+
 def test_each_fault_is_logged_and_stops_nothing(scenario, warehouse):
     scenario.send("no files")
     scenario.send("bad target", report(a=1), namespace_prefix="U!")
@@ -102,7 +171,7 @@ def test_resending_an_event_does_not_multiply_the_rows_that_are_read(scenario):
     event = scenario.send("job", report(a=1, b=1))
     for number in range(50):
         scenario.resend(event, job_id=f"copy {number}")
-    assert bag(scenario.intake().rows.select("job_id")) == {("copy 49",): 2}
+    assert bag(scenario.intake().sound_rows().select("job_id")) == {("copy 49",): 2}
 
 
 @pytest.mark.parametrize(

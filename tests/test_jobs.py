@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quayside.jobs import JOBS
-from quayside.jobs.expected import expected_sql, has_expected_sql
-from tests.support import assert_same_table, run_sql
+from quayside.jobs.expected import has_expected_sql
+from tests.support import assert_same_table, expected_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["sample", "dirty"])
 @pytest.mark.parametrize("job", [name for name in JOBS if has_expected_sql(name)])
 def test_job_agrees_with_its_sql(results, folders, job, data):
-    assert_same_table(results[job, data].result(), run_sql(folders[data], expected_sql(job)))
+    assert_same_table(results[job, data].result(), expected_rows(folders[data], job))
 
 
 def test_only_sequential_approximate_and_learned_jobs_have_no_sql():

@@ -10,17 +10,21 @@ from quayside import (
     AmbiguousMergeError,
     Condition,
     Keys,
-    Near,
+    NoSuchTableError,
     SchemaMismatchError,
     merge_into,
     merge_into_each,
 )
 from quayside.operators.merge import OUTCOME, Merge
-from tests.support import bag, frame
+from quayside.operators.ordered import LARGE_GROUP_ROWS
+from quayside.operators.sizes import BROADCAST_LIMIT
+from tests.support import bag, configured, frame
 
 COLUMNS = "name string, size int, note string"
 LABELLED = f"target_table string, {COLUMNS}"
 SIMILAR = "t.name = s.name AND 10 * abs(t.size - s.size) <= t.size"
+SHIFTED = "t.name = s.name AND s.size = t.size + 10"
+EITHER = "t.name = s.name AND t.size > 9 OR t.size = s.size"
 
 RULES = {
     "key": (Keys(["name"]), "t.name = s.name"),
@@ -28,8 +32,11 @@ RULES = {
     "two keys": (Keys(["name", "size"]), "t.name = s.name AND t.size = s.size"),
     "null-safe key": (Keys(["name"], null_safe=True), "t.name IS NOT DISTINCT FROM s.name"),
     "default aliases": ("target.NAME == source.Name", "t.name = s.name"),
-    "inequality": (Condition(SIMILAR, "t", "s"), SIMILAR),
-    "neighbours only": (Condition(SIMILAR, "t", "s", Near(["name"], "size")), SIMILAR),
+    "null-safe text": ("source.name <=> target.name", "t.name IS NOT DISTINCT FROM s.name"),
+    "inequality": (Condition(f"{SIMILAR} + 0", "t", "s"), SIMILAR),
+    "neighbours only": (Condition(SIMILAR, "t", "s"), SIMILAR),
+    "far from its neighbours": (Condition(SHIFTED, "t", "s"), SHIFTED),
+    "either of two": (Condition(EITHER, "t", "s"), EITHER),
     "no equality": ("target.size > source.size + 4", "t.size > s.size + 4"),
 }
 
@@ -47,9 +54,10 @@ def random_tables(rng, note: str) -> list[tuple]:
 def test_merges_agree_with_sql_merge(spark, rule, sql):
     rng = random.Random(7)
     target, source = random_tables(rng, "old"), random_tables(rng, None)
-    merge = Merge(frame(spark, LABELLED, target), frame(spark, LABELLED, source), rule)
+    with configured(spark, {LARGE_GROUP_ROWS: "50"}):
+        merge = Merge(frame(spark, LABELLED, target), frame(spark, LABELLED, source), rule)
 
-    on = f"t.target_table = s.target_table AND {sql}"
+    on = f"t.target_table = s.target_table AND ({sql})"
     with duckdb.connect() as database:
         for table, rows in {"t": target, "s": source, "appended": target}.items():
             database.from_arrow(frame(spark, LABELLED, rows).toArrow()).create(table)
@@ -77,6 +85,71 @@ def test_a_key_with_very_many_rows_on_both_sides_is_not_paired_up(spark, rule):
     assert merge.inserted().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "rest, band",
+    [
+        ("abs(t.size - s.size) < 3", "size"),
+        ("0.01 * S.Size >= abs(CAST(s.size AS bigint) - t.size)", "size"),
+        ("abs(t.size - s.size) <= 2 * t.size", None),
+        ("abs(t.size - s.size) >= 3", None),
+        ("abs(t.size - t.size) <= 3", None),
+        ("abs(t.note - s.note) <= 3", None),
+        ("abs(t.size - s.size) <= 3 AND s.note = 'x'", None),
+    ],
+)
+def test_only_true_bands_are_matched_by_neighbours(spark, rest, band):
+    shape = Condition(f"(t.name = s.name) AND {rest}", "t", "s").shape(frame(spark, COLUMNS, []))
+    assert (shape.equal, shape.band) == (["name"], band)
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_rows_outcomes_snapshots_and_files_are_the_same_at_any_size(spark, warehouse, limit):
+    def upsert(*row):
+        return merge_into(warehouse, "db.t", frame(spark, COLUMNS, [row]), Keys(["name"]), True)
+
+    warehouse.overwrite(frame(spark, LABELLED, [("db.t", "a", 1, None)]))
+    before = warehouse.snapshot(warehouse.table("db.t").schema)
+    with configured(spark, {BROADCAST_LIMIT: limit}):
+        results = [upsert("b", 1), upsert("c", 1), upsert("a", 1)]
+        assert set(before.rows().inputFiles()) < set(warehouse.table("db.t").inputFiles())
+        results += [upsert("b", 2), upsert("d", 1)]
+    assert bag(before.rows()) == bag([("db.t", "a", 1, None)])
+    assert [
+        dict(result.outcomes().select("name", OUTCOME.name).collect()) for result in results
+    ] == [
+        {"a": "kept", "b": "inserted"},
+        {"a": "kept", "b": "kept", "c": "inserted"},
+        {"a": "replaced", "b": "kept", "c": "kept"},
+        {"a": "kept", "b": "replaced", "c": "kept"},
+        {"a": "kept", "b": "kept", "c": "kept", "d": "inserted"},
+    ]
+
+
+@pytest.mark.parametrize("on", ["target.name = source.name", "lower(target.name) = source.name"])
+def test_a_merge_that_changes_nothing_writes_nothing(spark, warehouse, on):
+    rows = [("a", 1, None), ("b", None, "x")]
+    merge_into(warehouse, "db.t", frame(spark, COLUMNS, rows), on, create=True)
+    files = set(warehouse.table("db.t").inputFiles())
+    for source in (rows, []):
+        merge_into(warehouse, "db.t", frame(spark, COLUMNS, source), on, update=True)
+        assert set(warehouse.table("db.t").inputFiles()) == files
+    merge_into(warehouse, "db.t", frame(spark, COLUMNS, [("c", 1, None)]), on, update=True)
+    assert set(warehouse.table("db.t").inputFiles()) > files
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark, warehouse):
+    for row in [(1, 7, None, [None]), (1, None, 7, [None]), (1, None, 7, [])]:
+        source = frame(spark, "key int, a int, b int, c array<int>", [row])
+        merge_into(warehouse, "db.t", source, Keys(["key"]), update=True, create=True)
+        assert warehouse.table("db.t").collect() == [row]
+
+
+def test_a_mistyped_table_name_creates_nothing(spark, warehouse):
+    with pytest.raises(NoSuchTableError, match="db.typo"):
+        merge_into(warehouse, "db.typo", frame(spark, COLUMNS, [("a", 1, None)]), Keys(["name"]))
+    assert warehouse.catalog.table_names() == []
+
+
 def test_a_stored_row_of_higher_precedence_stays(spark):
     target = frame(spark, COLUMNS, [("a", 5, "old"), ("b", 5, "old"), ("c", None, "old")])
     source = frame(spark, COLUMNS, [("a", 4, "new"), ("b", 6, "new"), ("c", 1, "new")])
@@ -87,7 +160,7 @@ def test_a_stored_row_of_higher_precedence_stays(spark):
 def test_the_default_merge_only_inserts_and_an_update_replaces_rows_whole(spark, warehouse):
     first, second = [("a", 1, "x"), ("a", 1, "x")], [("a", 2, None), ("b", 2, None)]
     on = "target.name = source.name"
-    merge_into(warehouse, "db.t", frame(spark, COLUMNS, first), on)
+    merge_into(warehouse, "db.t", frame(spark, COLUMNS, first), on, create=True)
     merge_into(warehouse, "db.t", frame(spark, COLUMNS, second), on)
     assert bag(warehouse.table("db.t")) == bag([*first, second[1]])
     reordered = frame(spark, COLUMNS, second).select("note", "size", "name")
@@ -130,7 +203,7 @@ def test_columns_of_any_name_and_type_are_merged(spark, warehouse):
     columns = "`a.b` int, outcome string, tags map<string,int>, parts array<struct<n:int>>"
     for text in ("old", "new"):
         source = frame(spark, columns, [(1, text, {text: 1}, [{"n": 1}])])
-        merge_into(warehouse, "db.t", source, "target.`a.b` = source.`a.b`", update=True)
+        merge_into(warehouse, "db.t", source, "target.`a.b` = source.`a.b`", True, create=True)
     assert warehouse.table("db.t").collect() == source.collect()
 
 

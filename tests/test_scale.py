@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from quayside import Keys, merge_into_each
 from quayside.jobs import JOBS
-from quayside.jobs.expected import expected_sql
+from quayside.operators import matching
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import LARGE_GROUP_ROWS, OrderedScan, last_per_key
-from quayside.operators.sizes import BROADCAST_LIMIT, measured_bytes
-from quayside.plans.importing import winning_rows
+from quayside.operators.sizes import BROADCAST_LIMIT
+from quayside.reports import history
+from quayside.sources import delimited
 from quayside.sources.dataset import Dataset
-from quayside.sources.delimited import DelimitedFiles
+from quayside.sources.delimited import DelimitedFiles, file_headers
 from quayside.sources.scratch import materialize
-from tests.samples import HEADER, POND, line
-from tests.support import assert_same_table, configured, executed_plan, frame, run_sql
+from tests.samples import report
+from tests.support import assert_same_table, bag, configured, executed_plan, expected_rows, frame
 
 ROWS = 240_000
 
@@ -42,6 +43,22 @@ def skewed(spark):
     return spark.range(0, ROWS, 1, 16).selectExpr(name, "xxhash64(id) AS value")
 
 
+@pytest.fixture
+def stored_by(monkeypatch):
+    """Watch a module, and get the plans that it materializes by their labels."""
+
+    def watch(module) -> dict:
+        def record(rows, label):
+            plans[label] = rows
+            return materialize(rows, label)
+
+        plans = {}
+        monkeypatch.setattr(module, "materialize", record)
+        return plans
+
+    return watch
+
+
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns)).toPandas()
@@ -92,11 +109,60 @@ def test_a_small_upsert_only_rewrites_the_tables_in_which_it_matches(spark, ware
     assert missed.count() == 101 and len(before["db.missed"] ^ set(missed.inputFiles())) == 1
 
 
-def test_the_size_of_an_intake_is_an_upper_bound(scenario):
-    scenario.send("j" * 500, [HEADER, line("a", Additional_Notes="\u00e9" * 5000), "b", "c"])
+def test_an_equality_in_text_is_planned_like_keys(as_if_large, skewed):
+    def steps(on):
+        return re.findall("Exchange|Join", executed_plan(Merge(few, few, on).upserted()))
+
+    few = materialize(skewed.limit(100), "few")
+    assert steps("target.name = source.name") == steps(Keys(["name"]))
+
+
+def test_a_key_with_many_values_is_compared_in_many_tasks(spark, as_if_large):
+    sizes = spark.range(20_000).selectExpr("'hot' AS name", "int(id) AS size")
+    merge = Merge(sizes, sizes, "target.name = source.name AND source.size > target.size + 19990")
+    assert (merge.matched().count(), merge.inserted().count()) == (9, 19_991)
+    held, *_ = matching._in_blocks(sizes, sizes.withColumn("_id", F.lit(0)), ["name"], ["size"])
+    assert largest_share(held) < 0.1
+
+
+def test_the_range_of_a_batch_reaches_the_scan_of_the_log(spark):
+    log, batch = materialize(spark.range(1000), "log"), spark.range(990, 1010)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(
+            Merge(log, batch, Keys(["id"], null_safe=True).measured(batch)).inserted()
+        )
+    assert "GreaterThanOrEqual(id,990)" in plan
+
+
+def test_a_file_with_many_companions_is_stored_once(scenario):
+    hot = scenario.send("hot", report(**{f"g{number}": 1 for number in range(2000)}))
+    for number in range(100):
+        event = scenario.send(
+            f"job {number}", report(**{"g7" if number == 99 else f"c{number}": 2})
+        )
+        event["outputs"] = event["outputs"] + hot["outputs"]
     intake = scenario.intake()
-    size = measured_bytes(winning_rows(intake, intake.rows))
-    assert 10_000 < size <= intake.bytes_by_target[POND]
+    assert intake.file_rows.count() == 2100
+    assert bag(intake.deliveries.select("fault")) == {(None,): 100, ("bad_names",): 1}
+    assert bag(intake.sound_rows().where("genome_size = 1").select("job_id")) == {("job 98",): 2000}
+
+
+def test_headers_are_found_without_sorting_the_text(spark, dirty_dir, stored_by):
+    plans = stored_by(delimited)
+    file_headers(Dataset(spark, dirty_dir).lines, "\t")
+    first_stage = executed_plan(plans["outlines"]).rpartition("Exchange")[2]
+    assert re.findall(r"\w*Aggregate|Sort", first_stage) == ["HashAggregate"]
+
+
+def test_names_in_three_files_are_followed_through_resends_together(scenario, stored_by):
+    names = {f"g{number}": 1 for number in range(2000)}
+    events = [scenario.send(f"job {number}", report(**names)) for number in range(3)]
+    for number in range(300):
+        scenario.resend(events[number % 3])
+    intake, plans = scenario.intake(), stored_by(history)
+    counts = history.merge_counts(intake, intake.sound_rows().limit(0))
+    assert plans["writers"].count() == 303
+    assert bag(counts.select("taken_over_rows")) == {(0,): 1, (2000,): 302}
 
 
 def test_a_huge_file_is_parsed_by_many_tasks(spark, as_if_large):
@@ -140,7 +206,7 @@ def test_results_are_the_same_with_no_broadcast_and_every_group_sliced(spark, di
     }
     with configured(spark, settings):
         result = JOBS[job](spark, dirty_dir).toArrow()
-    assert_same_table(result, run_sql(dirty_dir, expected_sql(job)))
+    assert_same_table(result, expected_rows(dirty_dir, job))
 
 
 def test_wanted_paths_reach_the_scan_and_are_only_broadcast_while_few(spark, dirty_dir):

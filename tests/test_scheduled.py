@@ -2,9 +2,20 @@
 
 import pytest
 
-from quayside import ANY_IMPORT_ORDER, QUALITY, TAXONOMY, Warehouse, import_pending, run_importers
+from quayside import (
+    ANY_IMPORT_ORDER,
+    QUALITY,
+    TAXONOMY,
+    Warehouse,
+    import_pending,
+    run_import,
+    run_importers,
+    schemas,
+)
 from quayside.plans.records import UNCLAIMED_EVENTS
 from quayside.plans.scheduled import import_steps
+from quayside.streaming.imports import start_imports
+from quayside.streaming.running import Inbox, Schedule
 from tests.samples import CALL_HEADER, POND, held, report, statuses, store_rows
 from tests.support import bag
 
@@ -41,15 +52,31 @@ def test_logged_deliveries_are_skipped_unless_their_fault_is_to_be_retried(scena
     assert statuses(warehouse) == ["missing_file", "sound", "sound"]
 
 
-def test_a_plain_table_joins_the_schedule_once_it_has_the_arrival_columns(scenario, warehouse):
-    store_rows(warehouse, [("a", "old", 1), ("b", "old", 1)])
-    warehouse.spark.sql(
-        f"ALTER TABLE {warehouse.catalog.sql_name(POND)} "
-        "ADD COLUMNS (delivered_at timestamp, delivery_id bigint)"
-    )
+def test_all_entry_points_take_turns_on_one_plain_table(spark, scenario, warehouse, tmp_path):
+    store_rows(warehouse, [("a", "old", 0), ("d", "old", 0)])
+    early, late = scenario.send("early", report(a=1, b=1)), scenario.send("late", report(a=2))
+    direct = scenario.send("direct", report(d=3))
+    _, *others = scenario.inputs
+    import_pending(scenario.frame_of(late), *others, warehouse)
+    metadata = {"deltatable": "lab.quality"}
+    run_import(lambda: spark, direct, metadata, store=scenario.store, warehouse=warehouse)
+    warehouse.compact(POND)
+    inbox = Inbox(spark, str(tmp_path / "events"), schemas.JOB_EVENTS)
+    inbox.put(scenario.frame_of(early))
+    schedule = Schedule(str(tmp_path / "progress"))
+    start_imports(inbox.stream(), *others, warehouse, schedule).awaitTermination()
+    assert held(warehouse) == bag([("a", "late", 2), ("b", "early", 1), ("d", "direct", 3)])
+    assert warehouse.table(POND).schema == QUALITY.table_schema
+
+
+def test_a_delivery_is_taken_up_again_once_its_table_is_mended(spark, scenario, warehouse):
+    warehouse.ensure([POND], TAXONOMY.table_schema)
     scenario.send("new", report(a=2))
     import_pending(*scenario.inputs, warehouse)
-    assert held(warehouse) == bag([("a", "new", 2), ("b", "old", 1)])
+    spark.sql(f"DROP TABLE {warehouse.catalog.sql_name(POND)}")
+    import_pending(*scenario.inputs, warehouse)
+    assert statuses(warehouse) == ["sound", "unfit_table"]
+    assert held(warehouse) == bag([("a", "new", 2)])
 
 
 def test_a_broken_importer_does_not_stop_the_others(scenario, warehouse):

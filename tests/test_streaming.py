@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside import QUALITY, schemas
-from quayside.plans.records import DAILY_THROUGHPUT, FIRST_DELIVERIES
+from quayside.plans.records import AWAITED_FILES, DAILY_THROUGHPUT, FIRST_DELIVERIES, WRITTEN_FILES
 from quayside.sources.frames import local_frame
 from quayside.streaming import imports, job_tables, readiness
 from quayside.streaming.running import Inbox, Schedule
@@ -69,7 +69,7 @@ def test_a_first_delivery_that_turns_up_late_takes_over(scenario, warehouse, inb
     second = scenario.resend(first, delivered_at=START + timedelta(days=400))
     events = inbox.stream()
     play(lambda: job_tables.start_first_deliveries(events, warehouse, schedule), [second], [first])
-    jobs = warehouse.table(FIRST_DELIVERIES).select("job_id", "delivery_id", "repeats")
+    jobs = job_tables.first_deliveries(warehouse).select("job_id", "delivery_id", "repeats")
     assert bag(jobs) == bag([("job", 0, 1)])
 
 
@@ -83,7 +83,36 @@ def test_a_late_delivery_can_move_a_job_to_another_day(scenario, warehouse, inbo
     assert bag(warehouse.table(DAILY_THROUGHPUT)) == bag([(date(2025, 1, 9), "assess", 2, 4, 1)])
 
 
-def test_files_count_whether_they_come_before_or_after(spark, scenario, inbox, schedule, tmp_path):
+def test_a_repeat_rewrites_no_file_of_the_jobs(scenario, warehouse, inbox, schedule):
+    files = []
+    for event in (first := scenario.send("job"), scenario.resend(first)):
+        inbox.put(scenario.frame_of(event))
+        job_tables.start_first_deliveries(inbox.stream(), warehouse, schedule).awaitTermination()
+        files.append(warehouse.table(FIRST_DELIVERIES).inputFiles())
+    assert files[0] == files[1]
+
+
+def test_an_event_months_late_has_only_its_own_day_summed(
+    scenario, warehouse, inbox, schedule, play, monkeypatch
+):
+    def watched(jobs, total=job_tables.daily_throughput):
+        if not jobs.isStreaming:
+            summed.append({row.job_id for row in jobs.collect()})
+        return total(jobs)
+
+    summed, much_later = [], START + timedelta(days=200)
+    monkeypatch.setattr(job_tables, "daily_throughput", watched)
+    on_time = [scenario.send(f"day {n}", completion_time=f"2025-01-0{n}T12:00Z") for n in (1, 2)]
+    late = scenario.send("late", completion_time="2025-01-01T13:00Z", delivered_at=much_later)
+    play(lambda: job_tables.start_throughput(inbox.stream(), warehouse, schedule), on_time, [late])
+    assert summed == [{"day 1", "day 2"}, {"day 1", "late"}]
+    totals = warehouse.table(DAILY_THROUGHPUT).select("completion_day", "jobs")
+    assert bag(totals) == bag([(date(2025, 1, 1), 2), (date(2025, 1, 2), 1)])
+
+
+def test_files_count_whether_they_come_before_or_after(
+    spark, scenario, warehouse, inbox, schedule, tmp_path
+):
     hour = timedelta(hours=1)
     delays = {"old": -9000 * hour, "just in time": hour, "late": hour + timedelta(microseconds=1)}
     written = []
@@ -93,16 +122,18 @@ def test_files_count_whether_they_come_before_or_after(spark, scenario, inbox, s
     scenario.send("never", None)
 
     files = Inbox(spark, str(tmp_path / "files"), schemas.STORED_FILES).created()
-    ledger = tmp_path / "ledger"
-    seen = readiness.sightings(inbox.stream(), files.stream(), QUALITY.suffix)
+    streams, awaited = (inbox.stream(), files.stream()), []
     for box, records in [
         (files, local_frame(spark, written[:1], schemas.STORED_FILES)),
         (inbox, scenario.events),
         (files, local_frame(spark, written[1:], schemas.STORED_FILES)),
     ]:
         box.put(records)
-        readiness.start_ledger(seen, str(ledger), schedule).awaitTermination()
-    result = readiness.readiness(spark.read.parquet(str(ledger)))
+        readiness.start_watching(*streams, QUALITY.suffix, warehouse, schedule).awaitTermination()
+        awaited.append({row.job_id for row in warehouse.table(AWAITED_FILES).collect()})
+    assert awaited == [set(), {"just in time", "late", "never"}, {"never"}]
+    assert warehouse.table(WRITTEN_FILES).count() == len(written)
+    result = readiness.readiness(warehouse)
     assert bag(result.select("job_id", "status", "ready_at")) == bag(
         [
             ("old", "ready", START),

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quayside import ConcurrentWriteError, Keys, SchemaMismatchError, Warehouse, merge_into
-from quayside.sources.folders import OwnFolder, exclusive
+from quayside.sources import warehouse as warehouse_module
+from quayside.sources.folders import Folder
+from quayside.sources.locks import exclusive
 from quayside.sources.scratch import materialize, scratch_scope, shared_folder
 from quayside.threads import side_by_side
 from tests.support import bag, frame
@@ -84,7 +86,8 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_stopped(warehouse, row
 
 def test_superseded_folders_are_listed_but_not_deleted(spark, tmp_path, rows, schema):
     warehouse = Warehouse(spark, str(tmp_path / "it's a root 100%"), "odd_root_")
-    warehouse.overwrite(rows(("db.a", 1), ("db.b", 1)))
+    warehouse.overwrite(rows(("db.a", 0), ("db.b", 1)))
+    warehouse.overwrite(rows(("db.a", 1)))
     merge_into(warehouse, "db.a", frame(spark, "n int", [(1,), (2,)]), Keys(["n"]), update=True)
     (unused,) = warehouse.unused_folders(datetime.now(UTC) + timedelta(minutes=1))
     assert unused.endswith("db.a") and local_path(unused).is_dir()
@@ -95,21 +98,63 @@ def test_superseded_folders_are_listed_but_not_deleted(spark, tmp_path, rows, sc
 def test_an_append_that_crashed_halfway_still_stops_stale_writers(warehouse, rows, monkeypatch):
     def move_and_crash(*arguments):
         monkeypatch.undo()
-        OwnFolder.hand_over(*arguments)
+        Folder.hand_over(*arguments)
         raise OSError("connection lost")
 
     warehouse.overwrite(rows(("db.t", 1)))
     snapshot = warehouse.snapshot(warehouse.table("db.t").schema)
-    monkeypatch.setattr(OwnFolder, "hand_over", move_and_crash)
+    monkeypatch.setattr(Folder, "hand_over", move_and_crash)
     for error in (OSError, ConcurrentWriteError):
         with pytest.raises(error):
             warehouse.append(rows(("db.t", 2)), [], based_on=snapshot)
     assert bag(warehouse.table("db.t")) == bag([(1,), (2,)])
 
 
+def test_the_next_reader_finishes_the_append_of_a_writer_that_died(warehouse, rows, monkeypatch):
+    def die(*arguments):
+        raise OSError("connection lost")
+
+    warehouse.overwrite(rows(("db.t", 1)))
+    schema = warehouse.table("db.t").schema
+    monkeypatch.setattr(Folder, "hand_over", die)
+    with pytest.raises(OSError):
+        warehouse.append(rows(("db.t", 2)), [], based_on=warehouse.snapshot(schema))
+    monkeypatch.undo()
+    assert bag(warehouse.snapshot(schema).rows()) == bag([("db.t", 1), ("db.t", 2)])
+
+
+def test_a_writer_whose_lease_has_lapsed_cannot_commit(spark, warehouse, rows, schema, monkeypatch):
+    def describe_and_stall(names):
+        states = warehouse.catalog.describe(names)
+        time.sleep(0.3)
+        return states
+
+    warehouse.overwrite(rows(("db.old", 1)))
+    slow = Warehouse(spark, warehouse.root, warehouse.database_prefix, lease_seconds=0.2)
+    monkeypatch.setattr(slow.catalog, "describe", describe_and_stall)
+    with pytest.raises(ConcurrentWriteError, match="db.new, db.old"):
+        slow.replace(rows(("db.old", 2), ("db.new", 2)), [], based_on=warehouse.snapshot(schema))
+    assert bag(warehouse.snapshot(schema).rows()) == bag([("db.old", 1)])
+
+
+def test_a_lease_lasts_while_it_is_renewed_and_is_then_lost_for_good(spark, tmp_path):
+    with exclusive(spark, str(tmp_path), lease_seconds=1.5) as lease:
+        for pause, holds in [(0.4, True)] * 5 + [(1.6, False), (0.1, False)]:
+            time.sleep(pause)
+            assert lease.renew() == holds
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_cluster_refuses_the_default_warehouse_folder(spark, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "is_local", lambda session: False)
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        Warehouse(spark, str(Path("spark-warehouse").absolute()))
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
     for n in range(3):
-        merge_into(warehouse, "db.t", frame(spark, "n int", [(n,)]), Keys(["n"]))
+        merge_into(warehouse, "db.t", frame(spark, "n int", [(n,)]), Keys(["n"]), create=True)
+    assert warehouse.is_fragmented("db.t", spare_files=2)
     warehouse.compact("db.t")
     assert bag(warehouse.table("db.t")) == bag([(0,), (1,), (2,)])
     assert len(warehouse.table("db.t").inputFiles()) == 1
@@ -134,7 +179,8 @@ def test_a_table_made_by_plain_spark_can_be_merged_into(spark):
 def test_writers_that_start_together_lose_no_row(spark, warehouse):
     def write(n):
         own = Warehouse(spark.newSession(), warehouse.root, warehouse.database_prefix)
-        merge_into(own, "db.t", frame(own.spark, "n int", [(n,)]), Keys(["n"]), update=n % 2 == 0)
+        source = frame(own.spark, "n int", [(n,)])
+        merge_into(own, "db.t", source, Keys(["n"]), update=n % 2 == 0, create=True)
 
     side_by_side(spark, *(partial(write, n) for n in range(4)))
     assert bag(warehouse.table("db.t")) == bag((n,) for n in range(4))
