@@ -15,6 +15,8 @@ from quayside.models.suspects import NormalRows
 from quayside.reports.sketches import frequent_values
 from quayside.sources.frames import local_frame
 from tests import one_by_one
+from tests.dirty_data import write_tables
+from tests.samples import HEADER, SPECS, Scenario, line
 from tests.support import bag, frame, records
 
 
@@ -136,3 +138,28 @@ def test_swapped_cells_are_flagged_in_held_out_rows_and_few_others(spark, sample
     assert flagged_share("genome_size", "contig_n50") > 0.9
     assert flagged_share("coding_density", "gc_content") > 0.9
     assert flagged_share("total_contigs", GENES) > 0.9
+
+
+def test_a_report_line_with_swapped_cells_is_named_with_its_evidence(spark, sample_dir, tmp_path):
+    def as_line(row):
+        return line(
+            row["name"], **{name: row[name.lower()] for name in QUALITY.columns.names[1:-1]}
+        )
+
+    tables = one_by_one.read_tables(sample_dir)
+    complete = [
+        row for row in tables["genome_quality"] if all(row[f.name] for f in QUALITY.measures)
+    ]
+    typical = sorted(complete, key=lambda row: row["genome_size"])[len(complete) // 2]
+    swap = {"completeness": typical["contamination"], "contamination": typical["completeness"]}
+    scenario = Scenario(spark)
+    lines = [as_line(typical | {"name": "fine"}), as_line(typical | swap | {"name": "swapped"})]
+    scenario.resend(scenario.send("first", [HEADER, *lines]), job_id="last")
+    tables |= {"job_events": scenario.log, "importer_specs": SPECS}
+    tables |= {"stored_files": records(scenario.store.listing)}
+    tables |= {"file_lines": records(scenario.store.lines)}
+
+    scored = analyses.score_suspect_rows(spark, write_tables(tables, tmp_path))
+    fine, swapped = scored.orderBy("line_no").collect()
+    assert (fine.name, fine.job_id, fine.suspect) == ("fine", "last", False)
+    assert swapped.suspect and swapped.score > fine.score and "completeness" in swapped.evidence
