@@ -187,7 +187,9 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Unknown and null ids are skipped; a null array is empty."""
-        return batch_column(self.decode_batch, "string", F.col(ids) if isinstance(ids, str) else ids)
+        return batch_column(
+            self.decode_batch, "string", F.col(ids) if isinstance(ids, str) else ids
+        )
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """:meth:`encode` for use inside a task."""

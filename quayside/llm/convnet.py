@@ -141,7 +141,9 @@ def gradient(net: ConvNet, words: HashedWords, labels: np.ndarray) -> Gradient:
         responses = net.respond(windows)
         active = np.flatnonzero(responses.any(axis=0))
         windows, responses, texts = windows[active], responses.T[active], owners[start + active]
-        by_response = (by_sum[texts] + by_peak[texts] * (responses == peaks[texts])) * (responses > 0)
+        by_response = (
+            by_sum[texts] + by_peak[texts] * (responses == peaks[texts])
+        ) * (responses > 0)
         by_filters += by_response.T @ windows.reshape(-1, net.filters.shape[1])
         by_biases += by_response.sum(axis=0)
         by_window = (by_response @ net.filters).reshape(windows.shape)
@@ -224,8 +226,8 @@ class Training:
 def _evidence(seen: np.ndarray, overall: float, z: float = 2.5) -> np.ndarray:
     """For each bucket, how far the share of label 1 among its texts surely exceeds that of all.
 
-    ``seen`` has the number of texts for each label and bucket. The sure share is the lower end of the
-    Wilson interval at ``z`` standard deviations.
+    ``seen`` has the number of texts for each label and bucket. The sure share is the lower end of
+    the Wilson interval at ``z`` standard deviations.
     """
     texts = seen.sum(axis=0)
     spread = z * np.sqrt(seen.prod(axis=0) / np.maximum(texts, 1) + z**2 / 4)

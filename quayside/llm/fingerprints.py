@@ -81,7 +81,9 @@ class Syncmers:
 
         return F.transform(
             F.filter(F.sequence(F.lit(0), F.size(inner) - last - 1), is_closed),
-            lambda start: F.struct(F.xxhash64(within(start)).alias("hash"), start.alias("position")),
+            lambda start: F.struct(
+                F.xxhash64(within(start)).alias("hash"), start.alias("position")
+            ),
         )
 
 

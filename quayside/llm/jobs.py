@@ -61,7 +61,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality."""
     corpus = Corpus(spark, folder)
     score = fit_quality(corpus).score().alias("score")
-    scored = spread(corpus.documents).select("doc_id", QUALITY_FOLD.held_out.alias("held_out"), score)
+    scored = spread(corpus.documents).select(
+        "doc_id", QUALITY_FOLD.held_out.alias("held_out"), score
+    )
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 

@@ -104,4 +104,5 @@ class MinHash:
 def _rows_of_longs(rows: np.ndarray) -> pa.ListArray:
     """The bytes of each row as a list of signed 64-bit integers."""
     longs = rows.ravel().view(np.int64)
-    return pa.FixedSizeListArray.from_arrays(longs, len(longs) // len(rows)).cast(pa.list_(pa.int64()))
+    lists = pa.FixedSizeListArray.from_arrays(longs, len(longs) // len(rows))
+    return lists.cast(pa.list_(pa.int64()))

@@ -61,7 +61,9 @@ class NearDuplicates:
         groups = self.groups(documents).where("doc_id IS NOT NULL")
         verdicts = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
         verdicts = materialize(verdicts, "verdicts")
-        single = attach(documents, broadcast_if_small(verdicts[["doc_id"]]), ["doc_id"], "left_anti")
+        single = attach(
+            documents, broadcast_if_small(verdicts[["doc_id"]]), ["doc_id"], "left_anti"
+        )
         repeated_ids = verdicts.where("kept").select("doc_id")
         if repeated_ids.isEmpty():
             return single

@@ -46,7 +46,9 @@ def cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     terms = let(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)

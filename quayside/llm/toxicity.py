@@ -65,7 +65,7 @@ class ToxicityClassifier:
         return text_column(self._score_batch, "double", text)
 
     def calibrate(self, documents: DataFrame, labels: DataFrame) -> DataFrame:
-        """The :func:`best_thresholds` over every labelled document, not just those of the sample."""
+        """The :func:`best_thresholds` over every labelled document, not just the sampled ones."""
         usable = materialize(usable_labels(documents, labels), "labels")
         labelled = documents.select("doc_id", "lang", "text").join(
             broadcast_if_small(usable), "doc_id"
@@ -78,7 +78,9 @@ class ToxicityClassifier:
 
         A language that ``thresholds`` does not list gets :data:`TOXIC_FROM`.
         """
-        rows = documents.select(F.struct("*").alias("document"), "lang", self.score().alias("score"))
+        rows = documents.select(
+            F.struct("*").alias("document"), "lang", self.score().alias("score")
+        )
         threshold = F.coalesce("threshold", F.lit(TOXIC_FROM))
         return attach(rows, broadcast_if_small(thresholds), ["lang"]).select(
             "document",

@@ -30,7 +30,9 @@ def library_ids(tokenizer, texts) -> list[list[int]]:
 
 def merged(text: bytes, pairs) -> list[bytes]:
     tokens = [bytes([value]) for value in text]
-    while options := [(pairs.index(p), at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in pairs]:
+    while options := [
+        (pairs.index(p), at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in pairs
+    ]:
         _, at = min(options)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens
@@ -39,7 +41,8 @@ def merged(text: bytes, pairs) -> list[bytes]:
 @settings(deadline=None)
 @given(st.lists(TEXTS, max_size=20))
 def test_ids_are_those_of_the_library(vocabulary, tokenizer, texts):
-    assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(tokenizer, texts)
+    ids = vocabulary.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == library_ids(tokenizer, texts)
 
 
 def test_characters_from_all_over_unicode_are_split_as_the_library_does(vocabulary, tokenizer):
@@ -52,7 +55,9 @@ def test_characters_from_all_over_unicode_are_split_as_the_library_does(vocabula
 @given(st.lists(TEXTS, max_size=3), st.integers(1, 9))
 def test_a_stream_may_be_cut_anywhere(vocabulary, tokenizer, texts, size):
     stream, encoder = b"".join(text.encode() + END_OF_TEXT for text in texts), Encoder(vocabulary)
-    ids = [id_ for at in range(0, len(stream), size) for id_ in encoder.feed(stream[at : at + size])]
+    ids = [
+        id_ for at in range(0, len(stream), size) for id_ in encoder.feed(stream[at : at + size])
+    ]
     assert ids == [id_ for each in library_ids(tokenizer, texts) for id_ in (*each, END_ID)]
 
 

@@ -50,7 +50,13 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 def test_short_empty_and_unspaced_texts_can_be_compared(spark):
     han = "".join(map(chr, random.Random(3).choices(range(0x4E00, 0x5E00), k=900)))
-    pairs = [([], []), ("a", "a"), ("a", "b"), ("abcd", "abcx"), ([han], [han[:600] + han[:300][::-1]])]
+    pairs = [
+        ([], []),
+        ("a", "a"),
+        ("a", "b"),
+        ("abcd", "abcx"),
+        ([han], [han[:600] + han[:300][::-1]]),
+    ]
     empty, same, different, edited, unspaced = compared(spark, likeness, pairs)
     assert (empty, same, different) == (1, 1, 0) and 0 < edited < 1 and 0.55 < unspaced < 0.75
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from quayside.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from quayside.llm.license_templates import TEMPLATES
 from quayside.llm.licenses import UNRECOGNISED, LicenseScanner
 from quayside.llm.tfidf import cosines
 from tests.llm.texts import is_native, prose

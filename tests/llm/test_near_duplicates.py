@@ -25,7 +25,9 @@ def shingles(text) -> set:
 def grouped_slowly(texts, percent: int) -> list[tuple]:
     sets, group = [shingles(text) for text in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
+        if group[a] == group[b]:
+            continue
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
             joined = sorted((group[a], group[b]))
             group = [joined[0] if each == joined[1] else each for each in group]
     return [(at, len(sets[at]), group[at], group[at] == at) for at in range(len(texts))]
@@ -63,7 +65,9 @@ def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark):
 
 def test_signatures_agree_as_often_as_the_sets_overlap(spark):
     rng = random.Random(3)
-    texts = [" ".join(each[at:][:94]) for each in (words(rng, 104) for _ in range(100)) for at in (0, 10)]
+    texts = [
+        " ".join(each[at:][:94]) for each in (words(rng, 104) for _ in range(100)) for at in (0, 10)
+    ]
     signed = documents(spark, texts).select(MinHash().signature()["roots"]).collect()
     roots = np.array([row[0] for row in signed])
     shared = (roots[0::2] == roots[1::2]).mean(axis=1)

@@ -25,7 +25,9 @@ def arranged_slowly(packer: Packer, lengths: list[int]) -> list[Sequence]:
             chosen = min(fitting, key=lambda each: each.cost)
         else:
             chosen = min(sequences, key=lambda each: (-each.room, each.cost))
-            left.append(Piece(piece.document, piece.start + chosen.room, piece.length - chosen.room))
+            left.append(
+                Piece(piece.document, piece.start + chosen.room, piece.length - chosen.room)
+            )
             piece = Piece(piece.document, piece.start, chosen.room)
         chosen.pieces.append(piece)
         chosen.room -= piece.length

@@ -122,7 +122,8 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, sample_dir):
     scored = jobs.score_quality(spark, sample_dir).where("held_out").join(truth, "doc_id")
     assert scored.agg(F.expr("avg(int(predicted = quality))")).first()[0] > 0.97
     judged = jobs.apply_quality_rules(spark, sample_dir).where("held_out AND NOT base_failed")
-    assert judged.join(truth, "doc_id").agg(F.expr("avg(int(int(kept) = quality))")).first()[0] > 0.97
+    agreement = F.expr("avg(int(int(kept) = quality))")
+    assert judged.join(truth, "doc_id").agg(agreement).first()[0] > 0.97
 
 
 def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
@@ -130,4 +131,5 @@ def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
     changed = Corpus(spark, sample_dir).table("labels").withColumn("quality", flipped)
     changed.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(Path(sample_dir) / "documents.parquet")
-    assert bag(jobs.score_quality(spark, str(tmp_path))) == bag(jobs.score_quality(spark, sample_dir))
+    misled = jobs.score_quality(spark, str(tmp_path))
+    assert bag(misled) == bag(jobs.score_quality(spark, sample_dir))

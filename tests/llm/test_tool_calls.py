@@ -82,7 +82,10 @@ def test_values_are_checked_at_every_depth(spark):
 
 
 def test_equal_json_has_one_spelling(spark):
-    spellings = ['{"b": [1e2, {"y":0.50,"x":null}], "a":"\\u00e9"}', '{"a":"é","b":[100,{"x":null,"y":0.5}]}']
+    spellings = [
+        '{"b": [1e2, {"y":0.50,"x":null}], "a":"\\u00e9"}',
+        '{"a":"é","b":[100,{"x":null,"y":0.5}]}',
+    ]
     written = F.to_json(parse_canonically(F.col("value")))
     found = evaluate(spark, written, [*spellings, '{"a":1,"a":2}', "{", "{} x", "1 2", "", "1],[2"])
     assert found == [spellings[1]] * 2 + [None] * 6
@@ -90,8 +93,11 @@ def test_equal_json_has_one_spelling(spark):
 
 def test_a_chat_is_put_in_order_and_written_canonically(link):
     booking = call("b", "a", name="trip", arguments='{"stops": [], "seats": 1.0}')
-    steps = link(chat(("user", 'Say "hi"'), asks(booking, call("a")), answers("b"), answers("a", None)))
-    by_assistant, by_tool = {"role": "assistant", "type": "call"}, {"role": "tool", "type": "result"}
+    steps = link(
+        chat(("user", 'Say "hi"'), asks(booking, call("a")), answers("b"), answers("a", None))
+    )
+    by_assistant = {"role": "assistant", "type": "call"}
+    by_tool = {"role": "tool", "type": "result"}
     expected = [
         {"role": "user", "type": "message", "content": 'Say "hi"'},
         by_assistant | {"call_id": "a", "name": "ping", "arguments": {}},

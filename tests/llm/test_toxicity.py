@@ -69,7 +69,9 @@ def test_a_score_depends_neither_on_blocks_nor_on_neighbouring_texts(random_net,
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     rng = random.Random(3)
     truth = np.arange(1200) % 2
-    parts = [words(rng, 12) + (["zorx quaxx"] if toxic else ["zorx ba", "quaxx"]) for toxic in truth]
+    parts = [
+        words(rng, 12) + (["zorx quaxx"] if toxic else ["zorx ba", "quaxx"]) for toxic in truth
+    ]
     texts = [" ".join(rng.sample(each, len(each))) for each in parts]
     net = Training().fit(hashed(*texts[:1000]), truth[:1000])
     assert np.mean((net.predict(hashed(*texts[1000:])) > 0.5) == truth[1000:]) > 0.9
@@ -96,7 +98,9 @@ def test_each_language_gets_the_threshold_with_the_best_f1(spark):
         own = [(label, score >= threshold) for each, label, score in rows if each == lang]
         return 2 * own.count((1, True)) / sum(label + flagged for label, flagged in own)
 
-    found = dict(best_thresholds(frame(spark, "lang string, label int, score double", rows)).collect())
+    found = dict(
+        best_thresholds(frame(spark, "lang string, label int, score double", rows)).collect()
+    )
     assert found.pop("clear") == TOXIC_FROM and set(found) == {"en", None}
     for lang, threshold in found.items():
         assert f1(lang, threshold) == max(f1(lang, step / 100) for step in range(1, 100))
