@@ -46,8 +46,7 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, later scans can prune columns and the
     planner learns the true size, so it broadcasts the result exactly when that is small. The
-    shuffles that made the result are freed at once. Its files go when the enclosing
-    :func:`scratch_scope` ends, or else with the application.
+    files go when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
     return _store(rows, label, reader or rows.sparkSession, _scope.get())
 
@@ -57,6 +56,7 @@ class Scope:
     """The folders that are freed together."""
 
     outer: Scope | None
+    free_shuffles: bool
     folders: list[OwnFolder] = field(default_factory=list)
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
@@ -65,9 +65,13 @@ class Scope:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[Scope]:
-    """Free what is materialized inside the block or the decorated function, once that ends."""
-    scope = Scope(_scope.get())
+def scratch_scope(free_shuffles: bool = False) -> Iterator[Scope]:
+    """Free what is materialized inside the block or the decorated function, once that ends.
+
+    With ``free_shuffles``, the shuffle files behind each result go as soon as it is stored, and not
+    at some later garbage collection. That changes a session setting for the length of each write.
+    """
+    scope = Scope(_scope.get(), free_shuffles)
     token = _scope.set(scope)
     try:
         yield scope
@@ -78,8 +82,8 @@ def scratch_scope() -> Iterator[Scope]:
 
 
 def only_result_kept(build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Materialize what ``build`` returns, and free whatever it materialized on the way."""
-    with scratch_scope() as scope:
+    """Materialize what ``build`` returns, and free all the disk that it used on the way."""
+    with scratch_scope(free_shuffles=True) as scope:
         return scope.keep(build(), label)
 
 
@@ -96,8 +100,8 @@ def _store(rows: DataFrame, label: str, reader: SparkSession, scope: Scope | Non
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a query's shuffle files when it ends, not at some garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
+    scope = _scope.get()
+    if not (scope and scope.free_shuffles) or spark.conf.get(_FREE_SHUFFLES) == "true":
         yield
         return
     spark.conf.set(_FREE_SHUFFLES, "true")
