@@ -1,6 +1,6 @@
 """Run vectorised code on a text column, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,19 @@ def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(values).to_numpy() + 1, limit)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables that are cut as soon as they have this many rows."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
 def joined_bytes(values: pa.Array) -> memoryview:
     """The bytes of all strings or binaries in an array without nulls, end to end, uncopied."""
     wide = values.cast(pa.large_binary())

@@ -23,20 +23,20 @@ from quayside.llm.batches import valid_text
 from quayside.llm.ngram_counts import count_ngrams
 from quayside.llm.ngram_layout import Layout
 from quayside.llm.ngram_scoring import sum_over_tokens
-from quayside.operators.joins import attach
 from quayside.session import ship_library
 from quayside.sources.scratch import scratch_scope
 
 TRUSTED_ABOVE = 5
 """Greater counts are not discounted."""
 
-_NGRAMS = "size int, shard int, key long, count long, log_prob double, context_backoff double"
-_CONTEXTS = "shard int, key long, total long, log_backoff double"
+_NGRAMS = "size int, shard int, key long, count long, log_prob float, context_backoff float"
+_CONTEXTS = "shard int, key long, total long, log_backoff float"
+_MOST_HASHED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. Logarithms are to base 10.
+    """A trained model. Logarithms are to base 10, and stored in single precision.
 
     Attributes:
         ngrams: For each n-gram's ``key``: its ``size``, ``shard``, ``count`` and ``log_prob``, and
@@ -74,21 +74,23 @@ class KatzModel:
         ship_library(spark)
         texts = documents.select(valid_text().alias("text"))
         shared = spark.sparkContext.broadcast(layout or Layout.of(texts, len(min_counts)))
-        with scratch_scope() as scratch:
+        with scratch_scope(free_shuffles=True) as scratch:
             counts, frequencies = count_ngrams(texts, shared, min_counts)
             spectra, train_tokens, n_words = _summarise(frequencies, len(min_counts))
+            kept = [_discounted(spectrum) for spectrum in spectra]
             first, *longer = (
-                counts.where(F.col("size") == size).withColumn("kept", _discounted(spectrum))
-                for size, spectrum in enumerate(spectra, 1)
+                counts.where(F.col("size") == size).withColumn("kept", discounted)
+                for size, discounted in enumerate(kept, 1)
             )
             freed = sum((1 - d) * r * spectra[0][r] for r, d in enumerate(discounts(spectra[0]), 1))
             total = train_tokens + (freed == 0)
-            words = first.withColumns({"total": F.lit(total), "log_backoff": F.lit(0.0)})
+            words = first.withColumns({"total": F.lit(total), "log_backoff": F.expr("float(0)")})
             ngrams, contexts = [scratch.keep(_with_probabilities(words), "ngrams")], []
-            for of_size in longer:
-                contexts.append(scratch.keep(_backoff_weights(of_size, ngrams[-1]), "contexts"))
+            for of_size, lower_kept in zip(longer, kept):
+                shorter = ngrams[-1].withColumn("probability", lower_kept / F.col("total"))
+                contexts.append(scratch.keep(_backoff_weights(of_size, shorter), "contexts"))
                 weights = contexts[-1].selectExpr("key AS context", "total", "log_backoff")
-                in_context = attach(of_size, weights, ["context"], "inner")
+                in_context = of_size.join(_as_lookup(weights), "context")
                 ngrams.append(scratch.keep(_with_probabilities(in_context), "ngrams"))
         tables = (reduce(DataFrame.union, parts) for parts in (ngrams, contexts))
         return cls(shared, *tables, train_tokens, n_words, math.log10((freed or 1) / total))
@@ -173,16 +175,23 @@ def _discounted(spectrum: Counter[int]) -> Column:
     return F.col("count") * F.element_at(F.lit([*discounts(spectrum), 1.0]), place)
 
 
+def _as_lookup(table: DataFrame) -> DataFrame:
+    """A stored table with unique keys, to be hashed and not sorted if its partitions are small."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if table.count() <= partitions * _MOST_HASHED_ROWS else table
+
+
 def _backoff_weights(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
     """For each context, the weight that spreads what its n-grams leave over all other words.
 
     A context whose n-grams leave nothing is counted once more, so that no word is impossible.
     """
-    lower = shorter.selectExpr("key AS suffix", "log_prob")
+    shorter = _as_lookup(shorter)
+    lower = shorter.selectExpr("key AS suffix", "probability")
     taken = (
-        attach(ngrams.select("context", "suffix", "kept"), lower, ["suffix"], "inner")
+        ngrams.join(lower, "suffix")
         .groupBy(F.col("context").alias("key"))
-        .agg(F.sum("kept").alias("kept"), F.expr("sum(pow(10, log_prob)) AS lower_taken"))
+        .agg(F.sum("kept").alias("kept"), F.sum("probability").alias("lower_taken"))
     )
     total = F.expr("IF(count - kept < 1e-9, count + 1, count)")
     return (
@@ -192,7 +201,7 @@ def _backoff_weights(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
             "shard",
             "key",
             "total",
-            "log10((total - kept) / total / (1 - lower_taken)) AS log_backoff",
+            "float(log10((total - kept) / total / (1 - lower_taken))) AS log_backoff",
         )
     )
 
@@ -203,6 +212,7 @@ def _with_probabilities(ngrams: DataFrame) -> DataFrame:
         "shard",
         "key",
         "count",
-        "log10(kept / total) AS log_prob",
+        "bigint(total) AS total",
+        "float(log10(kept / total)) AS log_prob",
         "log_backoff AS context_backoff",
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quayside.llm import cells
 from quayside.llm.ngram_layout import (
-    CELLS,
     EVERY_SHARD,
     NO_WORD,
     Layout,
     Tokens,
     blocks,
-    by_shard,
     ngram_keys,
     tally,
 )
@@ -41,12 +39,10 @@ def count_ngrams(
     word (``context``) and of all but its first (``suffix``). The frequencies tell how many
     ``ngrams`` of each ``size`` have each ``count``, the rare ones included.
     """
-    cells = texts.select("text").mapInArrow(partial(_distinct_windows, layout), CELLS)
-    in_shards = cells.repartition("shard").sortWithinPartitions("shard")
-    counted = materialize(
-        in_shards.mapInArrow(partial(_count, layout, min_counts), from_arrow_schema(_COUNTS)),
-        "ngram-counts",
-    )
+    windows = texts.select("text").mapInArrow(partial(_distinct_windows, layout), cells.CELLS)
+    count = partial(_count, layout, min_counts)
+    counted = cells.to_shards(windows).mapInArrow(count, from_arrow_schema(_COUNTS))
+    counted = materialize(counted, "ngram-counts")
     is_common = F.col("shard") == EVERY_SHARD
     identity = [name for name in counted.columns if name != "count"]
     common = counted.where(is_common).groupBy(*identity).agg(F.sum("count").alias("count"))
@@ -57,34 +53,25 @@ def count_ngrams(
     )
 
 
-def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Regroup the batches of a partition that is sorted by ``shard``, without holding on to any."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, offsets = by_shard(batch["shard"].to_numpy())
-            yield from (batch[start:stop] for start, stop in zip(offsets, offsets[1:]))
-
-    return groupby(runs(), key=lambda run: run["shard"][0].as_py())
-
-
 def _distinct_windows(
     layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        windows = Tokens.of(block["text"]).windows(layout.value.order)
-        examples, counts = tally(ngram_keys(windows)[-1])
-        ascending = np.argsort(counts, kind="stable")
-        yield layout.value.pack(windows.take(examples[ascending], axis=1), counts[ascending])
+        plan, tokens = layout.value, Tokens.of(block["text"])
+        keys = ngram_keys(tokens.windows(plan.order))
+        examples, counts = tally(keys[-1])
+        windows = plan.to_numbers(tokens).windows(plan.order).take(examples, axis=1)
+        yield cells.pack(plan.shards(keys)[examples], counts, windows)
 
 
 def _count(
     layout: Broadcast[Layout], min_counts: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each shard's n-grams. The rare ones only leave one row per count, which says how many."""
-    for shard, runs in shard_runs(batches):
-        unpacked = (part for run in runs for part in layout.value.unpack(run))
-        windows, weights = (np.concatenate(parts, axis=-1) for parts in zip(*unpacked))
+    for shard, pieces in cells.each_shard(batches):
+        unpacked = (part for piece in pieces for part in cells.unpack(piece))
+        weights, numbers = (np.concatenate(parts, axis=-1) for parts in zip(*unpacked))
+        windows = layout.value.to_hashes(numbers)
         nothing = np.zeros(len(weights), np.int64)
         keys, contexts = [nothing, *ngram_keys(windows)], [nothing, *ngram_keys(windows[1:])]
         for size, least in enumerate(min_counts, 1):

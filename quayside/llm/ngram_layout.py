@@ -5,9 +5,8 @@ shortest end of its window that is not *common*, and every n-gram is kept where
 it. The few common n-grams are known to all shards. So however frequent a word or phrase is, its
 tokens are spread by the word before it, or evenly if the whole window is common.
 
-A Spark row per token would take several times the space of the text. The windows that one block of
-text has for one shard therefore travel as one *cell*, with frequent words as short numbers, after
-Brants et al., "Large Language Models in Machine Translation" (EMNLP 2007).
+Frequent words travel as short numbers, after Brants et al., "Large Language Models in Machine
+Translation" (EMNLP 2007).
 
 A layout decides only where work is done. Counts and scores are the same with any layout.
 """
@@ -26,9 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm import varints
-from quayside.llm.batches import byte_slices, joined_bytes
-from quayside.llm.words import Texts, combine, offsets_of, places_in
+from quayside.llm.batches import byte_slices, gathered
+from quayside.llm.words import Texts, combine, offsets_of
 from quayside.sources.scratch import materialize, scratch_scope
 
 NO_WORD = 0
@@ -36,16 +34,16 @@ BOUNDARY = 1
 """The token that ends every text. It is also the context of a text's first word."""
 
 EVERY_SHARD = -1
-CELLS = "shard int, windows int, cell binary"
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 19
+_TALLIED_TOGETHER = 1 << 20
 _MOST_NUMBERED_WORDS = 1 << 20
 _HASH_BIT = np.uint64(1 << 62)
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts as word hashes, end to end, and how many each text has."""
+    """The tokens of some texts as hashes or numbers, end to end, and how many each text has."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -59,16 +57,19 @@ class Tokens:
 
     def windows(self, order: int) -> np.ndarray:
         """One column per token. Row ``k`` has the word that lies ``k`` places before it."""
-        places = places_in(self.counts)
-        windows = np.array([np.roll(self.words, back) for back in range(order)])
-        for back in range(2, order):
-            windows[back, places < back - 1] = NO_WORD
+        firsts = offsets_of(self.counts)[:-1]
+        windows = np.empty((order, len(self.words)), np.uint64)
+        windows[0] = self.words
+        for back in range(1, order):
+            windows[back, 1:] = windows[back - 1, :-1]
+            windows[back, firsts] = BOUNDARY if back == 1 else NO_WORD
         return windows
 
 
 def ngram_keys(windows: np.ndarray) -> list[np.ndarray]:
-    """For each length from 1 up, the key of the n-gram that ends each window."""
-    return [keys.view(np.int64) for keys in accumulate(windows, combine)]
+    """For each length from 1 up, the 63-bit key of the n-gram that ends each window."""
+    lengthened = accumulate(windows, lambda keys, words: combine(keys, words) >> 1)
+    return [keys.view(np.int64) for keys in lengthened]
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,14 +86,6 @@ def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarr
     return examples, np.bincount(codes, weights).astype(np.int64)
 
 
-def by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order of some items by shard, the shards that occur, and their runs' offsets."""
-    tagged = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
-    ordered = (tagged >> 32).astype(np.int32)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=EVERY_SHARD - 1))
-    return tagged & 0xFFFFFFFF, ordered[firsts], np.append(firsts, len(shards)).astype(np.int32)
-
-
 @dataclass(frozen=True)
 class Layout:
     """The placement of the n-grams of up to ``order`` words.
@@ -108,7 +101,7 @@ class Layout:
     numbered: pd.Index
 
     @classmethod
-    @scratch_scope()
+    @scratch_scope(free_shuffles=True)
     def of(
         cls, texts: DataFrame, order: int, shard_tokens: int = 500_000, common_one_in: int = 50_000
     ) -> Layout:
@@ -120,10 +113,12 @@ class Layout:
         tallies = texts.select("text").mapInArrow(
             partial(_frequent_in_blocks, order, common_one_in), "size int, key long, count long"
         )
-        counts = materialize(tallies.groupBy("size", "key").agg(F.sum("count").alias("n")), "counts")
+        counts = materialize(
+            tallies.groupBy("size", "key").agg(F.sum("count").alias("n")), "counts"
+        )
+        total = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
         words = counts.where("size = 1")
-        total = words.agg(F.sum("n")).first()[0] or 0
-        common = counts.where(F.col("n") > max(1, total // common_one_in))
+        common = counts.where("size > 0").where(F.col("n") > max(1, total // common_one_in))
         frequent = words.where(F.col("n") > max(1, total // (32 * _MOST_NUMBERED_WORDS)))
         ranked = frequent.where(F.col("key") != BOUNDARY).orderBy(F.desc("n"), "key")
         common_keys, numbered = (
@@ -137,50 +132,47 @@ class Layout:
         """Whether each n-gram is one of those that all shards know."""
         return self.common.get_indexer(keys) >= 0
 
-    def pack(self, windows: np.ndarray, payload: np.ndarray) -> pa.RecordBatch:
-        """Windows with one integer each as :data:`CELLS`. Ascending integers take least space."""
-        order, shards, runs = by_shard(self._shards(windows))
-        records = np.empty((len(order), self.order + 1), np.uint64)
-        for back, words in enumerate(windows.view(np.int64)):
-            numbers = self.numbered.get_indexer(words)
-            records[:, back] = np.where(numbers < 0, words, numbers)[order]
-        payload = payload[order]
-        records[:, -1] = np.diff(payload, prepend=0)
-        records[runs[:-1], -1] = payload[runs[:-1]]
-        data, offsets = varints.encode(records.ravel())
-        buffers = [None, pa.py_buffer(offsets[:: self.order + 1][runs]), pa.py_buffer(data)]
-        cells = pa.Array.from_buffers(pa.large_binary(), len(shards), buffers).cast(pa.binary())
-        return pa.record_batch({"shard": shards, "windows": np.diff(runs), "cell": cells})
-
-    def unpack(self, cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The windows and integers that :meth:`pack` was given, a bounded number at a time."""
-        numbered = self.numbered.to_numpy().view(np.uint64)
-        for part in byte_slices(cells["cell"]):
-            data = np.frombuffer(joined_bytes(cells["cell"][part]), np.uint8)
-            records = np.ascontiguousarray(varints.decode(data).reshape(-1, self.order + 1).T)
-            words, steps = records[:-1], records[-1].view(np.int64)
-            sizes, sums = cells["windows"][part].to_numpy(), offsets_of(steps)
-            payload = sums[1:] - np.repeat(sums[offsets_of(sizes)[:-1]], sizes)
-            yield np.where(words < _HASH_BIT, numbered.take(words, mode="clip"), words), payload
-
-    def _shards(self, windows: np.ndarray) -> np.ndarray:
-        keys = ngram_keys(windows)
-        undecided = np.arange(windows.shape[1])
+    def to_numbers(self, tokens: Tokens) -> Tokens:
+        """The same tokens with each frequent word as its short number."""
+        numbers = self.numbered.get_indexer(tokens.words.view(np.int64))
+        return Tokens(np.minimum(numbers.view(np.uint64), tokens.words), tokens.counts)
+
+    def to_hashes(self, words: np.ndarray) -> np.ndarray:
+        """The hashes of words that :meth:`to_numbers` has been applied to."""
+        of_numbers = self.numbered.to_numpy().view(np.uint64).take(
+            words.view(np.int64), mode="clip"
+        )
+        return np.where(words < _HASH_BIT, of_numbers, words)
+
+    def shards(self, keys: list[np.ndarray]) -> np.ndarray:
+        """The shard of each window, given its :func:`ngram_keys`."""
+        undecided = np.arange(len(keys[0]))
         homes = undecided + np.bitwise_xor.reduce(keys[-1]) // 2
         for of_length in keys:
-            common = self.is_common(of_length[undecided])
-            homes[undecided[~common]] = of_length[undecided[~common]]
-            undecided = undecided[common]
+            tried = of_length.take(undecided)
+            common = self.is_common(tried)
+            homes[undecided.compress(~common)] = tried.compress(~common)
+            undecided = undecided.compress(common)
         return homes % self.n_shards
 
 
 def _frequent_in_blocks(
     order: int, one_in: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The counts of all words in each block, and of those longer n-grams that stand out in it."""
-    for block in blocks(batches):
-        for size, keys in enumerate(ngram_keys(Tokens.of(block["text"]).windows(order)), 1):
-            distinct, counts = np.unique(keys, return_counts=True)
-            told = counts > (0 if size == 1 else max(1, len(keys) // one_in))
-            sizes = np.full(told.sum(), size, np.int32)
-            yield pa.record_batch({"size": sizes, "key": distinct[told], "count": counts[told]})
+    """For each stretch of text: the counts of the words that recur in it, those of the longer
+    n-grams that stand out in it, and under size 0 the number of its tokens."""
+
+    def keys_by_size(block: pa.RecordBatch) -> pa.RecordBatch:
+        keys = ngram_keys(Tokens.of(block["text"]).windows(order))
+        return pa.record_batch({str(size): each for size, each in enumerate(keys, 1)})
+
+    def rows(size: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        sizes = np.full(len(keys), size, np.int32)
+        return pa.record_batch({"size": sizes, "key": keys, "count": counts})
+
+    for stretch in gathered(map(keys_by_size, blocks(batches)), _TALLIED_TOGETHER):
+        yield rows(0, np.array([NO_WORD]), np.array([len(stretch)]))
+        for size, keys in enumerate(stretch.columns, 1):
+            distinct, counts = np.unique(keys.to_numpy(), return_counts=True)
+            told = counts > max(1, 0 if size == 1 else len(keys) // one_in)
+            yield rows(size, distinct[told], counts[told])

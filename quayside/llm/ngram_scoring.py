@@ -13,7 +13,7 @@ context for that. A text's last token is the boundary, and so pays for its first
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,27 +23,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.ngram_counts import shard_runs
-from quayside.llm.ngram_layout import (
-    CELLS,
-    EVERY_SHARD,
-    Layout,
-    Tokens,
-    blocks,
-    by_shard,
-    ngram_keys,
-)
-
-_ENTRY_TYPES = {
-    "key": "long",
-    "word_count": "long",
-    "log_prob": "float",
-    "context_backoff": "float",
-    "log_backoff": "float",
-    "is_context": "boolean",
-}
-_SUMS = {"n_tokens": "long", "n_known": "long", "log_counts": "double", "score": "double"}
+from quayside.llm import cells
+from quayside.llm.batches import gathered
+from quayside.llm.ngram_layout import EVERY_SHARD, Layout, Tokens, blocks, ngram_keys
+
+# Logarithms are added up as whole multiples of this unit. That is exact in any order, so equal
+# texts get equal scores however the work was divided.
+_UNIT = 2.0**-32
+_SUMS = ("n_tokens", "n_known", "log_counts", "surprise")
 _NULL_ID = -(2**63)
+_CONTEXT, _NGRAM = 0, 1
+_ROWS_TOGETHER = 1 << 19
 
 
 def sum_over_tokens(
@@ -55,85 +45,88 @@ def sum_over_tokens(
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known``, the model's ``score``, and ``log_counts``,
     which is the sum of ``log10(1 + the token's count)``."""
+    spark = texts.sparkSession
     entries = _entries(ngrams, contexts)
     is_common = F.col("shard") == EVERY_SHARD
-    common = texts.sparkSession.sparkContext.broadcast(entries.where(is_common).toArrow())
-    in_arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY_TYPES.items())
-    tables = entries.where(~is_common).mapInArrow(_entries_by_shard, f"shard int, {in_arrays}")
-    cells = texts.fillna(_NULL_ID, "doc_id").mapInArrow(partial(_token_cells, layout), CELLS)
-    # A shard's entries have no windows, so they come before its tokens, which can then stream by.
-    in_shards = (
-        tables.unionByName(cells, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "windows")
+    common = spark.sparkContext.broadcast(_entry_records(entries.where(is_common).toArrow()))
+    tables = entries.where(~is_common).mapInArrow(_entry_cells, cells.CELLS)
+    tokens = texts.fillna(_NULL_ID, "doc_id").mapInArrow(partial(_token_cells, layout), cells.CELLS)
+    both = tables.withColumn("is_text", F.lit(False)).union(
+        tokens.withColumn("is_text", F.lit(True))
+    )
+
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    score = partial(_score_shards, layout, common, log_unknown, n_parts)
+    # A shard's entries come before its tokens, which can then stream by.
+    sums = cells.to_shards(both, "is_text").mapInArrow(score, cells.CELLS)
+    totals = sums.repartitionById(n_parts, "shard").mapInArrow(
+        _add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))
     )
-    sums = in_shards.mapInArrow(
-        partial(_score_shards, layout, common, log_unknown),
-        ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in _SUMS.items())]),
+    return totals.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
+        (F.sum("log_counts") * _UNIT).alias("log_counts"),
+        (-F.sum("surprise") * _UNIT).alias("score"),
     )
-    totals = sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
 
 
 class _ShardModel:
-    """The part of the model that one shard knows."""
-
-    def __init__(self, entries: pa.Table, log_unknown: float):
-        rows = entries.to_pandas().set_index("key")
-        self._ngrams, self._contexts = rows[~rows["is_context"]], rows[rows["is_context"]]
-        self._log_unknown = log_unknown
-
-    def sums(self, windows: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-        """What these tokens add to each document."""
+    """The part of the model that one shard knows. Every array ends in a 0 for what is absent."""
+
+    def __init__(self, entries: Iterable[tuple[np.ndarray, np.ndarray]], log_unknown: float):
+        labels, values = (np.concatenate(parts, axis=-1) for parts in zip(*entries))
+        keys, kinds = values.view(np.int64)
+        backoffs, log_probs = _in_units(labels.view(np.float32)).reshape(-1, 2).T
+        is_ngram = kinds != _CONTEXT
+        self._ngrams, self._contexts = pd.Index(keys[is_ngram]), pd.Index(keys[~is_ngram])
+        self._log_counts = np.append(_in_units(np.log10(kinds[is_ngram])), 0)
+        self._log_probs = np.append(log_probs[is_ngram], 0)
+        self._context_backoffs = np.append(backoffs[is_ngram], 0)
+        self._backoffs = np.append(backoffs[~is_ngram], 0)
+        self._log_unknown = _in_units(np.array(log_unknown))
+
+    def evaluate(self, windows: np.ndarray) -> np.ndarray:
+        """What each token adds to the sums of its document, one column per token."""
         keys = ngram_keys(windows)
-        found = [self._ngrams.index.get_indexer(of_length) for of_length in keys]
+        found = [self._ngrams.get_indexer(of_length) for of_length in keys]
         scores, _ = self._still_to_pay(found)
         for of_length in keys[:-1]:
-            scores += _at(self._contexts["log_backoff"], self._contexts.index.get_indexer(of_length))
-        counts = _at(self._ngrams["word_count"], found[0])
-        owners, distinct = pd.factorize(doc_ids)
-        return pa.record_batch(
-            {
-                "doc_id": distinct,
-                "n_tokens": np.bincount(owners),
-                "n_known": np.bincount(owners[counts > 0], minlength=len(distinct)),
-                "log_counts": np.bincount(owners, np.log10(counts + 1)),
-                "score": np.bincount(owners, scores),
-            }
-        )
+            scores += self._backoffs[self._contexts.get_indexer(of_length)]
+        return np.array([np.ones_like(scores), found[0] >= 0, self._log_counts[found[0]], -scores])
 
-    def _still_to_pay(self, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def _still_to_pay(self, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray | int]:
         """Given each token's n-grams up to some length: its log probability less what was paid in
         advance, and how much that was if the model has all these n-grams."""
         if not found:
-            return np.float64(self._log_unknown), np.float64(0)
+            return self._log_unknown, 0
         backed_off, prepaid = self._still_to_pay(found[:-1])
-        prepaid = prepaid + _at(self._ngrams["context_backoff"], found[-1])
-        own = _at(self._ngrams["log_prob"], found[-1]) - prepaid
-        return np.where(found[-1] >= 0, own, backed_off), prepaid
+        prepaid = prepaid + self._context_backoffs[found[-1]]
+        return np.where(found[-1] >= 0, self._log_probs[found[-1]] - prepaid, backed_off), prepaid
 
 
-def _at(column: pd.Series, rows: np.ndarray) -> np.ndarray:
-    """The column's values in these rows, and 0 for row -1."""
-    return np.append(column.to_numpy(), 0)[rows]
+def _in_units(logarithms: np.ndarray) -> np.ndarray:
+    return np.rint(logarithms / _UNIT).astype(np.int64)
 
 
 def _entries(ngrams: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Both tables in one, with the weights in single precision as n-gram toolkits keep them."""
-    both = ngrams.withColumn("word_count", F.when(F.col("size") == 1, F.col("count"))).unionByName(
-        contexts.withColumn("is_context", F.lit(1)), allowMissingColumns=True
-    )
-    return both.select(
-        "shard", *(F.zeroifnull(name).cast(kind).alias(name) for name, kind in _ENTRY_TYPES.items())
+    """Both tables in one. The ``kind`` of a word is one more than its count."""
+    kind = f"{_NGRAM} + IF(size = 1, count, 0) AS kind"
+    return ngrams.selectExpr("shard", "key", kind, "context_backoff AS backoff", "log_prob").union(
+        contexts.selectExpr("shard", "key", f"{_CONTEXT}", "log_backoff", "float(0)")
     )
 
 
-def _entries_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        order, shards, offsets = by_shard(batch["shard"].to_numpy())
-        ordered = batch.take(order)
-        arrays = {name: pa.ListArray.from_arrays(offsets, ordered[name]) for name in _ENTRY_TYPES}
-        yield pa.record_batch({"shard": shards} | arrays)
+def _entry_records(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The two weights of each entry as its label, because very many entries have the same."""
+    weights = np.column_stack([entries["backoff"], entries["log_prob"]]).ravel().view(np.int64)
+    return weights, np.array([entries["key"].to_numpy(), entries["kind"].to_numpy()], np.uint64)
+
+
+def _entry_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in gathered(batches, _ROWS_TOGETHER):
+        weights, values = _entry_records(entries)
+        order = weights.argsort()
+        yield cells.pack(entries["shard"].to_numpy()[order], weights[order], values.take(order, 1))
 
 
 def _token_cells(
@@ -141,25 +134,60 @@ def _token_cells(
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         block = block.sort_by("doc_id")
-        tokens = Tokens.of(block["text"])
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), tokens.counts)
-        yield layout.value.pack(tokens.windows(layout.value.order), doc_ids)
+        plan, tokens = layout.value, Tokens.of(block["text"])
+        yield cells.pack(
+            plan.shards(ngram_keys(tokens.windows(plan.order))),
+            np.repeat(block["doc_id"].to_numpy(), tokens.counts),
+            plan.to_numbers(tokens).windows(plan.order),
+        )
 
 
 def _score_shards(
     layout: Broadcast[Layout],
-    common: Broadcast[pa.Table],
+    common: Broadcast[tuple[np.ndarray, np.ndarray]],
     log_unknown: float,
+    n_parts: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    everywhere = common.value.select(list(_ENTRY_TYPES))
-    for _, runs in shard_runs(batches):
-        entries, model = [everywhere], None
-        for run in runs:
-            n_tables = run["cell"].null_count
-            columns = [run[name][:n_tables].flatten() for name in _ENTRY_TYPES]
-            entries.append(pa.table(columns, schema=everywhere.schema))
-            for windows, doc_ids in layout.value.unpack(run[n_tables:]):
-                model = model or _ShardModel(pa.concat_tables(entries), log_unknown)
-                entries.clear()
-                yield model.sums(windows, doc_ids)
+    def evaluated() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, pieces in cells.each_shard(batches):
+            entries, model = [common.value], None
+            for piece in pieces:
+                n_tables = piece["is_text"].false_count
+                entries += cells.unpack(piece[:n_tables])
+                for doc_ids, numbers in cells.unpack(piece[n_tables:]):
+                    model = model or _ShardModel(entries, log_unknown)
+                    yield _by_document([(doc_ids, model.evaluate(layout.value.to_hashes(numbers)))])
+
+    for doc_ids, sums in _combined(evaluated()):
+        yield cells.pack(pd.util.hash_array(doc_ids) % n_parts, doc_ids, sums.view(np.uint64))
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = ((ids, sums.view(np.int64)) for batch in batches for ids, sums in cells.unpack(batch))
+    for doc_ids, sums in _combined(parts):
+        yield pa.record_batch({"doc_id": doc_ids} | dict(zip(_SUMS, sums)))
+
+
+def _combined(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up consecutive parts by document, as far as that goes in bounded memory."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= 2 * _ROWS_TOGETHER:
+            yield _by_document(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _by_document(waiting)
+
+
+def _by_document(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending, distinct ids of some parts, and the sum of each one's columns."""
+    owners, doc_ids = pd.factorize(np.concatenate([ids for ids, _ in parts]), sort=True)
+    totals = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
+    for total, *addends in zip(totals, *(sums for _, sums in parts)):
+        np.add.at(total, owners, np.concatenate(addends))
+    return doc_ids, totals

@@ -11,7 +11,7 @@ import pytest
 
 from quayside.llm import jobs
 from quayside.llm.katz import KatzModel, discounts
-from quayside.llm.ngram_layout import Layout, Tokens
+from quayside.llm.ngram_layout import Layout, Tokens, ngram_keys
 from tests.llm.texts import documents, lowered, split
 from tests.support import bag
 
@@ -25,9 +25,13 @@ def tokens(text) -> list:
 class PlainKatz:
     def __init__(self, texts, min_counts):
         self.order = len(min_counts)
-        self.counts = Counter(g[at:] for text in texts for g in self.windows(text) for at in range(len(g)))
+        self.counts = Counter(
+            g[at:] for text in texts for g in self.windows(text) for at in range(len(g))
+        )
         sizes = range(1, self.order + 1)
-        factors = [discounts(Counter(c for g, c in self.counts.items() if len(g) == n)) for n in sizes]
+        factors = [
+            discounts(Counter(c for g, c in self.counts.items() if len(g) == n)) for n in sizes
+        ]
         self.seen, self.kept = Counter(), defaultdict(dict)
         for gram, count in self.counts.items():
             self.seen[gram[:-1]] += count
@@ -61,7 +65,9 @@ class PlainKatz:
             sum(count > 0 for count in counts),
             pytest.approx(sum(math.log10((count + 1) / total) for count in counts), rel=1e-10),
             pytest.approx(
-                sum(math.log10(self.probability(g[:-1], g[-1])) for g in self.windows(text)), rel=1e-6
+                sum(
+                    math.log10(self.probability(g[:-1], g[-1])) for g in self.windows(text)
+                ), rel=1e-6
             ),
         )
 
@@ -128,14 +134,14 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_all_shards(spa
     rng = random.Random(3)
     texts = [" ".join(map(str, rng.sample(range(10**6), 200))) + " a b" * 50 for _ in range(200)]
     layout = Layout.of(documents(spark, texts), 3, shard_tokens=2000)
-    windows = Tokens.of(pa.array(texts)).windows(3)
-    loads = layout.pack(windows, np.zeros(windows.shape[1], np.int64))["windows"].to_numpy()
+    loads = np.bincount(layout.shards(ngram_keys(Tokens.of(pa.array(texts)).windows(3))))
     assert len(loads) == layout.n_shards and loads.max() < 1.2 * loads.mean()
 
 
 def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     model.save(str(tmp_path / "model"))
-    texts, loaded = documents(spark, zipf_texts(4, 20)), KatzModel.load(spark, str(tmp_path / "model"))
+    texts = documents(spark, zipf_texts(4, 20))
+    loaded = KatzModel.load(spark, str(tmp_path / "model"))
     assert bag(loaded.score(texts)) == bag(model.score(texts))
 
 

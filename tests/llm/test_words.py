@@ -8,14 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quayside.llm import varints
+from quayside.llm import cells, varints
 from quayside.llm.batches import slices
 from quayside.llm.text_statistics import measure, statistics
 from quayside.llm.words import Texts
 from tests.llm.texts import ODD_TEXTS, split
 
 PIECES = ["a", "b", "a b ", " ", "\n", "\r", "\x00", "#", "é", " ", "abcdefgh", "A", "1."]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=6)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1, max_size=6
+)
+LABELS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 2)
 
 
 def plain_counts(text: str) -> dict[str, int]:
@@ -23,7 +26,9 @@ def plain_counts(text: str) -> dict[str, int]:
     lines = [line for line in text.split("\n") if split(line)]
     windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)
+    }
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
@@ -77,6 +82,19 @@ def test_variable_length_integers_read_back(values):
     assert np.diff(offsets).tolist() == [max(1, -(-value.bit_length() // 7)) for value in values]
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), LABELS, st.integers(0, 2**64 - 1)), min_size=1))
+def test_records_come_out_of_their_cells_by_shard_and_in_order(records):
+    shards, labels, values = zip(*records)
+    packed = cells.pack(np.array(shards), np.array(labels), np.array([values], np.uint64))
+    assert sorted(records, key=lambda record: record[0]) == [
+        (shard, *record)
+        for shard, pieces in cells.each_shard([packed[:2], packed[2:]])
+        for piece in pieces
+        for found, (numbers,) in cells.unpack(piece)
+        for record in zip(found.tolist(), numbers.tolist())
+    ]
+
+
 def test_ill_formed_bytes_count_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for this test.
     broken = F.unhex(F.lit("61ff20c3")).cast("string")
