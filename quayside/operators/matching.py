@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType
 
 from quayside.functions.text import quoted
 from quayside.operators.joins import attach, distinct_keys, not_found_in
@@ -64,19 +64,19 @@ class Keys:
             raise ValueError("A list of key columns is required")
 
     def measured(self, source: DataFrame) -> Keys:
-        """The same rule, knowing the source's size and the range of its first key column.
+        """The same rule, knowing the source's size and the range of an integer first key.
 
         The range reaches the target's scan. If keys grow with time, as in a log, looking up a batch
         then reads only the newest files.
         """
         key = F.col(quoted(self.columns[0]))
-        ordered = isinstance(source.select(key).schema[0].dataType, (IntegralType, StringType))
-        ends = [F.min(key), F.max(key)] if ordered else []
+        numbered = isinstance(source.select(key).schema[0].dataType, IntegralType)
+        ends = [F.min(key), F.max(key)] if numbered else []
         size, *ends = source.agg(F.sum(row_bytes(source.schema)), *ends).first()
         return replace(
             self,
             small_source=fits_broadcast(source.sparkSession, size or 0),
-            within=key.between(*ends) | key.isNull() if ordered else None,
+            within=key.between(*ends) | key.isNull() if numbered else None,
         )
 
     def match(self, target: DataFrame, source: DataFrame) -> Matches:

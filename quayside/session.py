@@ -5,6 +5,7 @@ the partitions of a hot key or a large table.
 """
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 from quayside.sources.scratch import new_folder
 
 _ARCHIVE = "quayside-library.zip"
+_shipping = threading.Lock()
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,12 +53,17 @@ def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this package without having it installed."""
     package = Path(__file__).parent
     submitted_as_archive = not package.is_dir()
-    if submitted_as_archive or any(uri.endswith(_ARCHIVE) for uri in spark.sparkContext.listFiles):
-        return
+    with _shipping:
+        shipped = any(uri.endswith(_ARCHIVE) for uri in spark.sparkContext.listFiles)
+        if not shipped and not submitted_as_archive:
+            folder = new_folder(spark, "code")
+            spark.sparkContext.addPyFile(folder.write_file(_ARCHIVE, _zipped(package)))
+            folder.remove_on_exit()
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = new_folder(spark, "code")
-    spark.sparkContext.addPyFile(folder.write_file(_ARCHIVE, content.getvalue()))
-    folder.remove_on_exit()
+    return content.getvalue()

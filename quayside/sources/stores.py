@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from quayside.operators.sizes import fits_broadcast, row_bytes
+from quayside.operators.sizes import fits_broadcast, measured_bytes, row_bytes
 from quayside.schemas import FILE_LINES, schema_of
 from quayside.sources.delimited import DelimitedFiles
 from quayside.sources.folders import Folder, escape_glob
@@ -53,12 +53,15 @@ class TableStore:
 
         If they do not, the joins that follow drop the unwanted files instead.
         """
-        paths, path = wanted.select("file").distinct(), F.col("file")
+        paths, path = wanted.select("file"), F.col("file")
         size, first, last = paths.agg(F.sum(row_bytes(_PATHS)), F.min(path), F.max(path)).first()
         # The range reaches the scan, which then skips most of a table that is sorted by path.
         likely = path.endswith(suffix) & path.between(first, last)
         listing = self.listing.selectExpr("file", "true AS readable")
         tables = [listing.where(likely), self.lines.where(likely)]
+        if not fits_broadcast(wanted.sparkSession, size or 0):
+            paths = materialize(paths.distinct(), "paths")
+            size = measured_bytes(paths)
         if fits_broadcast(wanted.sparkSession, size or 0):
             tables = [table.join(F.broadcast(paths), "file", "left_semi") for table in tables]
         return Opened(*tables)

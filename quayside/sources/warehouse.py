@@ -227,7 +227,7 @@ class Warehouse:
             if modified < cutoff
         ]
         stored = {_location(write, name) for write in writes for name in _labels_in(write)}
-        return sorted(stored - {state.location for state in self.catalog.describe().values()})
+        return sorted(stored - {state.location for state in self._settled_states(None).values()})
 
     def _settled_states(self, names: Iterable[str] | None) -> dict[str, TableState]:
         """The tables' states, once the appends that were under way in them have been finished."""
