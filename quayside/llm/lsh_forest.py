@@ -6,10 +6,11 @@ That node is its region, and the others in it, which share its longest prefixes,
 So the depth adapts: one root is a region where documents are sparse, and is split where they crowd.
 
 Nothing is dropped from a crowded node. Its members go on in its children, and each also becomes a
-candidate for two hubs. One is the member that stays in crowds longest over all trees, which is the
-closest to the text that all are variants of. The other is the smallest, which is everyone's best
-match if all add their own words to a common passage. Crowded nodes are only ever counted and
-joined, so one may hold any share of the corpus, and a document's candidates do not grow with it.
+candidate for two hubs of its root and of the last crowd that it was in. One hub is the member that
+stays in crowds longest over all trees, which is the closest to the text that all are variants of.
+The other is the smallest, which is everyone's best match if all add their own words to a common
+passage. Crowded nodes are only ever counted and joined, so one may hold any share of the corpus,
+and a document's candidates do not grow with it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.minhash import PATH_LABELS
 from quayside.operators.joins import attach
+from quayside.operators.sizes import broadcast_if_small
 from quayside.sources.scratch import materialize
 
 
@@ -27,11 +29,10 @@ def candidate_pairs(signatures: DataFrame, region_size: int) -> DataFrame:
     """
     entries = signatures.select("doc_id", "n_shingles", F.inline(F.arrays_zip("roots", "paths")))
     entries = entries.withColumnsRenamed({"roots": "root", "paths": "path"})
-    accompanied = materialize(_in_groups_over(1, entries, "root"), "tree-entries")
-    levels = accompanied.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(PATH_LABELS))))
-    nodes = levels.select("doc_id", "n_shingles", "root", _node_at(F.col("depth")).alias("node"))
-    crowded = materialize(_in_groups_over(region_size, nodes, "node"), "crowded-nodes")
-    pairs = _region_neighbours(accompanied, crowded).union(_hub_pairs(crowded))
+    shared_roots = _more_than(1, entries, "root")
+    accompanied = materialize(attach(entries, shared_roots, ["root"], "left_semi"), "tree-entries")
+    placed = materialize(_in_regions(accompanied, region_size), "regions")
+    pairs = _region_neighbours(placed).union(_hub_pairs(placed.where("depth > 0")))
     return (
         pairs.where("doc_id != other_id")
         .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
@@ -39,37 +40,52 @@ def candidate_pairs(signatures: DataFrame, region_size: int) -> DataFrame:
     )
 
 
-def _in_groups_over(size: int, rows: DataFrame, key: str) -> DataFrame:
-    large = rows.groupBy(key).count().where(F.col("count") > size).select(key)
-    return attach(rows, large, [key], "left_semi")
+def _more_than(size: int, rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > size).select(key)
 
 
 def _node_at(depth: Column) -> Column:
-    """An id for an entry's root with the first ``depth`` labels of its path."""
-    cut = (8 * (PATH_LABELS - depth)).cast("int")
-    prefix = F.when(depth > 0, F.call_function("shiftrightunsigned", F.col("path"), cut))
+    """An id for an entry's root with the first ``depth`` labels of its path. Below the end of its
+    path, every entry is alone."""
+    cut = 8 * (PATH_LABELS - depth)
+    prefix = F.when(depth > PATH_LABELS, F.col("doc_id")).when(
+        depth > 0, F.call_function("shiftrightunsigned", F.col("path"), cut)
+    )
     return F.xxhash64("root", cut, prefix)
 
 
-def _region_neighbours(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+def _in_regions(entries: DataFrame, region_size: int) -> DataFrame:
+    """Each entry with the ``depth`` and ``node`` of its region, and the ``crowd`` above that."""
+    depth = F.col("depth")
+    levels = entries.withColumn("depth", F.expr(f"explode(sequence(0, {PATH_LABELS + 1}))"))
+    levels = levels.withColumn("node", _node_at(depth))
+    crowded = broadcast_if_small(materialize(_more_than(region_size, levels, "node"), "crowds"))
+    sparse = attach(levels, crowded, ["node"], "left_anti").withColumn("crowd", _node_at(depth - 1))
+    below_a_crowd = attach(sparse.where(depth > 0), crowded.toDF("crowd"), ["crowd"], "left_semi")
+    return sparse.where(depth == 0).union(below_a_crowd)
+
+
+def _region_neighbours(placed: DataFrame) -> DataFrame:
     """Each entry with those that come before it in the sorted order of its region."""
-    depths = crowded.groupBy("doc_id", "root").agg(F.count("*").alias("depth"))
-    depth = F.zeroifnull("depth")
-    placed = entries.join(depths, ["doc_id", "root"], "left").where(depth <= PATH_LABELS)
-    in_order = Window.partitionBy(_node_at(depth)).orderBy("path", "doc_id")
+    in_order = Window.partitionBy("node").orderBy("path", "doc_id")
     before = F.collect_list("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return placed.withColumn("before", before).select("doc_id", F.explode("before").alias("other_id"))
+    return placed.withColumn("before", before).selectExpr("doc_id", "explode(before) AS other_id")
 
 
-def _hub_pairs(crowded: DataFrame) -> DataFrame:
-    centrality = crowded.groupBy("doc_id").agg((-F.count("*")).alias("remoteness"))
+def _hub_pairs(in_crowds: DataFrame) -> DataFrame:
+    members = in_crowds.selectExpr("doc_id", "n_shingles", "explode(array(root, crowd)) AS crowd")
+    centrality = in_crowds.groupBy("doc_id").agg((-F.sum("depth")).alias("remoteness"))
     hubs = (
-        crowded.join(centrality, "doc_id")
-        .groupBy("node")
+        members.join(centrality, "doc_id")
+        .groupBy("crowd")
         .agg(
             F.min(F.struct("remoteness", "doc_id"))["doc_id"].alias("central"),
             F.min(F.struct("n_shingles", "remoteness", "doc_id"))["doc_id"].alias("smallest"),
         )
     )
-    members = attach(crowded.select("doc_id", "node"), hubs, ["node"], "inner")
-    return members.select("doc_id", F.explode(F.array("central", "smallest")).alias("other_id"))
+    return (
+        attach(members.drop("n_shingles"), hubs, ["crowd"], "inner")
+        .groupBy("doc_id")
+        .agg(F.array_union(F.collect_set("central"), F.collect_set("smallest")).alias("hubs"))
+        .selectExpr("doc_id", "explode(hubs) AS other_id")
+    )
