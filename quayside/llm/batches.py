@@ -35,13 +35,15 @@ def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(values).to_numpy() + 1, limit)
 
 
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables that are cut as soon as they have this many rows."""
+def gathered(
+    batches: Iterable[pa.RecordBatch], limit: int, measure: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each cut as soon as it has ``limit`` rows or other units."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += len(batch)
-        if size >= rows:
+        size += measure(batch)
+        if size >= limit:
             yield pa.Table.from_batches(waiting)
             waiting, size = [], 0
     if size:

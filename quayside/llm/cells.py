@@ -7,12 +7,10 @@ which costs next to nothing where labels ascend or repeat, and some unsigned *va
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from quayside.llm import varints
 from quayside.llm.batches import byte_slices, joined_bytes
@@ -20,7 +18,7 @@ from quayside.llm.words import offsets_of
 
 CELLS = "shard int, n_runs int, runs binary, values binary"
 
-_UNPACKED_BYTES = 1 << 19
+_UNPACKED_BYTES = 1 << 18
 
 
 def pack(shards: np.ndarray, labels: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -54,22 +52,6 @@ def unpack(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield labels, np.ascontiguousarray(records.T)
 
 
-def to_shards(cells: DataFrame, *order: str) -> DataFrame:
-    """Bring the cells of each shard together, for :func:`each_shard`."""
-    return cells.repartition("shard").sortWithinPartitions("shard", *order)
-
-
-def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Regroup the batches of a partition that is sorted by shard, without holding on to any."""
-
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
-            yield from (batch[start:stop] for start, stop in zip(bounds, bounds[1:]))
-
-    return groupby(pieces(), key=lambda piece: piece["shard"][0].as_py())
-
-
 def _encode(records: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     data, offsets = varints.encode(records.T.ravel())
     buffers = [None, pa.py_buffer(offsets[:: len(records)][bounds]), pa.py_buffer(data)]

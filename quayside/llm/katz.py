@@ -24,13 +24,20 @@ from quayside.llm.ngram_counts import count_ngrams
 from quayside.llm.ngram_layout import Layout
 from quayside.llm.ngram_scoring import sum_over_tokens
 from quayside.session import ship_library
-from quayside.sources.scratch import scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope
 
 TRUSTED_ABOVE = 5
 """Greater counts are not discounted."""
 
-_NGRAMS = "size int, shard int, key long, count long, log_prob float, context_backoff float"
-_CONTEXTS = "shard int, key long, total long, log_backoff float"
+_NGRAMS = ("size", "shard", "key", "count", "log_prob", "log_backoff", "prepaid")
+_STORED = (
+    "size",
+    "shard",
+    "key",
+    "count",
+    "float(log10(kept / total)) AS log_prob",
+    "float(prepaid) AS prepaid",
+)
 _MOST_HASHED_ROWS = 1_000_000
 
 
@@ -39,9 +46,8 @@ class KatzModel:
     """A trained model. Logarithms are to base 10, and stored in single precision.
 
     Attributes:
-        ngrams: For each n-gram's ``key``: its ``size``, ``shard``, ``count`` and ``log_prob``, and
-            the backoff weight of its context as ``context_backoff``.
-        contexts: For each n-gram that a stored one continues: its ``log_backoff``.
+        ngrams: For each n-gram's ``key``: its ``size``, ``shard``, ``count`` and ``log_prob``, its
+            ``log_backoff`` as a context, and the sum of those of its own contexts as ``prepaid``.
         train_tokens: How many tokens it was trained on.
         n_words: How many of them were different.
         log_unknown: The probability that the discounts of the words leave for all others.
@@ -49,7 +55,6 @@ class KatzModel:
 
     layout: Broadcast[Layout]
     ngrams: DataFrame
-    contexts: DataFrame
     train_tokens: int
     n_words: int
     log_unknown: float
@@ -77,23 +82,21 @@ class KatzModel:
         with scratch_scope(free_shuffles=True) as scratch:
             counts, frequencies = count_ngrams(texts, shared, min_counts)
             spectra, train_tokens, n_words = _summarise(frequencies, len(min_counts))
-            kept = [_discounted(spectrum) for spectrum in spectra]
-            first, *longer = (
-                counts.where(F.col("size") == size).withColumn("kept", discounted)
-                for size, discounted in enumerate(kept, 1)
-            )
             freed = sum((1 - d) * r * spectra[0][r] for r, d in enumerate(discounts(spectra[0]), 1))
             total = train_tokens + (freed == 0)
-            words = first.withColumns({"total": F.lit(total), "log_backoff": F.expr("float(0)")})
-            ngrams, contexts = [scratch.keep(_with_probabilities(words), "ngrams")], []
-            for of_size, lower_kept in zip(longer, kept):
-                shorter = ngrams[-1].withColumn("probability", lower_kept / F.col("total"))
-                contexts.append(scratch.keep(_backoff_weights(of_size, shorter), "contexts"))
-                weights = contexts[-1].selectExpr("key AS context", "total", "log_backoff")
-                in_context = of_size.join(_as_lookup(weights), "context")
-                ngrams.append(scratch.keep(_with_probabilities(in_context), "ngrams"))
-        tables = (reduce(DataFrame.union, parts) for parts in (ngrams, contexts))
-        return cls(shared, *tables, train_tokens, n_words, math.log10((freed or 1) / total))
+            words, *longer = (
+                counts.where(F.col("size") == size).withColumn("kept", _discounted(spectrum))
+                for size, spectrum in enumerate(spectra, 1)
+            )
+            ngrams, tables = words.withColumns({"total": F.lit(total), "prepaid": F.lit(0)}), []
+            for continuations in longer:
+                contexts = materialize(ngrams.drop("context", "suffix", "ngrams"), "contexts")
+                tables.append(scratch.keep(_with_backoff(contexts, continuations), "ngrams"))
+                ngrams = _in_context(continuations, tables[-1])
+            longest = ngrams.selectExpr(*_STORED, "float(0) AS log_backoff")
+            tables.append(scratch.keep(longest, "ngrams"))
+        ngrams = reduce(DataFrame.union, (table.select(*_NGRAMS) for table in tables))
+        return cls(shared, ngrams, train_tokens, n_words, math.log10((freed or 1) / total))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per ``doc_id``, with ``n_tokens``, ``n_known``, ``score`` and ``perplexity``.
@@ -104,7 +107,7 @@ class KatzModel:
         """
         ship_library(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        sums = sum_over_tokens(texts, self.layout, self.ngrams, self.contexts, self.log_unknown)
+        sums = sum_over_tokens(texts, self.layout, self.ngrams, self.log_unknown)
         log_total = math.log10(self.train_tokens + self.n_words + 1)
         return sums.select(
             "doc_id",
@@ -117,8 +120,7 @@ class KatzModel:
 
     def save(self, uri: str) -> None:
         """Write the model's tables into a new folder, for use by later applications."""
-        self.ngrams.write.partitionBy("size").parquet(f"{uri}/ngrams")
-        self.contexts.write.parquet(f"{uri}/contexts")
+        self.ngrams.write.parquet(f"{uri}/ngrams")
         layout = self.layout.value
         summary = {name: getattr(self, name) for name in ("train_tokens", "n_words", "log_unknown")}
         summary |= {"order": layout.order, "n_shards": layout.n_shards}
@@ -133,8 +135,7 @@ class KatzModel:
         layout = Layout(row.order, row.n_shards, pd.Index(row.common), pd.Index(row.numbered))
         return cls(
             spark.sparkContext.broadcast(layout),
-            spark.read.schema(_NGRAMS).parquet(f"{uri}/ngrams"),
-            spark.read.schema(_CONTEXTS).parquet(f"{uri}/contexts"),
+            spark.read.parquet(f"{uri}/ngrams"),
             row.train_tokens,
             row.n_words,
             row.log_unknown,
@@ -175,44 +176,43 @@ def _discounted(spectrum: Counter[int]) -> Column:
     return F.col("count") * F.element_at(F.lit([*discounts(spectrum), 1.0]), place)
 
 
-def _as_lookup(table: DataFrame) -> DataFrame:
-    """A stored table with unique keys, to be hashed and not sorted if its partitions are small."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return table.hint("shuffle_hash") if table.count() <= partitions * _MOST_HASHED_ROWS else table
+def _as_lookup(rows: DataFrame, no_more_than: DataFrame) -> DataFrame:
+    """Rows with unique keys, to be hashed and not sorted if a stored table shows them to be few."""
+    most = _MOST_HASHED_ROWS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash") if no_more_than.count() <= most else rows
 
 
-def _backoff_weights(ngrams: DataFrame, shorter: DataFrame) -> DataFrame:
-    """For each context, the weight that spreads what its n-grams leave over all other words.
+def _with_backoff(contexts: DataFrame, continuations: DataFrame) -> DataFrame:
+    """Give each context the weight that spreads what its continuations leave over all other words.
 
-    A context whose n-grams leave nothing is counted once more, so that no word is impossible.
+    A context whose continuations leave nothing is counted once more, so that no word is impossible.
     """
-    shorter = _as_lookup(shorter)
-    lower = shorter.selectExpr("key AS suffix", "probability")
-    taken = (
-        ngrams.join(lower, "suffix")
+    lower = contexts.selectExpr("key AS suffix", "kept / total AS probability", "prepaid")
+    sums = (
+        continuations.join(_as_lookup(lower, contexts), "suffix")
         .groupBy(F.col("context").alias("key"))
-        .agg(F.sum("kept").alias("kept"), F.sum("probability").alias("lower_taken"))
+        .agg(
+            F.sum("kept").alias("taken"),
+            F.sum("probability").alias("lower_taken"),
+            F.max("prepaid").alias("lower_prepaid"),
+        )
     )
-    total = F.expr("IF(count - kept < 1e-9, count + 1, count)")
+    log_backoff = "log10((1 - taken / next_total) / (1 - lower_taken))"
     return (
-        taken.join(shorter.select("key", "shard", "count"), "key")
-        .withColumn("total", total)
+        contexts.join(_as_lookup(sums, contexts), "key", "left")
+        .withColumn("next_total", F.expr("count + int(count - taken < 1e-9)"))
         .selectExpr(
-            "shard",
-            "key",
-            "total",
-            "float(log10((total - kept) / total / (1 - lower_taken))) AS log_backoff",
+            *_STORED,
+            f"float(coalesce({log_backoff}, 0)) AS log_backoff",
+            f"float({log_backoff} + lower_prepaid) AS next_prepaid",
+            "next_total > count AS counted_once_more",
         )
     )
 
 
-def _with_probabilities(ngrams: DataFrame) -> DataFrame:
-    return ngrams.selectExpr(
-        "size",
-        "shard",
-        "key",
-        "count",
-        "bigint(total) AS total",
-        "float(log10(kept / total)) AS log_prob",
-        "log_backoff AS context_backoff",
+def _in_context(continuations: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Give each n-gram the ``total`` that its count is a share of, and its ``prepaid`` weights."""
+    handed_on = contexts.where("next_prepaid IS NOT NULL").selectExpr(
+        "key AS context", "count + int(counted_once_more) AS total", "next_prepaid AS prepaid"
     )
+    return continuations.join(_as_lookup(handed_on, contexts), "context")

@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm import cells
-from quayside.llm.ngram_layout import (
-    EVERY_SHARD,
-    NO_WORD,
-    Layout,
-    Tokens,
-    blocks,
-    ngram_keys,
-    tally,
-)
+from quayside.llm.ngram_layout import EVERY_SHARD, NO_WORD, Layout, blocks, ngram_keys, tally
+from quayside.llm.shards import each_shard, to_shards
 from quayside.sources.scratch import materialize
 
 _COUNTS = pa.schema(
@@ -40,8 +33,8 @@ def count_ngrams(
     ``ngrams`` of each ``size`` have each ``count``, the rare ones included.
     """
     windows = texts.select("text").mapInArrow(partial(_distinct_windows, layout), cells.CELLS)
-    count = partial(_count, layout, min_counts)
-    counted = cells.to_shards(windows).mapInArrow(count, from_arrow_schema(_COUNTS))
+    in_shards = to_shards(windows, layout.value.n_shards)
+    counted = in_shards.mapInArrow(partial(_count, layout, min_counts), from_arrow_schema(_COUNTS))
     counted = materialize(counted, "ngram-counts")
     is_common = F.col("shard") == EVERY_SHARD
     identity = [name for name in counted.columns if name != "count"]
@@ -57,26 +50,24 @@ def _distinct_windows(
     layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        plan, tokens = layout.value, Tokens.of(block["text"])
-        keys = ngram_keys(tokens.windows(plan.order))
-        examples, counts = tally(keys[-1])
-        windows = plan.to_numbers(tokens).windows(plan.order).take(examples, axis=1)
-        yield cells.pack(plan.shards(keys)[examples], counts, windows)
+        windows = layout.value.tokens(block["text"]).windows(layout.value.order)
+        keys = ngram_keys(windows)
+        _, examples, counts = tally(keys[-1])
+        yield cells.pack(layout.value.shards(keys)[examples], counts, windows.take(examples, 1))
 
 
 def _count(
     layout: Broadcast[Layout], min_counts: tuple[int, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each shard's n-grams. The rare ones only leave one row per count, which says how many."""
-    for shard, pieces in cells.each_shard(batches):
+    for shard, pieces in each_shard(batches):
         unpacked = (part for piece in pieces for part in cells.unpack(piece))
-        weights, numbers = (np.concatenate(parts, axis=-1) for parts in zip(*unpacked))
-        windows = layout.value.to_hashes(numbers)
+        weights, windows = (np.concatenate(parts, axis=-1) for parts in zip(*unpacked))
         nothing = np.zeros(len(weights), np.int64)
         keys, contexts = [nothing, *ngram_keys(windows)], [nothing, *ngram_keys(windows[1:])]
         for size, least in enumerate(min_counts, 1):
             whole = np.flatnonzero(windows[size - 1] != NO_WORD)
-            examples, counts = tally(keys[size][whole], weights[whole])
+            _, examples, counts = tally(keys[size][whole], weights[whole])
             common = layout.value.is_common(keys[size][whole[examples]])
             stored = common | (counts >= least)
             at = whole[examples[stored]]

@@ -5,8 +5,8 @@ shortest end of its window that is not *common*, and every n-gram is kept where
 it. The few common n-grams are known to all shards. So however frequent a word or phrase is, its
 tokens are spread by the word before it, or evenly if the whole window is common.
 
-Frequent words travel as short numbers, after Brants et al., "Large Language Models in Machine
-Translation" (EMNLP 2007).
+Frequent words go by short numbers and not by their hash, after Brants et al., "Large Language
+Models in Machine Translation" (EMNLP 2007).
 
 A layout decides only where work is done. Counts and scores are the same with any layout.
 """
@@ -66,7 +66,7 @@ class Tokens:
         return windows
 
 
-def ngram_keys(windows: np.ndarray) -> list[np.ndarray]:
+def ngram_keys(windows: Iterable[np.ndarray]) -> list[np.ndarray]:
     """For each length from 1 up, the 63-bit key of the n-gram that ends each window."""
     lengthened = accumulate(windows, lambda keys, words: combine(keys, words) >> 1)
     return [keys.view(np.int64) for keys in lengthened]
@@ -78,12 +78,13 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in byte_slices(batch["text"], _BLOCK_BYTES))
 
 
-def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one index at which it occurs, and its count or summed weight."""
+def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Number the distinct keys. Returns each key's number, and for each number one index at which
+    it occurs and its count or summed weight."""
     codes, distinct = pd.factorize(keys)
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
-    return examples, np.bincount(codes, weights).astype(np.int64)
+    return codes, examples, np.bincount(codes, weights).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class Layout:
 
     Attributes:
         common: The keys of the common n-grams.
-        numbered: The frequent words, which travel as their place in this index.
+        numbered: The hashes of the frequent words, which go by their place in this index.
     """
 
     order: int
@@ -110,39 +111,33 @@ class Layout:
         An n-gram is common if more than one in ``common_one_in`` tokens ends it. So fewer than that
         many of each length are collected, beside a bounded number of words.
         """
+        places = [f"back_{back}" for back in range(order)]
         tallies = texts.select("text").mapInArrow(
-            partial(_frequent_in_blocks, order, common_one_in), "size int, key long, count long"
+            partial(_frequent_in_stretches, places, common_one_in),
+            ", ".join(f"{name} long" for name in (*places, "count")),
         )
-        counts = materialize(
-            tallies.groupBy("size", "key").agg(F.sum("count").alias("n")), "counts"
-        )
-        total = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
-        words = counts.where("size = 1")
-        common = counts.where("size > 0").where(F.col("n") > max(1, total // common_one_in))
-        frequent = words.where(F.col("n") > max(1, total // (32 * _MOST_NUMBERED_WORDS)))
-        ranked = frequent.where(F.col("key") != BOUNDARY).orderBy(F.desc("n"), "key")
-        common_keys, numbered = (
-            rows.select("key").toArrow()["key"].to_numpy()
-            for rows in (common, ranked.limit(_MOST_NUMBERED_WORDS))
-        )
-        numbered = np.append([NO_WORD, BOUNDARY], numbered)
-        return cls(order, total // shard_tokens + 1, pd.Index(common_keys), pd.Index(numbered))
+        counts = materialize(tallies.groupBy(*places).agg(F.sum("count").alias("n")), "counts")
+        total = counts.where(f"back_0 = {NO_WORD}").agg(F.sum("n")).first()[0] or 0
+        words = counts.where(f"back_0 > {BOUNDARY} AND back_1 = {NO_WORD}")
+        frequent = words.where(F.col("n") > total // (32 * _MOST_NUMBERED_WORDS))
+        ranked = frequent.orderBy(F.desc("n"), "back_0").limit(_MOST_NUMBERED_WORDS)
+        hashes = ranked.select("back_0").toArrow()["back_0"].to_numpy()
+        numbered = pd.Index(np.append([NO_WORD, BOUNDARY], hashes))
+
+        common = counts.where(F.col("n") > total // common_one_in).select(*places).toArrow()
+        ngrams = np.array([_numbers(numbered, column.to_numpy()) for column in common.columns])
+        sizes = np.count_nonzero(ngrams != NO_WORD, axis=0)
+        keys = [of_size[sizes == size] for size, of_size in enumerate(ngram_keys(ngrams), 1)]
+        return cls(order, total // shard_tokens + 1, pd.Index(np.concatenate(keys)), numbered)
 
     def is_common(self, keys: np.ndarray) -> np.ndarray:
         """Whether each n-gram is one of those that all shards know."""
         return self.common.get_indexer(keys) >= 0
 
-    def to_numbers(self, tokens: Tokens) -> Tokens:
-        """The same tokens with each frequent word as its short number."""
-        numbers = self.numbered.get_indexer(tokens.words.view(np.int64))
-        return Tokens(np.minimum(numbers.view(np.uint64), tokens.words), tokens.counts)
-
-    def to_hashes(self, words: np.ndarray) -> np.ndarray:
-        """The hashes of words that :meth:`to_numbers` has been applied to."""
-        of_numbers = self.numbered.to_numpy().view(np.uint64).take(
-            words.view(np.int64), mode="clip"
-        )
-        return np.where(words < _HASH_BIT, of_numbers, words)
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """The tokens of some texts, with each frequent word as its short number."""
+        hashed = Tokens.of(texts)
+        return Tokens(_numbers(self.numbered, hashed.words), hashed.counts)
 
     def shards(self, keys: list[np.ndarray]) -> np.ndarray:
         """The shard of each window, given its :func:`ngram_keys`."""
@@ -156,23 +151,35 @@ class Layout:
         return homes % self.n_shards
 
 
-def _frequent_in_blocks(
-    order: int, one_in: int, batches: Iterator[pa.RecordBatch]
+def _numbers(numbered: pd.Index, hashes: np.ndarray) -> np.ndarray:
+    places = numbered.get_indexer(hashes.view(np.int64))
+    return np.minimum(places.view(np.uint64), hashes.view(np.uint64))
+
+
+def _frequent_in_stretches(
+    places: list[str], one_in: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each stretch of text: the counts of the words that recur in it, those of the longer
-    n-grams that stand out in it, and under size 0 the number of its tokens."""
-
-    def keys_by_size(block: pa.RecordBatch) -> pa.RecordBatch:
-        keys = ngram_keys(Tokens.of(block["text"]).windows(order))
-        return pa.record_batch({str(size): each for size, each in enumerate(keys, 1)})
-
-    def rows(size: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        sizes = np.full(len(keys), size, np.int32)
-        return pa.record_batch({"size": sizes, "key": keys, "count": counts})
-
-    for stretch in gathered(map(keys_by_size, blocks(batches)), _TALLIED_TOGETHER):
-        yield rows(0, np.array([NO_WORD]), np.array([len(stretch)]))
-        for size, keys in enumerate(stretch.columns, 1):
-            distinct, counts = np.unique(keys.to_numpy(), return_counts=True)
-            told = counts > max(1, 0 if size == 1 else len(keys) // one_in)
-            yield rows(size, distinct[told], counts[told])
+    n-grams that stand out in it, and as the count of no word at all the number of its tokens."""
+
+    def windows_of(block: pa.RecordBatch) -> pa.RecordBatch:
+        windows = Tokens.of(block["text"]).windows(len(places))
+        return pa.record_batch(list(windows), names=places)
+
+    def rows(words: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+        padding = [np.full(len(counts), NO_WORD)] * (len(places) - len(words))
+        columns = [column.view(np.int64) for column in (*words, *padding, counts)]
+        return pa.record_batch(columns, names=[*places, "count"])
+
+    for stretch in gathered(map(windows_of, blocks(batches)), _TALLIED_TOGETHER):
+        yield rows([], np.array([len(stretch)]))
+        windows = [column.to_numpy() for column in stretch.columns]
+        notable = max(1, len(stretch) // one_in)
+        for size in range(1, len(places) + 1):
+            codes, examples, counts = tally(ngram_keys(windows[:size])[-1])
+            told = counts > (1 if size == 1 else notable)
+            yield rows([words[examples[told]] for words in windows[:size]], counts[told])
+            if size < len(places):
+                # Only what stands out can be the end of something longer that does.
+                going_on = (counts[codes] > notable) & (windows[size] != NO_WORD)
+                windows = [words.compress(going_on) for words in windows]

@@ -7,8 +7,8 @@ In logarithms, a word ``w`` after the context ``h`` has
 
 The contexts of a token are the n-grams that end in the token before it, so their weights lie in
 that token's shard. To save a second trip, each token pays these weights for its successor in
-advance, and a token that need not back off gets them back: every n-gram carries the weight of its
-context for that. A text's last token is the boundary, and so pays for its first.
+advance, and a token that need not back off gets them back: every n-gram knows how much was
+``prepaid`` for it. A text's last token is the boundary, and so pays for its first.
 """
 
 from __future__ import annotations
@@ -25,28 +25,30 @@ from pyspark.sql import functions as F
 
 from quayside.llm import cells
 from quayside.llm.batches import gathered
-from quayside.llm.ngram_layout import EVERY_SHARD, Layout, Tokens, blocks, ngram_keys
+from quayside.llm.ngram_layout import EVERY_SHARD, Layout, blocks, ngram_keys
+from quayside.llm.shards import each_shard, to_shards
 
 # Logarithms are added up as whole multiples of this unit. That is exact in any order, so equal
 # texts get equal scores however the work was divided.
 _UNIT = 2.0**-32
 _SUMS = ("n_tokens", "n_known", "log_counts", "surprise")
 _NULL_ID = -(2**63)
-_CONTEXT, _NGRAM = 0, 1
 _ROWS_TOGETHER = 1 << 19
 
 
 def sum_over_tokens(
-    texts: DataFrame,
-    layout: Broadcast[Layout],
-    ngrams: DataFrame,
-    contexts: DataFrame,
-    log_unknown: float,
+    texts: DataFrame, layout: Broadcast[Layout], ngrams: DataFrame, log_unknown: float
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known``, the model's ``score``, and ``log_counts``,
     which is the sum of ``log10(1 + the token's count)``."""
     spark = texts.sparkSession
-    entries = _entries(ngrams, contexts)
+    entries = ngrams.selectExpr(
+        "shard",
+        "key",
+        "IF(size = 1, count, 0) AS word_count",
+        "log_prob - prepaid AS to_pay",
+        "log_backoff",
+    )
     is_common = F.col("shard") == EVERY_SHARD
     common = spark.sparkContext.broadcast(_entry_records(entries.where(is_common).toArrow()))
     tables = entries.where(~is_common).mapInArrow(_entry_cells, cells.CELLS)
@@ -55,11 +57,11 @@ def sum_over_tokens(
         tokens.withColumn("is_text", F.lit(True))
     )
 
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = min(layout.value.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     score = partial(_score_shards, layout, common, log_unknown, n_parts)
     # A shard's entries come before its tokens, which can then stream by.
-    sums = cells.to_shards(both, "is_text").mapInArrow(score, cells.CELLS)
-    totals = sums.repartitionById(n_parts, "shard").mapInArrow(
+    sums = to_shards(both, layout.value.n_shards, "is_text").mapInArrow(score, cells.CELLS)
+    totals = to_shards(sums, n_parts).mapInArrow(
         _add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))
     )
     return totals.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(
@@ -75,51 +77,36 @@ class _ShardModel:
 
     def __init__(self, entries: Iterable[tuple[np.ndarray, np.ndarray]], log_unknown: float):
         labels, values = (np.concatenate(parts, axis=-1) for parts in zip(*entries))
-        keys, kinds = values.view(np.int64)
-        backoffs, log_probs = _in_units(labels.view(np.float32)).reshape(-1, 2).T
-        is_ngram = kinds != _CONTEXT
-        self._ngrams, self._contexts = pd.Index(keys[is_ngram]), pd.Index(keys[~is_ngram])
-        self._log_counts = np.append(_in_units(np.log10(kinds[is_ngram])), 0)
-        self._log_probs = np.append(log_probs[is_ngram], 0)
-        self._context_backoffs = np.append(backoffs[is_ngram], 0)
-        self._backoffs = np.append(backoffs[~is_ngram], 0)
+        keys, word_counts = values.view(np.int64)
+        weights = _in_units(np.append(labels, 0).view(np.float32)).reshape(-1, 2)
+        self._keys = pd.Index(keys)
+        self._to_pay, self._backoffs = np.ascontiguousarray(weights.T)
+        self._log_counts = _in_units(np.log10(np.append(word_counts, 0) + 1))
         self._log_unknown = _in_units(np.array(log_unknown))
 
     def evaluate(self, windows: np.ndarray) -> np.ndarray:
         """What each token adds to the sums of its document, one column per token."""
-        keys = ngram_keys(windows)
-        found = [self._ngrams.get_indexer(of_length) for of_length in keys]
-        scores, _ = self._still_to_pay(found)
-        for of_length in keys[:-1]:
-            scores += self._backoffs[self._contexts.get_indexer(of_length)]
+        found = [self._keys.get_indexer(of_length) for of_length in ngram_keys(windows)]
+        scores = self._log_prob(found) + sum(self._backoffs[context] for context in found[:-1])
         return np.array([np.ones_like(scores), found[0] >= 0, self._log_counts[found[0]], -scores])
 
-    def _still_to_pay(self, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray | int]:
-        """Given each token's n-grams up to some length: its log probability less what was paid in
-        advance, and how much that was if the model has all these n-grams."""
+    def _log_prob(self, found: list[np.ndarray]) -> np.ndarray:
+        """Each token's log probability less what was prepaid, by its n-grams up to a length."""
         if not found:
-            return self._log_unknown, 0
-        backed_off, prepaid = self._still_to_pay(found[:-1])
-        prepaid = prepaid + self._context_backoffs[found[-1]]
-        return np.where(found[-1] >= 0, self._log_probs[found[-1]] - prepaid, backed_off), prepaid
+            return self._log_unknown
+        *shorter, longest = found
+        return np.where(longest >= 0, self._to_pay[longest], self._log_prob(shorter))
 
 
 def _in_units(logarithms: np.ndarray) -> np.ndarray:
     return np.rint(logarithms / _UNIT).astype(np.int64)
 
 
-def _entries(ngrams: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Both tables in one. The ``kind`` of a word is one more than its count."""
-    kind = f"{_NGRAM} + IF(size = 1, count, 0) AS kind"
-    return ngrams.selectExpr("shard", "key", kind, "context_backoff AS backoff", "log_prob").union(
-        contexts.selectExpr("shard", "key", f"{_CONTEXT}", "log_backoff", "float(0)")
-    )
-
-
 def _entry_records(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The two weights of each entry as its label, because very many entries have the same."""
-    weights = np.column_stack([entries["backoff"], entries["log_prob"]]).ravel().view(np.int64)
-    return weights, np.array([entries["key"].to_numpy(), entries["kind"].to_numpy()], np.uint64)
+    weights = np.column_stack([entries["to_pay"], entries["log_backoff"]]).ravel().view(np.int64)
+    values = [entries[name].to_numpy() for name in ("key", "word_count")]
+    return weights, np.array(values, np.uint64)
 
 
 def _entry_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +121,10 @@ def _token_cells(
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         block = block.sort_by("doc_id")
-        plan, tokens = layout.value, Tokens.of(block["text"])
-        yield cells.pack(
-            plan.shards(ngram_keys(tokens.windows(plan.order))),
-            np.repeat(block["doc_id"].to_numpy(), tokens.counts),
-            plan.to_numbers(tokens).windows(plan.order),
-        )
+        tokens = layout.value.tokens(block["text"])
+        windows = tokens.windows(layout.value.order)
+        doc_ids = np.repeat(block["doc_id"].to_numpy(), tokens.counts)
+        yield cells.pack(layout.value.shards(ngram_keys(windows)), doc_ids, windows)
 
 
 def _score_shards(
@@ -150,14 +135,14 @@ def _score_shards(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def evaluated() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, pieces in cells.each_shard(batches):
+        for _, pieces in each_shard(batches):
             entries, model = [common.value], None
             for piece in pieces:
                 n_tables = piece["is_text"].false_count
                 entries += cells.unpack(piece[:n_tables])
-                for doc_ids, numbers in cells.unpack(piece[n_tables:]):
+                for doc_ids, windows in cells.unpack(piece[n_tables:]):
                     model = model or _ShardModel(entries, log_unknown)
-                    yield _by_document([(doc_ids, model.evaluate(layout.value.to_hashes(numbers)))])
+                    yield _by_document([(doc_ids, model.evaluate(windows))])
 
     for doc_ids, sums in _combined(evaluated()):
         yield cells.pack(pd.util.hash_array(doc_ids) % n_parts, doc_ids, sums.view(np.uint64))

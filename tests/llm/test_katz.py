@@ -11,7 +11,7 @@ import pytest
 
 from quayside.llm import jobs
 from quayside.llm.katz import KatzModel, discounts
-from quayside.llm.ngram_layout import Layout, Tokens, ngram_keys
+from quayside.llm.ngram_layout import Layout, ngram_keys
 from tests.llm.texts import documents, lowered, split
 from tests.support import bag
 
@@ -134,7 +134,7 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_all_shards(spa
     rng = random.Random(3)
     texts = [" ".join(map(str, rng.sample(range(10**6), 200))) + " a b" * 50 for _ in range(200)]
     layout = Layout.of(documents(spark, texts), 3, shard_tokens=2000)
-    loads = np.bincount(layout.shards(ngram_keys(Tokens.of(pa.array(texts)).windows(3))))
+    loads = np.bincount(layout.shards(ngram_keys(layout.tokens(pa.array(texts)).windows(3))))
     assert len(loads) == layout.n_shards and loads.max() < 1.2 * loads.mean()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import cells, varints
 from quayside.llm.batches import slices
+from quayside.llm.shards import each_shard
 from quayside.llm.text_statistics import measure, statistics
 from quayside.llm.words import Texts
 from tests.llm.texts import ODD_TEXTS, split
@@ -88,7 +89,7 @@ def test_records_come_out_of_their_cells_by_shard_and_in_order(records):
     packed = cells.pack(np.array(shards), np.array(labels), np.array([values], np.uint64))
     assert sorted(records, key=lambda record: record[0]) == [
         (shard, *record)
-        for shard, pieces in cells.each_shard([packed[:2], packed[2:]])
+        for shard, pieces in each_shard([packed[:2], packed[2:]])
         for piece in pieces
         for found, (numbers,) in cells.unpack(piece)
         for record in zip(found.tolist(), numbers.tolist())
