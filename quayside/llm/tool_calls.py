@@ -153,7 +153,8 @@ def _call_steps(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFra
         .selectExpr("conv_id", "place", "true AS unmet")
         .distinct()
     )
-    schemas = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("")).alias("schema"))
+    schema = F.coalesce(parse_canonically(F.min("parameters")), F.parse_json(F.lit("true")))
+    schemas = tools.groupBy("name").agg(schema.alias("schema"))
     checked = (
         attach(attach(calls, links, _LINK), unmet, ["conv_id", "place"])
         .join(broadcast_if_small(schemas), "name", "left")
@@ -173,7 +174,7 @@ def _call_steps(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFra
         "call",
         F.concat(
             names_where({name: F.expr(condition) for name, condition in problems.items()}),
-            violations(F.col("parsed"), parse_canonically(F.col("schema"))),
+            violations(F.col("parsed"), F.col("schema")),
         ),
         arguments=F.coalesce("parsed", F.col("arguments").cast("variant")),
         call_id=F.col("call_id"),
