@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 1024 tokens, with the pieces of documents that it is made of."""
-    return Packer().pack(docs, default_codec(spark).encode_batch)
+    """One row per sequence of 1024 tokens, with its ``pieces`` and their ``doc_ids``."""
+    sequences = Packer().pack(docs, default_codec(spark).encode_batch)
+    return sequences.withColumn("doc_ids", sequences["pieces.doc_id"])
 
 
 STAGES = [
@@ -50,7 +51,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     *filters, (last_name, last_stage) = STAGES
     docs = Corpus(spark, sf_dir).documents
-    with scratch_scope() as scratch:
+    with scratch_scope(free_shuffles=True) as scratch:
         for name, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return scratch.keep(last_stage(spark, docs, sf_dir), last_name)
