@@ -71,7 +71,8 @@ class KatzModel:
         ``min_counts`` has an entry for each length of n-gram, so the default is a trigram model.
         As Katz proposes, it does not store longer n-grams that were seen only once. They still
         count in all totals and discounts, and their share goes to the backoff. The ``layout``
-        defaults to that of the documents. Without documents, every token is the unknown word.
+        defaults to that of the documents; give that of the corpus to be scored if quite other words
+        are frequent there. Without documents, every token is the unknown word.
         """
         if len(min_counts) < 2 or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("min_counts needs two or more entries that ascend from 1")
@@ -98,16 +99,21 @@ class KatzModel:
         ngrams = reduce(DataFrame.union, (table.select(*_NGRAMS) for table in tables))
         return cls(shared, ngrams, train_tokens, n_words, math.log10((freed or 1) / total))
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, shard_bytes: int = 16_000_000) -> DataFrame:
         """One row per ``doc_id``, with ``n_tokens``, ``n_known``, ``score`` and ``perplexity``.
 
         ``score`` is the log probability of the text, and ``base_score`` is that under an add-one
         unigram model, for comparison. A null or empty text is just the boundary token. Rows that
         share an id, or have none, are added up as parts of one document. Other columns are ignored.
+
+        If the corpus has more than ``shard_bytes`` for each shard, the shards are copied, so a
+        small model is applied by as many tasks as a large one.
         """
         ship_library(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        sums = sum_over_tokens(texts, self.layout, self.ngrams, self.log_unknown)
+        size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        copies = size // (self.layout.value.n_shards * shard_bytes) + 1
+        sums = sum_over_tokens(texts, self.layout, self.ngrams, self.log_unknown, copies)
         log_total = math.log10(self.train_tokens + self.n_words + 1)
         return sums.select(
             "doc_id",

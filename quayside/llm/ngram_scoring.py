@@ -37,10 +37,11 @@ _ROWS_TOGETHER = 1 << 19
 
 
 def sum_over_tokens(
-    texts: DataFrame, layout: Broadcast[Layout], ngrams: DataFrame, log_unknown: float
+    texts: DataFrame, layout: Broadcast[Layout], ngrams: DataFrame, log_unknown: float, copies: int
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known``, the model's ``score``, and ``log_counts``,
-    which is the sum of ``log10(1 + the token's count)``."""
+    which is the sum of ``log10(1 + the token's count)``. The tokens of each shard are shared among
+    this many ``copies`` of its entries."""
     spark = texts.sparkSession
     entries = ngrams.selectExpr(
         "shard",
@@ -53,14 +54,19 @@ def sum_over_tokens(
     common = spark.sparkContext.broadcast(_entry_records(entries.where(is_common).toArrow()))
     tables = entries.where(~is_common).mapInArrow(_entry_cells, cells.CELLS)
     tokens = texts.fillna(_NULL_ID, "doc_id").mapInArrow(partial(_token_cells, layout), cells.CELLS)
-    both = tables.withColumn("is_text", F.lit(False)).union(
-        tokens.withColumn("is_text", F.lit(True))
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))) if copies > 1 else F.lit(0)
+    one_copy = F.pmod(F.hash("runs", "values"), F.lit(copies))
+    both = (
+        tables.select("*", every_copy.alias("copy"), F.lit(False).alias("is_text"))
+        .union(tokens.select("*", one_copy, F.lit(True)))
+        .withColumn("shard", F.col("shard") * copies + F.col("copy"))
     )
 
-    n_parts = min(layout.value.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_shards = layout.value.n_shards * copies
+    n_parts = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     score = partial(_score_shards, layout, common, log_unknown, n_parts)
     # A shard's entries come before its tokens, which can then stream by.
-    sums = to_shards(both, layout.value.n_shards, "is_text").mapInArrow(score, cells.CELLS)
+    sums = to_shards(both, n_shards, "is_text").mapInArrow(score, cells.CELLS)
     totals = to_shards(sums, n_parts).mapInArrow(
         _add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))
     )

@@ -138,6 +138,11 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_all_shards(spa
     assert len(loads) == layout.n_shards and loads.max() < 1.2 * loads.mean()
 
 
+def test_a_corpus_much_larger_than_the_model_gets_the_same_scores_from_copies(spark, model):
+    texts = documents(spark, zipf_texts(5, 300)).repartition(8)
+    assert bag(model.score(texts, shard_bytes=3000)) == bag(model.score(texts))
+
+
 def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     model.save(str(tmp_path / "model"))
     texts = documents(spark, zipf_texts(4, 20))
