@@ -82,7 +82,7 @@ def _successful_tries(tried: DataFrame, safe: Intake, stored: DataFrame) -> Data
     key = [safe.importer.key, TABLE]
     claims = tried.select(*map(quoted, key), *ARRIVAL, "repeated")
     beaten = _beaten_tries(claims.where("repeated"), safe, stored)
-    claims = materialize(not_found_in(claims, beaten, ["delivery_id"]), "claims")
+    claims = materialize(not_found_in(claims, beaten, ["delivery_id"]).distinct(), "claims")
     keyed = claims.where(F.isnotnull(quoted(key[0])))
     contests = materialize(
         attach(keyed, cohorts(keyed, key, "delivery_id").where("places > 1"), key, "inner")
