@@ -13,6 +13,8 @@ passage. Crowded nodes are only ever counted and joined, so one may hold any sha
 and a document's candidates do not grow with it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,21 +23,30 @@ from quayside.operators.joins import attach
 from quayside.operators.sizes import broadcast_if_small
 from quayside.sources.scratch import materialize
 
+Plausible = Callable[[Column, Column], Column]
+"""Whether two documents, as structs of ``doc_id``, ``n_shingles`` and ``bits``, may be linked."""
+
 
-def candidate_pairs(signatures: DataFrame, region_size: int) -> DataFrame:
-    """Distinct pairs of a ``doc_id`` and a lesser ``other_id``.
+def candidate_pairs(signatures: DataFrame, region_size: int, plausible: Plausible) -> DataFrame:
+    """Distinct pairs of a ``doc_id`` and a lesser ``other_id``, with their shingles as ``load``.
 
-    ``signatures`` has ``doc_id``, ``n_shingles``, ``roots`` and ``paths``, and is read twice.
+    ``signatures`` has a ``doc_id`` and the fields of its signature, and is read several times.
     """
-    entries = signatures.select("doc_id", "n_shingles", F.inline(F.arrays_zip("roots", "paths")))
-    entries = entries.withColumnsRenamed({"roots": "root", "paths": "path"})
+    entries = signatures.selectExpr("doc_id", "inline(arrays_zip(roots, paths)) AS (root, path)")
     shared_roots = _more_than(1, entries, "root")
     accompanied = materialize(attach(entries, shared_roots, ["root"], "left_semi"), "tree-entries")
-    placed = materialize(_in_regions(accompanied, region_size), "regions")
-    pairs = _region_neighbours(placed).union(_hub_pairs(placed.where("depth > 0")))
+    described = signatures.select("doc_id", F.struct("doc_id", "n_shingles", "bits").alias("own"))
+    placed = materialize(_in_regions(accompanied, region_size).join(described, "doc_id"), "regions")
+    candidates = _region_neighbours(placed).union(_hubs(placed.where("depth > 0")))
+    likely = F.filter("others", lambda other: plausible(F.col("own"), other))
     return (
-        pairs.where("doc_id != other_id")
-        .selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
+        candidates.select("own", F.explode(likely).alias("other"))
+        .where("own.doc_id != other.doc_id")
+        .selectExpr(
+            "greatest(own.doc_id, other.doc_id) AS doc_id",
+            "least(own.doc_id, other.doc_id) AS other_id",
+            "own.n_shingles + other.n_shingles AS load",
+        )
         .distinct()
     )
 
@@ -66,26 +77,26 @@ def _in_regions(entries: DataFrame, region_size: int) -> DataFrame:
 
 
 def _region_neighbours(placed: DataFrame) -> DataFrame:
-    """Each entry with those that come before it in the sorted order of its region."""
+    """Each entry with the ``others`` that come before it in the sorted order of its region."""
     in_order = Window.partitionBy("node").orderBy("path", "doc_id")
-    before = F.collect_list("doc_id").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return placed.withColumn("before", before).selectExpr("doc_id", "explode(before) AS other_id")
+    before = F.collect_list("own").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return placed.select("own", before.alias("others"))
 
 
-def _hub_pairs(in_crowds: DataFrame) -> DataFrame:
-    members = in_crowds.selectExpr("doc_id", "n_shingles", "explode(array(root, crowd)) AS crowd")
+def _hubs(in_crowds: DataFrame) -> DataFrame:
+    """Each document with the hubs of its crowds as ``others``: at most four for each tree."""
+    members = in_crowds.selectExpr("doc_id", "own", "explode(array(root, crowd)) AS crowd")
     centrality = in_crowds.groupBy("doc_id").agg((-F.sum("depth")).alias("remoteness"))
     hubs = (
         members.join(centrality, "doc_id")
         .groupBy("crowd")
         .agg(
-            F.min(F.struct("remoteness", "doc_id"))["doc_id"].alias("central"),
-            F.min(F.struct("n_shingles", "remoteness", "doc_id"))["doc_id"].alias("smallest"),
+            F.min_by("own", F.struct("remoteness", "doc_id")).alias("central"),
+            F.min_by("own", F.struct("own.n_shingles", "remoteness", "doc_id")).alias("smallest"),
         )
     )
     return (
-        attach(members.drop("n_shingles"), hubs, ["crowd"], "inner")
-        .groupBy("doc_id")
-        .agg(F.array_union(F.collect_set("central"), F.collect_set("smallest")).alias("hubs"))
-        .selectExpr("doc_id", "explode(hubs) AS other_id")
+        attach(members, hubs, ["crowd"], "inner")
+        .groupBy("own")
+        .agg(F.concat(F.collect_set("central"), F.collect_set("smallest")).alias("others"))
     )

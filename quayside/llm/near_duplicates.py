@@ -18,7 +18,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import valid_text
@@ -87,7 +87,9 @@ class NearDuplicates:
             ),
             "distinct-sets",
         )
-        pairs = only_result_kept(lambda: self._plausible_pairs(distinct), "pairs")
+        pairs = only_result_kept(
+            lambda: candidate_pairs(distinct, self.region_size, self._plausible), "pairs"
+        )
         originals = distinct.select(*same_set, F.col("doc_id").alias("other_id"))
         copies = attach(signatures.where(linkable).select("doc_id", *same_set), originals, same_set)
         links = self._confirm(pairs, texts).union(copies.select("doc_id", "other_id"))
@@ -99,25 +101,17 @@ class NearDuplicates:
             "component IS NULL AS kept",
         )
 
-    def _plausible_pairs(self, signatures: DataFrame) -> DataFrame:
-        """The forest's pairs that may be links, each with the ``load`` of comparing its sets."""
-        own = signatures.select("doc_id", "n_shingles", "bits")
-        other = own.toDF("other_id", "other_shingles", "other_bits")
-        pairs = candidate_pairs(signatures, self.region_size)
-        described = attach(attach(pairs, own, ["doc_id"], "inner"), other, ["other_id"], "inner")
+    def _plausible(self, first: Column, second: Column) -> Column:
         part, whole = self._fraction()
-        sizes = ("n_shingles", "other_shingles")
-        return (
-            described.where(whole * F.least(*sizes) >= part * F.greatest(*sizes))
-            .where(self.minhash.could_reach(self.similarity, F.col("bits"), F.col("other_bits")))
-            .selectExpr("doc_id", "other_id", "n_shingles + other_shingles AS load")
-        )
+        sizes = (first["n_shingles"], second["n_shingles"])
+        close_in_size = whole * F.least(*sizes) >= part * F.greatest(*sizes)
+        return close_in_size & self.minhash.could_reach(self.similarity, first.bits, second.bits)
 
     def _confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect the same documents as all truly similar ``pairs`` do."""
         bundled = materialize(self._in_bundles(pairs), "bundled-pairs")
-        ends = F.explode(F.array("doc_id", "other_id")).alias("doc_id")
-        members = materialize(bundled.select("bundle", ends).distinct(), "bundle-members")
+        ends = bundled.select("bundle", "doc_id").union(bundled.select("bundle", "other_id"))
+        members = materialize(ends.distinct(), "bundle-members")
         wanted = broadcast_if_small(members.select("doc_id").distinct())
         needed = attach(members, texts.join(wanted, "doc_id", "left_semi").distinct(), ["doc_id"])
 

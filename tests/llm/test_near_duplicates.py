@@ -6,6 +6,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import jobs
 from quayside.llm.expected import NEAR_DUPLICATE_GROUPS_SQL
@@ -60,7 +61,8 @@ def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark):
     base = words(rng, 150)
     crowd = documents(spark, [" ".join(edited(rng, base, 1)) for _ in range(3000)])
     signed = crowd.select("doc_id", MinHash().signature().alias("s")).select("doc_id", "s.*")
-    assert 3000 <= candidate_pairs(materialize(signed, "signatures"), 32).count() < 100 * 3000
+    pairs = candidate_pairs(materialize(signed, "signatures"), 32, lambda *both: F.lit(True))
+    assert 3000 <= pairs.count() < 100 * 3000
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap(spark):
