@@ -11,6 +11,8 @@ Everything here is a built-in column expression on one row, of at most ``n log n
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +20,7 @@ from pyspark.sql import functions as F
 from quayside.llm.expressions import let
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
 
 _BEYOND_THE_TEXT = 2**63 - 1
 _LOW_HALF = 2**32 - 1
@@ -43,7 +44,8 @@ class Syncmers:
         The position is the number of words before the anchor's last ``s``. Anchors may stick out at
         either end of the text, so even a single word has some. A null or blank text has none.
         """
-        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+        spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNSPACED, " $0 ")
+        words = F.array_remove(F.split(spaced, r"\s"), "")
         margin = F.array_repeat(F.lit(_BEYOND_THE_TEXT), self.k - self.s)
         return let(F.concat(margin, let(words, self._inner_hashes), margin), self._closed)
 
@@ -72,19 +74,21 @@ class Syncmers:
     def _closed(self, inner: Column) -> Column:
         last = self.k - self.s
 
-        def within(start: Column) -> Column:
-            return F.slice(inner, start + 1, last + 1)
+        def within(start: Column) -> list[Column]:
+            return [inner[start + step] for step in range(last + 1)]
 
-        def is_closed(start: Column) -> Column:
-            edge = F.least(inner[start], inner[start + last])
-            return (edge == F.array_min(within(start))) & (edge != _BEYOND_THE_TEXT)
+        def is_closed(first: Column, start: Column) -> Column:
+            # Chains of comparisons mostly end after a step or two.
+            *others, final = within(start)[1:]
+            leads = reduce(and_, (first <= other for other in others), first != _BEYOND_THE_TEXT)
+            ends = reduce(and_, (final <= other for other in others), F.lit(True))
+            return leads | (ends & (final != _BEYOND_THE_TEXT))
 
-        return F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(inner) - last - 1), is_closed),
-            lambda start: F.struct(
-                F.xxhash64(within(start)).alias("hash"), start.alias("position")
-            ),
-        )
+        def anchor(first: Column, start: Column) -> Column:
+            found = F.struct(F.xxhash64(*within(start)).alias("hash"), start.alias("position"))
+            return F.when(is_closed(first, start), found)
+
+        return F.array_compact(F.transform(F.slice(inner, 1, F.size(inner) - last), anchor))
 
 
 def aligned_anchors(first: Column, second: Column) -> Column:
