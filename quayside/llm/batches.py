@@ -12,6 +12,19 @@ from quayside.session import ship_library
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own limit, keep Arrow batches to 8 MB.
+
+    By default a batch has 10,000 rows. Of whole documents, and with their copies on both sides,
+    that takes hundreds of megabytes per task.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def valid_text(column: Column | str = "text") -> Column:
     """The column as well-formed UTF-8, with null as the empty text."""
@@ -60,7 +73,7 @@ def joined_bytes(values: pa.Array) -> memoryview:
 
 def batch_column(compute: Callable[[pa.Array], pa.Array], returns: str, source: Column) -> Column:
     """The column of type ``returns`` that ``compute`` makes of each Arrow batch of ``source``."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def per_batch(values: pa.Array) -> pa.Array:
         return compute(values)

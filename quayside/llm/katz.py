@@ -19,11 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import valid_text
+from quayside.llm.batches import prepare_workers, valid_text
 from quayside.llm.ngram_counts import count_ngrams
 from quayside.llm.ngram_layout import Layout
 from quayside.llm.ngram_scoring import sum_over_tokens
-from quayside.session import ship_library
 from quayside.sources.scratch import materialize, scratch_scope
 
 TRUSTED_ABOVE = 5
@@ -77,7 +76,7 @@ class KatzModel:
         if len(min_counts) < 2 or min_counts[0] != 1 or list(min_counts) != sorted(min_counts):
             raise ValueError("min_counts needs two or more entries that ascend from 1")
         spark = documents.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         texts = documents.select(valid_text().alias("text"))
         shared = spark.sparkContext.broadcast(layout or Layout.of(texts, len(min_counts)))
         with scratch_scope(free_shuffles=True) as scratch:
@@ -109,7 +108,7 @@ class KatzModel:
         If the corpus has more than ``shard_bytes`` for each shard, the shards are copied, so a
         small model is applied by as many tasks as a large one.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         copies = size // (self.layout.value.n_shards * shard_bytes) + 1

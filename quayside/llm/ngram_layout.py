@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import byte_slices, gathered
+from quayside.llm.batches import byte_slices, gathered, prepare_workers, valid_text
 from quayside.llm.words import Texts, combine, offsets_of
 from quayside.sources.scratch import materialize, scratch_scope
 
@@ -106,13 +106,14 @@ class Layout:
     def of(
         cls, texts: DataFrame, order: int, shard_tokens: int = 500_000, common_one_in: int = 50_000
     ) -> Layout:
-        """The layout that suits a corpus with a non-null ``text`` column.
+        """The layout that suits a corpus with a ``text`` column.
 
         An n-gram is common if more than one in ``common_one_in`` tokens ends it. So fewer than that
         many of each length are collected, beside a bounded number of words.
         """
+        prepare_workers(texts.sparkSession)
         places = [f"back_{back}" for back in range(order)]
-        tallies = texts.select("text").mapInArrow(
+        tallies = texts.select(valid_text().alias("text")).mapInArrow(
             partial(_frequent_in_stretches, places, common_one_in),
             ", ".join(f"{name} long" for name in (*places, "count")),
         )
