@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.llm.batches import valid_text
+from quayside.llm.batches import gathered, prepare_workers, valid_text
+from quayside.llm.shards import each_shard, to_shards
 from quayside.llm.words import offsets_of
-from quayside.session import ship_library
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -89,18 +89,24 @@ class Packer:
         Every row is a document, even if its id is null or repeated. A null or empty text is just
         the end id. Other columns are ignored, and no documents give no sequences.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         size = F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES
         n_pools = (texts.agg(F.sum(size)).first()[0] or 0) // self.pool_bytes + 1
 
-        def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-            pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            ids = encode(pool["text"].combine_chunks())
-            return self._sequences(key[0].as_py() << 32, pool["doc_id"].to_pylist(), ids)
+        def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, pieces in each_shard(batches):
+                next_id = number << 32
+                # Only a mass of identical rows can overfill a pool, which is then packed in parts.
+                for pool in gathered(pieces, 4 * self.pool_bytes, lambda piece: piece.nbytes):
+                    ids = encode(pool["text"].combine_chunks())
+                    sequences = self._sequences(next_id, pool["doc_id"].to_pylist(), ids)
+                    next_id += len(sequences)
+                    yield sequences
 
-        pools = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
-        return pools.groupBy("pool").applyInArrow(pack_pool, from_arrow_schema(_SEQUENCES))
+        pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int")
+        pools = to_shards(texts.withColumn("shard", pool), n_pools, "doc_id", "text")
+        return pools.mapInArrow(pack_pools, from_arrow_schema(_SEQUENCES))
 
     def cost(self, length: int) -> float:
         """The estimated cost of training on a piece."""
@@ -135,7 +141,9 @@ class Packer:
                 heapq.heappush(by_room, (-sequence.room, sequence.cost, index))
         return sequences
 
-    def _sequences(self, first_id: int, doc_ids: list[int | None], ids: pa.ListArray) -> pa.Table:
+    def _sequences(
+        self, first_id: int, doc_ids: list[int | None], ids: pa.ListArray
+    ) -> pa.RecordBatch:
         sizes = ids.value_lengths().to_numpy()
         stream = np.insert(ids.flatten().to_numpy().astype(TOKEN_TYPE), sizes.cumsum(), self.end_id)
         lengths, firsts = (sizes + 1).tolist(), offsets_of(sizes + 1).tolist()
@@ -147,7 +155,7 @@ class Packer:
                 pieces.append((doc_ids[document], start, length, lengths[document], offset))
                 offset += length
             rows.append((sequence_id, tokens.tobytes(), offset, sequence.cost, pieces))
-        return pa.Table.from_struct_array(pa.array(rows, pa.struct(_SEQUENCES)))
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SEQUENCES)))
 
 
 def unpack(sequences: DataFrame) -> DataFrame:
