@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from quayside.llm.batches import byte_slices
 from quayside.llm.boosting import logistic
-from quayside.llm.words import Texts, offsets_of, places_in
+from quayside.llm.words import Texts
 
 BUCKETS = 1 << 19
 STEM_BYTES = (4, 6)
@@ -53,12 +53,6 @@ class HashedWords:
         """The index of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def take(self, texts: np.ndarray) -> HashedWords:
-        """The words of the texts with these indices."""
-        counts = self.counts[texts]
-        words = np.repeat(offsets_of(self.counts)[texts], counts) + places_in(counts)
-        return HashedWords(self.buckets.take(words, axis=0), counts)
-
     def only(self, kept: np.ndarray) -> HashedWords:
         """The same texts with only the flagged words."""
         counts = np.bincount(self.owners[kept], minlength=len(self.counts))
@@ -173,16 +167,16 @@ class Training:
     embedding_rate: float = 0.04
     seed: int = 0
 
-    def fit(self, words: HashedWords, labels: np.ndarray) -> ConvNet:
-        """Learn labels of 0 and 1."""
+    def fit(self, texts: pa.Array, labels: np.ndarray) -> ConvNet:
+        """Learn labels of 0 and 1. Texts are hashed batch by batch, as hashes take more room."""
         random = np.random.default_rng(self.seed)
-        net = self._initial(words, labels, random)
+        net = self._initial(texts, labels, random)
         in_width = net.filters != 0
         row_squares = np.ones(BUCKETS, np.float32)
         squares: dict[str, np.ndarray] = {}
         for _ in range(self.steps):
             chosen = random.choice(len(labels), min(self.batch_texts, len(labels)), replace=False)
-            batch = words.take(chosen)
+            batch = HashedWords.of(texts.take(chosen))
             batch = batch.only(random.random(len(batch.buckets)) >= self.word_dropout)
             slope = gradient(net, batch, labels[chosen])
             row_squares[slope.rows] += (slope.embeddings**2).sum(axis=1)
@@ -194,9 +188,7 @@ class Training:
             net.filters *= in_width
         return net
 
-    def _initial(
-        self, words: HashedWords, labels: np.ndarray, random: np.random.Generator
-    ) -> ConvNet:
+    def _initial(self, texts: pa.Array, labels: np.ndarray, random: np.random.Generator) -> ConvNet:
         """Start with filters that respond to telling words.
 
         From a random start, a filter's maximum over a long text hardly ever lies on the words that
@@ -204,8 +196,10 @@ class Training:
         words get a random part, from which phrases can be learned, and unseen ones stay neutral.
         """
         seen = np.zeros((2, BUCKETS), np.float32)
-        for label, buckets in zip(labels, np.split(words.buckets, np.cumsum(words.counts))):
-            seen[label, buckets] += 1
+        for part in byte_slices(texts):
+            words = HashedWords.of(texts[part])
+            for label, buckets in zip(labels[part], np.split(words.buckets, words.counts.cumsum())):
+                seen[label, buckets] += 1
         frequent = seen.sum(axis=0) >= _FREQUENT_IN_TEXTS
         embeddings = np.zeros((BUCKETS, self.vector_size), np.float32)
         embeddings[frequent] = random.normal(0, 0.1, (frequent.sum(), self.vector_size))

@@ -53,7 +53,7 @@ class ToxicityClassifier:
             available = dict(usable.groupBy("label").count().collect())
             sample = _balanced_sample(documents, usable, max_examples // 2, max_bytes // 2)
         is_toxic = sample["label"].to_numpy()
-        network = training.fit(HashedWords.of(sample["text"].combine_chunks()), is_toxic)
+        network = training.fit(sample["text"].combine_chunks(), is_toxic)
         clean, toxic = (
             (available.get(label, 0) + 1) / (np.sum(is_toxic == label) + 1) for label in (0, 1)
         )

@@ -35,7 +35,7 @@ def model(spark):
 
 @pytest.fixture
 def random_net():
-    net = Training(steps=0).fit(hashed("a"), np.array([0]))
+    net = Training(steps=0).fit(pa.array(["a"]), np.array([0]))
     net.embeddings[:] = np.random.default_rng(0).normal(0, 0.2, net.embeddings.shape)
     return net
 
@@ -73,7 +73,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
         words(rng, 12) + (["zorx quaxx"] if toxic else ["zorx ba", "quaxx"]) for toxic in truth
     ]
     texts = [" ".join(rng.sample(each, len(each))) for each in parts]
-    net = Training().fit(hashed(*texts[:1000]), truth[:1000])
+    net = Training().fit(pa.array(texts[:1000]), truth[:1000])
     assert np.mean((net.predict(hashed(*texts[1000:])) > 0.5) == truth[1000:]) > 0.9
 
 
