@@ -49,7 +49,7 @@ def count_ngrams(
 def _distinct_windows(
     layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, layout.value.n_shards):
         windows = layout.value.tokens(block["text"]).windows(layout.value.order)
         keys = ngram_keys(windows)
         _, examples, counts = tally(keys[-1])

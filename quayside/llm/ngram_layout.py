@@ -35,7 +35,8 @@ BOUNDARY = 1
 
 EVERY_SHARD = -1
 
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = (1 << 19, 4 << 20)
+_BLOCK_BYTES_PER_SHARD = 2048
 _TALLIED_TOGETHER = 1 << 20
 _MOST_NUMBERED_WORDS = 1 << 20
 _HASH_BIT = np.uint64(1 << 62)
@@ -72,10 +73,11 @@ def ngram_keys(windows: Iterable[np.ndarray]) -> list[np.ndarray]:
     return [keys.view(np.int64) for keys in lengthened]
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut to a bounded number of bytes."""
+def blocks(batches: Iterable[pa.RecordBatch], n_shards: int = 1) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text`` column, cut to fit the CPU cache or, if more, to fill their cells."""
+    size = np.clip(n_shards * _BLOCK_BYTES_PER_SHARD, *_BLOCK_BYTES)
     for batch in batches:
-        yield from (batch[part] for part in byte_slices(batch["text"], _BLOCK_BYTES))
+        yield from (batch[part] for part in byte_slices(batch["text"], size))
 
 
 def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:

@@ -125,7 +125,7 @@ def _entry_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _token_cells(
     layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, layout.value.n_shards):
         block = block.sort_by("doc_id")
         tokens = layout.value.tokens(block["text"])
         windows = tokens.windows(layout.value.order)
