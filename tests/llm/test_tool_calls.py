@@ -151,7 +151,7 @@ def test_every_fault_is_named_and_no_step_is_lost(link):
         (6, "result", "nobody", "orphan_result"),
         (7, "result", None, "orphan_result"),
     ]
-    assert json.loads(steps[6].json)["arguments"] == "{oops"
+    assert json.loads(steps[7].json)["arguments"] == "{oops"
 
 
 def test_nulls_ties_long_texts_and_clashing_columns(spark, tools):
