@@ -10,7 +10,8 @@ candidate for two hubs of its root and of the last crowd that it was in. One hub
 stays in crowds longest over all trees, which is the closest to the text that all are variants of.
 The other is the smallest, which is everyone's best match if all add their own words to a common
 passage. Crowded nodes are only ever counted and joined, so one may hold any share of the corpus,
-and a document's candidates do not grow with it.
+and a document's candidates do not grow with it. Where this leaves a crowded root in several
+components, ``crowds`` searches it exactly.
 """
 
 from collections.abc import Callable
@@ -27,8 +28,8 @@ Plausible = Callable[[Column, Column], Column]
 """Whether two documents, as structs of ``doc_id``, ``n_shingles`` and ``bits``, may be linked."""
 
 
-def candidate_pairs(signatures: DataFrame, region_size: int, plausible: Plausible) -> DataFrame:
-    """Distinct pairs of a ``doc_id`` and a lesser ``other_id``, with their shingles as ``load``.
+def grow_forest(signatures: DataFrame, region_size: int) -> DataFrame:
+    """A stored table of each document's region in every tree where it is not alone in its root.
 
     ``signatures`` has a ``doc_id`` and the fields of its signature, and is read several times.
     """
@@ -36,8 +37,17 @@ def candidate_pairs(signatures: DataFrame, region_size: int, plausible: Plausibl
     shared_roots = _more_than(1, entries, "root")
     accompanied = materialize(attach(entries, shared_roots, ["root"], "left_semi"), "tree-entries")
     described = signatures.select("doc_id", F.struct("doc_id", "n_shingles", "bits").alias("own"))
-    placed = materialize(_in_regions(accompanied, region_size).join(described, "doc_id"), "regions")
-    candidates = _region_neighbours(placed).union(_hubs(placed.where("depth > 0")))
+    return materialize(_in_regions(accompanied, region_size).join(described, "doc_id"), "regions")
+
+
+def crowded_roots(forest: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with every ``root`` in which it is not a candidate of all other members."""
+    return forest.where("depth > 0").select("doc_id", "root")
+
+
+def candidate_pairs(forest: DataFrame, plausible: Plausible) -> DataFrame:
+    """Distinct pairs of a ``doc_id`` and a lesser ``other_id``, with their shingles as ``load``."""
+    candidates = _region_neighbours(forest).union(_hubs(forest.where("depth > 0")))
     likely = F.filter("others", lambda other: plausible(F.col("own"), other))
     return (
         candidates.select("own", F.explode(likely).alias("other"))

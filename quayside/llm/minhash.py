@@ -54,6 +54,10 @@ class MinHash:
                 sets.append(np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
         return sets
 
+    def shingles(self, text: Column | str = "text") -> Column:
+        """The text's set, as an array of distinct hashes."""
+        return text_column(self._list_shingles, "array<long>", text)
+
     def signature(self, text: Column | str = "text") -> Column:
         """A struct that describes the text's set.
 
@@ -70,6 +74,11 @@ class MinHash:
         differing = F.zip_with(bits, other_bits, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         return F.aggregate(differing, F.lit(0), lambda total, count: total + count) <= most
 
+    def _list_shingles(self, texts: pa.Array) -> pa.ListArray:
+        sets = self.shingle_sets(texts)
+        offsets = offsets_of(np.fromiter(map(len, sets), np.int64)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
     def _sign(self, texts: pa.Array) -> pa.StructArray:
         sets = self.shingle_sets(texts)
         sizes = np.fromiter(map(len, sets), np.int64)

@@ -5,8 +5,10 @@
 3. An LSH forest proposes pairs, and sizes and signature bits rule out the hopeless ones.
 4. A second scan fetches the texts of the remaining pairs, which are confirmed on their full sets.
 5. The groups are the connected components of the confirmed links.
+6. Crowded roots that still span several groups are searched exactly, and the groups joined.
 
-No link is false. A true one is missed only if no tree proposes it; see ``lsh_forest``.
+No link is false. A true one is missed only if the two signatures are unlike by chance, which does
+not depend on the other documents; see :class:`MinHash`.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import valid_text
-from quayside.llm.lsh_forest import candidate_pairs
+from quayside.llm.crowds import differences_from_centres, open_crowds, pairs_across_components
+from quayside.llm.lsh_forest import candidate_pairs, crowded_roots, grow_forest
 from quayside.llm.minhash import MinHash
 from quayside.operators.components import connected_components
 from quayside.operators.joins import attach
 from quayside.operators.sizes import broadcast_if_small
-from quayside.sources.scratch import materialize, only_result_kept
+from quayside.sources.scratch import materialize, only_result_kept, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -87,13 +90,16 @@ class NearDuplicates:
             ),
             "distinct-sets",
         )
-        pairs = only_result_kept(
-            lambda: candidate_pairs(distinct, self.region_size, self._plausible), "pairs"
-        )
+        with scratch_scope(free_shuffles=True) as scratch:
+            forest = grow_forest(distinct, self.region_size)
+            pairs = scratch.keep(candidate_pairs(forest, self._plausible), "pairs")
+            crowded = scratch.keep(crowded_roots(forest), "crowded-roots")
         originals = distinct.select(*same_set, F.col("doc_id").alias("other_id"))
         copies = attach(signatures.where(linkable).select("doc_id", *same_set), originals, same_set)
-        links = self._confirm(pairs, texts).union(copies.select("doc_id", "other_id"))
-        components = connected_components(links).withColumnRenamed("node", "doc_id")
+        components = self._connect(copies.select("doc_id", "other_id"), pairs, texts)
+        missed = only_result_kept(lambda: self._crowd_pairs(crowded, components, texts), "missed")
+        if not missed.isEmpty():
+            components = self._connect(components, missed, texts)
         return attach(signatures.select("doc_id", "n_shingles"), components, ["doc_id"]).selectExpr(
             "doc_id",
             "n_shingles",
@@ -101,6 +107,26 @@ class NearDuplicates:
             "component IS NULL AS kept",
         )
 
+    def _connect(self, links: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each linked ``doc_id``'s ``component``, by known ``links`` and the similar ``pairs``."""
+        return only_result_kept(
+            lambda: connected_components(self._confirm(pairs, texts).union(links)), "components"
+        ).withColumnRenamed("node", "doc_id")
+
+    def _crowd_pairs(
+        self, crowded: DataFrame, components: DataFrame, texts: DataFrame
+    ) -> DataFrame:
+        """Candidates for all links between ``components`` that meet in a ``crowded`` root."""
+        members = materialize(open_crowds(crowded, components), "crowd-members")
+        if members.isEmpty():
+            return members.selectExpr("doc_id", "doc_id AS other_id", "0L AS load")
+        with scratch_scope(free_shuffles=True) as scratch:
+            sets = attach(texts, broadcast_if_small(members), ["doc_id"], "inner")
+            sets = sets.select(*members.columns, self.minhash.shingles().alias("shingles"))
+            centred = differences_from_centres(materialize(sets, "crowd-sets"), *self._fraction())
+            centred = scratch.keep(centred, "differences")
+        return pairs_across_components(centred, *self._fraction())
+
     def _plausible(self, first: Column, second: Column) -> Column:
         part, whole = self._fraction()
         sizes = (first["n_shingles"], second["n_shingles"])

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import jobs
+from quayside.llm import crowds, jobs
 from quayside.llm.expected import NEAR_DUPLICATE_GROUPS_SQL
-from quayside.llm.lsh_forest import candidate_pairs
+from quayside.llm.lsh_forest import candidate_pairs, grow_forest
 from quayside.llm.minhash import MinHash
 from quayside.llm.near_duplicates import NearDuplicates
 from quayside.sources.scratch import materialize
@@ -61,8 +61,61 @@ def test_candidates_grow_with_a_crowd_and_not_with_its_square(spark):
     base = words(rng, 150)
     crowd = documents(spark, [" ".join(edited(rng, base, 1)) for _ in range(3000)])
     signed = crowd.select("doc_id", MinHash().signature().alias("s")).select("doc_id", "s.*")
-    pairs = candidate_pairs(materialize(signed, "signatures"), 32, lambda *both: F.lit(True))
-    assert 3000 <= pairs.count() < 100 * 3000
+    forest = grow_forest(materialize(signed, "signatures"), 32)
+    assert 3000 <= candidate_pairs(forest, lambda *both: F.lit(True)).count() < 100 * 3000
+
+
+def test_no_link_is_lost_in_a_crowd_that_lies_just_below_the_threshold(spark):
+    """All texts have a similarity of 0.842, except 150 pairs that have one of 0.851."""
+    rng = random.Random(4)
+    template, texts = words(rng, 196), []
+    for _ in range(150):
+        start = [*template, f"p{rng.random()}"]
+        texts += [" ".join(start + [f"u{rng.random()}" for _ in range(17)]) for _ in range(2)]
+    expected = grouped_slowly(texts, 85)
+    assert sum(kept for *_, kept in expected) == 150
+    assert bag(NearDuplicates(0.85).groups(documents(spark, texts))) == bag(expected)
+
+
+def crowd_pairs(spark, sets, components) -> set:
+    rows = [(at, components[at], 0, sorted(each)) for at, each in enumerate(sets)]
+    crowd = frame(spark, "doc_id long, component long, crowd long, shingles array<long>", rows)
+    members = materialize(crowds.differences_from_centres(crowd, 4, 5), "members")
+    return {pair[:2] for pair in crowds.pairs_across_components(members, 4, 5).collect()}
+
+
+def joined(components: list, links) -> list:
+    for a, b in links:
+        least, greatest = sorted((components[a], components[b]))
+        components = [least if each == greatest else each for each in components]
+    return components
+
+
+@pytest.mark.parametrize("seed, n_bases", [(5, 1), (6, 2), (7, 8)])
+def test_the_crowd_search_connects_what_all_pairs_would(spark, monkeypatch, seed, n_bases):
+    monkeypatch.setattr(crowds, "HOSTS_PER_BLOCK", 3)
+    rng = random.Random(seed)
+    bases = [set(rng.sample(range(40), rng.randint(18, 24))) for _ in range(n_bases)]
+    sets = [rng.choice(bases) ^ set(rng.sample(range(60), rng.randint(3, 7))) for _ in range(300)]
+    components = [at if at % 10 else 0 for at in range(len(sets))]
+
+    def similar(pairs):
+        return [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 4 * len(sets[a] ^ sets[b])]
+
+    expected = joined(components, similar(combinations(range(len(sets)), 2)))
+    assert 20 < len(set(expected)) < 250
+    assert joined(components, similar(crowd_pairs(spark, sets, components))) == expected
+
+
+def test_the_crowd_search_does_not_pair_a_large_group_with_its_outliers(spark):
+    rng = random.Random(8)
+    edits = [rng.choice((5, 15)) for _ in range(4000)]
+    sets = [
+        {*rng.sample(range(100), 100 - count), *range(100 * at, 100 * at + count)}
+        for at, count in enumerate(edits, 1)
+    ]
+    components = [-1 if count == 5 else at for at, count in enumerate(edits)]
+    assert crowd_pairs(spark, sets, components) == set()
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap(spark):
