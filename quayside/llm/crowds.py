@@ -34,51 +34,26 @@ def open_crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """
     entries = attach(crowded, components, ["doc_id"])
     entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
-    spanning = attach(entries, _spanning_components(entries, "root"), ["root"], "inner")
+    roots = _tally(entries, "root").where("least < greatest")
+    spanning = attach(entries, roots, ["root"], "inner")
     members = materialize(spanning.select("doc_id", "component", "least").distinct(), "open-roots")
     crowds = connected_components(members.select("component", "least")).toDF("component", "crowd")
     placed = attach(members.drop("least").distinct(), crowds, ["component"])
     return placed.withColumn("crowd", F.coalesce("crowd", "component"))
 
 
-def differences_from_centres(sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Replace the distinct ``shingles`` of each crowd member by its differences and excess.
-
-    A centre is smaller than twice its members' mean size, however many they are.
-    """
-    sizes = sets.groupBy("crowd").agg(F.count("*").alias("members"))
-    held = sets.select("crowd", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("crowd", "shingle").count().where("count > 1")
-    usual = attach(shared, sizes, ["crowd"]).where("2 * count > members")
-    centres = usual.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
-    centre = F.coalesce("centre", F.array().cast("array<long>"))
-    differences = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
-    excess = f"{whole + part}L * size(differences) - {whole - part}L * n_shingles"
-    return (
-        attach(sets, broadcast_if_small(materialize(centres, "centres")), ["crowd"])
-        .select(
-            "doc_id",
-            "component",
-            "crowd",
-            F.xxhash64("shingles").alias("digest"),
-            F.size("shingles").cast("long").alias("n_shingles"),
-            differences.alias("differences"),
-        )
-        .withColumn("excess", F.expr(excess))
-    )
-
-
-def pairs_across_components(members: DataFrame, part: int, whole: int) -> DataFrame:
+def pairs_across_components(sets: DataFrame, part: int, whole: int) -> DataFrame:
     """Candidates whose similar pairs connect the same components as all similar pairs would.
 
-    ``members`` is the stored result of :func:`differences_from_centres`. Each pair is a ``doc_id``
-    and a lesser ``other_id``, with their shingles as ``load``.
+    ``sets`` is a stored table of ``doc_id``, ``component``, ``crowd`` and distinct ``shingles``.
+    Each pair is a ``doc_id`` and a lesser ``other_id``, with their shingles as ``load``.
     """
-    own = F.struct("excess", "doc_id", "digest", "component", "n_shingles")
-    described = members.select("crowd", own.alias("own"), "differences")
+    vocabulary = materialize(_vocabulary(sets), "crowd-shingles")
+    members = _centred(sets, vocabulary, part, whole)
+    described = materialize(members.select("crowd", "own"), "excesses")
     central = described.groupBy("crowd").agg(F.min("own").alias("other"))
     near_centre = attach(described, central, ["crowd"]).where("own.excess + other.excess <= 0")
-    prefixes = materialize(_prefixes(described, part, whole), "prefixes")
+    prefixes = materialize(_prefixes(members, vocabulary, part, whole), "prefixes")
     return (
         near_centre.select("own", "other")
         .union(_within_reach(prefixes))
@@ -92,38 +67,69 @@ def pairs_across_components(members: DataFrame, part: int, whole: int) -> DataFr
     )
 
 
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """Each key that occurs in several components, with the ``least`` of them and its ``count``."""
+def _tally(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's ``count``, and the ``least`` and ``greatest`` component that it occurs in."""
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("count"),
+        F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
+    )
+
+
+def _vocabulary(sets: DataFrame) -> DataFrame:
+    """Each crowd's shingles that are ``central`` or that several components add to the centre, with
+    the number of members ``differing`` in them. No other difference can join two components."""
+    sizes = sets.groupBy("crowd").agg(F.count("*").alias("members"))
+    held = sets.select("crowd", "component", F.explode("shingles").alias("shingle"))
     return (
-        rows.groupBy(key)
-        .agg(
-            F.min("component").alias("least"),
-            F.max("component").alias("greatest"),
-            F.count("*").alias("count"),
-        )
-        .where("least < greatest")
-        .drop("greatest")
+        attach(_tally(held, "crowd", "shingle").where("count > 1"), sizes, ["crowd"])
+        .withColumn("central", F.expr("2 * count > members"))
+        .where("central OR least < greatest")
+        .selectExpr("crowd", "shingle", "central", "least(count, members - count) AS differing")
     )
 
 
-def _prefixes(described: DataFrame, part: int, whole: int) -> DataFrame:
+def _centred(sets: DataFrame, vocabulary: DataFrame, part: int, whole: int) -> DataFrame:
+    """Each set with the central shingles that it is ``lacking``, and its figures as ``own``.
+
+    A centre is smaller than twice its members' mean size, however many they are.
+    """
+    centres = vocabulary.where("central").groupBy("crowd").agg(F.collect_list("shingle"))
+    centres = broadcast_if_small(materialize(centres.toDF("crowd", "centre"), "centres"))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    size = F.size("shingles").cast("long")
+    n_differences = size - F.size(centre) + 2 * F.size("lacking")
+    own = F.struct(
+        ((whole + part) * n_differences - (whole - part) * size).alias("excess"),
+        "doc_id",
+        F.xxhash64("shingles").alias("digest"),
+        "component",
+        size.alias("n_shingles"),
+    )
+    return (
+        attach(sets, centres, ["crowd"])
+        .withColumn("lacking", F.array_except(centre, "shingles"))
+        .select("crowd", own.alias("own"), "shingles", "lacking")
+    )
+
+
+def _prefixes(members: DataFrame, vocabulary: DataFrame, part: int, whole: int) -> DataFrame:
     """The differences that can be the rarest one that a set shares with another component's.
 
     The ``reach`` is the most excess that such a partner can have: it would have to share all the
     commoner differences too. No set of a fitting size has less excess than ``lowest``.
     """
-    held = described.select("crowd", "own", F.explode("differences").alias("shingle"))
-    held = held.select("own", "own.component", F.xxhash64("crowd", "shingle").alias("difference"))
-    spanning = materialize(_spanning_components(held, "difference").drop("least"), "spanning")
-    commonest_first = Window.partitionBy("own").orderBy(F.desc("count"), "difference")
+    added = members.selectExpr("crowd", "own", "explode(shingles) AS shingle", "false AS central")
+    lacked = members.selectExpr("crowd", "own", "explode(lacking) AS shingle", "true AS central")
+    keys = ["crowd", "shingle", "central"]
+    differences = attach(added.union(lacked), broadcast_if_small(vocabulary), keys, "inner")
+    commonest_first = Window.partitionBy("own").orderBy(F.desc("differing"), "shingle")
     shareable = F.row_number().over(commonest_first).cast("long")
     reach = 2 * (whole + part) * shareable - F.col("own.excess")
     lowest = F.expr(f"{part - whole}L * (({whole}L * own.n_shingles) DIV {part})")
-    return (
-        attach(held, broadcast_if_small(spanning), ["difference"], "inner")
-        .select("difference", "own", reach.alias("reach"))
-        .where(F.col("reach") >= lowest)
-    )
+    return differences.select(
+        F.xxhash64("crowd", "shingle").alias("difference"), "own", reach.alias("reach")
+    ).where(F.col("reach") >= lowest)
 
 
 def _within_reach(prefixes: DataFrame) -> DataFrame:

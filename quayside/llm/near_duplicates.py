@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import valid_text
-from quayside.llm.crowds import differences_from_centres, open_crowds, pairs_across_components
+from quayside.llm.crowds import open_crowds, pairs_across_components
 from quayside.llm.lsh_forest import candidate_pairs, crowded_roots, grow_forest
 from quayside.llm.minhash import MinHash
 from quayside.operators.components import connected_components
@@ -120,12 +120,9 @@ class NearDuplicates:
         members = materialize(open_crowds(crowded, components), "crowd-members")
         if members.isEmpty():
             return members.selectExpr("doc_id", "doc_id AS other_id", "0L AS load")
-        with scratch_scope(free_shuffles=True) as scratch:
-            sets = attach(texts, broadcast_if_small(members), ["doc_id"], "inner")
-            sets = sets.select(*members.columns, self.minhash.shingles().alias("shingles"))
-            centred = differences_from_centres(materialize(sets, "crowd-sets"), *self._fraction())
-            centred = scratch.keep(centred, "differences")
-        return pairs_across_components(centred, *self._fraction())
+        sets = attach(texts, broadcast_if_small(members), ["doc_id"], "inner")
+        sets = sets.select(*members.columns, self.minhash.shingles().alias("shingles"))
+        return pairs_across_components(materialize(sets, "crowd-sets"), *self._fraction())
 
     def _plausible(self, first: Column, second: Column) -> Column:
         part, whole = self._fraction()

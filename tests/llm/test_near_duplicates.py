@@ -80,8 +80,8 @@ def test_no_link_is_lost_in_a_crowd_that_lies_just_below_the_threshold(spark):
 def crowd_pairs(spark, sets, components) -> set:
     rows = [(at, components[at], 0, sorted(each)) for at, each in enumerate(sets)]
     crowd = frame(spark, "doc_id long, component long, crowd long, shingles array<long>", rows)
-    members = materialize(crowds.differences_from_centres(crowd, 4, 5), "members")
-    return {pair[:2] for pair in crowds.pairs_across_components(members, 4, 5).collect()}
+    pairs = crowds.pairs_across_components(materialize(crowd, "sets"), 4, 5)
+    return {pair[:2] for pair in pairs.collect()}
 
 
 def joined(components: list, links) -> list:
