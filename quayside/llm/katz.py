@@ -62,13 +62,13 @@ class KatzModel:
     def fit(
         cls,
         documents: DataFrame,
-        min_counts: tuple[int, ...] = (1, 2, 2),
+        min_counts: tuple[int, ...] = (1, 1, 1),
         layout: Layout | None = None,
     ) -> KatzModel:
         """Count every n-gram of every ``text``, and estimate the model from the counts.
 
-        ``min_counts`` has an entry for each length of n-gram, so the default is a trigram model.
-        As Katz proposes, it does not store longer n-grams that were seen only once. They still
+        ``min_counts`` has an entry for each length of n-gram, so the default is a trigram model
+        that stores every n-gram seen. Those below a higher minimum are not stored, but they still
         count in all totals and discounts, and their share goes to the backoff. The ``layout``
         defaults to that of the documents; give that of the corpus to be scored if quite other words
         are frequent there. Without documents, every token is the unknown word.

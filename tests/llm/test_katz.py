@@ -103,6 +103,12 @@ def test_scores_are_those_of_the_recursion_in_many_shards(spark, min_counts):
     assert scores_of(fitted, documents(spark, texts)) == [plain.scores(text) for text in texts]
 
 
+def test_by_default_ngrams_seen_once_are_stored_and_scored_as_seen(spark, model):
+    plain, texts = PlainKatz(TRAINING, (1, 1, 1)), [*TRAINING[:30], *zipf_texts(2, 60)]
+    assert model.ngrams.count() == len(plain.counts)
+    assert scores_of(model, documents(spark, texts)) == [plain.scores(text) for text in texts]
+
+
 @pytest.mark.parametrize("context", [(), (END,), ("w1",), ("w1", "w2"), ("new", "w3"), ("a", "b")])
 def test_the_recursion_gives_a_distribution_after_any_context(context):
     plain = PlainKatz(TRAINING + ["a b c"] * 9, (1, 2, 2))
@@ -117,9 +123,11 @@ def test_discounts_free_as_much_as_was_seen_once_and_survive_odd_counts():
     assert discounts(Counter()) == discounts(Counter({1: 1, 6: 50})) == [1.0] * 5
 
 
-def test_odd_rows_are_learned_from_and_scored_whole(odd_documents):
+@pytest.mark.parametrize("min_counts", [(1, 1, 1), (1, 2, 2)])
+def test_odd_rows_are_learned_from_and_scored_whole(odd_documents, min_counts):
     rows = odd_documents.collect()
-    plain, fitted = PlainKatz([row.text for row in rows], (1, 2, 2)), KatzModel.fit(odd_documents)
+    plain = PlainKatz([row.text for row in rows], min_counts)
+    fitted = KatzModel.fit(odd_documents, min_counts)
     without_id, *single, repeated = scores_of(fitted, odd_documents)
     assert single == [plain.scores(row.text) for row in rows[: len(single)]]
     assert (without_id[0], repeated[0]) == (1 + 6, 2 * len(tokens(rows[len(single)].text)))
