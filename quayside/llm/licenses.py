@@ -7,6 +7,7 @@ Each different one is compared with the templates once, however many files carry
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -27,6 +28,7 @@ _LICENSE_FILE = (
     r"([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd|apache))?$"
 )
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_END = r"(?<=[.!?;])\s+"
 _RESULT = ("license", "similarity", "origin", "license_path")
 
 
@@ -57,8 +59,9 @@ class LicenseScanner:
         """For every row of ``repo``, ``path`` and ``text``: its columns but the text, and these.
 
         - ``license`` and its ``similarity``. The best match counts, and of equal ones the first by
-          name, but "all rights reserved" only counts if nothing is granted beside it. A licence
-          file that matches nothing is :data:`UNRECOGNISED`, and still hides those above it.
+          name, but "all rights reserved" only counts if nothing is granted beside it. A notice
+          amid other words of its line counts unless a whole line or paragraph grants a licence. A
+          licence file that matches nothing is :data:`UNRECOGNISED`, and still hides those above it.
         - ``origin``: ``license_file``, ``header`` or ``inherited``.
         - ``license_path``: the file that states the licence.
 
@@ -98,33 +101,55 @@ class LicenseScanner:
     def _passages(self, text: Column, is_license_file: Column) -> Column:
         """Each line and paragraph with a cue, those paragraphs as one, and a licence file whole."""
 
-        def has_cue(passage: Column) -> Column:
-            return F.exists(F.lit(list(self.cues)), lambda cue: F.contains(passage, cue))
-
         def cut(lowered: Column) -> Column:
-            lines = F.filter(F.split(lowered, "\n"), has_cue)
+            lines = F.filter(F.split(lowered, "\n"), self._has_cue)
             paragraphs = let(
-                F.filter(F.split(lowered, _LINE_WITHOUT_WORDS), has_cue),
+                F.filter(F.split(lowered, _LINE_WITHOUT_WORDS), self._has_cue),
                 lambda each: F.array_append(each, F.array_join(each, "\n\n")),
             )
             whole = F.array(F.when(is_license_file, lowered))
             passages = F.array_distinct(F.array_compact(F.concat(lines, paragraphs, whole)))
-            return F.when(is_license_file | has_cue(lowered), passages)
+            return F.when(is_license_file | self._has_cue(lowered), passages)
 
         return let(F.lower(text), cut)
 
+    def _has_cue(self, passage: Column) -> Column:
+        return F.exists(F.lit(list(self.cues)), lambda cue: F.contains(passage, cue))
+
+    def _excerpts(self, passage: Column) -> Column:
+        """Each sentence with a cue, and each template that the passage quotes word for word.
+
+        Other words of a passage lower its cosine, so a short notice is also compared without them.
+        """
+        sentences = F.filter(F.split(passage, _SENTENCE_END), self._has_cue)
+        texts = (text for texts in self.templates.values() for text in texts)
+        wordings = F.lit([re.sub(r"[\W_]+", " ", f" {text.lower()} ") for text in texts])
+        verbatim = let(
+            F.regexp_replace(F.format_string(" %s ", passage), r"[^\p{L}\p{N}]+", " "),
+            lambda words: F.filter(wordings.cast("array<string>"), lambda w: F.contains(words, w)),
+        )
+        return F.concat(sentences, verbatim)
+
     def _best_matches(self, scanned: DataFrame) -> DataFrame:
         """The ``license`` and ``similarity`` of each ``wording`` that matches a template."""
         parts = scanned.select("wording", F.explode("passages").alias("text"))
-        parts = parts.withColumn("passage_id", F.xxhash64("text"))
+        parts = parts.withColumn("part_id", F.xxhash64("text"))
+        whole_first = F.array_union(F.array("text"), self._excerpts(F.col("text")))
+        compared = materialize(
+            parts.dropDuplicates(["part_id"])
+            .select("part_id", F.posexplode(whole_first).alias("at", "text"))
+            .selectExpr("part_id", "at > 0 AS is_excerpt", "xxhash64(text) AS passage_id", "text"),
+            "license-excerpts",
+        )
         templates = self._template_rows(scanned.sparkSession)
         close = (
-            cosines(parts.select("passage_id", "text").dropDuplicates(["passage_id"]), templates)
+            cosines(compared.select("passage_id", "text").dropDuplicates(["passage_id"]), templates)
             .where(F.col("similarity") >= self.min_similarity)
             .join(templates.drop("text"), "template_id")
         )
-        matched = attach(parts.drop("text").distinct(), close, ["passage_id"], "inner")
-        best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference()))
+        in_parts = attach(compared.drop("text"), close, ["passage_id"], "inner")
+        matched = attach(parts.drop("text").distinct(), in_parts, ["part_id"], "inner")
+        best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference("is_excerpt")))
         return matched.groupBy("wording").agg(best.alias("best")).select("wording", "best.*")
 
     def _template_rows(self, spark: SparkSession) -> DataFrame:
@@ -135,10 +160,10 @@ class LicenseScanner:
         return rows.withColumn("license", licenses[F.col("template_id")])
 
 
-def _preference() -> list[Column]:
+def _preference(*before_similarity: str) -> list[Column]:
     """Sort keys by which the licence that counts comes first."""
     grants_nothing = [F.col("license") == name for name in (UNRECOGNISED, ALL_RIGHTS_RESERVED)]
-    return [*grants_nothing, -F.col("similarity"), F.col("license")]
+    return [*grants_nothing, *map(F.col, before_similarity), -F.col("similarity"), F.col("license")]
 
 
 def _nearest_above(files: DataFrame, license_files: DataFrame) -> DataFrame:

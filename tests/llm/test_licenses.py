@@ -65,6 +65,31 @@ def test_a_notice_is_found_at_the_end_of_a_long_text_and_mere_talk_is_not(spark)
     assert dict(found.select("path", "license").collect()) == expected
 
 
+def test_every_wording_is_recognised_amid_other_words_of_its_line(spark):
+    others = " ".join(f"word{number}" for number in range(300))
+    files = [
+        (name, "a.c", " ".join([others, *text.rstrip(".").split(), others]))
+        for name, texts in TEMPLATES.items()
+        for text in texts
+    ]
+    assert bag(scanned(spark, files).select("repo", "license")) == bag((f[0], f[0]) for f in files)
+
+
+def test_a_notice_within_a_line_beats_inheritance_but_not_a_header_of_its_own(spark):
+    owner = "Widget toolkit for ponds, lakes and rivers by Acme Inc."
+    files = {
+        ("r", "LICENSE", GPL): "GPL-3.0",
+        ("r", "short", f"Widget toolkit Acme Inc. {MIT}"): "MIT",
+        ("r", "reworded", f"{owner} Distributed under the MIT License. Have fun!"): "MIT",
+        ("r", "wrapped", f"# {owner[:-1]}, released under the\n# MIT License by {owner}"): "MIT",
+        ("r", "reserved", f"All rights reserved.\n{owner} {MIT}"): "MIT",
+        ("r", "bundles", f"Distributed under the ISC License.\n\nBundles {owner} {MIT}"): "ISC",
+        ("r", "talk", f"{owner} Its bar is licensed under the old harbour bylaws."): "GPL-3.0",
+    }
+    found = dict(scanned(spark, list(files)).select("path", "license").collect())
+    assert found == {path: name for (_, path, _), name in files.items()}
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark, broadcast_limit):
     files = {
