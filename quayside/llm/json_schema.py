@@ -1,10 +1,13 @@
 """Parse JSON canonically and validate it against JSON Schema, as built-in column expressions.
 
-The keywords that are checked, at any depth, are ``type``, ``enum``, ``const``, ``required``,
-``properties``, ``additionalProperties``, ``items``, ``minimum``, ``maximum``, ``minLength``,
-``maxLength``, ``minItems`` and ``maxItems``. Others are ignored.
+The keywords in ``_KEYWORDS_BY_TYPE`` are checked at any depth, as draft 2020-12 defines them.
+Patterns are Java regular expressions, and ``$ref`` is a JSON pointer into the same schema. Any
+other keyword that is not a mere annotation is reported as ``unchecked_keyword``, and so is one
+whose argument cannot be used. So a value that was not checked in full never looks valid.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,22 @@ _TYPE_BY_FIRST_CHARACTER = {
 }
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 
+# The keywords that are checked, by the type of argument that they take.
+_KEYWORDS_BY_TYPE = {
+    "number": """const minimum maximum exclusiveMinimum exclusiveMaximum multipleOf minLength
+        maxLength minItems maxItems minContains maxContains minProperties maxProperties""",
+    "string": "const type pattern $ref",
+    "array": "const type enum required prefixItems allOf anyOf oneOf",
+    "object": """const properties patternProperties dependentRequired dependentSchemas
+        additionalProperties propertyNames items contains not if then else""",
+    "boolean": """const uniqueItems
+        additionalProperties propertyNames items contains not if then else""",
+    "null": "const",
+}
+_CHECKED = [f"{name} {kind}" for kind, names in _KEYWORDS_BY_TYPE.items() for name in names.split()]
+_ANNOTATIONS = """$schema $comment $anchor $defs definitions title description default examples
+    deprecated readOnly writeOnly""".split()
+
 
 def parse_canonically(text: Column) -> Column:
     """JSON text as a variant, or null if it is malformed or repeats a key.
@@ -37,88 +56,332 @@ def parse_canonically(text: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """For two variants, the sorted array of what is wrong, such as ``$.stops[1].city: type``.
 
-    It is empty if either is null. The value is walked breadth first, one level per step, and the
-    schema cannot be deeper than it has opening braces.
+    It is empty if either is null. The value is walked breadth first, one level per step. Each
+    alternative of a *choice*, such as ``anyOf``, is walked as a *trial*, whose findings only tell
+    whether it fits. The choices are settled afterwards, from the innermost outwards.
     """
+    return let(
+        F.struct(value.alias("value"), schema.alias("schema")),
+        lambda both: _walk(both["value"], both["schema"]),
+    )
+
+
+def _walk(value: Column, root: Column) -> Column:
+    def descend(state: Column) -> Column:
+        def of_level(each: Callable[[Column], Column]) -> Column:
+            return F.flatten(F.transform(state["level"], each))
+
+        def advance(choices: Column) -> Column:
+            level = F.concat(of_level(lambda n: _children(n, root)), F.flatten(choices["trials"]))
+            return F.struct(
+                F.filter(level, _is_constrained).alias("level"),
+                F.concat(state["found"], of_level(lambda n: _findings(n, root))).alias("found"),
+                F.concat(choices, state["choices"]).alias("choices"),
+            )
+
+        return let(of_level(_choices), advance)
+
+    def repeat(step: Callable[[Column], Column], most: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(0), F.zeroifnull(most)),
+            start,
+            lambda state, _: F.when(F.size(state["level"]) > 0, step(state)).otherwise(state),
+        )
+
+    place = "id: string, trial: string, path: string"
+    node = f"struct<{place}, value: variant, schema: variant, refs: array<string>>"
+    choice = f"struct<{place}, keyword: string, least: long, most: long, trials: array<{node}>>"
+    top = _node(F.lit(""), F.lit(""), F.lit("$"), value, root, _none("string"))
+    start = F.struct(
+        F.filter(F.array(top), _is_constrained).alias("level"),
+        _none("struct<trial: string, text: string, unchecked: boolean>").alias("found"),
+        _none(choice).alias("choices"),
+    )
+    # A schema is no deeper than it has opening braces, but a reference can start it anew at each
+    # level of the value.
+    schema_depth = F.regexp_count(F.to_json(root), F.lit(r"\{"))
+    has_references = F.to_json(root).contains('"$ref"')
+    restarts = F.when(has_references, 2 * F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 2)
+    walked = repeat(lambda state: repeat(descend, schema_depth, state), restarts, start)
+    return let(walked, _verdict)
+
+
+def _verdict(state: Column) -> Column:
+    found = F.aggregate(state["choices"], state["found"], _settle)
+    told = F.filter(found, lambda finding: (finding["trial"] == "") | finding["unchecked"])
+    return F.sort_array(F.array_distinct(told["text"]))
+
+
+def _settle(found: Column, choice: Column) -> Column:
+    """Add a finding if the choice is not met. With an unchecked keyword in it, that is unknown."""
+
+    def is_met(fitting: Column) -> Column:
+        condition, then, otherwise = (F.array_contains(fitting, F.get(ids, at)) for at in range(3))
+        by_condition = F.when(condition, then).otherwise(otherwise)
+        by_number = F.size(fitting).between(choice["least"], choice["most"])
+        return F.when(choice["keyword"] == "if", by_condition).otherwise(by_number)
+
+    ids = choice["trials"]["id"]
+    unknown = F.exists(found, lambda f: f["unchecked"] & f["trial"].startswith(choice["id"]))
+    stands = let(F.array_except(ids, found["trial"]), is_met) | unknown
+    unmet = _finding(choice, F.concat(F.lit(": "), choice["keyword"]))
+    return F.when(stands, found).otherwise(F.concat(found, F.array(unmet)))
+
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["level"], _own_violations)))
-        level = F.flatten(F.transform(state["level"], _children))
-        return F.struct(level.alias("level"), found.alias("found"))
+def _node(*fields: Column) -> Column:
+    """A value under a schema, and the ``refs`` that were followed since the value was reached."""
+    names = ("id", "trial", "path", "value", "schema", "refs")
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
 
-    top = F.filter(F.array(_node(F.lit("$"), value, schema)), _is_constrained)
-    start = F.struct(top.alias("level"), F.array().cast("array<string>").alias("found"))
-    steps = F.sequence(F.lit(0), F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))))
-    return F.aggregate(steps, start, descend, lambda state: F.sort_array(state["found"]))
 
+def _under(node: Column, schema: Column) -> Column:
+    return _node(node["id"], node["trial"], node["path"], node["value"], schema, node["refs"])
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+def _inside(node: Column, step: Column, value: Column, schema: Column) -> Column:
+    path = F.concat(node["path"], step)
+    return _node(node["id"], node["trial"], path, value, schema, _none("string"))
+
+
+def _finding(place: Column, text: Column, unchecked: bool = False) -> Column:
+    return F.struct(
+        place["trial"].alias("trial"),
+        F.concat(place["path"], text).alias("text"),
+        F.lit(unchecked).alias("unchecked"),
+    )
 
 
 def _is_constrained(node: Column) -> Column:
     return node["value"].isNotNull() & node["schema"].isNotNull()
 
 
-def _keyword(node: Column, name: str, data_type: str) -> Column:
+def _keyword(node: Column, name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", data_type)
 
 
+def _number(node: Column, name: str) -> Column:
+    """A keyword's argument if that is a number. A plain cast would take ``true`` for 1."""
+    return F.when(_type_of(_keyword(node, name)) == "number", _keyword(node, name, "double"))
+
+
 def _value_as(node: Column, data_type: str) -> Column:
     return F.try_variant_get(node["value"], "$", data_type)
 
 
-def _children(node: Column) -> Column:
-    """The fields or items of a node that its schema says something about."""
+def _type_of(value: Column) -> Column:
+    types = F.create_map(*(F.lit(x) for entry in _TYPE_BY_FIRST_CHARACTER.items() for x in entry))
+    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+
+
+def _none(element_type: str) -> Column:
+    return F.array().cast(f"array<{element_type}>")
+
+
+def _joined(*arrays: Column) -> Column:
+    """The elements of those arrays that are not null."""
+    return F.flatten(F.filter(F.array(*arrays), lambda array: array.isNotNull()))
+
+
+def _matches(text: Column, pattern: Column) -> Column:
+    """Whether the pattern occurs in the text. Null if it does not compile."""
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull() & tried.isNotNull(), F.regexp_like(text, pattern))
+
+
+def _referenced(node: Column, root: Column) -> Column:
+    """The schema that a node's ``$ref`` points to. Null if none, or if it leads in a circle."""
+
+    def enter(within: Column, step: Column) -> Column:
+        key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(
+            F.try_element_at(F.try_variant_get(within, "$", _OBJECT), key),
+            F.get(F.try_variant_get(within, "$", _ARRAY), step.try_cast("int")),
+        )
+
+    def if_schema(target: Column) -> Column:
+        return F.when(_type_of(target).isin("object", "boolean"), target)
+
+    ref = _keyword(node, "$ref", "string")
+    pointer = F.try_url_decode(F.replace(ref, F.lit("+"), F.lit("%2B")))
+    target = F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, enter, if_schema)
+    return F.when(ref.rlike("^#($|/)") & ~F.array_contains(node["refs"], ref), target)
+
+
+def _children(node: Column, root: Column) -> Column:
+    """A node's fields and items with their schemas, and its value with each further schema."""
 
     def field(entry: Column) -> Column:
+        def with_schemas(own: Column) -> Column:
+            schemas = F.when(F.size(own) > 0, own).otherwise(additional)
+            return F.transform(schemas, lambda schema: _inside(node, step, entry["value"], schema))
+
+        step = F.concat(F.lit("."), entry["key"])
         declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        patterns = F.map_entries(_keyword(node, "patternProperties", _OBJECT))
+        matching = F.filter(patterns, lambda pattern: _matches(entry["key"], pattern["key"]))
+        additional = F.array(_keyword(node, "additionalProperties"))
+        return let(F.array_compact(_joined(F.array(declared), matching["value"])), with_schemas)
 
     def item(value: Column, at: Column) -> Column:
-        path = F.concat(node["path"], F.lit("["), at.cast("string"), F.lit("]"))
-        return _node(path, value, _keyword(node, "items", "variant"))
-
-    fields = F.transform(F.map_entries(_value_as(node, _OBJECT)), field)
-    items = F.transform(_value_as(node, _ARRAY), item)
-    return F.filter(F.coalesce(fields, items, F.array()), _is_constrained)
-
-
-def _own_violations(node: Column) -> Column:
-    def broken(kind: Column) -> Column:
-        number = F.when(kind == "number", _value_as(node, "double"))
-        length = F.when(kind == "string", F.length(_value_as(node, "string")))
-        n_items = F.array_size(_value_as(node, _ARRAY))
-        kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-        allowed = F.regexp_extract_all(_keyword(node, "type", "string"), F.lit("[a-z]+"), 0)
-        written = F.to_json(node["value"])
-        options = F.transform(_keyword(node, "enum", _ARRAY), lambda option: F.to_json(option))
-        return names_where(
-            {
-                "not allowed": F.try_variant_get(node["schema"], "$", "boolean") == F.lit(False),
-                "type": ~F.arrays_overlap(allowed, kinds),
-                "enum": ~F.array_contains(options, written),
-                "const": F.to_json(_keyword(node, "const", "variant")) != written,
-                "minimum": _keyword(node, "minimum", "double") > number,
-                "maximum": _keyword(node, "maximum", "double") < number,
-                "minLength": _keyword(node, "minLength", "long") > length,
-                "maxLength": _keyword(node, "maxLength", "long") < length,
-                "minItems": _keyword(node, "minItems", "long") > n_items,
-                "maxItems": _keyword(node, "maxItems", "long") < n_items,
-            }
-        )
+        declared = F.get(_keyword(node, "prefixItems", _ARRAY), at)
+        schema = F.coalesce(declared, _keyword(node, "items"))
+        return _inside(node, F.concat(F.lit("["), at.cast("string"), F.lit("]")), value, schema)
 
-    types = F.create_map(*(F.lit(x) for entry in _TYPE_BY_FIRST_CHARACTER.items() for x in entry))
-    first_character = F.substring(F.to_json(node["value"]), 1, 1)
-    keywords = let(F.coalesce(F.try_element_at(types, first_character), F.lit("number")), broken)
-    absent = F.array_except(
-        _keyword(node, "required", "array<string>"), F.map_keys(_value_as(node, _OBJECT))
+    def numbered(child: Column, at: Column) -> Column:
+        return child.withField("id", F.concat_ws("/", node["id"], at.cast("string")))
+
+    refs = F.concat(node["refs"], F.array(_keyword(node, "$ref", "string")))
+    dependent = _dependent(node, "dependentSchemas", "variant")
+    further = _joined(_keyword(node, "allOf", _ARRAY), dependent)
+    children = _joined(
+        F.flatten(F.transform(F.map_entries(_value_as(node, _OBJECT)), field)),
+        F.transform(_value_as(node, _ARRAY), item),
+        F.transform(further, lambda schema: _under(node, schema)),
+        F.array(_under(node, _referenced(node, root)).withField("refs", refs)),
     )
-    return F.concat(
-        F.transform(keywords, lambda keyword: F.concat_ws(": ", node["path"], keyword)),
-        F.transform(
-            F.coalesce(absent, F.array()),
-            lambda name: F.format_string("%s.%s: required", node["path"], name),
+    return F.transform(F.filter(children, _is_constrained), numbered)
+
+
+def _dependent(node: Column, name: str, data_type: str) -> Column:
+    """What a keyword demands because of the fields that the value has."""
+    demands = F.map_entries(_keyword(node, name, f"map<string, {data_type}>"))
+    fields = F.map_keys(_value_as(node, _OBJECT))
+    return F.filter(demands, lambda demand: F.array_contains(fields, demand["key"]))["value"]
+
+
+def _choices(node: Column) -> Column:
+    """The keywords of a node that hold if from ``least`` to ``most`` of their ``trials`` fit."""
+
+    def option(name: str, nodes: Column, least: Column | int, most: Column | int) -> Column:
+        return F.struct(
+            F.lit(name).alias("keyword"),
+            F.lit(least).cast("long").alias("least"),
+            F.lit(most).cast("long").alias("most"),
+            F.when(_keyword(node, name).isNotNull(), nodes).alias("nodes"),
+        )
+
+    def under_each(schemas: Column) -> Column:
+        return F.transform(schemas, lambda schema: _under(node, schema))
+
+    def contained(value: Column, at: Column) -> Column:
+        return _inside(node, F.format_string("[%d]", at), value, _keyword(node, "contains"))
+
+    def choice(of: Column) -> Column:
+        def trial(tried: Column, at: Column) -> Column:
+            own = F.concat(prefix, at.cast("string"))
+            return _node(own, own, *(tried[name] for name in ("path", "value", "schema", "refs")))
+
+        prefix = F.concat_ws("/", node["id"], of["keyword"])
+        return F.struct(
+            prefix.alias("id"),
+            *(node[name].alias(name) for name in ("trial", "path")),
+            *(of[name].alias(name) for name in ("keyword", "least", "most")),
+            F.transform(of["nodes"], trial).alias("trials"),
+        )
+
+    def named(key: Column) -> Column:
+        step = F.concat(F.lit("."), key)
+        return _inside(node, step, key.cast("variant"), _keyword(node, "propertyNames"))
+
+    any_number = F.lit(2**31)
+    conditional = F.array(*(_keyword(node, name) for name in ("if", "then", "else")))
+    has_names = _keyword(node, "propertyNames").isNotNull()
+    names = F.when(has_names, F.map_keys(_value_as(node, _OBJECT)))
+    options = F.array(
+        option("anyOf", under_each(_keyword(node, "anyOf", _ARRAY)), 1, any_number),
+        option("oneOf", under_each(_keyword(node, "oneOf", _ARRAY)), 1, 1),
+        option("not", under_each(F.array(_keyword(node, "not"))), 0, 0),
+        option("if", under_each(conditional), 0, 3),
+        option("propertyNames", F.transform(names, named), F.array_size(names), any_number),
+        option(
+            "contains",
+            F.transform(_value_as(node, _ARRAY), contained),
+            F.coalesce(_keyword(node, "minContains", "long"), F.lit(1)),
+            F.coalesce(_keyword(node, "maxContains", "long"), any_number),
         ),
     )
+    return F.transform(F.filter(options, lambda of: of["nodes"].isNotNull()), choice)
+
+
+def _findings(node: Column, root: Column) -> Column:
+    def told(names: Column, wording: str, unchecked: bool = False) -> Column:
+        return F.transform(names, lambda n: _finding(node, F.format_string(wording, n), unchecked))
+
+    required = _joined(
+        _keyword(node, "required", "array<string>"),
+        F.flatten(F.array_compact(_dependent(node, "dependentRequired", "array<string>"))),
+    )
+    return _joined(
+        told(let(_type_of(node["value"]), lambda kind: _broken(node, kind)), ": %s"),
+        told(F.array_except(required, F.map_keys(_value_as(node, _OBJECT))), ".%s: required"),
+        told(_unchecked(node, root), ": unchecked_keyword %s", unchecked=True),
+    )
+
+
+def _broken(node: Column, kind: Column) -> Column:
+    """The keywords that a node's value, which is of this kind, breaks by itself."""
+    number = F.when(kind == "number", _value_as(node, "double"))
+    text = F.when(kind == "string", _value_as(node, "string"))
+    n_items = F.array_size(_value_as(node, _ARRAY))
+    n_fields = F.array_size(F.map_keys(_value_as(node, _OBJECT)))
+    kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
+    allowed = F.regexp_extract_all(_keyword(node, "type", "string"), F.lit("[a-z]+"), 0)
+    written = F.to_json(node["value"])
+    options = F.transform(_keyword(node, "enum", _ARRAY), lambda option: F.to_json(option))
+    distinct = F.array_distinct(F.transform(_value_as(node, _ARRAY), lambda item: F.to_json(item)))
+    must_differ = _keyword(node, "uniqueItems", "boolean")
+    return names_where(
+        {
+            "not allowed": F.try_variant_get(node["schema"], "$", "boolean") == F.lit(False),
+            "type": ~F.arrays_overlap(allowed, kinds),
+            "enum": ~F.array_contains(options, written),
+            "const": F.to_json(_keyword(node, "const", "variant")) != written,
+            "minimum": _keyword(node, "minimum", "double") > number,
+            "maximum": _keyword(node, "maximum", "double") < number,
+            "exclusiveMinimum": _number(node, "exclusiveMinimum") >= number,
+            "exclusiveMaximum": _number(node, "exclusiveMaximum") <= number,
+            "multipleOf": (kind == "number") & (_remainder(node) != 0),
+            "minLength": _keyword(node, "minLength", "long") > F.length(text),
+            "maxLength": _keyword(node, "maxLength", "long") < F.length(text),
+            "pattern": ~_matches(text, _keyword(node, "pattern", "string")),
+            "minItems": _keyword(node, "minItems", "long") > n_items,
+            "maxItems": _keyword(node, "maxItems", "long") < n_items,
+            "uniqueItems": F.when(must_differ, F.array_size(distinct) < n_items),
+            "minProperties": _keyword(node, "minProperties", "long") > n_fields,
+            "maxProperties": _keyword(node, "maxProperties", "long") < n_fields,
+        }
+    )
+
+
+def _remainder(node: Column) -> Column:
+    """What ``multipleOf`` leaves of a number, or null if decimals cannot hold both exactly."""
+
+    def exact(number: Column) -> Column:
+        fits = F.to_json(number).rlike(r"^-?\d+(\.\d{1,18})?$")
+        return F.when(fits, F.try_variant_get(number, "$", "decimal(38, 18)"))
+
+    return F.try_mod(exact(node["value"]), exact(_keyword(node, "multipleOf")))
+
+
+def _unchecked(node: Column, root: Column) -> Column:
+    """The keywords of a node's schema that may constrain its value and are not evaluated."""
+
+    def is_unusable(pattern: Column) -> Column:
+        return _matches(F.lit(""), pattern).isNull()
+
+    def is_unchecked(name: Column, argument: Column) -> Column:
+        patterns = F.map_keys(_keyword(node, "patternProperties", _OBJECT))
+        return (
+            F.when(name.isin(_ANNOTATIONS), False)
+            # Below the top, an id changes what the references within it point to.
+            .when(name == "$id", F.to_json(node["schema"]) != F.to_json(root))
+            .when(~F.concat_ws(" ", name, _type_of(argument)).isin(_CHECKED), True)
+            .when(name == "$ref", _referenced(node, root).isNull())
+            .when(name == "pattern", is_unusable(_keyword(node, "pattern", "string")))
+            .when(name == "patternProperties", F.exists(patterns, is_unusable))
+            .when(name == "multipleOf", is_number & _remainder(node).isNull())
+            .otherwise(False)
+        )
+
+    is_number = _type_of(node["value"]) == "number"
+    return F.map_keys(F.map_filter(F.try_variant_get(node["schema"], "$", _OBJECT), is_unchecked))

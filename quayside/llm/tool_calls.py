@@ -44,6 +44,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
           ``unanswered``, ``dependency_cycle`` (such calls come last in their message),
           ``unmet_dependency`` (on no call of this or an earlier message), ``unknown_tool``,
           ``malformed_arguments`` (these are written as a string), and each violation of the schema.
+          A keyword of the schema that cannot be evaluated gives ``unchecked_keyword``.
         - For a result: ``orphan_result`` and ``duplicate_result``. Both stay in their own turn.
 
     A repeated row counts once. A null ``conv_id`` is a conversation like any other, a null turn

@@ -81,6 +81,71 @@ def test_values_are_checked_at_every_depth(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def assert_violations(spark, cases):
+    pairs = [[json.dumps(value), json.dumps(schema)] for schema, value, *_ in cases]
+    checked = violations(*(parse_canonically(F.col("value")[at]) for at in (0, 1)))
+    found = evaluate(spark, checked, pairs, "array<string>")
+    assert [(*case[:2], *problems) for case, problems in zip(cases, found)] == cases
+
+
+def test_references_choices_patterns_and_bounds_are_evaluated(spark):
+    text, whole = {"type": "string"}, {"type": "integer"}
+    stops = {"$defs": {"a/b c": STOP}, "items": {"$ref": "#/$defs/a~1b%20c"}}
+    tree = {"anyOf": [whole, {"type": "array", "items": {"$ref": "#"}}]}
+    one = {"oneOf": [whole, {"minimum": 2}]}
+    either = {"if": text, "then": {"minLength": 2}, "else": whole}
+    fields = {"patternProperties": {"^x": whole}, "additionalProperties": False}
+    cases = [
+        (stops, [{"city": "A"}, {}], "$[1].city: required"),
+        ({"prefixItems": [text, {"$ref": "#/prefixItems/0"}]}, ["a", 1], "$[1]: type"),
+        (tree, [1, [[[[[[[[[2]]]]]]]]]]),
+        (tree, [1, [[[[[[[[["2"]]]]]]]]]], "$: anyOf"),
+        ({"items": one}, [1, 2.5, 3, 0.5], "$[2]: oneOf", "$[3]: oneOf"),
+        ({"items": {"not": one}}, [1, 3], "$[0]: not"),
+        ({"items": {"anyOf": [text, {"type": "null"}]}}, ["a", None, 1], "$[2]: anyOf"),
+        ({"allOf": [whole, {"minimum": 2}, True]}, 0.5, "$: minimum", "$: type"),
+        ({"items": either}, ["ab", "a", 1, None], "$[1]: if", "$[3]: if"),
+        ({"if": text}, "a"),
+        ({"items": {"pattern": "^a+b"}}, ["aabc", "cab", 1], "$[1]: pattern"),
+        ({"items": {"exclusiveMinimum": 0}}, [0, 0.1, "0"], "$[0]: exclusiveMinimum"),
+        ({"exclusiveMaximum": 1}, 1, "$: exclusiveMaximum"),
+        ({"items": {"multipleOf": 0.01}}, [19.99, 0.015, "x", 100], "$[1]: multipleOf"),
+        ({"items": {"uniqueItems": True}}, [[1, 1.0], [1, "1"]], "$[0]: uniqueItems"),
+        ({"prefixItems": [text], "items": False}, ["a", "b"], "$[1]: not allowed"),
+        ({"items": {"contains": text}}, [[1, "a"], [], 1], "$[1]: contains"),
+        ({"contains": text, "maxContains": 1}, ["a", "b"], "$: contains"),
+        (fields, {"x1": 1, "x2": "a", "y": 1}, "$.x2: type", "$.y: not allowed"),
+        ({"propertyNames": {"maxLength": 1}}, {"a": 1, "bc": 2}, "$: propertyNames"),
+        ({"propertyNames": {"maxLength": 1}, "minProperties": 2}, {"a": 1}, "$: minProperties"),
+        ({"maxProperties": 0}, {"a": 1}, "$: maxProperties"),
+        ({"dependentRequired": {"a": ["b"], "c": ["d"]}}, {"a": 1}, "$.b: required"),
+        ({"dependentSchemas": {"a": STOP, "c": False}}, {"a": 1}, "$.city: required"),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_what_cannot_be_evaluated_is_reported_and_annotations_are_not(spark):
+    unchecked = [
+        {"format": "date"},
+        {"unevaluatedProperties": False},
+        {"$ref": "other.json#/a"},
+        {"$ref": "#/$defs/gone"},
+        {"$ref": "#"},
+        {"pattern": "("},
+        {"patternProperties": {"(": True}},
+        {"exclusiveMinimum": True},
+        {"items": [True]},
+        {"multipleOf": 1e-30},
+    ]
+    cases = [(schema, 1, f"$: unchecked_keyword {min(schema)}") for schema in unchecked]
+    cases += [
+        ({"not": {"format": "date"}}, "a", "$: unchecked_keyword format"),
+        ({"items": {"$id": "inner"}}, [1], "$[0]: unchecked_keyword $id"),
+        ({"$id": "top", "title": "A", "properties": {"format": {"default": 1}}}, {"format": 2}),
+    ]
+    assert_violations(spark, cases)
+
+
 def test_equal_json_has_one_spelling(spark):
     spellings = [
         '{"b": [1e2, {"y":0.50,"x":null}], "a":"\\u00e9"}',
