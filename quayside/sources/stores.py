@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Protocol
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -19,12 +19,15 @@ from quayside.schemas import FILE_LINES, schema_of
 from quayside.sources.delimited import DelimitedFiles
 from quayside.sources.folders import Folder, escape_glob
 from quayside.sources.frames import empty_frame, local_frame
+from quayside.sources.mounted import read_small_files
 from quayside.sources.scratch import materialize
 from quayside.threads import call_each
 
 _PATHS = schema_of(file=StringType())
 _LISTING = schema_of(file=StringType(), readable=BooleanType())
 _LOOKUP_THREADS = 32
+_STRAY_STEPS = ("", ".", "..")
+_LINE = "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line"
 
 
 class Opened(NamedTuple):
@@ -75,25 +78,28 @@ class FolderStore:
     starts with ``_`` or ``.``, from which Spark silently reads nothing, or holds a colon, on which
     it fails the whole scan. An error of the store itself is raised. A line ends at a line feed,
     with or without a carriage return before it.
+
+    On a mounted file system (``file:``), tasks look the files up and read those of at most
+    ``small_file_bytes``. All others, and all files of other stores, are left to Spark's reader.
     """
 
     base_uri: str = "s3a://"
     paths_per_scan: int = 100_000
+    small_file_bytes: int = 1 << 20
 
     def open(self, wanted: DataFrame, suffix: str) -> Opened:
-        """Copy the wanted files' lines to scratch, so that all later passes see the same text.
-
-        Spark plans a scan from a list of paths in memory, so they are taken a batch at a time.
-        """
-        spark = wanted.sparkSession
-        listings, texts = [empty_frame(spark, _LISTING)], [empty_frame(spark, FILE_LINES)]
-        paths = (row.file for row in wanted.select("file").distinct().toLocalIterator())
-        while batch := list(itertools.islice(paths, self.paths_per_scan)):
-            found = self.existing(spark, batch)
-            entries = ({"file": path, "readable": _is_readable(path)} for path in found)
-            listings.append(materialize(local_frame(spark, entries, _LISTING), "listing"))
-            texts.append(self._read_lines(spark, filter(_is_readable, found)))
-        return Opened(reduce(DataFrame.union, listings), reduce(DataFrame.union, texts))
+        """Copy the wanted files' lines to scratch, so that all later passes see the same text."""
+        paths = wanted.select("file", _is_readable(F.col("file")).alias("readable"))
+        mount = self._mount_point(wanted.sparkSession)
+        if mount is None:
+            return self._scan(paths)
+        inside = paths.where(~F.arrays_overlap(F.split("file", "/"), F.lit(list(_STRAY_STEPS))))
+        read = materialize(read_small_files(inside, mount, self.small_file_bytes), "text")
+        found = read.where("line_no = 0")
+        text = read.where("line_no > 0").withColumn("value", F.col("value").cast("string"))
+        rest = self._scan(found.where("readable AND unread").select(*_LISTING.names))
+        lines = text.selectExpr("file", "line_no", _LINE).union(rest.lines)
+        return Opened(found.select(*_LISTING.names), lines)
 
     def existing(self, spark: SparkSession, paths: Iterable[str]) -> list[str]:
         """The paths that name a file below the base."""
@@ -103,6 +109,25 @@ class FolderStore:
             found += [bucket + key for key in itertools.compress(keys, present)]
         return found
 
+    def _mount_point(self, spark: SparkSession) -> str | None:
+        """The base as a path of the operating system, if it is one."""
+        if urlsplit(self.base_uri).scheme not in ("", "file"):
+            return None
+        scheme, _, path = self._folder(spark, ".").full_uri().partition(":")
+        return path if scheme == "file" and not path.startswith("//") else None
+
+    def _scan(self, paths: DataFrame) -> Opened:
+        """Spark plans a scan from a list of paths in memory, so take them a batch at a time."""
+        spark = paths.sparkSession
+        listings, texts = [empty_frame(spark, _LISTING)], [empty_frame(spark, FILE_LINES)]
+        rows = paths.distinct().toLocalIterator()
+        while readable := dict(itertools.islice(rows, self.paths_per_scan)):
+            found = self.existing(spark, readable)
+            entries = ({"file": path, "readable": readable[path]} for path in found)
+            listings.append(materialize(local_frame(spark, entries, _LISTING), "listing"))
+            texts.append(self._read_lines(spark, filter(readable.get, found)))
+        return Opened(reduce(DataFrame.union, listings), reduce(DataFrame.union, texts))
+
     def _read_lines(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         """The lines of existing files, numbered from 1. Large files are read in parallel."""
         scans = [
@@ -135,11 +160,11 @@ def read_delimited_files(
 
 
 def _stays_inside(path: str) -> bool:
-    return not {"", ".", ".."}.intersection(path.split("/"))
+    return set(_STRAY_STEPS).isdisjoint(path.split("/"))
 
 
-def _is_readable(path: str) -> bool:
-    return not re.search(r"\A[_.]|:", path.rpartition("/")[2])
+def _is_readable(path: Column) -> Column:
+    return ~F.substring_index(path, "/", -1).rlike(r"\A[_.]|:")
 
 
 def _by_bucket(paths: Iterable[str]) -> dict[str, list[str]]:
@@ -158,7 +183,7 @@ def _scan_text(spark: SparkSession, folder: str, bucket: str, keys: list[str]) -
         F.concat(F.lit(bucket), F.substr(uri, F.lit(len(folder) + 2))).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
-        F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line"),
+        F.expr(_LINE),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from quayside import QUALITY, FolderStore, read_delimited_files, read_specs, screen_events
 from quayside.sources.export import read_export, write_export
+from quayside.sources.folders import Folder
 from tests.samples import report, write_file
 from tests.support import bag, configured, frame, records
 
@@ -61,6 +62,32 @@ def test_a_file_that_is_read_in_many_splits_keeps_its_line_numbers(spark, tmp_pa
         assert bag(read("b/large")) == bag(("b/large", n, str(n), "x") for n in numbers)
 
 
+def test_small_files_on_a_mounted_file_system_are_looked_up_by_tasks(tmp_path, read, monkeypatch):
+    monkeypatch.setattr(Folder, "has_file", lambda *_: pytest.fail("Looked up outside a task"))
+    paths = [write_file(tmp_path, f"b/{number}/f", ["A,B", "1,2"]) for number in range(50)]
+    assert bag(read(*paths)) == bag((path, 2, "1", "2") for path in paths)
+
+
+def test_tasks_and_sparks_reader_see_the_same_files_and_lines(spark, tmp_path, monkeypatch):
+    def seen(store):
+        listing, lines = store.open(wanted, "")
+        return bag(listing), bag(lines.withColumn("line", lines.line.cast("binary")))
+
+    # Made-up contents, one of them deliberately not UTF-8.
+    contents = {"empty": b"", "blank": b"\n\n", "open é": b"a\r\n\rb", "broken": b"\xff\n\0\n"}
+    contents |= {"marked": b"\xef\xbb\xbfa\n", "_hidden": b"a\n"}
+    contents["split"] = b"".join(b"%d\n" % number for number in range(10_000))
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    wanted = frame(spark, "file string", zip([*contents, "gone", "./blank"]))
+    by_tasks = seen(FolderStore(f"file://{tmp_path}"))
+    assert [rows.total() for rows in by_tasks] == [7, 10_007]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert seen(FolderStore(str(tmp_path), small_file_bytes=100)) == by_tasks
+    monkeypatch.setattr(FolderStore, "_mount_point", lambda *_: None)
+    assert seen(FolderStore(str(tmp_path), paths_per_scan=5)) == by_tasks
+
+
 def test_a_missing_file_is_an_error_that_names_it(tmp_path, read):
     with pytest.raises(FileNotFoundError, match="b/gone$"):
         read(write_file(tmp_path, "b/there", ["A,B"]), "b/gone")
