@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import quoted
+from quayside.operators.sizes import broadcast_if_small
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +28,17 @@ def found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return attach(rows, distinct_keys(others, keys), keys, "left_semi")
 
 
+def numbered_in(rows: DataFrame, others: DataFrame, serial: str) -> DataFrame:
+    """:func:`found_in` for one column of serial numbers, which are never null.
+
+    The numbers travel as one bit each, so even tens of millions need no shuffle of ``rows``.
+    """
+    word, bit = f"shiftright({quoted(serial)}, 6) AS _word", f"int({quoted(serial)} & 63)"
+    bitmap = others.groupBy(F.expr(word)).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    marked = attach(rows.selectExpr("*", word), broadcast_if_small(bitmap), ["_word"], "inner")
+    return marked.where(f"bit_get(_bits, {bit}) = 1").drop("_word", "_bits")
+
+
 def not_found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
     return attach(rows, distinct_keys(others, keys), keys, "left_anti")

@@ -70,7 +70,7 @@ class Merge:
 
         def summed_up(owner: str) -> str:
             rank = _fields(precedence, owner) if precedence else "0"
-            return f"named_struct('rank', {rank}, 'content', {_hashed(self._shared, owner)})"
+            return f"named_struct('rank', {rank}, 'content', {hashed(self._shared, owner)})"
 
         stored = self._matches.candidates.selectExpr(*keys, f"{summed_up('')} AS _old")
         offered = self._matches.partners.selectExpr(
@@ -132,9 +132,9 @@ def _replaced(name: str) -> str:
     return f"IF(_replaces, _source.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
 
 
-def _hashed(schema: StructType, owner: str) -> str:
+def hashed(schema: StructType, owner: str = "", seed: int = 0) -> str:
     """A hash of all columns. Spark's own skips nulls and refuses maps, so those are spelled out."""
-    parts = []
+    parts = [str(seed)]
     for field in schema:
         cell = owner + quoted(field.name)
         nested = field.dataType.typeName() in ("array", "map", "struct", "variant")

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.functions.text import quoted
 from quayside.importers import Importer
 from quayside.operators.matching import Keys
 from quayside.plans.intake import Intake
-from quayside.plans.merging import MergeResult, merge_into_each
+from quayside.plans.merging import MergeResult, merge_into_each, outlined
 from quayside.plans.policies import Policy
 from quayside.plans.records import IMPORT_LOG, log_outcomes
 from quayside.schemas import JOB, TABLE
@@ -71,15 +73,17 @@ def refuse_unusable_targets(intake: Intake, warehouse: Warehouse) -> Intake:
 def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeResult:
     """Merge the winners among some ``rows`` of an intake into its sound deliveries' targets."""
     importer, policy = intake.importer, intake.policy
+    winners = winning_rows(intake, rows)
     return merge_into_each(
         warehouse,
-        materialize(winning_rows(intake, rows), "winners"),
+        winners if intake.is_bulk else materialize(winners, "winners"),
         Keys(policy.keys(importer), unique_source=True),
         update=importer.update,
         create=importer.creates_tables,
         precedence=policy.stored_precedence(importer),
         notes=policy.notes,
         tables=intake.targets,
+        outline=_winning_outline(intake, rows, winners.schema) if intake.is_bulk else None,
     )
 
 
@@ -91,3 +95,13 @@ def winning_rows(intake: Intake, rows: DataFrame) -> DataFrame:
     ranked = rows.selectExpr(*map(quoted, dict.fromkeys([*needed, *policy.precedence])))
     best = policy.best(ranked, [importer.key, *policy.apart, TABLE], importer)
     return importer.with_own_lineage(best).selectExpr(*map(quoted, stored))
+
+
+def _winning_outline(intake: Intake, rows: DataFrame, schema: StructType) -> DataFrame:
+    """The outline of the :func:`winning_rows`, for which no cell has to be shuffled."""
+    importer, policy = intake.importer, intake.policy
+    keys = policy.keys(importer)
+    ranks = [importer.lineage_column if name == JOB else name for name in policy.precedence]
+    candidates = outlined(importer.with_own_lineage(rows), schema, [*keys, *ranks])
+    best = replace(policy, precedence=ranks).best(candidates, [*keys, TABLE], importer)
+    return best.drop(*(name for name in ranks if name not in schema.names))

@@ -6,6 +6,9 @@ has several only if tool versions that are read differently list it.
 Deliveries that send the same files to the same table form one *shipment*. They have the same
 rows and the same faults, so a shipment is checked once, however often it is resent. It goes by
 the id of its best-ranked delivery, the only one whose rows could end up in the table.
+
+Rows are stored with a *presumed* stamp, that of the best-ranked delivery which lists their file.
+Mostly it turns out to be the right one, and then they need no shuffle to meet their delivery.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from quayside.functions.times import instant
 from quayside.importers import Importer, Processing
 from quayside.operators.cohorts import cohorts
 from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
-from quayside.operators.joins import attach, flag_found
+from quayside.operators.joins import attach, flag_found, numbered_in
+from quayside.operators.ordered import struct_of
+from quayside.operators.sizes import BYTES_PER_CELL, fits_broadcast
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
 from quayside.schemas import TABLE
@@ -37,6 +42,7 @@ SHIPMENT = "shipment"
 READING = "_reading"
 
 _ABSENT = "absent_columns"
+_STAMP = "_stamp"
 
 
 @dataclass(frozen=True)
@@ -50,14 +56,21 @@ class Intake:
             ``target_table``, ``completed_at``, ``shipment``, ``row_count``, the columns
             ``lacking`` from their header, and their ``fault``, which is null if they are sound.
         contents: Each ``shipment`` with the policy's stamp, once for each ``reading`` in it.
-        file_rows: The data rows of each ``reading``. Files that lack a column give none.
+        presumed: Each ``reading`` with its presumed stamp.
+        presumed_rows: The :attr:`file_rows` with that stamp.
     """
 
     importer: Importer
     policy: Policy
     deliveries: DataFrame
     contents: DataFrame
-    file_rows: DataFrame
+    presumed: DataFrame
+    presumed_rows: DataFrame
+
+    @property
+    def file_rows(self) -> DataFrame:
+        """The data rows of each ``reading``. Files that lack a column give none."""
+        return self.presumed_rows.drop(_STAMP)
 
     def sound(self) -> DataFrame:
         """The deliveries without a fault."""
@@ -83,15 +96,37 @@ class Intake:
         # Stored apart, so that the planner sees how few they are before it shuffles all rows.
         return attach(self.file_rows, materialize(contents, "contents"), [READING], "inner")
 
+    def stamped_rows(self, contents: DataFrame) -> DataFrame:
+        """:meth:`rows_of` distinct ``contents`` that have only columns of :attr:`contents`."""
+        if not self.is_bulk:
+            return self.rows_of(contents)
+        stamp = [f"{_STAMP}.{quoted(name)}" for name in contents.columns if name != READING]
+        presumed = self.presumed.selectExpr(READING, *stamp, "true AS _right")
+        judged = materialize(attach(contents, presumed, contents.columns), "contents")
+        right, others = judged.where("_right"), judged.where("_right IS NULL").drop("_right")
+        in_place = numbered_in(self.presumed_rows, right, READING).selectExpr("*", *stamp)
+        moved = attach(numbered_in(self.file_rows, others, READING), others, [READING], "inner")
+        return moved.unionByName(in_place.drop(_STAMP))
+
     def best_rows(self, contents: DataFrame) -> DataFrame:
         """:meth:`rows_of` those ``contents`` that no other entry of the same reading outranks."""
         rivals = [READING, TABLE, *self.policy.apart]
-        return self.rows_of(self.policy.best(contents, rivals, self.importer))
+        return self.stamped_rows(self.policy.best(contents, rivals, self.importer))
 
-    @cached_property
+    @property
     def targets(self) -> list[str]:
         """The tables that sound deliveries go to. There are a few per tenant."""
-        return sorted(row[TABLE] for row in self.sound().select(TABLE).distinct().collect())
+        return sorted(self._rows_sent)
+
+    @property
+    def is_bulk(self) -> bool:
+        """Whether the sound deliveries send more rows than could be broadcast."""
+        cells = sum(self._rows_sent.values()) * (len(self.importer.table_schema) + 1)
+        return not fits_broadcast(self.deliveries.sparkSession, cells * BYTES_PER_CELL)
+
+    @cached_property
+    def _rows_sent(self) -> dict[str, int]:
+        return dict(self.sound().groupBy(TABLE).agg(F.zeroifnull(F.sum("row_count"))).collect())
 
     def badly_named_rows(self) -> DataFrame:
         """The rows of each ``bad_names`` shipment, and whether their key is ``repeated`` in it."""
@@ -165,18 +200,19 @@ def screen(
     fingerprint = F.when(F.isnull("fault"), digest_of(["files", TABLE, *policy.apart, *manner]))
     deliveries = materialize(deliveries.withColumn("fingerprint", fingerprint), "events")
     pending = deliveries.where("fault IS NULL")
-    files = _readings(pending, manner, store, importer)
+    files = _readings(pending, manner, store, importer, policy)
     wanted = [importer.key, *(importer.row_schema.names if columns is None else columns)]
     rows, contents = side_by_side(
         deliveries.sparkSession,
         lambda: materialize(_typed_rows(files, importer, list(dict.fromkeys(wanted))), "rows"),
         lambda: materialize(
-            _contents(pending, files.headers, manner, importer, policy), "contents"
+            _contents(pending, files.headers.drop(_STAMP), manner, importer, policy), "contents"
         ),
     )
     judged = materialize(_judged(deliveries, _findings(contents, rows, importer)), "deliveries")
     stamped = contents.select(SHIPMENT, READING, *policy.stamp)
-    return Intake(importer, policy, judged, stamped, rows.drop("_accompanied"))
+    presumed = files.headers.select(READING, _STAMP)
+    return Intake(importer, policy, judged, stamped, presumed, rows.drop("_accompanied"))
 
 
 def _version(rows: DataFrame) -> list[str]:
@@ -185,12 +221,23 @@ def _version(rows: DataFrame) -> list[str]:
 
 
 def _readings(
-    deliveries: DataFrame, manner: Sequence[str], store: FileStore, importer: Importer
+    deliveries: DataFrame,
+    manner: Sequence[str],
+    store: FileStore,
+    importer: Importer,
+    policy: Policy,
 ) -> DelimitedFiles:
     """Each listed file once for each value of the columns that decide its ``manner`` of reading."""
-    listed = deliveries.selectExpr("explode(files) AS file", "size(files) AS listed", *manner)
+    stamp = [SHIPMENT, *policy.stamp]
+    listed = deliveries.withColumn(SHIPMENT, F.col("delivery_id")).selectExpr(
+        "explode(files) AS file", "size(files) AS listed", *dict.fromkeys([*manner, *stamp])
+    )
     listing, lines = store.open(listed, importer.suffix)
-    selection = listed.groupBy("file", *manner).agg(F.expr("max(listed) > 1 AS _accompanied"))
+    best = F.max_by if importer.update else F.min_by
+    selection = listed.groupBy("file", *manner).agg(
+        F.expr("max(listed) > 1 AS _accompanied"),
+        best(struct_of(stamp), struct_of(policy.precedence)).alias(_STAMP),
+    )
 
     def prepare(files: DataFrame) -> DataFrame:
         files = files.withColumn("_layout", digest_of(["header"]))
@@ -231,7 +278,7 @@ def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str
     text = files.rows(names, where=F.size(_required(lacking, files.headers)) == 0)
     if _version(text):
         text = text.withColumns({name.lower(): _unless_absent(name) for name in names})
-    keep = [READING, "_accompanied", "file", "line_no", "line"]
+    keep = [READING, _STAMP, "_accompanied", "file", "line_no", "line"]
     type_cells = conform_noting_losses if LOST_CELL in columns else conform
     if processing:
         rows = processing.rows(type_cells(text, schema, [*keep, *Processing.GIVEN]))
@@ -239,7 +286,7 @@ def _typed_rows(files: DelimitedFiles, importer: Importer, columns: Sequence[str
         rows = rows.withColumns(declared)
     else:
         rows = type_cells(text, schema, keep)
-    return rows.select(READING, "_accompanied", *map(quoted, columns))
+    return rows.select(READING, _STAMP, "_accompanied", *map(quoted, columns))
 
 
 def _required(names: Column, rows: DataFrame) -> Column:

@@ -3,6 +3,10 @@
 What is written depends only on the matches. A table in which a row changes is rewritten, one that
 just gains rows gets further files, and any other is left alone. The size of the source decides
 only whether it is broadcast or shuffled together with the stored rows.
+
+A *bulk* source is one that is large and costly to compute. Its caller also gives its *outline*,
+which has a hash in place of the cells. What to write is decided from that, so whole source rows are
+computed and shuffled only once, and only for the tables that need them.
 """
 
 from __future__ import annotations
@@ -13,9 +17,9 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.errors import (
     AmbiguousMergeError,
@@ -25,7 +29,7 @@ from quayside.errors import (
 )
 from quayside.functions.text import check_table_name, quoted
 from quayside.operators.matching import Condition, Keys, matching_rule
-from quayside.operators.merge import OUTCOME, Merge
+from quayside.operators.merge import OUTCOME, Merge, hashed
 from quayside.schemas import TABLE, arrival_notes
 from quayside.sources.warehouse import Snapshot, Warehouse, read_folders
 
@@ -34,6 +38,8 @@ log = logging.getLogger(__name__)
 MOST_ATTEMPTS = 25
 
 _MERGE_ID = StructField("_merge_id", StringType())
+_CONTENT = "_content"
+_FIRST_LOOK_ONE_IN = 32
 
 
 @dataclass(frozen=True)
@@ -88,6 +94,7 @@ def merge_into_each(
     precedence: Sequence[str] = (),
     notes: Sequence[str] = (),
     tables: Collection[str] | None = None,
+    outline: DataFrame | None = None,
 ) -> MergeResult:
     """Do :func:`merge_into` for every table of a labelled ``source``, in one pass.
 
@@ -98,16 +105,18 @@ def merge_into_each(
         precedence: Columns by which a stored row may outrank its source row, and so stay.
         notes: Arrival columns of the source that the tables keep as notes, not as columns.
         tables: The source's labels, if they are known. It may name tables that get no row.
+        outline: For a bulk source that is merged on keys, its rows as :func:`outlined` gives them.
     """
     schema = source.drop(TABLE, *notes).schema
     tables = set(_labels(source) if tables is None else tables)
     rule = matching_rule(on, source)
+    new_attempt = _Attempt.measuring if outline is None else partial(_BulkAttempt, outline)
     waiting, attempts = set(tables), []
     while True:
         snapshot = warehouse.snapshot(schema, waiting, arrival_notes(schema))
         if not create and (absent := waiting - snapshot.states.keys()):
             raise NoSuchTableError(absent)
-        attempts.append(_Attempt(snapshot, _of_tables(source, waiting), rule, waiting))
+        attempts.append(new_attempt(snapshot, _of_tables(source, waiting), rule, waiting))
         try:
             attempts[-1].write(warehouse, update, precedence)
             break
@@ -123,29 +132,42 @@ def merge_into_each(
     return MergeResult(sorted(tables - refused), sorted(refused), len(attempts), outcomes)
 
 
+def outlined(rows: DataFrame, schema: StructType, kept: Sequence[str]) -> DataFrame:
+    """The label, the ``kept`` keys and precedence, and one hash of all columns of ``schema``."""
+    names = map(quoted, dict.fromkeys([TABLE, *kept]))
+    return rows.selectExpr(*names, f"{hashed(schema)} AS {_CONTENT}")
+
+
 class _Attempt:
     """One try at merging a source into ``tables``, as a snapshot shows them."""
 
     def __init__(
         self, snapshot: Snapshot, source: DataFrame, rule: Keys | Condition, tables: set[str]
     ):
-        if isinstance(rule, Keys) and snapshot.states:
-            rule = rule.measured(source)
-        kept_notes = [note.name for note in snapshot.notes if note.name not in source.columns]
+        self._notes = [note.name for note in snapshot.notes if note.name not in source.columns]
         self._id = uuid.uuid4().hex
         self._snapshot = snapshot
-        self._merge = Merge(snapshot.rows(), source, rule, kept_notes)
+        self._merge = Merge(snapshot.rows(), source, rule, self._notes)
         self._tables = set(tables)
         self._rewritten: set[str] = set()
         self._written: Mapping[str, str] = {}
         self.refused: set[str] = set()
 
+    @classmethod
+    def measuring(
+        cls, snapshot: Snapshot, source: DataFrame, rule: Keys | Condition, tables: set[str]
+    ) -> _Attempt:
+        """An attempt that broadcasts the source if it proves to be small."""
+        if isinstance(rule, Keys) and snapshot.states:
+            rule = rule.measured(source)
+        return cls(snapshot, source, rule, tables)
+
     def write(self, warehouse: Warehouse, update: bool, precedence: Sequence[str]) -> None:
         """Find out what each table needs, and write just that."""
         stored = self._snapshot.states.keys()
         growing = set(self._tables)
         if update and stored:
-            effects = self._merge.effects_by_table(precedence).collect()
+            effects = self._effects(precedence)
             self.refused = {row[TABLE] for row in effects if row.ambiguous}
             self._tables -= self.refused
             self._rewritten = {row[TABLE] for row in effects if row.changes} & self._tables
@@ -153,13 +175,7 @@ class _Attempt:
         whole = self._rewritten | (self._tables - stored)
         if not whole and not growing:
             return
-        rows = warehouse.in_even_files(_of_tables(self._merge.inserted(), growing), growing)
-        if self._rewritten:
-            updated = _of_tables(self._merge.updated(precedence), self._rewritten)
-            if self._merge.shuffles_target and len(self._rewritten) > 1:
-                # The join mixes the tables, so that every task would write a file of each.
-                updated = warehouse.in_even_files(updated, self._rewritten)
-            rows = updated.unionByName(rows)
+        rows = self._new_rows(warehouse, growing, precedence)
         rows = rows.withColumn(_MERGE_ID.name, F.lit(self._id))
         try:
             self._written = warehouse.publish(rows, whole, self._snapshot, replace_only=whole)
@@ -181,6 +197,67 @@ class _Attempt:
         columns = [quoted(name) for name in (TABLE, *snapshot.schema.names, OUTCOME.name)]
         return reduce(DataFrame.union, (part.select(*columns) for part in parts))
 
+    def _effects(self, precedence: Sequence[str]) -> list[Row]:
+        return self._merge.effects_by_table(precedence).collect()
+
+    def _new_rows(
+        self, warehouse: Warehouse, growing: set[str], precedence: Sequence[str]
+    ) -> DataFrame:
+        """All rows of the rewritten tables, and those that the ``growing`` ones gain."""
+        rows = warehouse.in_even_files(_of_tables(self._merge.inserted(), growing), growing)
+        if self._rewritten:
+            updated = _of_tables(self._merge.updated(precedence), self._rewritten)
+            if self._merge.shuffles_target and len(self._rewritten) > 1:
+                # The join mixes the tables, so that every task would write a file of each.
+                updated = warehouse.in_even_files(updated, self._rewritten)
+            rows = updated.unionByName(rows)
+        return rows
+
+
+class _BulkAttempt(_Attempt):
+    """An attempt that decides by the source's outline, and writes from the join's partitions."""
+
+    def __init__(
+        self,
+        outline: DataFrame,
+        snapshot: Snapshot,
+        source: DataFrame,
+        rule: Keys,
+        tables: set[str],
+    ):
+        super().__init__(snapshot, source, rule, tables)
+        self._outline, self._source, self._rule = outline, source, rule
+
+    def _effects(self, precedence: Sequence[str]) -> list[Row]:
+        """With unique source keys, one changed row settles that its table is rewritten. So a share
+        of the keys is compared first, and then all keys of the tables that showed no change."""
+        kept = self._outline.drop(_CONTENT).columns
+        stored = outlined(self._snapshot.rows(), self._source.schema, kept)
+
+        def effects(among: Column) -> list[Row]:
+            merge = Merge(stored.where(among), self._outline.where(among), self._rule)
+            return merge.effects_by_table(precedence).collect()
+
+        settled = []
+        if self._rule.unique_source:
+            share = F.xxhash64(*map(quoted, self._rule.columns)) % _FIRST_LOOK_ONE_IN == 0
+            settled = [row for row in effects(_is_in(self._tables) & share) if row.changes]
+        others = self._tables - {row[TABLE] for row in settled}
+        return settled + (effects(_is_in(others)) if others else [])
+
+    def _new_rows(
+        self, warehouse: Warehouse, growing: set[str], precedence: Sequence[str]
+    ) -> DataFrame:
+        def merge_of(tables: set[str]) -> Merge:
+            sides = (_of_tables(rows, tables) for rows in (self._snapshot.rows(), self._source))
+            return Merge(*sides, self._rule, self._notes)
+
+        extended = growing - self._rewritten
+        upserted = merge_of(self._rewritten).upserted(precedence)
+        return warehouse.in_few_files(upserted, self._rewritten).unionByName(
+            warehouse.in_few_files(merge_of(extended).inserted(), extended)
+        )
+
 
 def _outcomes(attempts: Sequence[_Attempt], update: bool, precedence: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, (attempt.outcomes(update, precedence) for attempt in attempts))
@@ -191,4 +268,8 @@ def _labels(rows: DataFrame) -> list[str]:
 
 
 def _of_tables(rows: DataFrame, tables: set[str]) -> DataFrame:
-    return rows.where(F.col(TABLE).isin(*tables))
+    return rows.where(_is_in(tables))
+
+
+def _is_in(tables: set[str]) -> Column:
+    return F.col(TABLE).isin(*sorted(tables))

@@ -41,6 +41,7 @@ from quayside.threads import call_each
 log = logging.getLogger(__name__)
 
 _LONGEST_FOLDER_NAME = 255
+_MOST_FILES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -202,6 +203,11 @@ class Warehouse:
         """Have adaptive execution split a large table over many tasks, and a small one not."""
         return rows.hint("rebalance") if len(tables) == 1 else rows.hint("rebalance", TABLE)
 
+    @classmethod
+    def in_few_files(cls, rows: DataFrame, tables: Collection[str]) -> DataFrame:
+        """Leave evenly partitioned rows in place, unless each task would write too many files."""
+        return rows if len(tables) <= _MOST_FILES_PER_TASK else cls.in_even_files(rows, tables)
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
         schema = self.table(name).schema
