@@ -82,8 +82,9 @@ def import_resume_after_stop(
 def concurrent_imports(spark: SparkSession, data_dir: str, workers: int = 3) -> DataFrame:
     """Share the jobs among importers that all write the same tables at once.
 
-    An importer that loses the race for a table merges again on top of the winner's version, so
-    the final rows are those of a single import. Each has the ``delivery_id`` that wrote it.
+    An importer that loses the race for a table merges again on top of the winner's version, and
+    bulk merges wait for their turn instead. Either way the final rows are those of a single
+    import. Each has the ``delivery_id`` that wrote it.
     """
     data = Dataset(spark, data_dir)
     warehouse = loaded_warehouse(data)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -100,6 +101,7 @@ def merge_into_each(
 
     A table with an ambiguous match is left unchanged and logged as an error; the others go on.
     A table that another writer changes meanwhile is merged again on top of that change.
+    Merges of bulk sources take turns, as they are too costly to be done in vain.
 
     Args:
         precedence: Columns by which a stored row may outrank its source row, and so stay.
@@ -112,19 +114,20 @@ def merge_into_each(
     rule = matching_rule(on, source)
     new_attempt = _Attempt.measuring if outline is None else partial(_BulkAttempt, outline)
     waiting, attempts = set(tables), []
-    while True:
-        snapshot = warehouse.snapshot(schema, waiting, arrival_notes(schema))
-        if not create and (absent := waiting - snapshot.states.keys()):
-            raise NoSuchTableError(absent)
-        attempts.append(new_attempt(snapshot, _of_tables(source, waiting), rule, waiting))
-        try:
-            attempts[-1].write(warehouse, update, precedence)
-            break
-        except ConcurrentWriteError as conflict:
-            if len(attempts) == MOST_ATTEMPTS:
-                raise
-            log.info("%s; merging again", conflict)
-            waiting = set(conflict.tables)
+    with nullcontext() if outline is None else warehouse.turn(schema):
+        while True:
+            snapshot = warehouse.snapshot(schema, waiting, arrival_notes(schema))
+            if not create and (absent := waiting - snapshot.states.keys()):
+                raise NoSuchTableError(absent)
+            attempts.append(new_attempt(snapshot, _of_tables(source, waiting), rule, waiting))
+            try:
+                attempts[-1].write(warehouse, update, precedence)
+                break
+            except ConcurrentWriteError as conflict:
+                if len(attempts) == MOST_ATTEMPTS:
+                    raise
+                log.info("%s; merging again", conflict)
+                waiting = set(conflict.tables)
     refused = set().union(*(attempt.refused for attempt in attempts))
     for table in sorted(refused):
         log.error("%s", AmbiguousMergeError(table))

@@ -16,6 +16,7 @@ that wrote a row. The catalog does not know it, and it is null in rows written w
 from __future__ import annotations
 
 import logging
+import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
@@ -198,6 +199,15 @@ class Warehouse:
             raise ConcurrentWriteError(names - written.keys(), written)
         return written
 
+    def turn(self, schema: StructType) -> AbstractContextManager[Lease]:
+        """Wait until no other writer has its turn at tables of this schema, and take it.
+
+        Of n writers that race, all but one write in vain, n times over. Turns only save that work:
+        :meth:`publish` still checks its snapshot, so a turn that outlasts the lease does no harm.
+        """
+        name = zlib.crc32(schema.simpleString().encode())
+        return exclusive(self.spark, f"{self.root}/turns/{name:08x}", self._lease_seconds)
+
     @staticmethod
     def in_even_files(rows: DataFrame, tables: Collection[str]) -> DataFrame:
         """Have adaptive execution split a large table over many tasks, and a small one not."""

@@ -1,11 +1,14 @@
 """Imports that are too large to broadcast, shown on small data with a lowered limit."""
 
+from functools import partial
+
 import pytest
 
-from quayside import KEEP_HISTORY, LATEST_JOB, import_deliveries
+from quayside import ANY_IMPORT_ORDER, KEEP_HISTORY, LATEST_JOB, import_deliveries
 from quayside.jobs import JOBS
 from quayside.operators.sizes import BROADCAST_LIMIT
 from quayside.sources import scratch
+from quayside.threads import side_by_side
 from tests.samples import POND, held, report, store_rows
 from tests.support import assert_same_table, bag, configured, expected_rows
 
@@ -55,3 +58,13 @@ def test_one_changed_row_among_many_is_found_and_a_repeat_writes_nothing(
     assert held(warehouse) == bag((name, "job", size) for name, size in sizes.items())
     assert set(warehouse.table(POND).inputFiles()) == files
     assert "winners" not in stored
+
+
+def test_importers_of_the_same_tables_take_turns_and_merge_once_each(spark, scenario, warehouse):
+    store_rows(warehouse, [("shared", "old", 0)])
+    events = [scenario.send(f"job {n}", report(shared=n, **{f"own{n}": n})) for n in (1, 2)]
+    intakes = [scenario.intake(event, policy=ANY_IMPORT_ORDER) for event in events]
+    imports = (partial(import_deliveries, intake, warehouse) for intake in intakes)
+    assert [result.attempts for result in side_by_side(spark, *imports)] == [1, 1]
+    expected = [("shared", "job 2", 2), ("own1", "job 1", 1), ("own2", "job 2", 2)]
+    assert held(warehouse) == bag(expected)
