@@ -16,8 +16,7 @@ from quayside.jobs.setup import (
     rows_with_arrival,
     screened_and_loaded,
 )
-from quayside.operators.joins import not_found_in
-from quayside.operators.tallies import tally
+from quayside.operators.tallies import tally, without_equal
 from quayside.plans import repairs
 from quayside.plans.importing import import_deliveries
 from quayside.plans.intake import Intake, screen_events
@@ -47,7 +46,7 @@ def replay_import(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_after_replay=(replayed, "count(*)"),
         rows_replayed=(intake.sound(), "sum(row_count)"),
         jobs_after_replay=(replayed, f"count(DISTINCT {JOB})"),
-        rows_changed=(not_found_in(replayed, imported, [*QUALITY_TABLE.names, TABLE]), "count(*)"),
+        rows_changed=(without_equal(replayed, imported, [TABLE]), "sum(copies)"),
     )
 
 

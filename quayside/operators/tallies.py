@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.merge import hashed
+
 
 def tally(keys: Sequence[str], **counts: tuple[DataFrame, str]) -> DataFrame:
     """One row per key in any of the DataFrames, with a column for each ``(rows, aggregate)``.
@@ -18,3 +20,19 @@ def tally(keys: Sequence[str], **counts: tuple[DataFrame, str]) -> DataFrame:
     )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return stacked.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in counts))
+
+
+def without_equal(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` and number of ``copies`` of each distinct row that has no equal in ``others``.
+
+    Null equals null and NaN equals NaN. Rows are compared by a 128-bit digest, so that their cells
+    are not shuffled.
+    """
+    halves = {f"_half_{seed}": F.expr(hashed(rows.schema, seed=seed)) for seed in (0, 1)}
+    own, other = (
+        side.withColumns(halves).select(*halves, *keys, F.lit(is_own).alias("_own"))
+        for side, is_own in ((rows, True), (others, False))
+    )
+    alike = own.union(other).groupBy(*halves, *keys)
+    counted = alike.agg(F.count("*").alias("copies"), F.bool_and("_own").alias("_own"))
+    return counted.where("_own").select(*keys, "copies")
