@@ -21,7 +21,7 @@ def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every name's row, so that a table can be read as of any moment."""
     warehouse = Warehouse.private(spark)
     versions = history.row_versions(screened(Dataset(spark, data_dir)))
-    replace_records(warehouse, RESULT_HISTORY, versions)
+    replace_records(warehouse, RESULT_HISTORY, versions, even=True)
     return read_records(warehouse, RESULT_HISTORY)
 
 

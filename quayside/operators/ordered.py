@@ -71,14 +71,21 @@ class OrderedScan:
 
     def over(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the new columns added."""
-        sizes = rows.groupBy(*self.group).agg(F.count("*").alias("_rows"))
-        large = sizes.where(F.col("_rows") > large_group_rows(rows.sparkSession)).drop("_rows")
-        large = materialize(large, "large-groups")
+        large = self.large_groups(rows)
         if large.isEmpty():
-            return self._windowed(rows, self.group, self.order)
+            return self.over_small_groups(rows)
         small = attach(rows, large, self.group, "left_anti")
-        in_windows = self._windowed(small, self.group, self.order)
-        return in_windows.unionByName(self._in_slices(rows, large))
+        return self.over_small_groups(small).unionByName(self._in_slices(rows, large))
+
+    def large_groups(self, rows: DataFrame) -> DataFrame:
+        """The groups that have too many rows for one task."""
+        sizes = rows.groupBy(*self.group).agg(F.count("*").alias("_rows"))
+        large = sizes.where(F.col("_rows") > large_group_rows(rows.sparkSession)).drop("_rows")
+        return materialize(large, "large-groups")
+
+    def over_small_groups(self, rows: DataFrame) -> DataFrame:
+        """:meth:`over` for rows without :meth:`large_groups`. Scans in a row share one shuffle."""
+        return self._windowed(rows, self.group, self.order)
 
     def _windowed(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*order)

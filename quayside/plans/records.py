@@ -50,10 +50,10 @@ def add_records(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequenc
             warehouse.compact(table)
 
 
-def replace_records(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Make ``rows`` the table's whole contents."""
+def replace_records(warehouse: Warehouse, table: str, rows: DataFrame, even: bool = False) -> None:
+    """Make ``rows`` the table's whole contents. For ``even``, see :meth:`Warehouse.overwrite`."""
     labelled = rows.withColumnRenamed(TABLE, _ABOUT).withColumn(TABLE, F.lit(table))
-    warehouse.overwrite(labelled, [table])
+    warehouse.overwrite(labelled, [table], even)
 
 
 def read_records(warehouse: Warehouse, table: str) -> DataFrame:

@@ -7,15 +7,17 @@ adds one step per cohort and not one per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import quoted
 from quayside.operators.cohorts import cohorts
-from quayside.operators.joins import attach, distinct_keys
+from quayside.operators.joins import attach, distinct_keys, found_in
 from quayside.operators.ordered import OrderedScan, struct_of
-from quayside.plans.intake import READING, SHIPMENT, Intake
+from quayside.plans.intake import READING, Intake
 from quayside.schemas import ARRIVAL, JOB, TABLE
 from quayside.sources.scratch import materialize
 
@@ -47,7 +49,7 @@ def merge_counts(intake: Intake, stored: DataFrame) -> DataFrame:
 
 def _effects(intake: Intake, stored: DataFrame) -> DataFrame:
     key = [intake.importer.key, TABLE]
-    members = _in_cohorts(intake)
+    members = _in_cohorts(intake.sound_rows().select(*key, READING), key)
     # The left join gives a key that is not stored yet one row, which counts as held by no job.
     held = stored.selectExpr(*key, f"{intake.importer.lineage_column} AS {JOB}", "true AS held")
     owners = (
@@ -84,20 +86,29 @@ def row_versions(intake: Intake) -> DataFrame:
     version's ``valid_from``, or null for the row that the table holds in the end.
     """
     key = [intake.importer.key, TABLE]
-    members = _in_cohorts(intake)
-    news = _writes(intake, members).where("writer IS DISTINCT FROM before")
-    stamped = attach(members, news, ["cohort", READING], "inner")
-    written = intake.importer.with_own_lineage(stamped).select(
-        *key, *ARRIVAL, struct_of(intake.importer.table_schema.names).alias("row")
+    columns = intake.importer.table_schema.names
+    cells = [name for name in columns if name not in key]
+    written = intake.importer.with_own_lineage(_written_rows(intake)).select(
+        *key, *ARRIVAL, struct_of(cells).alias("row")
     )
     compared = OrderedScan(key, ARRIVAL, previous={"old_row": "row"})
-    changes = compared.over(materialize(written, "writes")).where("row IS DISTINCT FROM old_row")
-    changes = materialize(changes.selectExpr(*key, *ARRIVAL, "row", "1 AS step"), "versions")
     numbered = OrderedScan(
         key, ARRIVAL, totals={"version": "step"}, following={"valid_to": "delivered_at"}
     )
-    return numbered.over(changes).selectExpr(
-        TABLE, "row.*", "version", "delivered_at AS valid_from", "valid_to"
+
+    def changes(rows: DataFrame) -> DataFrame:
+        changed = rows.where("row IS DISTINCT FROM old_row")
+        return changed.selectExpr(*key, *ARRIVAL, "row", "1 AS step")
+
+    busy_keys = compared.large_groups(written)
+    quiet = attach(written, busy_keys, key, "left_anti")
+    versions = numbered.over_small_groups(changes(compared.over_small_groups(quiet)))
+    if not busy_keys.isEmpty():
+        busy = materialize(attach(written, busy_keys, key, "left_semi"), "writes")
+        changed = materialize(changes(compared.over(busy)), "versions")
+        versions = versions.unionByName(numbered.over(changed))
+    return versions.select("*", "row.*").selectExpr(
+        TABLE, *map(quoted, columns), "version", "delivered_at AS valid_from", "valid_to"
     )
 
 
@@ -107,10 +118,31 @@ def rows_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where((F.col("valid_from") <= moment) & not_ended)
 
 
-def _in_cohorts(intake: Intake) -> DataFrame:
-    """The sound rows without their stamp, with their key's ``cohort``; one per key ``is_first``."""
-    key = [intake.importer.key, TABLE]
-    rows = intake.sound_rows().drop(JOB, SHIPMENT, *ARRIVAL)
+def _written_rows(intake: Intake) -> DataFrame:
+    """The stamped rows of all deliveries, but for those that merely repeat their key's last write.
+
+    The first delivery of a file to a table repeats nothing, so only the keys of files that are
+    sent again have to be followed through time.
+    """
+    key, place = [intake.importer.key, TABLE], [READING, TABLE]
+    first = F.min_by(struct_of([JOB, *ARRIVAL]), struct_of(ARRIVAL)).alias("first")
+    sent = intake.sound_readings().groupBy(*place).agg(first, F.expr("count(*) > 1 AS resent"))
+    sent = materialize(sent.select(*place, "first.*", "resent"), "first-deliveries")
+    firsts = sent.drop("resent")
+    first_rows = intake.stamped_rows(firsts)
+    resent_rows = intake.stamped_rows(sent.where("resent").select(*place))
+    followed = materialize(found_in(first_rows.select(*key, READING), resent_rows, key), "followed")
+    members = _in_cohorts(followed, key)
+    news = _writes(intake, members).where("writer IS DISTINCT FROM before")
+    news = news.select("cohort", READING, f"cohort.{TABLE}", JOB, *ARRIVAL)
+    later = attach(news, firsts, firsts.columns, "left_anti")
+    stamps = attach(members, later, ["cohort", *place], "inner").select(key[0], *firsts.columns)
+    later_rows = attach(stamps, resent_rows, [*key, READING], "inner")
+    return first_rows.unionByName(materialize(later_rows, "later-rows"))
+
+
+def _in_cohorts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of a key and a reading, with their key's ``cohort``; one per key ``is_first``."""
     members = attach(rows, cohorts(rows, key, READING), key).withColumns(
         {"cohort": F.struct("cohort.*", TABLE), "is_first": F.col(READING) == F.col("least")}
     )

@@ -151,10 +151,13 @@ class Warehouse:
                 self._create(absent, schema, write)
         return absent
 
-    def overwrite(self, rows: DataFrame, tables: Collection[str] = ()) -> None:
-        """Replace or create each table that has labelled ``rows``; empty the other ``tables``."""
+    def overwrite(self, rows: DataFrame, tables: Collection[str] = (), even: bool = False) -> None:
+        """Replace or create each table that has labelled ``rows``; empty the other ``tables``.
+
+        Rows whose partitions are ``even`` already are written from those, without a shuffle.
+        """
         schema = rows.drop(TABLE).schema
-        write, names = self._stage([self.in_even_files(rows, tables)], tables)
+        write, names = self._stage([rows if even else self.in_even_files(rows, tables)], tables)
         with self._lock() as lease:
             states = self.catalog.describe(names)
             _check_columns(states, schema)

@@ -68,3 +68,8 @@ def test_importers_of_the_same_tables_take_turns_and_merge_once_each(spark, scen
     assert [result.attempts for result in side_by_side(spark, *imports)] == [1, 1]
     expected = [("shared", "job 2", 2), ("own1", "job 1", 1), ("own2", "job 2", 2)]
     assert held(warehouse) == bag(expected)
+
+
+def test_versions_are_compared_and_numbered_without_being_stored_in_between(check_job, stored):
+    check_job("result_history")
+    assert not {"writes", "versions"} & set(stored)
