@@ -73,3 +73,7 @@ def test_importers_of_the_same_tables_take_turns_and_merge_once_each(spark, scen
 def test_versions_are_compared_and_numbered_without_being_stored_in_between(check_job, stored):
     check_job("result_history")
     assert not {"writes", "versions"} & set(stored)
+
+
+def test_large_batches_of_a_stream_are_merged_in_bulk(check_job):
+    check_job("stream_imports")
