@@ -77,3 +77,7 @@ def test_versions_are_compared_and_numbered_without_being_stored_in_between(chec
 
 def test_large_batches_of_a_stream_are_merged_in_bulk(check_job):
     check_job("stream_imports")
+
+
+def test_a_stopped_import_is_finished_in_bulk(check_job):
+    check_job("import_resume_after_stop")
