@@ -22,6 +22,7 @@ from quayside.operators.joins import attach, distinct_keys, found_in, not_found_
 from quayside.operators.matching import Keys
 from quayside.operators.merge import Merge
 from quayside.operators.ordered import first_per_key, struct_of
+from quayside.operators.sizes import broadcast_if_small
 from quayside.plans.importing import refuse_unusable_targets, winning_rows
 from quayside.plans.intake import READING, SHIPMENT, Intake
 from quayside.plans.policies import ARRIVAL_ORDER
@@ -62,6 +63,7 @@ def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
     keyless = attach(intake.file_rows.where(~has_key), each_time, [READING], "inner")
     # A repeated key is always new when it is inserted, so any single row with it came later.
     inserted = keyless.unionByName(of_lucky.where(~has_key | F.col("repeated"))[keyless.columns])
+    inserted = materialize(inserted, "inserted")
     singles = safe.sound_rows().unionByName(of_lucky.where("NOT repeated").drop("repeated"))
     merged = Merge(
         stored.union(importer.with_own_lineage(inserted).to(stored.schema)),
@@ -69,7 +71,8 @@ def import_unchecked(intake: Intake, warehouse: Warehouse) -> None:
         Keys([importer.key], unique_source=True),
         ARRIVAL,
     )
-    warehouse.replace(merged.upserted(), lenient.targets, based_on=snapshot)
+    arranged = warehouse.in_few_files if lenient.is_bulk else warehouse.in_even_files
+    warehouse.publish(arranged(merged.upserted(), lenient.targets), lenient.targets, snapshot)
     log_outcomes(warehouse, applied.deliveries)
 
 
@@ -111,7 +114,11 @@ def _beaten_tries(repeats: DataFrame, safe: Intake, stored: DataFrame) -> DataFr
     """Those ``repeats`` whose key is stored, or is in an earlier delivery that cannot fail."""
     key = [safe.importer.key, TABLE]
     since = F.min(struct_of(ARRIVAL)).alias("since")
-    delivered = safe.rows_of(safe.sound_readings().groupBy(READING, TABLE).agg(since))
+    # Few keys are ever repeated, so the rows of all others are dropped before any shuffle.
+    contested = broadcast_if_small(distinct_keys(repeats, key[:1]))
+    rows, stored = (attach(r, contested, key[:1], "left_semi") for r in (safe.file_rows, stored))
+    readings = safe.sound_readings().groupBy(READING, TABLE).agg(since)
+    delivered = attach(rows, readings, [READING], "inner")
     # A struct of nulls sorts before every delivery.
     always = F.expr("struct(NULL, NULL)").cast(delivered.schema["since"].dataType)
     names = [quoted(name) for name in key]

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from quayside import ANY_IMPORT_ORDER, KEEP_HISTORY, LATEST_JOB, import_deliveries
+from quayside import ANY_IMPORT_ORDER, KEEP_HISTORY, LATEST_JOB, Warehouse, import_deliveries
 from quayside.jobs import JOBS
 from quayside.operators.sizes import BROADCAST_LIMIT
 from quayside.sources import scratch
@@ -81,3 +81,16 @@ def test_large_batches_of_a_stream_are_merged_in_bulk(check_job):
 
 def test_a_stopped_import_is_finished_in_bulk(check_job):
     check_job("import_resume_after_stop")
+
+
+def test_an_unchecked_import_is_written_without_a_further_shuffle(spark, dirty_dir, monkeypatch):
+    def record(rows, tables):
+        rebalanced.append(rows.columns)
+        return in_even_files(rows, tables)
+
+    with configured(spark, {BROADCAST_LIMIT: str(1 << 26)}):
+        expected = JOBS["import_unchecked_names"](spark, dirty_dir).toArrow()
+    rebalanced, in_even_files = [], Warehouse.in_even_files
+    monkeypatch.setattr(Warehouse, "in_even_files", staticmethod(record))
+    assert_same_table(JOBS["import_unchecked_names"](spark, dirty_dir).toArrow(), expected)
+    assert not any({"name", "_outcome"} <= set(columns) for columns in rebalanced)
