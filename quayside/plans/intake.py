@@ -131,7 +131,10 @@ class Intake:
     def badly_named_rows(self) -> DataFrame:
         """The rows of each ``bad_names`` shipment, and whether their key is ``repeated`` in it."""
         key = [self.importer.key, SHIPMENT]
-        rows = self.rows_of(self.contents_of(self.deliveries.where("fault = 'bad_names'")))
+        contents = self.contents_of(self.deliveries.where("fault = 'bad_names'"))
+        contents = materialize(contents, "contents")
+        rows = attach(numbered_in(self.file_rows, contents, READING), contents, [READING], "inner")
+        rows = materialize(rows, "badly-named")
         counts = rows.where(F.isnotnull(quoted(key[0]))).groupBy(*map(quoted, key)).count()
         repeated = materialize(counts.where("count > 1"), "repeated-keys")
         return flag_found(rows, repeated, key, "repeated")

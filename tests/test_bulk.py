@@ -94,3 +94,8 @@ def test_an_unchecked_import_is_written_without_a_further_shuffle(spark, dirty_d
     monkeypatch.setattr(Warehouse, "in_even_files", staticmethod(record))
     assert_same_table(JOBS["import_unchecked_names"](spark, dirty_dir).toArrow(), expected)
     assert not any({"name", "_outcome"} <= set(columns) for columns in rebalanced)
+
+
+def test_the_rows_of_badly_named_deliveries_are_picked_out_once(check_job, stored):
+    check_job("import_with_quarantine")
+    assert stored.count("badly-named") == 1
