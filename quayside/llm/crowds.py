@@ -17,6 +17,7 @@ Documents that are connected already are never paired.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.crowd_shingles import recurring_shingles, sifted_shingles
 from quayside.operators.components import connected_components
 from quayside.operators.joins import attach
 from quayside.operators.sizes import broadcast_if_small
@@ -80,9 +81,8 @@ def _vocabulary(sets: DataFrame) -> DataFrame:
     """Each crowd's shingles that are ``central`` or that several components add to the centre, with
     the number of members ``differing`` in them. No other difference can join two components."""
     sizes = sets.groupBy("crowd").agg(F.count("*").alias("members"))
-    held = sets.select("crowd", "component", F.explode("shingles").alias("shingle"))
     return (
-        attach(_tally(held, "crowd", "shingle").where("count > 1"), sizes, ["crowd"])
+        attach(recurring_shingles(sets), sizes, ["crowd"])
         .withColumn("central", F.expr("2 * count > members"))
         .where("central OR least < greatest")
         .selectExpr("crowd", "shingle", "central", "least(count, members - count) AS differing")
@@ -119,7 +119,8 @@ def _prefixes(members: DataFrame, vocabulary: DataFrame, part: int, whole: int)
     The ``reach`` is the most excess that such a partner can have: it would have to share all the
     commoner differences too. No set of a fitting size has less excess than ``lowest``.
     """
-    added = members.selectExpr("crowd", "own", "explode(shingles) AS shingle", "false AS central")
+    sifted = members.withColumn("sifted", sifted_shingles(vocabulary.where("NOT central")))
+    added = sifted.selectExpr("crowd", "own", "explode(sifted) AS shingle", "false AS central")
     lacked = members.selectExpr("crowd", "own", "explode(lacking) AS shingle", "true AS central")
     keys = ["crowd", "shingle", "central"]
     differences = attach(added.union(lacked), broadcast_if_small(vocabulary), keys, "inner")
