@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import batch_column, byte_slices, joined_bytes, valid_text
+from quayside.llm.memory import release_freed_memory
 from quayside.llm.merge_list import MergeList
 from quayside.llm.pretokens import CONTEXT_BYTES, FIRST_MARK, word_starts
 
@@ -179,7 +180,9 @@ class BytePairCodec:
     @classmethod
     def load(cls, spark: SparkSession, path: str | Path) -> BytePairCodec:
         """Read a local tokenizer file, which the executors need not have."""
-        return cls(spark.sparkContext.broadcast(Vocabulary.from_file(path)))
+        vocabulary = spark.sparkContext.broadcast(Vocabulary.from_file(path))
+        release_freed_memory()
+        return cls(vocabulary)
 
     def encode(self, text: Column | str = "text") -> Column:
         """The array of token ids of the whole text. It is empty for a null text."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from quayside.llm.batches import text_column
 from quayside.llm.boosting import BoostedTrees, Boosting
+from quayside.llm.memory import release_freed_memory
 from quayside.llm.text_statistics import feature_matrix, labelled_statistics, measure
 
 GOOD_FROM = 0.5
@@ -38,7 +39,10 @@ class QualityClassifier:
         usable label every score is one half, so nothing is rejected.
         """
         sample = labelled_statistics(documents, labels, max_examples).toArrow()
-        return cls(boosting.fit(feature_matrix(sample), sample["label"].to_numpy()))
+        trees = boosting.fit(feature_matrix(sample), sample["label"].to_numpy())
+        del sample
+        release_freed_memory()
+        return cls(trees)
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the text is good."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import text_column
 from quayside.llm.convnet import ConvNet, HashedWords, Training
 from quayside.llm.examples import draw, usable_labels, with_texts
+from quayside.llm.memory import release_freed_memory
 from quayside.operators.joins import attach
 from quayside.operators.sizes import broadcast_if_small
 from quayside.sources.scratch import materialize, scratch_scope
@@ -51,9 +52,11 @@ class ToxicityClassifier:
         with scratch_scope():
             usable = materialize(usable_labels(documents, labels), "labels")
             available = dict(usable.groupBy("label").count().collect())
-            sample = _balanced_sample(documents, usable, max_examples // 2, max_bytes // 2)
-        is_toxic = sample["label"].to_numpy()
-        network = training.fit(sample["text"].combine_chunks(), is_toxic)
+            texts, is_toxic = _balanced_sample(documents, usable, max_examples // 2, max_bytes // 2)
+        release_freed_memory()
+        network = training.fit(texts, is_toxic)
+        del texts
+        release_freed_memory()
         clean, toxic = (
             (available.get(label, 0) + 1) / (np.sum(is_toxic == label) + 1) for label in (0, 1)
         )
@@ -133,8 +136,8 @@ def best_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame:
 
 def _balanced_sample(
     documents: DataFrame, labels: DataFrame, rows_each: int, bytes_each: int
-) -> pa.Table:
-    """``label`` and ``text`` of as many documents of each label as both bounds allow."""
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of as many documents of each label as both bounds allow."""
     clean, toxic = (draw(labels.where(F.col("label") == label), rows_each) for label in (0, 1))
     drawn = materialize(with_texts(clean.union(toxic), documents), "sample")
     sizes = drawn.select("doc_id", "label", F.octet_length("text").alias("size"))
@@ -144,4 +147,6 @@ def _balanced_sample(
         .select("doc_id", so_far.alias("so_far"))
         .where(F.col("so_far") <= bytes_each)
     )
-    return drawn.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    # Sorting the collected table would copy the texts twice more.
+    sample = drawn.join(F.broadcast(affordable), "doc_id", "left_semi").orderBy("doc_id").toArrow()
+    return sample["text"].combine_chunks(), sample["label"].to_numpy().copy()
