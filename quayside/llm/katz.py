@@ -10,53 +10,78 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import prepare_workers, valid_text
-from quayside.llm.ngram_counts import count_ngrams
-from quayside.llm.ngram_layout import Layout
+from quayside.llm.ngram_counts import (
+    count_windows,
+    sum_by_context,
+    totals_of_counts,
+    totals_of_sums,
+    with_common_shard,
+)
+from quayside.llm.ngram_layout import Layout, ngram_keys
 from quayside.llm.ngram_scoring import sum_over_tokens
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.llm.ngram_tables import Ngrams, Shard, Shared
+from quayside.sources.scratch import only_result_kept
 
 TRUSTED_ABOVE = 5
 """Greater counts are not discounted."""
 
-_NGRAMS = ("size", "shard", "key", "count", "log_prob", "log_backoff", "prepaid")
-_STORED = (
-    "size",
-    "shard",
-    "key",
-    "count",
-    "float(log10(kept / total)) AS log_prob",
-    "float(prepaid) AS prepaid",
+_NGRAMS = (
+    "size long, shard long, key long, context long, count long, kept double, total long, "
+    "log_backoff double"
 )
-_MOST_HASHED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. Logarithms are to base 10, and stored in single precision.
+    """A trained model. Logarithms are to base 10.
 
     Attributes:
-        ngrams: For each n-gram's ``key``: its ``size``, ``shard``, ``count`` and ``log_prob``, its
-            ``log_backoff`` as a context, and the sum of those of its own contexts as ``prepaid``.
+        windows: For each ``shard``, the packed ``windows`` that its n-grams are the ends of.
+        sums: For each ``shard``, the packed ``sums`` over the continuations of its contexts.
         train_tokens: How many tokens it was trained on.
         n_words: How many of them were different.
-        log_unknown: The probability that the discounts of the words leave for all others.
     """
 
     layout: Broadcast[Layout]
-    ngrams: DataFrame
+    shared: Broadcast[Shared]
+    windows: DataFrame
+    sums: DataFrame
     train_tokens: int
     n_words: int
-    log_unknown: float
+
+    @property
+    def log_unknown(self) -> float:
+        """The probability that the discounts of the words leave for all others."""
+        return self.shared.value.log_unknown
+
+    @property
+    def ngrams(self) -> DataFrame:
+        """The model unpacked. For each n-gram's ``key``: its ``size``, ``shard``, ``count`` and
+        ``log_prob``, and its ``log_backoff`` as a context."""
+        prepare_workers(self.windows.sparkSession)
+        tables = with_common_shard(self.windows.join(self.sums, "shard"))
+        rows = tables.mapInArrow(partial(_listed, self.layout, self.shared), _NGRAMS)
+        contexts = rows.where("total > 0").selectExpr("key AS context", "total AS among")
+        return rows.join(contexts, "context", "left").selectExpr(
+            "int(size) AS size",
+            "int(shard) AS shard",
+            "key",
+            "count",
+            f"log10(kept / coalesce(among, {self.shared.value.word_total})) AS log_prob",
+            "log_backoff",
+        )
 
     @classmethod
     def fit(
@@ -78,25 +103,22 @@ class KatzModel:
         spark = documents.sparkSession
         prepare_workers(spark)
         texts = documents.select(valid_text().alias("text"))
-        shared = spark.sparkContext.broadcast(layout or Layout.of(texts, len(min_counts)))
-        with scratch_scope(free_shuffles=True) as scratch:
-            counts, frequencies = count_ngrams(texts, shared, min_counts)
-            spectra, train_tokens, n_words = _summarise(frequencies, len(min_counts))
-            freed = sum((1 - d) * r * spectra[0][r] for r, d in enumerate(discounts(spectra[0]), 1))
-            total = train_tokens + (freed == 0)
-            words, *longer = (
-                counts.where(F.col("size") == size).withColumn("kept", _discounted(spectrum))
-                for size, spectrum in enumerate(spectra, 1)
-            )
-            ngrams, tables = words.withColumns({"total": F.lit(total), "prepaid": F.lit(0)}), []
-            for continuations in longer:
-                contexts = materialize(ngrams.drop("context", "suffix", "ngrams"), "contexts")
-                tables.append(scratch.keep(_with_backoff(contexts, continuations), "ngrams"))
-                ngrams = _in_context(continuations, tables[-1])
-            longest = ngrams.selectExpr(*_STORED, "float(0) AS log_backoff")
-            tables.append(scratch.keep(longest, "ngrams"))
-        ngrams = reduce(DataFrame.union, (table.select(*_NGRAMS) for table in tables))
-        return cls(shared, ngrams, train_tokens, n_words, math.log10((freed or 1) / total))
+        broadcast = spark.sparkContext.broadcast
+        placed = broadcast(layout or Layout.of(texts, len(min_counts)))
+        counted = only_result_kept(lambda: count_windows(texts, placed), "ngram-counts")
+        windows = counted.where("shard IS NOT NULL").select("shard", "windows")
+        common, frequencies = totals_of_counts(counted, min_counts)
+        spectra, train_tokens, n_words = _summarise(frequencies, len(min_counts))
+        freed = sum((1 - d) * r * spectra[0][r] for r, d in enumerate(discounts(spectra[0]), 1))
+        total = train_tokens + (freed == 0)
+        factors = [[*discounts(spectrum), 1.0] for spectrum in spectra]
+        shared = Shared(tuple(min_counts), factors, total, math.log10((freed or 1) / total), common)
+        summed = only_result_kept(
+            lambda: sum_by_context(windows, placed, broadcast(shared)), "context-sums"
+        )
+        sums = summed.where("shard IS NOT NULL").select("shard", "sums")
+        complete = broadcast(replace(shared, sums=totals_of_sums(summed, common)))
+        return cls(placed, complete, windows, sums, train_tokens, n_words)
 
     def score(self, documents: DataFrame, shard_bytes: int = 16_000_000) -> DataFrame:
         """One row per ``doc_id``, with ``n_tokens``, ``n_known``, ``score`` and ``perplexity``.
@@ -112,7 +134,10 @@ class KatzModel:
         texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         copies = size // (self.layout.value.n_shards * shard_bytes) + 1
-        sums = sum_over_tokens(texts, self.layout, self.ngrams, self.log_unknown, copies)
+        tables = self.windows.unionByName(self.sums, allowMissingColumns=True)
+        sums = only_result_kept(
+            lambda: sum_over_tokens(texts, self.layout, self.shared, tables, copies), "scores"
+        )
         log_total = math.log10(self.train_tokens + self.n_words + 1)
         return sums.select(
             "doc_id",
@@ -125,12 +150,19 @@ class KatzModel:
 
     def save(self, uri: str) -> None:
         """Write the model's tables into a new folder, for use by later applications."""
-        self.ngrams.write.parquet(f"{uri}/ngrams")
-        layout = self.layout.value
+        self.windows.write.parquet(f"{uri}/windows")
+        self.sums.write.parquet(f"{uri}/sums")
+        layout, shared = self.layout.value, self.shared.value
         summary = {name: getattr(self, name) for name in ("train_tokens", "n_words", "log_unknown")}
         summary |= {"order": layout.order, "n_shards": layout.n_shards}
         summary |= {"common": layout.common.to_numpy(), "numbered": layout.numbered.to_numpy()}
-        row = self.ngrams.sparkSession.createDataFrame(pa.Table.from_pylist([summary]))
+        summary |= {name: getattr(shared, name) for name in ("min_counts", "factors", "word_total")}
+        summary |= {
+            "common_words": [each.words.ravel().view(np.int64) for each in shared.common],
+            "common_counts": [each.counts for each in shared.common],
+            "common_sums": shared.sums.ravel(),
+        }
+        row = self.windows.sparkSession.createDataFrame(pa.Table.from_pylist([summary]))
         row.write.parquet(f"{uri}/summary")
 
     @classmethod
@@ -138,12 +170,19 @@ class KatzModel:
         """Open a model that :meth:`save` wrote."""
         row = spark.read.parquet(f"{uri}/summary").first()
         layout = Layout(row.order, row.n_shards, pd.Index(row.common), pd.Index(row.numbered))
+        common = [
+            Ngrams(np.array(words, np.uint64).reshape(size, -1), np.array(counts, np.int64))
+            for size, (words, counts) in enumerate(zip(row.common_words, row.common_counts), 1)
+        ]
+        sums = np.array(row.common_sums).reshape(2, -1)
+        settings = (tuple(row.min_counts), row.factors, row.word_total, row.log_unknown)
         return cls(
             spark.sparkContext.broadcast(layout),
-            spark.read.parquet(f"{uri}/ngrams"),
+            spark.sparkContext.broadcast(Shared(*settings, common, sums)),
+            spark.read.parquet(f"{uri}/windows"),
+            spark.read.parquet(f"{uri}/sums"),
             row.train_tokens,
             row.n_words,
-            row.log_unknown,
         )
 
 
@@ -176,48 +215,22 @@ def _summarise(frequencies: DataFrame, order: int) -> tuple[list[Counter[int]],
     return spectra, train_tokens, spectra[0].total()
 
 
-def _discounted(spectrum: Counter[int]) -> Column:
-    place = F.least("count", F.lit(TRUSTED_ABOVE + 1)).cast("int")
-    return F.col("count") * F.element_at(F.lit([*discounts(spectrum), 1.0]), place)
-
-
-def _as_lookup(rows: DataFrame, no_more_than: DataFrame) -> DataFrame:
-    """Rows with unique keys, to be hashed and not sorted if a stored table shows them to be few."""
-    most = _MOST_HASHED_ROWS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.hint("shuffle_hash") if no_more_than.count() <= most else rows
-
-
-def _with_backoff(contexts: DataFrame, continuations: DataFrame) -> DataFrame:
-    """Give each context the weight that spreads what its continuations leave over all other words.
-
-    A context whose continuations leave nothing is counted once more, so that no word is impossible.
-    """
-    lower = contexts.selectExpr("key AS suffix", "kept / total AS probability", "prepaid")
-    sums = (
-        continuations.join(_as_lookup(lower, contexts), "suffix")
-        .groupBy(F.col("context").alias("key"))
-        .agg(
-            F.sum("kept").alias("taken"),
-            F.sum("probability").alias("lower_taken"),
-            F.max("prepaid").alias("lower_prepaid"),
-        )
-    )
-    log_backoff = "log10((1 - taken / next_total) / (1 - lower_taken))"
-    return (
-        contexts.join(_as_lookup(sums, contexts), "key", "left")
-        .withColumn("next_total", F.expr("count + int(count - taken < 1e-9)"))
-        .selectExpr(
-            *_STORED,
-            f"float(coalesce({log_backoff}, 0)) AS log_backoff",
-            f"float({log_backoff} + lower_prepaid) AS next_prepaid",
-            "next_total > count AS counted_once_more",
-        )
-    )
-
-
-def _in_context(continuations: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Give each n-gram the ``total`` that its count is a share of, and its ``prepaid`` weights."""
-    handed_on = contexts.where("next_prepaid IS NOT NULL").selectExpr(
-        "key AS context", "count + int(counted_once_more) AS total", "next_prepaid AS prepaid"
-    )
-    return continuations.join(_as_lookup(handed_on, contexts), "context")
+def _listed(
+    layout: Broadcast[Layout], shared: Broadcast[Shared], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each n-gram. Only one that can be a context has a ``total`` above 0."""
+    names = [column.split()[0] for column in _NGRAMS.split(",")]
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        windows = row["windows"] and Ngrams.unpacked(row["windows"])
+        shard = Shard(layout.value, shared.value, layout.value.order, windows, row["sums"])
+        for size, ngrams in enumerate(shard.own if windows else shared.value.common, 1):
+            contexts, shorter, totals, log_backoffs = 0, None, 0, 0.0
+            if size > 1:
+                contexts = ngram_keys(ngrams.words[1:])[-1]
+                shorter = shard.find(ngram_keys(ngrams.words[:-1])[-1])
+            if size < layout.value.order:
+                places = shard.find(ngrams.keys)
+                totals, log_backoffs = shard.totals[places], shard.log_backoffs(places, shorter)
+            identity = (size, row["shard"], ngrams.keys, contexts, ngrams.counts)
+            weights = (shared.value.discounted(size, ngrams.counts), totals, log_backoffs)
+            yield pa.record_batch([*map(np.array, np.broadcast_arrays(*identity, *weights))], names)

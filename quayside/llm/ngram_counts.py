@@ -1,9 +1,10 @@
-"""Count all n-grams of a corpus with one shuffle."""
+"""Count all n-grams of a corpus with one shuffle, and add them up by context with another."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +15,92 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm import cells
 from quayside.llm.ngram_layout import EVERY_SHARD, NO_WORD, Layout, blocks, ngram_keys, tally
+from quayside.llm.ngram_tables import Ngrams, Shard, Shared, deflated
 from quayside.llm.shards import each_shard, to_shards
-from quayside.sources.scratch import materialize
 
 _COUNTS = pa.schema(
-    dict.fromkeys(["size", "shard"], pa.int32())
-    | dict.fromkeys(["key", "context", "suffix", "count", "ngrams"], pa.int64())
+    {"shard": pa.int32(), "windows": pa.binary()}
+    | {"size": pa.int32(), "words": pa.list_(pa.int64()), "count": pa.int64(), "ngrams": pa.int64()}
+)
+_SUMS = pa.schema(
+    {"shard": pa.int32(), "sums": pa.binary()}
+    | {"place": pa.int64(), "taken": pa.float64(), "lower_taken": pa.float64()}
+)
+_CONTINUATIONS = pa.schema(
+    dict.fromkeys(["shard", "n_runs"], pa.int32())
+    | dict.fromkeys(["runs", "values", "windows", "sums"], pa.binary())
 )
 
 
-def count_ngrams(
-    texts: DataFrame, layout: Broadcast[Layout], min_counts: tuple[int, ...]
-) -> tuple[DataFrame, DataFrame]:
-    """The n-grams that reach the minimum count for their size, and the frequencies of all counts.
-
-    An n-gram has its ``size``, ``shard``, ``key`` and ``count``, and the keys of all but its last
-    word (``context``) and of all but its first (``suffix``). The frequencies tell how many
-    ``ngrams`` of each ``size`` have each ``count``, the rare ones included.
-    """
+def count_windows(texts: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
+    """The packed ``windows`` of each ``shard``, beside rows for :func:`totals_of_counts`."""
     windows = texts.select("text").mapInArrow(partial(_distinct_windows, layout), cells.CELLS)
     in_shards = to_shards(windows, layout.value.n_shards)
-    counted = in_shards.mapInArrow(partial(_count, layout, min_counts), from_arrow_schema(_COUNTS))
-    counted = materialize(counted, "ngram-counts")
-    is_common = F.col("shard") == EVERY_SHARD
-    identity = [name for name in counted.columns if name != "count"]
-    common = counted.where(is_common).groupBy(*identity).agg(F.sum("count").alias("count"))
-    complete = counted.where(~is_common).unionByName(materialize(common, "common-ngrams"))
-    return (
-        complete.where(F.col("count") >= F.element_at(F.lit(list(min_counts)), F.col("size"))),
-        complete.groupBy("size", "count").agg(F.sum("ngrams").alias("ngrams")),
+    return in_shards.mapInArrow(partial(_count, layout), from_arrow_schema(_COUNTS))
+
+
+def totals_of_counts(
+    counted: DataFrame, min_counts: tuple[int, ...]
+) -> tuple[list[Ngrams], DataFrame]:
+    """The common n-grams that reach the minimum count for their size, and the frequencies of all
+    counts: how many ``ngrams`` of each ``size`` have each ``count``, the rare ones included."""
+    shares = counted.where("words IS NOT NULL")
+    totals = shares.groupBy("size", "words").agg(F.sum("count").alias("count"))
+    table, common = totals.toArrow().to_pandas(), []
+    for size, least in enumerate(min_counts, 1):
+        stored = table[(table["size"] == size) & (table["count"] >= least)]
+        words = np.array(list(stored["words"]), np.uint64).reshape(-1, size)
+        common.append(Ngrams(np.ascontiguousarray(words.T), stored["count"].to_numpy()))
+    of_own = counted.where("ngrams IS NOT NULL").select("size", "count", "ngrams")
+    return common, of_own.union(totals.selectExpr("size", "count", "1L"))
+
+
+def sum_by_context(
+    windows: DataFrame, layout: Broadcast[Layout], shared: Broadcast[Shared]
+) -> DataFrame:
+    """The packed ``sums`` of each ``shard``'s contexts, beside rows for :func:`totals_of_sums`."""
+    told = with_common_shard(windows).mapInArrow(
+        partial(_continuations, layout, shared), from_arrow_schema(_CONTINUATIONS)
     )
+    in_shards = tables_first(told, layout.value.n_shards)
+    return in_shards.mapInArrow(partial(_sum, layout, shared), from_arrow_schema(_SUMS))
+
+
+def totals_of_sums(summed: DataFrame, common: list[Ngrams]) -> np.ndarray:
+    """The sums of the ``common`` contexts, of which every shard has a part."""
+    shares = summed.where("place IS NOT NULL").groupBy("place")
+    places, *columns = shares.agg(F.sum("taken"), F.sum("lower_taken")).toArrow().columns
+    sums = np.zeros((2, sum(len(of_size.counts) for of_size in common[:-1])))
+    sums[:, places.to_numpy()] = [column.to_numpy() for column in columns]
+    return sums
+
+
+def with_common_shard(tables: DataFrame) -> DataFrame:
+    """The shards' rows, and a blank one that stands for the common n-grams."""
+    common = tables.sparkSession.range(0, 1, 1, 1).select(F.lit(EVERY_SHARD).alias("shard"))
+    return tables.unionByName(common, allowMissingColumns=True)
+
+
+def tables_first(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Bring each shard's ``windows`` and ``sums`` before its cells, which can then stream by."""
+    return to_shards(rows.withColumn("is_cell", F.isnotnull("runs")), n_shards, "is_cell")
+
+
+def opened_shards(
+    layout: Layout, shared: Shared, longest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[int, Shard, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """Each shard in a partition of :func:`tables_first`, with its number and its cells' records."""
+    for number, pieces in each_shard(batches):
+        tables = {}
+        for piece in pieces:
+            n_tables = piece["is_cell"].false_count
+            for row in piece[:n_tables].select(["windows", "sums"]).to_pylist():
+                tables |= {name: data for name, data in row.items() if data}
+            if n_tables < len(piece):
+                break
+        records = chain.from_iterable(map(cells.unpack, chain([piece[n_tables:]], pieces)))
+        windows = Ngrams.unpacked(tables["windows"]) if "windows" in tables else None
+        yield number, Shard(layout, shared, longest, windows, tables.get("sums")), records
 
 
 def _distinct_windows(
@@ -57,25 +114,82 @@ def _distinct_windows(
 
 
 def _count(
-    layout: Broadcast[Layout], min_counts: tuple[int, ...], batches: Iterator[pa.RecordBatch]
+    layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each shard's n-grams. The rare ones only leave one row per count, which says how many."""
+    """Each shard's windows, its part of the common n-grams' counts, and its own frequencies."""
     for shard, pieces in each_shard(batches):
         unpacked = (part for piece in pieces for part in cells.unpack(piece))
         weights, windows = (np.concatenate(parts, axis=-1) for parts in zip(*unpacked))
-        nothing = np.zeros(len(weights), np.int64)
-        keys, contexts = [nothing, *ngram_keys(windows)], [nothing, *ngram_keys(windows[1:])]
-        for size, least in enumerate(min_counts, 1):
-            whole = np.flatnonzero(windows[size - 1] != NO_WORD)
-            _, examples, counts = tally(keys[size][whole], weights[whole])
-            common = layout.value.is_common(keys[size][whole[examples]])
-            stored = common | (counts >= least)
-            at = whole[examples[stored]]
-            shards = np.where(common[stored], EVERY_SHARD, shard)
-            related = (keys[size][at], contexts[size - 1][at], keys[size - 1][at])
-            yield _rows(size, shards, *related, counts[stored], 1)
-            yield _rows(size, shard, 0, 0, 0, *np.unique(counts[~stored], return_counts=True))
-
-
-def _rows(*columns: np.ndarray | int) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.array, np.broadcast_arrays(*columns))), schema=_COUNTS)
+        order = _sorting(windows)
+        ends = Ngrams(windows.take(order, 1), weights[order])
+        for size in range(len(windows), 0, -1):
+            ends = ends.ends(size)
+            if size == len(windows):
+                yield _rows(_COUNTS, shard=[shard], windows=[ends.packed()])
+            whole, is_common = ends.words[-1] != NO_WORD, layout.value.is_common(ends.keys)
+            common = ends.where(whole & is_common)
+            words = pa.FixedSizeListArray.from_arrays(common.words.T.ravel().view(np.int64), size)
+            yield _rows(_COUNTS, size=np.full(len(words), size), words=words, count=common.counts)
+            counts, ngrams = np.unique(ends.counts[whole & ~is_common], return_counts=True)
+            yield _rows(_COUNTS, size=np.full(len(counts), size), count=counts, ngrams=ngrams)
+
+
+def _sorting(windows: np.ndarray) -> np.ndarray:
+    """The order of windows by their last word, then by the one before it, and so on."""
+    ranks, span = np.zeros(windows.shape[1], np.int64), 1
+    for words in windows.astype(np.int64):
+        hashed = np.flatnonzero(words >= 1 << 32)
+        codes = np.unique(words[hashed], return_inverse=True)[1]
+        words[hashed] = 0
+        words[hashed] = words.max() + 1 + codes
+        n_codes = int(words.max()) + 1
+        if span * n_codes >= 1 << 63:
+            ranks, span = np.unique(ranks, return_inverse=True)[1], len(ranks)
+        ranks, span = ranks * n_codes + words, span * n_codes
+    return ranks.argsort()
+
+
+def _continuations(
+    layout: Broadcast[Layout], shared: Broadcast[Shared], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each shard's contexts, and cells that tell every context the count of each continuation,
+    labelled by the count of that n-gram without its first word."""
+    order = layout.value.order
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        ngrams = shared.value.common
+        windows = row["windows"] and Ngrams.unpacked(row["windows"])
+        contexts = windows and windows.ends(order - 1)
+        shard = Shard(layout.value, shared.value, order - 1, contexts)
+        if windows:
+            ngrams = [*shard.own, shard.own_among(windows)]
+            yield _rows(_CONTINUATIONS, shard=[row["shard"]], windows=[contexts.packed()])
+        for of_size in (each for each in ngrams[1:] if len(each.counts)):
+            lower = shard.counts[shard.find(ngram_keys(of_size.words[:-1])[-1])]
+            records = np.full((order, len(lower)), NO_WORD, np.uint64)
+            records[0], records[1 : len(of_size.words)] = of_size.counts, of_size.words[1:]
+            in_runs = np.minimum(lower, 255).astype(np.uint8).argsort(kind="stable")
+            records = records.take(in_runs, 1)
+            told = cells.pack(layout.value.shards(ngram_keys(records[1:])), lower[in_runs], records)
+            yield _rows(_CONTINUATIONS, **dict(zip(told.column_names, told.columns)))
+
+
+def _sum(
+    layout: Broadcast[Layout], shared: Broadcast[Shared], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    longest, discounted = layout.value.order - 1, shared.value.discounted
+    for number, shard, records in opened_shards(layout.value, shared.value, longest, batches):
+        sums = np.zeros((2, len(shard.counts)))
+        for lower, (counts, *words) in records:
+            contexts, sizes = shard.find(ngram_keys(words)[-1]), np.count_nonzero(words, axis=0)
+            np.add.at(sums[0], contexts, discounted(sizes + 1, counts.view(np.int64)))
+            np.add.at(sums[1], contexts, discounted(sizes, lower))
+        yield _rows(_SUMS, shard=[number], sums=[deflated(sums.compress(shard.is_own, 1))])
+        taken, lower_taken = sums.compress(~shard.is_own, 1)
+        places = np.flatnonzero(taken)
+        yield _rows(_SUMS, place=places, taken=taken[places], lower_taken=lower_taken[places])
+
+
+def _rows(schema: pa.Schema, **columns: Sized) -> pa.RecordBatch:
+    """Rows that are null in all other columns."""
+    blank = pa.nulls(len(next(iter(columns.values()))))
+    return pa.record_batch({name: columns.get(name, blank) for name in schema.names}).cast(schema)

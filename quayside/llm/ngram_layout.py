@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -40,6 +40,7 @@ _BLOCK_BYTES_PER_SHARD = 2048
 _TALLIED_TOGETHER = 1 << 20
 _MOST_NUMBERED_WORDS = 1 << 20
 _HASH_BIT = np.uint64(1 << 62)
+_NO_KEY, _SEVERAL_KEYS = -1, -2
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,17 @@ class Tokens:
 
 
 def ngram_keys(windows: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """For each length from 1 up, the 63-bit key of the n-gram that ends each window."""
-    lengthened = accumulate(windows, lambda keys, words: combine(keys, words) >> 1)
+    """For each length from 1 up, the 63-bit key of the n-gram that ends each window.
+
+    A window that has fewer words repeats the key of all its words.
+    """
+
+    def lengthen(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+        longer = combine(keys, words) >> 1
+        np.copyto(longer, keys, where=words == NO_WORD)
+        return longer
+
+    lengthened = accumulate(windows, lengthen)
     return [keys.view(np.int64) for keys in lengthened]
 
 
@@ -135,17 +145,32 @@ class Layout:
 
     def is_common(self, keys: np.ndarray) -> np.ndarray:
         """Whether each n-gram is one of those that all shards know."""
-        return self.common.get_indexer(keys) >= 0
+        held = self._common_slots.take(keys & len(self._common_slots) - 1)
+        common, unclear = held == keys, np.flatnonzero(held == _SEVERAL_KEYS)
+        common[unclear] = self.common.get_indexer(keys[unclear]) >= 0
+        return common
+
+    @cached_property
+    def _common_slots(self) -> np.ndarray:
+        """The common keys by their last bits, which answers for nearly all keys in one step."""
+        slots = np.full(8 << len(self.common).bit_length(), _NO_KEY)
+        keys = self.common.to_numpy(np.int64)
+        places = keys & len(slots) - 1
+        slots[places] = np.where(np.bincount(places)[places] > 1, _SEVERAL_KEYS, keys)
+        return slots
 
     def tokens(self, texts: pa.Array) -> Tokens:
         """The tokens of some texts, with each frequent word as its short number."""
         hashed = Tokens.of(texts)
         return Tokens(_numbers(self.numbered, hashed.words), hashed.counts)
 
-    def shards(self, keys: list[np.ndarray]) -> np.ndarray:
-        """The shard of each window, given its :func:`ngram_keys`."""
+    def shards(self, keys: list[np.ndarray], lots: np.ndarray | None = None) -> np.ndarray:
+        """The shard of each window, given its :func:`ngram_keys`.
+
+        Any shard will do for a wholly common window. It goes by its entry in ``lots``, if given.
+        """
         undecided = np.arange(len(keys[0]))
-        homes = undecided + np.bitwise_xor.reduce(keys[-1]) // 2
+        homes = undecided + np.bitwise_xor.reduce(keys[-1]) // 2 if lots is None else lots.copy()
         for of_length in keys:
             tried = of_length.take(undecided)
             common = self.is_common(tried)

@@ -2,19 +2,23 @@
 
 In logarithms, a word ``w`` after the context ``h`` has
 
-    P(w | h) = log_prob(h w)                      if the model has the n-gram h w,
-    P(w | h) = log_backoff(h) + P(w | shorter h)  otherwise.
+    P(w | h) = discounted count(h w) - total(h)   if the model has the n-gram h w,
+    P(w | h) = backoff(h) + P(w | shorter h)      otherwise.
 
-The contexts of a token are the n-grams that end in the token before it, so their weights lie in
-that token's shard. To save a second trip, each token pays these weights for its successor in
-advance, and a token that need not back off gets them back: every n-gram knows how much was
-``prepaid`` for it. A text's last token is the boundary, and so pays for its first.
+The contexts of a token are the n-grams that end in the token before it, so their totals and weights
+lie in that token's shard. Each token pays the total of its successor's whole context in advance.
+Only a token that has to back off makes a second trip, to that shard, where it gets the total back
+and pays what it owes. A text's last token is the boundary, and so pays for its first.
+
+A large model is applied in passes, a range of shards in each, so that only a part of the tokens and
+of the model lies in shuffle files at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,9 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import cells
-from quayside.llm.batches import gathered
-from quayside.llm.ngram_layout import EVERY_SHARD, Layout, blocks, ngram_keys
-from quayside.llm.shards import each_shard, to_shards
+from quayside.llm.ngram_counts import opened_shards, tables_first
+from quayside.llm.ngram_layout import BOUNDARY, NO_WORD, Layout, blocks, ngram_keys
+from quayside.llm.ngram_tables import Shard, Shared
+from quayside.llm.shards import to_shards
+from quayside.llm.words import mix, places_in
+from quayside.sources.scratch import materialize, scratch_scope
 
 # Logarithms are added up as whole multiples of this unit. That is exact in any order, so equal
 # texts get equal scores however the work was divided.
@@ -34,42 +41,47 @@ _UNIT = 2.0**-32
 _SUMS = ("n_tokens", "n_known", "log_counts", "surprise")
 _NULL_ID = -(2**63)
 _ROWS_TOGETHER = 1 << 19
+_PASSES = 2
+_MOST_SHARDS_IN_ONE_PASS = 16
+
+_Records = tuple[np.ndarray, np.ndarray]
 
 
 def sum_over_tokens(
-    texts: DataFrame, layout: Broadcast[Layout], ngrams: DataFrame, log_unknown: float, copies: int
+    texts: DataFrame,
+    layout: Broadcast[Layout],
+    shared: Broadcast[Shared],
+    tables: DataFrame,
+    copies: int,
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known``, the model's ``score``, and ``log_counts``,
     which is the sum of ``log10(1 + the token's count)``. The tokens of each shard are shared among
-    this many ``copies`` of its entries."""
-    spark = texts.sparkSession
-    entries = ngrams.selectExpr(
-        "shard",
-        "key",
-        "IF(size = 1, count, 0) AS word_count",
-        "log_prob - prepaid AS to_pay",
-        "log_backoff",
-    )
-    is_common = F.col("shard") == EVERY_SHARD
-    common = spark.sparkContext.broadcast(_entry_records(entries.where(is_common).toArrow()))
-    tables = entries.where(~is_common).mapInArrow(_entry_cells, cells.CELLS)
-    tokens = texts.fillna(_NULL_ID, "doc_id").mapInArrow(partial(_token_cells, layout), cells.CELLS)
-    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))) if copies > 1 else F.lit(0)
-    one_copy = F.pmod(F.hash("runs", "values"), F.lit(copies))
-    both = (
-        tables.select("*", every_copy.alias("copy"), F.lit(False).alias("is_text"))
-        .union(tokens.select("*", one_copy, F.lit(True)))
-        .withColumn("shard", F.col("shard") * copies + F.col("copy"))
-    )
-
-    n_shards = layout.value.n_shards * copies
-    n_parts = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    score = partial(_score_shards, layout, common, log_unknown, n_parts)
-    # A shard's entries come before its tokens, which can then stream by.
-    sums = to_shards(both, n_shards, "is_text").mapInArrow(score, cells.CELLS)
-    totals = to_shards(sums, n_parts).mapInArrow(
-        _add_up, ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))
-    )
+    this many ``copies`` of its ``tables``."""
+    n_shards = layout.value.n_shards
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = min(n_shards * copies, partitions)
+    texts = texts.fillna(_NULL_ID, "doc_id")
+
+    def totals_of(sums: DataFrame) -> DataFrame:
+        columns = ", ".join(f"{name} long" for name in ("doc_id", *_SUMS))
+        return to_shards(sums, n_parts).mapInArrow(_add_up, columns)
+
+    totals, backing_off = [], []
+    passes = _PASSES if n_shards > _MOST_SHARDS_IN_ONE_PASS else 1
+    for start, stop in pairwise(n_shards * done // passes for done in range(passes + 1)):
+        tokens = texts.mapInArrow(partial(_token_cells, layout, start, stop), cells.CELLS)
+        wanted = tables.where(F.col("shard").between(start, stop - 1))
+        looked_up = _together(wanted, tokens, stop - start, copies).mapInArrow(
+            partial(_look_up, layout, shared, n_parts), f"{cells.CELLS}, backs_off boolean"
+        )
+        with scratch_scope(free_shuffles=True) as scratch:
+            looked_up = materialize(looked_up, "looked-up")
+            totals.append(scratch.keep(totals_of(looked_up.where("NOT backs_off")), "totals"))
+            onward = looked_up.where("backs_off").drop("backs_off")
+            backing_off.append(scratch.keep(onward, "backing-off"))
+    second_trip = _together(tables, reduce(DataFrame.union, backing_off), n_shards, copies)
+    owed = second_trip.mapInArrow(partial(_back_off, layout, shared, n_parts), cells.CELLS)
+    totals = reduce(DataFrame.union, totals, totals_of(owed))
     return totals.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
@@ -78,104 +90,147 @@ def sum_over_tokens(
     )
 
 
-class _ShardModel:
-    """The part of the model that one shard knows. Every array ends in a 0 for what is absent."""
-
-    def __init__(self, entries: Iterable[tuple[np.ndarray, np.ndarray]], log_unknown: float):
-        labels, values = (np.concatenate(parts, axis=-1) for parts in zip(*entries))
-        keys, word_counts = values.view(np.int64)
-        weights = _in_units(np.append(labels, 0).view(np.float32)).reshape(-1, 2)
-        self._keys = pd.Index(keys)
-        self._to_pay, self._backoffs = np.ascontiguousarray(weights.T)
-        self._log_counts = _in_units(np.log10(np.append(word_counts, 0) + 1))
-        self._log_unknown = _in_units(np.array(log_unknown))
-
-    def evaluate(self, windows: np.ndarray) -> np.ndarray:
-        """What each token adds to the sums of its document, one column per token."""
-        found = [self._keys.get_indexer(of_length) for of_length in ngram_keys(windows)]
-        scores = self._log_prob(found) + sum(self._backoffs[context] for context in found[:-1])
-        return np.array([np.ones_like(scores), found[0] >= 0, self._log_counts[found[0]], -scores])
-
-    def _log_prob(self, found: list[np.ndarray]) -> np.ndarray:
-        """Each token's log probability less what was prepaid, by its n-grams up to a length."""
-        if not found:
-            return self._log_unknown
-        *shorter, longest = found
-        return np.where(longest >= 0, self._to_pay[longest], self._log_prob(shorter))
+def _together(tables: DataFrame, tokens: DataFrame, n_shards: int, copies: int) -> DataFrame:
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))) if copies > 1 else F.lit(0)
+    one_copy = F.pmod(F.hash("runs", "values"), F.lit(copies))
+    both = tables.withColumn("copy", every_copy).unionByName(
+        tokens.withColumn("copy", one_copy), allowMissingColumns=True
+    )
+    copied = both.withColumn("shard", F.col("shard") * copies + F.col("copy"))
+    return tables_first(copied, n_shards * copies)
 
 
 def _in_units(logarithms: np.ndarray) -> np.ndarray:
     return np.rint(logarithms / _UNIT).astype(np.int64)
 
 
-def _entry_records(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The two weights of each entry as its label, because very many entries have the same."""
-    weights = np.column_stack([entries["to_pay"], entries["log_backoff"]]).ravel().view(np.int64)
-    values = [entries[name].to_numpy() for name in ("key", "word_count")]
-    return weights, np.array(values, np.uint64)
-
-
-def _entry_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in gathered(batches, _ROWS_TOGETHER):
-        weights, values = _entry_records(entries)
-        order = weights.argsort()
-        yield cells.pack(entries["shard"].to_numpy()[order], weights[order], values.take(order, 1))
+def _log_totals(shard: Shard) -> np.ndarray:
+    """By the place of a context, with 0 for an absent one."""
+    return _in_units(np.log10(np.append(shard.totals, 1)))
 
 
 def _token_cells(
-    layout: Broadcast[Layout], batches: Iterator[pa.RecordBatch]
+    layout: Broadcast[Layout], start: int, stop: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The tokens of a range of shards. A token's shard is the same however the rows are batched."""
     for block in blocks(batches, layout.value.n_shards):
         block = block.sort_by("doc_id")
         tokens = layout.value.tokens(block["text"])
         windows = tokens.windows(layout.value.order)
-        doc_ids = np.repeat(block["doc_id"].to_numpy(), tokens.counts)
-        yield cells.pack(layout.value.shards(ngram_keys(windows)), doc_ids, windows)
+        doc_ids = block["doc_id"].to_numpy()
+        lots = np.repeat(mix(doc_ids.view(np.uint64)).view(np.int64), tokens.counts)
+        shards = layout.value.shards(ngram_keys(windows), lots + places_in(tokens.counts))
+        at = np.flatnonzero((shards >= start) & (shards < stop))
+        if len(at):
+            yield cells.pack(shards[at], np.repeat(doc_ids, tokens.counts)[at], windows.take(at, 1))
 
 
-def _score_shards(
+def _look_up(
     layout: Broadcast[Layout],
-    common: Broadcast[tuple[np.ndarray, np.ndarray]],
-    log_unknown: float,
+    shared: Broadcast[Shared],
     n_parts: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def evaluated() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, pieces in each_shard(batches):
-            entries, model = [common.value], None
-            for piece in pieces:
-                n_tables = piece["is_text"].false_count
-                entries += cells.unpack(piece[:n_tables])
-                for doc_ids, windows in cells.unpack(piece[n_tables:]):
-                    model = model or _ShardModel(entries, log_unknown)
-                    yield _by_document([(doc_ids, model.evaluate(windows))])
-
-    for doc_ids, sums in _combined(evaluated()):
-        yield cells.pack(pd.util.hash_array(doc_ids) % n_parts, doc_ids, sums.view(np.uint64))
+    """Cells of the documents' sums, and of the tokens that go on to the shard of their context."""
+
+    def flagged(batch: pa.RecordBatch, backs_off: bool) -> pa.RecordBatch:
+        return batch.append_column("backs_off", pa.repeat(backs_off, len(batch)))
+
+    shards = opened_shards(layout.value, shared.value, layout.value.order, batches)
+    evaluated = (both for _, shard, records in shards for both in _evaluate(shard, records))
+    for group in _in_groups(evaluated, lambda both: sum(len(ids) for ids, _ in both)):
+        sums, onward = zip(*group)
+        yield flagged(_sum_cells(_by_document(sums), n_parts), False)
+        doc_ids, records = (np.concatenate(parts, axis=-1) for parts in zip(*onward))
+        if len(doc_ids):
+            order = doc_ids.argsort()
+            records = records.take(order, 1)
+            homes = layout.value.shards(ngram_keys(records[1:]))
+            yield flagged(cells.pack(homes, doc_ids[order], records), True)
+
+
+def _evaluate(shard: Shard, records: Iterable[_Records]) -> Iterator[tuple[_Records, _Records]]:
+    """What tokens add to the sums of their documents. Those that back off are also returned, each
+    as the size of its longest known n-gram and its context."""
+    shared, is_word = shard.shared, shard.sizes == 1
+    kept = shared.discounted(shard.sizes, shard.counts)
+    kept[is_word] /= shared.word_total
+    log_kept = _in_units(np.append(np.log10(kept), shared.log_unknown))
+    log_counts = _in_units(np.log10(np.append(shard.counts[is_word], 0) + 1))
+    log_totals = _log_totals(shard)
+    for doc_ids, windows in records:
+        found = np.array([shard.find(keys) for keys in ngram_keys(windows)])
+        next_contexts = np.where(windows[0] == BOUNDARY, found[0], found[-2])
+        surprises = log_totals[next_contexts] - log_kept[found.max(axis=0)]
+        sums = np.array([np.ones_like(surprises), found[0] >= 0, log_counts[found[0]], surprises])
+        unseen = np.flatnonzero(found[-1] < 0)
+        onward = windows.take(unseen, 1)
+        onward[0] = np.count_nonzero(found.take(unseen, 1) >= 0, axis=0)
+        yield _by_document([(doc_ids, sums)]), (doc_ids[unseen], onward)
+
+
+def _back_off(
+    layout: Broadcast[Layout],
+    shared: Broadcast[Shared],
+    n_parts: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    shards = opened_shards(layout.value, shared.value, layout.value.order - 1, batches)
+    for sums in _combined(part for _, shard, records in shards for part in _owed(shard, records)):
+        yield _sum_cells(sums, n_parts)
+
+
+def _owed(shard: Shard, records: Iterable[_Records]) -> Iterator[_Records]:
+    """What the contexts of tokens that back off change in the sums of their documents."""
+    log_totals = _log_totals(shard)
+    for doc_ids, (known, *words) in records:
+        found = [shard.find(keys) for keys in ngram_keys(words)]
+        sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
+        surprises = sums[-1]
+        surprises -= log_totals[found[-1]]
+        for size, contexts in enumerate(found, 1):
+            surprises += log_totals[contexts] * (known == size + 1)
+            left = np.flatnonzero((known <= size) & (contexts >= 0) & (words[size - 1] != NO_WORD))
+            shorter = found[size - 2][left] if size > 1 else None
+            surprises[left] -= _in_units(shard.log_backoffs(contexts[left], shorter))
+        yield _by_document([(doc_ids, sums)])
+
+
+def _sum_cells(by_document: _Records, n_parts: int) -> pa.RecordBatch:
+    doc_ids, sums = by_document
+    # The sign goes into the lowest bit, so that a small negative surprise stays short.
+    folded = np.vstack([sums[:-1], sums[-1] << 1 ^ sums[-1] >> 63])
+    return cells.pack(pd.util.hash_array(doc_ids) % n_parts, doc_ids, folded.view(np.uint64))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = ((ids, sums.view(np.int64)) for batch in batches for ids, sums in cells.unpack(batch))
-    for doc_ids, sums in _combined(parts):
+    def parts() -> Iterator[_Records]:
+        for doc_ids, sums in (part for batch in batches for part in cells.unpack(batch)):
+            sums[-1] = sums[-1] >> 1 ^ -(sums[-1] & 1)
+            yield doc_ids, sums.view(np.int64)
+
+    for doc_ids, sums in _combined(parts()):
         yield pa.record_batch({"doc_id": doc_ids} | dict(zip(_SUMS, sums)))
 
 
-def _combined(
-    parts: Iterable[tuple[np.ndarray, np.ndarray]],
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _combined(parts: Iterable[_Records]) -> Iterator[_Records]:
     """Add up consecutive parts by document, as far as that goes in bounded memory."""
+    return map(_by_document, _in_groups(parts, lambda part: len(part[0])))
+
+
+def _in_groups(parts: Iterable[tuple], n_rows: Callable[[tuple], int]) -> Iterator[list[tuple]]:
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part[0])
+        size += n_rows(part)
         if size >= 2 * _ROWS_TOGETHER:
-            yield _by_document(waiting)
+            yield waiting
             waiting, size = [], 0
     if waiting:
-        yield _by_document(waiting)
+        yield waiting
 
 
-def _by_document(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _by_document(parts: Sequence[_Records]) -> _Records:
     """The ascending, distinct ids of some parts, and the sum of each one's columns."""
     owners, doc_ids = pd.factorize(np.concatenate([ids for ids, _ in parts]), sort=True)
     totals = np.zeros((len(_SUMS), len(doc_ids)), np.int64)

@@ -6,31 +6,47 @@ from quayside.llm.words import offsets_of
 
 _MORE = np.uint8(0x80)
 
+# Most values fit four bytes, and are worked on as 32-bit numbers. The rest of a longer one is a
+# value of its own.
+_HEAD_BYTES = 4
+_HEAD_BITS = 7 * _HEAD_BYTES
+
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, and the offset at which each value starts and the last one ends."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, 64, 7):
-        sizes += values >= 1 << bits
+    heads, sizes = values.astype(np.uint32), np.ones(len(values), np.uint8)
+    for bits in range(7, _HEAD_BITS, 7):
+        sizes += (heads >= 1 << bits).view(np.uint8)
+    long = np.flatnonzero(values >= 1 << _HEAD_BITS)
+    if len(long):
+        rests, rest_offsets = encode(values[long] >> _HEAD_BITS)
+        sizes[long] = _HEAD_BYTES + np.diff(rest_offsets)
     offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1], np.uint8)
-    places = offsets[:-1]
-    while len(values):
-        data[places] = values.astype(np.uint8) | _MORE
-        longer = np.flatnonzero(values > 0x7F)
-        values, places = values[longer] >> 7, places[longer] + 1
-    data[offsets[1:] - 1] &= ~_MORE
-    return data, offsets
+    data = np.empty(offsets[-1] + _HEAD_BYTES, np.uint8)
+    # From the back, so that what a short value writes beyond its end is overwritten.
+    for at in reversed(range(_HEAD_BYTES)):
+        more = (sizes > at + 1).view(np.uint8) * _MORE
+        data[at:][offsets[:-1]] = (heads >> 7 * at).astype(np.uint8) & ~_MORE | more
+    if len(long):
+        shifts = np.repeat(offsets[long] + _HEAD_BYTES - rest_offsets[:-1], np.diff(rest_offsets))
+        data[shifts + np.arange(len(rests))] = rests
+    return data[: offsets[-1]], offsets
 
 
 def decode(data: np.ndarray) -> np.ndarray:
     """The values that :func:`encode` made these bytes of."""
-    places = np.flatnonzero(data < _MORE)
-    values = data[places].astype(np.uint64)
-    open_values = np.arange(len(values))
-    while len(open_values):
-        earlier = data[places - 1]
-        longer = np.flatnonzero(earlier >= _MORE)
-        open_values, places = open_values[longer], places[longer] - 1
-        values[open_values] = values[open_values] << 7 | earlier[longer] & ~_MORE
+    starts = np.flatnonzero(np.append(True, data < _MORE)[:-1])
+    padded = np.append(data, np.zeros(_HEAD_BYTES, np.uint8))
+    return _values_at(np.ndarray(len(data), "<u4", padded, strides=(1,)).copy(), starts)
+
+
+def _values_at(four_bytes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    heads = four_bytes.take(starts)
+    last_bytes = ~heads & 0x80808080
+    heads &= last_bytes ^ last_bytes - 1
+    heads = heads & 0x007F007F | heads >> 1 & 0x3F803F80
+    values = (heads & 0x3FFF | heads >> 2 & 0x0FFFC000).astype(np.uint64)
+    long = np.flatnonzero(last_bytes == 0)
+    if len(long):
+        values[long] |= _values_at(four_bytes, starts[long] + _HEAD_BYTES) << _HEAD_BITS
     return values

@@ -12,6 +12,7 @@ import pytest
 from quayside.llm import jobs
 from quayside.llm.katz import KatzModel, discounts
 from quayside.llm.ngram_layout import Layout, ngram_keys
+from quayside.sources import scratch
 from tests.llm.texts import documents, lowered, split
 from tests.support import bag
 
@@ -164,3 +165,15 @@ def test_the_job_holds_documents_out_and_beats_add_one_on_them(spark, sample_dir
     assert set(scored.train_tokens) == {trained.n_tokens.sum()} == {trained.n_known.sum()}
     assert held_out.n_known.sum() < held_out.n_tokens.sum()
     assert held_out.score.sum() > held_out.base_score.sum()
+
+
+def test_the_whole_model_takes_a_few_bytes_for_each_ngram(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(300)) for _ in range(1000)]
+    training = documents(spark, texts)
+    layout = Layout.of(training, 3)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    fitted = KatzModel.fit(training, layout=layout)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    n_ngrams = len(PlainKatz(texts, (1, 1, 1)).counts)
+    assert fitted.ngrams.count() == n_ngrams and 0 < stored < 5 * n_ngrams
