@@ -7,7 +7,7 @@ result from picking the delivery that ends up owning each key, and merging only
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from quayside.functions.text import quoted
 from quayside.importers import Importer
 from quayside.operators.matching import Keys
+from quayside.operators.ordered import struct_of
+from quayside.operators.places import PLACE
 from quayside.plans.intake import Intake
-from quayside.plans.merging import MergeResult, merge_into_each, outlined
+from quayside.plans.merging import MergeResult, Picks, merge_into_each, outlined
 from quayside.plans.policies import Policy
 from quayside.plans.records import IMPORT_LOG, log_outcomes
 from quayside.schemas import JOB, TABLE
@@ -38,7 +40,7 @@ def import_deliveries(intake: Intake, warehouse: Warehouse) -> MergeResult:
     row and stops nothing. Importing the same deliveries again writes no file.
     """
     intake = refuse_unusable_targets(intake, warehouse)
-    result = merge_rows(intake, intake.sound_rows(), warehouse)
+    result = merge_rows(intake, intake.rows_to_merge(), warehouse)
     log_outcomes(warehouse, intake.deliveries)
     log.info("Imported into %d tables; see %s for faults", len(result.merged), IMPORT_LOG)
     return result
@@ -84,6 +86,7 @@ def merge_rows(intake: Intake, rows: DataFrame, warehouse: Warehouse) -> MergeRe
         notes=policy.notes,
         tables=intake.targets,
         outline=_winning_outline(intake, rows, winners.schema) if intake.is_bulk else None,
+        picks=_winning_picks(intake, rows, winners.columns) if PLACE[0] in rows.columns else None,
     )
 
 
@@ -105,3 +108,17 @@ def _winning_outline(intake: Intake, rows: DataFrame, schema: StructType) -> Dat
     candidates = outlined(importer.with_own_lineage(rows), schema, [*keys, *ranks])
     best = replace(policy, precedence=ranks).best(candidates, [*keys, TABLE], importer)
     return best.drop(*(name for name in ranks if name not in schema.names))
+
+
+def _winning_picks(intake: Intake, rows: DataFrame, columns: Sequence[str]) -> Picks:
+    """Where the :func:`winning_rows` lie among placed ``rows``."""
+    importer, policy = intake.importer, intake.policy
+    keys = [*policy.keys(importer), TABLE]
+    ranks = [importer.lineage_column if name == JOB else name for name in policy.precedence]
+    ranked = struct_of([name for name in (*ranks, *PLACE) if name not in keys])
+    candidates, best = importer.with_own_lineage(rows), F.max if importer.update else F.min
+    places = candidates.groupBy(*map(quoted, keys)).agg(best(ranked).alias("_best"))
+    return Picks(
+        candidates.select(*map(quoted, columns), *PLACE),
+        places.select(*map(quoted, keys), "_best.*"),
+    )

@@ -29,6 +29,7 @@ from quayside.operators.cohorts import cohorts
 from quayside.operators.conform import LOST_CELL, conform, conform_noting_losses
 from quayside.operators.joins import attach, flag_found, numbered_in
 from quayside.operators.ordered import struct_of
+from quayside.operators.places import with_places
 from quayside.operators.sizes import BYTES_PER_CELL, fits_broadcast
 from quayside.plans.policies import ARRIVAL_ORDER, Policy
 from quayside.plans.routing import dispatch
@@ -87,6 +88,14 @@ class Intake:
         """
         return self.best_rows(self.contents_of(self.sound()))
 
+    def rows_to_merge(self) -> DataFrame:
+        """The :meth:`sound_rows`. In a bulk intake each has a place of its own to be picked by."""
+        if not self.is_bulk:
+            return self.sound_rows()
+        contents = self._best(self.contents_of(self.sound()))
+        moved, in_place = self._stamped(contents, with_places(self.presumed_rows))
+        return with_places(materialize(moved, "moved")).unionByName(in_place)
+
     def contents_of(self, deliveries: DataFrame) -> DataFrame:
         """The ``contents`` of the shipments that some of the deliveries belong to."""
         return self.contents.join(deliveries.select(SHIPMENT).distinct(), SHIPMENT, "left_semi")
@@ -100,18 +109,25 @@ class Intake:
         """:meth:`rows_of` distinct ``contents`` that have only columns of :attr:`contents`."""
         if not self.is_bulk:
             return self.rows_of(contents)
+        moved, in_place = self._stamped(contents, self.presumed_rows)
+        return moved.unionByName(in_place)
+
+    def _stamped(self, contents: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that need another stamp, and those presumed ``rows`` that keep theirs."""
         stamp = [f"{_STAMP}.{quoted(name)}" for name in contents.columns if name != READING]
         presumed = self.presumed.selectExpr(READING, *stamp, "true AS _right")
         judged = materialize(attach(contents, presumed, contents.columns), "contents")
         right, others = judged.where("_right"), judged.where("_right IS NULL").drop("_right")
-        in_place = numbered_in(self.presumed_rows, right, READING).selectExpr("*", *stamp)
+        in_place = numbered_in(rows, right, READING).selectExpr("*", *stamp)
         moved = attach(numbered_in(self.file_rows, others, READING), others, [READING], "inner")
-        return moved.unionByName(in_place.drop(_STAMP))
+        return moved, in_place.drop(_STAMP)
 
     def best_rows(self, contents: DataFrame) -> DataFrame:
         """:meth:`rows_of` those ``contents`` that no other entry of the same reading outranks."""
-        rivals = [READING, TABLE, *self.policy.apart]
-        return self.stamped_rows(self.policy.best(contents, rivals, self.importer))
+        return self.stamped_rows(self._best(contents))
+
+    def _best(self, contents: DataFrame) -> DataFrame:
+        return self.policy.best(contents, [READING, TABLE, *self.policy.apart], self.importer)
 
     @property
     def targets(self) -> list[str]:

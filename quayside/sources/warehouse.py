@@ -31,6 +31,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quayside.errors import ConcurrentWriteError, SchemaMismatchError
 from quayside.functions.text import check_table_name, quoted
+from quayside.operators.places import PLACE, with_places
 from quayside.schemas import TABLE, arrival_notes, labelled
 from quayside.sources.catalog import Catalog, TableState
 from quayside.sources.folders import Folder, OwnFolder, escape_glob
@@ -57,6 +58,10 @@ class Snapshot:
 
     def rows(self) -> DataFrame:
         """The labelled rows with their notes, from just the files that the tables had then."""
+        return self._rows.drop(*PLACE)
+
+    def placed_rows(self) -> DataFrame:
+        """The :meth:`rows`, each with its place in those files."""
         return self._rows
 
 
@@ -66,18 +71,23 @@ def read_folders(
     schema: StructType,
     notes: Sequence[StructField] = (),
 ) -> DataFrame:
-    """List each table's folder now, and read it labelled. Tables written together share a scan."""
+    """List each table's folder now, and read its rows with their label and their place.
+
+    Tables written together share a scan.
+    """
     schema = labelled(StructType([*schema, *notes]))
-    scans = [empty_frame(spark, schema)]
+    scans = [empty_frame(spark, schema).withColumns(dict.fromkeys(PLACE, F.lit(0).cast("long")))]
     by_write = defaultdict(list)
     for name, location in locations.items():
         parent, _, leaf = location.rpartition("/")
         if leaf == _subfolder(name):
             by_write[parent].append(location)
         else:
-            scans.append(spark.read.schema(schema).parquet(location).withColumn(TABLE, F.lit(name)))
+            scan = spark.read.schema(schema).parquet(location)
+            scans.append(with_places(scan).withColumn(TABLE, F.lit(name)))
     for parent, paths in by_write.items():
-        scans.append(spark.read.schema(schema).option("basePath", parent).parquet(*paths))
+        scan = spark.read.schema(schema).option("basePath", parent).parquet(*paths)
+        scans.append(with_places(scan))
     return reduce(DataFrame.unionByName, scans)
 
 

@@ -99,3 +99,41 @@ def test_an_unchecked_import_is_written_without_a_further_shuffle(spark, dirty_d
 def test_the_rows_of_badly_named_deliveries_are_picked_out_once(check_job, stored):
     check_job("import_with_quarantine")
     assert stored.count("badly-named") == 1
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> list[float]:
+    """For each write of quality rows, how many rows its plan shuffles for each one written."""
+
+    def record(warehouse, rows, *args, **options):
+        if "genome_size" in rows.columns:
+            written = len(rows.collect())
+            shares.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()) / written)
+        return publish(warehouse, rows, *args, **options)
+
+    shares, publish = [], Warehouse.publish
+    monkeypatch.setattr(Warehouse, "publish", record)
+    with configured(spark, {BROADCAST_LIMIT: "20000"}):
+        yield shares
+
+
+def shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_a_large_batch_shuffles_only_the_rows_of_repeated_names(scenario, warehouse, shuffled):
+    staying = [(None, "old", 0), ("other", "old", 0), ("other", "old", 0)]
+    store_rows(warehouse, [*staying, *((f"g{n}", "old", 0) for n in (0, *range(100)))])
+    early = scenario.send("early", report(**{f"g{n}": 1 for n in range(250)}))
+    late = scenario.send("late", report(**{f"g{n}": 2 for n in range(200)}))
+    for event in (late, early):
+        import_deliveries(scenario.intake(event, policy=ANY_IMPORT_ORDER), warehouse)
+    winners = [(f"g{n}", "late", 2) if n < 200 else (f"g{n}", "early", 1) for n in (0, *range(250))]
+    assert held(warehouse) == bag(staying + winners)
+    assert len(shuffled) == 2 and max(shuffled) < 0.1
