@@ -30,11 +30,14 @@ HOSTS_PER_BLOCK = 256
 def open_crowds(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """``doc_id``, ``component`` and ``crowd`` of the members of roots that span several components.
 
-    ``crowded`` has a ``doc_id`` and a ``root``, and ``components`` the ``component`` of each linked
-    ``doc_id``. Roots that have a component in common form one crowd, so a document is listed once.
+    ``crowded`` has the ``roots`` of each ``doc_id``, and ``components`` the ``component`` of each
+    linked one, so a document looks that up once and not in every tree. Roots that have a component
+    in common form one crowd, so a document is listed once.
     """
-    entries = attach(crowded, components, ["doc_id"])
-    entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
+    entries = attach(crowded, components, ["doc_id"]).selectExpr(
+        "doc_id", "coalesce(component, doc_id) AS component", "explode(roots) AS root"
+    )
+    entries = materialize(entries, "root-members")
     roots = _tally(entries, "root").where("least < greatest")
     spanning = attach(entries, roots, ["root"], "inner")
     members = materialize(spanning.select("doc_id", "component", "least").distinct(), "open-roots")

@@ -41,8 +41,8 @@ def grow_forest(signatures: DataFrame, region_size: int) -> DataFrame:
 
 
 def crowded_roots(forest: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with every ``root`` in which it is not a candidate of all other members."""
-    return forest.where("depth > 0").select("doc_id", "root")
+    """Each ``doc_id`` once, with the ``roots`` in which it is not a candidate of all others."""
+    return forest.where("depth > 0").groupBy("doc_id").agg(F.collect_set("root").alias("roots"))
 
 
 def candidate_pairs(forest: DataFrame, plausible: Plausible) -> DataFrame:

@@ -146,3 +146,18 @@ def test_the_job_agrees_with_its_sql(spark, sample_dir):
         database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = database.sql(NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
     assert_same_table(jobs.group_near_duplicates(spark, sample_dir).toArrow(), expected)
+
+
+def test_a_crowd_member_looks_up_its_component_once_for_all_trees(spark, monkeypatch):
+    def record(rows, lookup, keys, *how):
+        if keys == ["doc_id"]:
+            looked_up.append(rows.count())
+        return attach(rows, lookup, keys, *how)
+
+    rng = random.Random(9)
+    base = words(rng, 150)
+    texts = [" ".join(edited(rng, base, 1)) for _ in range(200)]
+    looked_up, attach = [], crowds.attach
+    monkeypatch.setattr(crowds, "attach", record)
+    assert bag(NearDuplicates().groups(documents(spark, texts))) == bag(grouped_slowly(texts, 80))
+    assert looked_up == [len(texts)]
