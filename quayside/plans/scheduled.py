@@ -71,7 +71,7 @@ def import_steps(intake: Intake, warehouse: Warehouse, parts: int) -> list[Calla
     """
 
     def merge(part: Intake) -> None:
-        merge_rows(part, part.sound_rows(), warehouse)
+        merge_rows(part, part.rows_to_merge(), warehouse)
 
     shares, rest = [], refuse_unusable_targets(intake, warehouse)
     targets = rest.targets

@@ -7,6 +7,7 @@ import pytest
 from quayside import ANY_IMPORT_ORDER, KEEP_HISTORY, LATEST_JOB, Warehouse, import_deliveries
 from quayside.jobs import JOBS
 from quayside.operators.sizes import BROADCAST_LIMIT
+from quayside.plans.scheduled import import_pending
 from quayside.sources import scratch
 from quayside.threads import side_by_side
 from tests.samples import POND, held, report, store_rows
@@ -137,3 +138,13 @@ def test_a_large_batch_shuffles_only_the_rows_of_repeated_names(scenario, wareho
     winners = [(f"g{n}", "late", 2) if n < 200 else (f"g{n}", "early", 1) for n in (0, *range(250))]
     assert held(warehouse) == bag(staying + winners)
     assert len(shuffled) == 2 and max(shuffled) < 0.1
+
+
+def test_a_large_scheduled_run_shuffles_no_whole_row(scenario, warehouse, shuffled):
+    """The one record that is shuffled is the bitmap of the files to read."""
+    store_rows(warehouse, [(f"g{n}", "old", 0) for n in range(100)])
+    for size in (1, 2):
+        scenario.send(f"job {size}", report(**{f"g{n}": size for n in range(200)}))
+    import_pending(*scenario.inputs, warehouse)
+    assert held(warehouse) == bag((f"g{n}", "job 2", 2) for n in range(200))
+    assert shuffled == [1 / 200]
